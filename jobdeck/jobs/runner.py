@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -75,6 +75,12 @@ def backfill(spark: SparkSession, job: Job, ranges: Iterable[tuple[date, date]],
     return run_steps(spark, steps, progress_dir)
 
 
+def day_ranges(first: date, last: date, days: int) -> list[tuple[date, date]]:
+    """Cut the days from ``first`` to ``last`` into successive ranges of at most ``days``, both ends included."""
+    starts = (first + timedelta(days=offset) for offset in range(0, (last - first).days + 1, days))
+    return [(start, min(start + timedelta(days=days - 1), last)) for start in starts]
+
+
 def for_days(job: Job, first: date, last: date) -> Job:
     return job.override({f"{VARIABLE_PREFIX}first_day": str(first), f"{VARIABLE_PREFIX}last_day": str(last)})
 

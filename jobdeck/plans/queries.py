@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from jobdeck.functions.times import day_of
 from jobdeck.jobs import Job, RunIdentity, backfill, run_job, run_steps
-from jobdeck.jobs.runner import for_days
+from jobdeck.jobs.runner import day_ranges, for_days
 from jobdeck.session import concurrently
 from jobdeck.sources import files
 from jobdeck.sources.exports import read_export
@@ -95,7 +95,7 @@ def event_summary_backfill(spark: SparkSession, data_dir: str, output_dir: str |
     """Backfill the daily event summary as a recovery drill: stop after one range, restart, then repeat a range."""
     folder = output_dir or scratch_folder(spark, "event_summary")
     job = load_job(spark, "event_summary", folder).override(inputs(spark, data_dir, "events"))
-    ranges = day_ranges(read_table(spark, data_dir, "events"), "ts", BATCHES)
+    ranges = _covering_ranges(read_table(spark, data_dir, "events"), "ts")
     backfill(spark, job, ranges[:1], f"{folder}/_finished_ranges").check()
     backfill(spark, job, ranges, f"{folder}/_finished_ranges").check()
     run_job(spark, for_days(job, *ranges[1])).check()
@@ -108,7 +108,7 @@ def customer_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None
     """Build the customer snapshot by merging in the orders batch by batch."""
     folder = output_dir or scratch_folder(spark, "customer_snapshot")
     job = load_job(spark, "customer_snapshot", folder).override(inputs(spark, data_dir, "orders", "customer"))
-    for _, last_day in day_ranges(read_table(spark, data_dir, "orders"), "o_orderdate", BATCHES):
+    for _, last_day in _covering_ranges(read_table(spark, data_dir, "orders"), "o_orderdate"):
         run_job(spark, job.override({"hivevar.merge_before": str(last_day + timedelta(days=1))})).check()
     return read_customer_snapshot(spark, folder)
 
@@ -116,7 +116,11 @@ def customer_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None
 def read_customer_snapshot(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The live slot of the customer snapshot."""
     live_slot = spark.read.parquet(f"{warehouse_dir}/customer_snapshot_log").agg(F.max_by("slot", "version")).first()[0]
-    return spark.read.parquet(f"{warehouse_dir}/customer_snapshot/slot={live_slot}").select(
+    schema = """
+        o_custkey BIGINT, c_name STRING, order_count BIGINT, total_spent DOUBLE,
+        last_order STRUCT<o_orderkey BIGINT, o_orderstatus STRING>"""
+    snapshot = spark.read.schema(schema).parquet(f"{warehouse_dir}/customer_snapshot/slot={live_slot}")
+    return snapshot.select(
         "o_custkey",
         "c_name",
         "order_count",
@@ -187,13 +191,13 @@ def report_exports(spark: SparkSession, data_dir: str, output_dir: str | None =
     return reduce(DataFrame.union, concurrently(spark, *[partial(export, name) for name in EXPORT_FORMATS]))
 
 
-def day_ranges(rows: DataFrame, time: str, count: int) -> list[tuple[date, date]]:
-    """``count`` successive ranges of equally many days that together cover every date of ``time``."""
+def _covering_ranges(rows: DataFrame, time: str) -> list[tuple[date, date]]:
+    """``BATCHES`` successive ranges of equally many days that together cover every date of ``time``."""
     first, last = rows.agg(F.min(day_of(time)), F.max(day_of(time))).first()
     if first is None:
         first = last = date.today()
-    length = timedelta(days=math.ceil(((last - first).days + 1) / count))
-    return [(first + length * index, first + length * (index + 1) - timedelta(days=1)) for index in range(count)]
+    days = math.ceil(((last - first).days + 1) / BATCHES)
+    return day_ranges(first, first + timedelta(days=days * BATCHES - 1), days)
 
 
 def _result_of(spark: SparkSession, name: str, launch: dict[str, str], output_dir: str | None) -> DataFrame:

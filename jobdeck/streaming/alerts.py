@@ -9,6 +9,7 @@ from jobdeck.functions.times import day_of, floor_minutes, interval
 from jobdeck.sources import files
 from jobdeck.sources.incremental import Archive, MergeTable, run_partition
 from jobdeck.sources.scratch import materialize
+from jobdeck.sources.tables import read_table
 from jobdeck.streaming.live_table import LiveTable
 from jobdeck.streaming.runs import latest_revision
 
@@ -30,11 +31,14 @@ _BURSTS = """
 
 
 class FailureAlerts(LiveTable):
-    """Each cluster's endings and failures over a sliding hour. ``runs`` says which cluster a run is on."""
+    """Each cluster's endings and failures over a sliding hour.
 
-    def __init__(self, spark: SparkSession, folder: str, runs: DataFrame):
+    The ``runs`` table in ``data_dir`` says which cluster a run is on. It is read afresh for every batch.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, data_dir: str):
         super().__init__(spark, folder)
-        self._clusters = runs.select("run_id", "cluster_id")
+        self._data_dir = data_dir
         self._endings = Archive(spark, f"{folder}/endings", _ENDINGS, ["run_id", "seq"])
         self._windows = MergeTable(spark, f"{folder}/failure_windows", _WINDOWS, _add_counts)
 
@@ -46,7 +50,7 @@ class FailureAlerts(LiveTable):
         starts = [last_start - interval(f"{minutes} MINUTES") for minutes in range(0, WINDOW_MINUTES, SLIDE_MINUTES)]
         counts = (
             self._endings.add(batch_id, batch)
-            .join(self._clusters, "run_id", "left")
+            .join(read_table(self.spark, self._data_dir, "runs"), "run_id", "left")
             .select(
                 "cluster_id",
                 F.explode(F.array(*starts)).alias("window_start"),

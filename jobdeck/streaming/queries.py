@@ -6,7 +6,6 @@ Each keeps its feeds, progress and tables under ``output_dir``, or in a scratch
 from pyspark.sql import DataFrame, SparkSession
 
 from jobdeck.sources.scratch import scratch_folder
-from jobdeck.sources.tables import read_table
 from jobdeck.streaming.alerts import ErrorBursts, FailureAlerts, OverdueRuns
 from jobdeck.streaming.runs import CallbackArchive, RunStatus, RunVerdicts
 
@@ -28,8 +27,7 @@ def event_archive_stream(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def failure_alert_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each cluster's failure rate over a sliding hour, with an alert where it spikes."""
-    runs = read_table(spark, data_dir, "runs")
-    return FailureAlerts(spark, output_dir or scratch_folder(spark, "failure-alerts"), runs).replay(data_dir)
+    return FailureAlerts(spark, output_dir or scratch_folder(spark, "failure-alerts"), data_dir).replay(data_dir)
 
 
 def overdue_runs_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
