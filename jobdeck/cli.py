@@ -17,7 +17,7 @@ from jobdeck.maintenance.retention import RETENTION_DAYS, apply_retention
 from jobdeck.maintenance.run_history import RunHistory
 from jobdeck.session import build_session
 from jobdeck.sources.exports import FORMATS, result_export
-from jobdeck.sources.history_service import DEFAULT_SERVICE_URL
+from jobdeck.sources.history_service import HistoryService
 from jobdeck.sources.tables import SCHEMAS, table_path
 from jobdeck.streaming.alerts import ErrorBursts, FailureAlerts, OverdueRuns
 from jobdeck.streaming.runs import CallbackArchive, RunStatus, RunVerdicts
@@ -93,7 +93,8 @@ def _retain(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
-    log.info("fetched %d reports", fetch_missing_reports(spark, args.data, args.service, args.output).count())
+    service = HistoryService(args.service, args.connections)
+    log.info("fetched %d reports", fetch_missing_reports(spark, args.data, service, args.output).count())
 
 
 def _load(spark: SparkSession, path: str, args: argparse.Namespace) -> Job:
@@ -171,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     retain.add_argument("--days", type=int, default=RETENTION_DAYS)
 
     fetch = command("fetch", _fetch, "fetch the reports that ended runs still lack", data)
-    fetch.add_argument("--service", default=DEFAULT_SERVICE_URL)
+    fetch.add_argument("--service", default=HistoryService.url, help="address of the history service")
+    fetch.add_argument("--connections", type=int, default=HistoryService.connections)
     fetch.add_argument("--output", required=True)
     return parser

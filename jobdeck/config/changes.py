@@ -23,22 +23,16 @@ def job_config_history(runs: DataFrame, props: DataFrame) -> DataFrame:
     A period lasts until the next run that has another value or lacks the key. Runs without any properties are
     passed over.
     """
-    numbered = running(
-        materialize(_configured(runs, props).select(*JOB, *RUN_ORDER)),
-        JOB,
-        RUN_ORDER,
-        before={"place": tally()},
-        after={"next_started_at": least("started_at")},
-    )
-    settings = _reported(props).distinct().join(numbered, "run_id")
-    return stretches(settings, [*JOB, "prop_key", "prop_value"], "place", RUN_ORDER, ["next_started_at"]).select(
-        F.col("run_id").alias("first_run_id"),
-        "prop_key",
-        *JOB,
-        "prop_value",
-        F.col("started_at").alias("valid_from"),
-        F.col("next_started_at").alias("valid_to"),
-        F.col("length").alias("run_count"),
+    configured = materialize(_configured(runs, props).select(F.struct(*JOB).alias("job"), *RUN_ORDER))
+    numbered = materialize(running(configured, ["job"], RUN_ORDER, before={"place": tally()}))
+    periods = stretches(_reported(props).join(numbered, "run_id"), ["job", "prop_key", "prop_value"], "place")
+    first_runs = numbered.selectExpr("job", "place AS start", "run_id AS first_run_id", "started_at AS valid_from")
+    next_runs = numbered.selectExpr("job", "place AS end", "started_at AS valid_to")
+    return (
+        periods.join(first_runs, ["job", "start"])
+        .withColumn("end", F.col("start") + F.col("length"))
+        .join(next_runs, ["job", "end"], "left")
+        .selectExpr("first_run_id", "prop_key", "job.*", "prop_value", "valid_from", "valid_to", "length AS run_count")
     )
 
 

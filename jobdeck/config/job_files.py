@@ -9,9 +9,11 @@ from jobdeck.sources.tables import replace_table
 
 def file_properties(job_files: DataFrame) -> DataFrame:
     """``file_id``, ``prop_key`` and ``prop_value`` of every readable ``body``. The last mention of a key wins."""
+    entries = F.when(~is_unreadable("body"), entry_lines("body"))
+    # Shuffling the files instead of their entries spreads the parsing too, and the grouping then needs no shuffle.
     return (
-        job_files.where(~is_unreadable("body"))
-        .select("file_id", F.posexplode(entry_lines("body")).alias("position", "entry"))
+        job_files.repartition("file_id")
+        .select("file_id", F.posexplode(entries).alias("position", "entry"))
         .groupBy("file_id", entry_key("entry").alias("prop_key"))
         .agg(F.max_by("entry", "position").alias("entry"))
         .select("file_id", "prop_key", entry_value("entry").alias("prop_value"))

@@ -5,6 +5,8 @@ an impossible date, continues the entry above it.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,8 +19,9 @@ MASK = "***"
 _TIME_SHAPE = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}"
 _TIME_LENGTH = 23
 
-# A password in a printed argument list or connection URL; the group is the text in front of it.
-_PRINTED_PASSWORD = r"(-p, |password=)[^,;\] ]+"
+# What stands in front of a password in a printed argument list and in a connection URL.
+_PASSWORD_LEADS = ("-p, ", "password=")
+_PRINTED_PASSWORD = rf"({'|'.join(_PASSWORD_LEADS)})[^,;\] ]+"
 
 
 def head_time(line: ColumnOrName, levels: Sequence[str] = LEVELS) -> Column:
@@ -40,4 +43,6 @@ def head_message(head_line: ColumnOrName) -> Column:
 
 
 def mask_printed_passwords(line: ColumnOrName) -> Column:
-    return F.regexp_replace(line, _PRINTED_PASSWORD, f"$1{MASK}")
+    line = as_column(line)
+    has_lead = reduce(or_, map(line.contains, _PASSWORD_LEADS))
+    return F.when(has_lead, F.regexp_replace(line, _PRINTED_PASSWORD, f"$1{MASK}")).otherwise(line)

@@ -81,6 +81,8 @@ class Job:
 
 def read_properties(spark: SparkSession, path: str) -> dict[str, str]:
     """Read one properties file, by the same rules as the bulk load of job files."""
+    if not files.exists(spark, path):
+        raise JobError(f"properties file {path} does not exist")
     entries = F.transform(entry_lines("value"), lambda entry: F.array(entry_key(entry), entry_value(entry)))
     parsed = spark.read.text(path, wholetext=True).select(is_unreadable("value"), entries).first()
     unreadable, pairs = parsed or (False, [])

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+from pyspark.logger import PySparkLogger
 from pyspark.sql import SparkSession
 
 from jobdeck.functions.properties import VARIABLE_PREFIX
@@ -19,6 +20,9 @@ log = logging.getLogger(__name__)
 _JOB_TYPES = {"sql": execute_sql_job, "spark": execute_transform_job}
 _DESCRIPTION = "spark.job.description"
 
+# PySpark logs query errors, with the SQL around them, through these before it raises.
+_QUERY_ERROR_LOGGERS = ("SQLQueryContextLogger", "DataFrameQueryContextLogger")
+
 
 @dataclass(frozen=True)
 class JobResult:
@@ -45,7 +49,7 @@ def run_job(spark: SparkSession, job: Job) -> JobResult:
         execute = _JOB_TYPES.get(job.get("type"))
         if execute is None:
             raise JobError(f"type must be one of {', '.join(_JOB_TYPES)}")
-        with _labelled(spark, label):
+        with _labelled(spark, label), _without_password_logs(job):
             execute(spark, job)
     except Exception as error:
         diagnostics = job.scrub(str(error) if isinstance(error, JobError) else f"{type(error).__name__}: {error}")
@@ -94,3 +98,19 @@ def _labelled(spark: SparkSession, label: str) -> Iterator[None]:
         yield
     finally:
         context.setJobDescription(earlier)
+
+
+@contextmanager
+def _without_password_logs(job: Job) -> Iterator[None]:
+    def is_clean(record: logging.LogRecord) -> bool:
+        text = f"{record.getMessage()} {record.exc_info[1] if record.exc_info else ''}"
+        return job.scrub(text) == text
+
+    loggers = [PySparkLogger.getLogger(name) for name in _QUERY_ERROR_LOGGERS]
+    for logger in loggers:
+        logger.addFilter(is_clean)
+    try:
+        yield
+    finally:
+        for logger in loggers:
+            logger.removeFilter(is_clean)

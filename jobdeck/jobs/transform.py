@@ -3,9 +3,12 @@
 import importlib
 import logging
 import posixpath
+import sys
 import types
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from jobdeck.functions.properties import SPARK_FLAG_PREFIX
@@ -69,10 +72,12 @@ def _load_transform(spark: SparkSession, job: Job) -> Transform:
 
 
 def _load_file(spark: SparkSession, path: str) -> types.ModuleType:
-    # The module stays unregistered, so Spark ships its functions by value and executors need no copy of the file.
     if not files.exists(spark, path):
         raise JobError(f"application file {path} does not exist")
-    module = types.ModuleType("job_application")
+    module = types.ModuleType(f"job_application_{uuid.uuid4().hex}")
+    sys.modules[module.__name__] = module
+    # Any functions that the application runs on executors are shipped, so those need no copy of the file.
+    cloudpickle.register_pickle_by_value(module)
     exec(compile(files.read_text(spark, path), path, "exec"), vars(module))
     return module
 

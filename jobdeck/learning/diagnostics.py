@@ -53,16 +53,16 @@ def classify_causes(raw_reports: DataFrame, labels: DataFrame, output_dir: str)
 
 def cluster_failures(raw_reports: DataFrame) -> DataFrame:
     """Sort failed applications into at most 40 groups with similar diagnostics, by k-means over their words."""
-    apps = materialize(_worded_failures(raw_reports))
-    templates = materialize(apps.select("words").distinct())
-    if templates.isEmpty():
-        return apps.select("app_id", F.lit(0).alias("group_id"), F.lit(0).cast("bigint").alias("group_size"))
-    stages = [
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASHED_WORDS),
-        Normalizer(inputCol="counts", outputCol="features"),
-        KMeans(k=MAX_GROUPS, predictionCol="group_id", maxIter=10, seed=1),
-    ]
-    grouped = materialize(Pipeline(stages=stages).fit(templates).transform(apps).select("app_id", "group_id"))
+    counter = HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASHED_WORDS)
+    scaler = Normalizer(inputCol="counts", outputCol="features")
+    apps = materialize(scaler.transform(counter.transform(_worded_failures(raw_reports))).select("app_id", "features"))
+    # Each wording counts once, so that one frequent failure does not draw all the groups to itself.
+    wordings = materialize(apps.select("features").distinct())
+    if wordings.count() > 1:
+        model = KMeans(k=MAX_GROUPS, predictionCol="group_id", maxIter=10, seed=1).fit(wordings)
+        grouped = materialize(model.transform(apps).drop("features"))
+    else:
+        grouped = apps.withColumn("group_id", F.lit(0))
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
     # There are at most MAX_GROUPS sizes.
     return grouped.join(F.broadcast(sizes), "group_id").select("app_id", "group_id", "group_size")

@@ -11,7 +11,7 @@ from jobdeck.maintenance.report_store import ReportStore, missing_reports
 from jobdeck.maintenance.retention import RETAINED_TABLES, apply_retention
 from jobdeck.maintenance.run_history import RunHistory
 from jobdeck.session import concurrently
-from jobdeck.sources.history_service import fetch_reports
+from jobdeck.sources.history_service import HistoryService
 from jobdeck.sources.replay import arrival_batches
 from jobdeck.sources.scratch import scratch_folder
 from jobdeck.sources.tables import read_table, read_tables, replace_table, table_path
@@ -45,8 +45,8 @@ def history_retention(spark: SparkSession, data_dir: str, output_dir: str | None
     return apply_retention(spark, f"{folder}/store", f"{folder}/archive")
 
 
-def fetch_missing_reports(spark: SparkSession, data_dir: str, service_url: str, output_dir: str | None = None) -> DataFrame:
+def fetch_missing_reports(spark: SparkSession, data_dir: str, service: HistoryService, output_dir: str | None = None) -> DataFrame:
     """Fetch the reports that ended runs still lack into ``fetched_reports``, a new batch of raw answers."""
     output_dir = output_dir or scratch_folder(spark, "fetched-reports")
     wanted = missing_reports(*read_tables(spark, data_dir, "launcher_events", "app_reports_raw"))
-    return replace_table(fetch_reports(wanted, service_url), f"{output_dir}/fetched_reports")
+    return replace_table(service.fetch(wanted), f"{output_dir}/fetched_reports")

@@ -7,7 +7,7 @@ from jobdeck.functions.reports import FAILED_STATUSES, SUCCEEDED
 from jobdeck.functions.times import day_of
 from jobdeck.history.launcher import launcher_status
 from jobdeck.history.reports import REPORT_COLUMNS, parse_fetches, report_mark
-from jobdeck.sources.incremental import Archive, MergeTable, app_partition
+from jobdeck.sources.incremental import Archive, IdPartitions, MergeTable
 
 _REPORT = "app_state STRING, final_status STRING, diagnostics STRING"
 _FETCHES = f"""
@@ -21,6 +21,7 @@ class ReportStore:
     """The tables ``fetches``, every distinct answer parsed, and ``current_reports``, one row per application."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._partitions = IdPartitions(spark, folder)
         self._fetches = Archive(spark, f"{folder}/fetches", _FETCHES, ["app_id", "fetch_no"])
         self._current = MergeTable(spark, f"{folder}/current_reports", _CURRENT, _combine)
 
@@ -34,7 +35,7 @@ class ReportStore:
             F.lit(1).alias("fetch_count"),
             F.col("is_malformed").cast("int").alias("malformed_count"),
             report_mark(*REPORT_COLUMNS).alias("report"),
-            app_partition().alias("part"),
+            self._partitions.of_app().alias("part"),
         )
         self._current.merge(batch_id, updates)
 

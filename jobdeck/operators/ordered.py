@@ -96,38 +96,38 @@ def trailing(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     )
 
 
-def stretches(
-    rows: DataFrame, keys: Sequence[str], place: str, from_first: Sequence[str], from_last: Sequence[str]
-) -> DataFrame:
-    """One row per longest stretch of consecutive ``place`` numbers in a group, which must hold no number twice.
+def stretches(rows: DataFrame, keys: Sequence[str], place: str) -> DataFrame:
+    """The ``start`` and ``length`` of each longest stretch of consecutive ``place`` numbers, from 0 up, in a group.
 
-    Returns the keys, the ``length`` and the named columns of the stretch's first and last row. Stretches are found
-    inside blocks of places, and only those that touch the edge of a block are then lined up to be joined.
+    Places are first gathered into 64-bit masks, which ignores repeats and shrinks the data before the shuffle. The
+    pieces found in the masks are joined inside blocks, and only those at the edge of a block meet once more.
     """
-    block_rows = min_block_rows(rows.sparkSession)
+    bits, mask, start = F.lit(list(range(64))), F.col("_mask"), F.col("start")
+
+    def set_bits(word: Column) -> Column:
+        return F.filter(bits, lambda bit: F.bit_get(word, bit) == 1)
 
     def join_up(pieces: DataFrame, block: Column) -> DataFrame:
         # Along a stretch, the start of a piece runs ahead of the total length before it by a constant.
-        offset = F.col("_start") - F.zeroifnull(F.sum("length").over(_earlier([*keys, BLOCK], ["_start"], F.asc)))
+        offset = start - F.zeroifnull(F.sum("length").over(_earlier([*keys, BLOCK], ["start"], F.asc)))
         return (
             pieces.withColumn(BLOCK, block)
             .withColumn("_offset", offset)
             .groupBy(*keys, BLOCK, "_offset")
-            .agg(
-                F.min("_start").alias("_start"),
-                F.sum("length").alias("length"),
-                *[F.min_by(column, "_start").alias(column) for column in from_first],
-                *[F.max_by(column, "_start").alias(column) for column in from_last],
-            )
+            .agg(F.min("start").alias("start"), F.sum("length").alias("length"))
         )
 
-    def at_edge(position: Column) -> Column:
-        return F.pmod(position, F.lit(block_rows)) == 0
-
-    start = F.col("_start")
-    local = join_up(rows.withColumns({"_start": F.col(place), "length": F.lit(1)}), F.floor(start / block_rows))
-    is_complete = ~at_edge(start) & ~at_edge(start + F.col("length"))
-    return join_up(local, F.when(is_complete, start)).select(*keys, "length", *from_first, *from_last)
+    firsts = set_bits(mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))).alias("_first")
+    lasts = set_bits(mask.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(mask, 1)))).alias("_last")
+    pieces = (
+        rows.groupBy(*keys, F.shiftright(place, 6).alias("_word"))
+        .agg(F.bit_or(F.expr(f"shiftleft(1L, int({place} & 63))")).alias("_mask"))
+        .select(*keys, "_word", F.inline(F.arrays_zip(firsts, lasts)))
+        .select(*keys, F.expr("_word * 64 + _first AS start"), F.expr("_last - _first + 1 AS length"))
+    )
+    width = F.lit(64 * min_block_rows(rows.sparkSession))
+    is_inside = (F.pmod(start, width) != 0) & (F.pmod(start + F.col("length"), width) != 0)
+    return join_up(join_up(pieces, F.floor(start / width)), F.when(is_inside, start)).select(*keys, "start", "length")
 
 
 def version_in_force(

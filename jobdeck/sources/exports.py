@@ -47,8 +47,9 @@ def read_export(
     """Read what ``result_export`` wrote with the same format and options."""
     source, defaults = _lookup(file_format)
     if source == "csv":
-        # By default a quoted empty string reads as null too. With a marker that no value equals, it does not.
-        defaults = {**defaults, "nullValue": uuid.uuid4().hex}
+        # By default the reader takes "" for null, unless null has a marker that no value equals, and it takes a NUL
+        # character next to a quote for an escape.
+        defaults = {**defaults, "nullValue": uuid.uuid4().hex, "charToEscapeQuoteEscaping": '"'}
     return spark.read.load(path, source, schema, **{**defaults, **options})
 
 

@@ -1,14 +1,18 @@
 """Fetch application reports from the cluster's history service, from the executors."""
 
-import http.client
+import sys
 import time
-import urllib.error
-import urllib.parse
 import urllib.request
 from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import UTC, datetime
+from http import HTTPStatus
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.parse import quote
 
-import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from jobdeck.sources.tables import SCHEMAS
@@ -17,42 +21,55 @@ from jobdeck.sources.tables import SCHEMAS
 DEFAULT_SERVICE_URL = "http://localhost:8188"
 REPORT_PATH = "/ws/v1/applicationhistory/apps/"
 
+# This is the package's only Python code that runs on executors. Shipping it spares installing the package there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def fetch_reports(
-    wanted: DataFrame,
-    service_url: str = DEFAULT_SERVICE_URL,
-    connections: int = 8,
-    attempts: int = 3,
-    timeout_seconds: float = 30,
-    backoff_seconds: float = 0.5,
-) -> DataFrame:
-    """Ask for each ``app_id`` in ``wanted`` and return raw report rows with the given ``fetch_no``.
-
-    At most ``connections`` requests are open at once. Any answer is kept as it came, error pages included; server
-    errors are retried first. A service that cannot be reached at all fails the task instead of filling the table
-    with empty answers. Every evaluation of the result asks again, so write it once and read it back.
-    """
-    base_url = service_url.rstrip("/") + REPORT_PATH
-
-    def ask(app_id: str) -> bytes:
-        for attempt in range(1, attempts + 1):
+
+@dataclass(frozen=True)
+class HistoryService:
+    """The service at ``url``, which is never sent more than ``connections`` requests at once."""
+
+    url: str = DEFAULT_SERVICE_URL
+    connections: int = 8
+    attempts: int = 3
+    timeout_seconds: float = 30
+    backoff_seconds: float = 0.5
+
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """Ask for each ``app_id`` in ``wanted`` and return raw report rows with the given ``fetch_no``.
+
+        Every evaluation of the result asks again, so write it once and read it back.
+        """
+        requests = wanted.select("app_id", "fetch_no").repartition(self.connections, "app_id")
+        return requests.mapInArrow(self._fetch_batches, SCHEMAS["app_reports_raw"])
+
+    def report(self, app_id: str) -> str:
+        """The answer as it came, be it an error page. Overload, server errors and network faults are retried.
+
+        A service that stays unreachable raises, which fails the job instead of filling the table with blanks.
+        """
+        address = self.url.rstrip("/") + REPORT_PATH + quote(app_id, safe="")
+        for attempt in range(1, self.attempts + 1):
             try:
-                with urllib.request.urlopen(base_url + urllib.parse.quote(app_id, safe=""), timeout=timeout_seconds) as answer:
-                    return answer.read()
-            except urllib.error.HTTPError as refusal:
-                if attempt == attempts or (refusal.code < 500 and refusal.code != 429):
-                    return refusal.read()
-            except (OSError, http.client.HTTPException):
-                if attempt == attempts:
+                with urllib.request.urlopen(address, timeout=self.timeout_seconds) as answer:
+                    return answer.read().decode(errors="replace")
+            except HTTPError as refusal:
+                may_pass = refusal.code >= HTTPStatus.INTERNAL_SERVER_ERROR or refusal.code == HTTPStatus.TOO_MANY_REQUESTS
+                if attempt == self.attempts or not may_pass:
+                    return refusal.read().decode(errors="replace")
+            except (OSError, HTTPException):
+                if attempt == self.attempts:
                     raise
-            time.sleep(backoff_seconds * 2 ** (attempt - 1))
+            time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
 
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def _fetch_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            answers = [(ask(app_id).decode(errors="replace"), datetime.now(UTC)) for app_id in batch["app_id"]]
-            yield batch.assign(
-                body=[body for body, _ in answers], fetched_at=[at.replace(tzinfo=None) for _, at in answers]
+            answers = [(self.report(app_id), datetime.now(UTC)) for app_id in batch["app_id"].to_pylist()]
+            yield pa.record_batch(
+                {
+                    "app_id": batch["app_id"],
+                    "body": pa.array([body for body, _ in answers], pa.string()),
+                    "fetch_no": batch["fetch_no"],
+                    "fetched_at": pa.array([at.replace(tzinfo=None) for _, at in answers], pa.timestamp("us")),
+                }
             )
-
-    requests = wanted.select("app_id", "fetch_no").repartition(connections, "app_id")
-    return requests.mapInPandas(fetch, SCHEMAS["app_reports_raw"])

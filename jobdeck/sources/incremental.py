@@ -14,21 +14,28 @@ from jobdeck.sources import files
 from jobdeck.sources.scratch import materialize, staging_folder
 from jobdeck.sources.tables import append_rows, replace_partitions, replace_table
 
-# Ids are handed out in sequence, so neighbouring ids share a partition and a batch of live runs touches few.
-# The partitions wrap around, which bounds their number whatever the ids are. Changing either needs a new table.
-_IDS_PER_PARTITION = 16_384
-_ID_PARTITIONS = 1024
-
+_IDS_PER_RANGE = 16_384
 _STAGED_MARKER = "_STAGED"
 
 
-def run_partition() -> Column:
-    return F.pmod(F.floor(F.col("run_id") / _IDS_PER_PARTITION), F.lit(_ID_PARTITIONS)).cast("int")
+class IdPartitions:
+    """How the tables under ``folder`` map ids to partitions.
+
+    Ids are handed out in sequence, so neighbouring ids share a partition and a batch of live runs touches few. The
+    ranges wrap around a fixed number of partitions: the session's shuffle partitions when the folder is first used.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        recorded = files.list_names(spark, f"{folder}/_partition_count")
+        self.count = int(recorded[0] if recorded else spark.conf.get("spark.sql.shuffle.partitions"))
+        files.touch(spark, f"{folder}/_partition_count/{self.count}")
 
+    def of_run(self) -> Column:
+        return F.pmod(F.floor(F.col("run_id") / _IDS_PER_RANGE), F.lit(self.count)).cast("int")
 
-def app_partition() -> Column:
-    """Like ``run_partition``, for application ids, which end in a counter."""
-    return F.pmod(F.hash(F.regexp_replace("app_id", r"\d{1,4}\z", "")), F.lit(_ID_PARTITIONS))
+    def of_app(self) -> Column:
+        """Application ids end in a counter, whose last digits are left out."""
+        return F.pmod(F.hash(F.regexp_replace("app_id", r"\d{1,4}\z", "")), F.lit(self.count))
 
 
 class StagedChanges:

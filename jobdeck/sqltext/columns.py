@@ -37,7 +37,7 @@ _WRITE = (
 _SET_OPERATOR = r"(?<![\w.`])(?:union|intersect|except)\b(?:\s+(?:all|distinct)\b)?"
 _SELECT_LIST = rf"(?<![\w.`])select\b(?:\s+(?:all|distinct)\b)?{_CLAUSE_BODY}"
 _FROM_CLAUSE = rf"(?<![\w.`])from\b{_CLAUSE_BODY}"
-_RELATION = rf"(?:\A|,|\b(semi\s+|anti\s+)?join\b)\s*({_DOTTED})(?:\s+(?:as\s+)?+(?!(?:{_JOIN_WORDS})\b)({_NAME}))?"
+_RELATION = rf"(?:,|\b(semi\s+|anti\s+)?join\b)\s*({_DOTTED})(?:\s+(?:as\s+)?+(?!(?:{_JOIN_WORDS})\b)({_NAME}))?"
 _LATERAL_VIEW = r"\blateral\s+view\s+(?:outer\s+)?\w+\s*(\([^a-z]*\))\s*(\w+)\s+as\s+(\w+(?:\s*,\s*\w+)*)"
 _NAMED_BLOCK = rf"({_NAME})\s+as\s*(#\d+)"
 _ALIAS = rf"(?s)\A(.*[\w)\]`])\s+(?:as\s+)?(?!(?:{_OTHER_WORDS})\z)(?!\d)({_NAME})\z"
@@ -63,7 +63,9 @@ def column_lineage(scripts: DataFrame) -> DataFrame:
     while not (nested := traces.where("source_block IS NOT NULL")).isEmpty():
         traces = materialize(_descend(nested, inner).select(edges.columns))
         finished = finished.union(traces.where("source_block IS NULL"))
-    return finished.groupBy("script_id", "target_table", F.col("name").alias("target_column"), "source_table", "source_column").agg(
+    # A block name is left as a source only where a bracket was never closed, and such a statement writes nothing.
+    traced = finished.where("source_table IS NULL OR source_table NOT LIKE '#%'").withColumnRenamed("name", "target_column")
+    return traced.groupBy("script_id", "target_table", "target_column", "source_table", "source_column").agg(
         F.when(F.some("computed"), "computed").otherwise("copied").alias("derivation"),
         F.every("ambiguous").alias("ambiguous"),
     )
@@ -110,7 +112,7 @@ def _query_blocks(scripts: DataFrame) -> DataFrame:
 def _select_items(blocks: DataFrame) -> DataFrame:
     """One row per item of a select list, with its ``name``, its ``expression`` and the relations it can see."""
     bracketed_select = F.regexp_replace("text", r"(#\d+)\s*\z", " select * from $1")
-    from_clause = F.regexp_extract("text", _FROM_CLAUSE, 1)
+    from_clause = F.concat(F.lit(","), F.regexp_extract("text", _FROM_CLAUSE, 1))
 
     def relation(text: Column) -> Column:
         table = _unquoted(F.regexp_extract(text, _RELATION, 2))

@@ -7,7 +7,7 @@ from jobdeck.functions import callbacks
 from jobdeck.functions.log_lines import head_level, head_time
 from jobdeck.functions.times import day_of, floor_minutes, interval
 from jobdeck.sources import files
-from jobdeck.sources.incremental import Archive, MergeTable, run_partition
+from jobdeck.sources.incremental import Archive, MergeTable
 from jobdeck.sources.scratch import materialize
 from jobdeck.sources.tables import read_table
 from jobdeck.streaming.live_table import LiveTable
@@ -85,7 +85,7 @@ class OverdueRuns(LiveTable):
             (F.col("ts") + interval(TIME_ALLOWED)).alias("deadline"),
             F.when(callbacks.is_ending(), F.col("ts")).alias("ended_at"),
             "ts",
-            run_partition().alias("part"),
+            self.partitions.of_run().alias("part"),
         )
 
     def apply(self, batch_id: str, batch: DataFrame) -> None:
@@ -134,7 +134,7 @@ class ErrorBursts(LiveTable):
         # Lines in one slot of the gap's length always share a burst, so a run yields at most a row per slot.
         slots = (
             self._lines.add(batch_id, batch)
-            .groupBy("run_id", run_partition().alias("part"), floor_minutes("logged_at", BURST_GAP_MINUTES).alias("slot"))
+            .groupBy("run_id", self.partitions.of_run().alias("part"), floor_minutes("logged_at", BURST_GAP_MINUTES).alias("slot"))
             .agg(
                 F.min("logged_at").alias("began_at"),
                 F.max("logged_at").alias("last_at"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from jobdeck.session import concurrently
+from jobdeck.sources.incremental import IdPartitions
 from jobdeck.sources.replay import REPLAY_BATCHES, arrival_batches
 from jobdeck.sources.tables import SCHEMAS, append_rows
 
@@ -25,6 +26,7 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.partitions = IdPartitions(spark, folder)
 
     @abstractmethod
     def select(self, *feeds: DataFrame) -> DataFrame:

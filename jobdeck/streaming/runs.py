@@ -8,7 +8,7 @@ from jobdeck.functions.reports import success
 from jobdeck.history.reports import parse_fetches, report_mark
 from jobdeck.maintenance.run_history import EventArchive
 from jobdeck.operators.skew import optional_lookup
-from jobdeck.sources.incremental import MergeTable, app_partition, run_partition
+from jobdeck.sources.incremental import MergeTable
 from jobdeck.sources.scratch import materialize
 from jobdeck.streaming.live_table import LiveTable
 
@@ -32,7 +32,7 @@ class RunStatus(LiveTable):
             "run_id",
             callbacks.application_mark().alias("application"),
             callbacks.ending_mark().alias("ending"),
-            run_partition().alias("part"),
+            self.partitions.of_run().alias("part"),
         )
 
     def apply(self, batch_id: str, batch: DataFrame) -> None:
@@ -57,7 +57,7 @@ class RunVerdicts(LiveTable):
         reports = (
             parse_fetches(raw_reports)
             .where("NOT is_malformed")
-            .select("app_id", report_mark("final_status").alias("report"), app_partition().alias("part"))
+            .select("app_id", report_mark("final_status").alias("report"), self.partitions.of_app().alias("part"))
         )
         marks = self._status.select(events.where(callbacks.names_application() | callbacks.is_ending()))
         return marks.unionByName(reports, allowMissingColumns=True)
@@ -70,10 +70,10 @@ class RunVerdicts(LiveTable):
 
         ended = self._status.read().where("terminal_state IS NOT NULL")
         affected = ended.join(marks, "run_id", "semi").unionByName(ended.join(reports, "app_id", "semi"))
-        affected = materialize(affected.withColumn("part", app_partition()))
+        affected = materialize(affected.withColumn("part", self.partitions.of_app()))
         known = self._reports.read(self._reports.partitions_of(affected)).select("app_id", "report.final_status")
         verdicts = optional_lookup(affected, known, "app_id").withColumns(
-            {"success": success(), "revision": F.lit(int(batch_id)), "part": run_partition()}
+            {"success": success(), "revision": F.lit(int(batch_id)), "part": self.partitions.of_run()}
         )
         self._verdicts.merge(batch_id, verdicts)
 

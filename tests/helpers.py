@@ -1,5 +1,6 @@
 """Build small tables and compare results."""
 
+import json
 import math
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -26,6 +27,26 @@ def at(**offset) -> datetime:
     return START + timedelta(**offset)
 
 
+def run(run_id: int, **columns) -> dict:
+    """A row of the runs table with ordinary values in the columns not given."""
+    ordinary = {"project": "p", "flow_id": "f", "job_id": "j", "exec_id": 1, "attempt": 0, "job_type": "sql"}
+    return {"run_id": run_id, **ordinary, "cluster_id": "c", "started_at": START, **columns}
+
+
+def event(run_id: int, seq: int, kind: str, state: str, app_id: str | None = None, **offset) -> tuple:
+    """A row of the launcher_events table that arrived at once."""
+    return (run_id, seq, at(**offset), kind, state, app_id, at(**offset))
+
+
+def report(app_id: str, fetch_no: int, status: str | None, diagnostics: str | None = None, **offset) -> tuple:
+    """A row of the app_reports_raw table with a well-formed body."""
+    return (app_id, json.dumps({"finalAppStatus": status, "diagnosticsInfo": diagnostics}), fetch_no, at(**offset))
+
+
+def failure_report(app_id: str, diagnostics: str, **offset) -> tuple:
+    return report(app_id, 1, "FAILED", diagnostics, **offset)
+
+
 def arrow_table(schema: str, rows) -> pa.Table:
     """Rows are tuples in column order, or dicts whose missing columns are null. ``schema`` may name a table."""
     columns = [column.split() for column in SCHEMAS.get(schema, schema).split(",")]
