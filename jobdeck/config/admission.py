@@ -46,7 +46,8 @@ def admission_decisions(runs: DataFrame, props: DataFrame, limits: DataFrame, fa
         "label": cluster_label(),
     }
     admitted = F.col("decision") == ADMITTED
-    return sql_runs.select("run_id", "decision", *[F.when(admitted, value).alias(name) for name, value in details.items()])
+    if_admitted = [F.when(admitted, value).alias(name) for name, value in details.items()]
+    return sql_runs.select("run_id", "decision", *if_admitted)
 
 
 def publish_admissions(decisions: DataFrame, output_dir: str) -> DataFrame:

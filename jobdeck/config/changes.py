@@ -1,13 +1,13 @@
 """How configuration differs: over a job's life, from the job's file, and between a good run and a failed one."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobdeck.config.job_files import file_properties
 from jobdeck.functions.properties import PASSWORD_KEYS, is_unreadable
 from jobdeck.functions.runs import JOB, RUN_ORDER
-from jobdeck.operators.ordered import greatest, least, running, stretches, tally, version_in_force
-from jobdeck.operators.skew import spread_join
+from jobdeck.operators.ordered import greatest, running, stretches, tally, version_in_force
+from jobdeck.operators.skew import restrict, spread_join
 from jobdeck.sources.scratch import materialize
 
 # The working folder differs on every run, and passwords must not spread into reports.
@@ -50,8 +50,9 @@ def run_overrides(runs: DataFrame, props: DataFrame, job_files: DataFrame) -> Da
         .select("run_id", "file_id")
         .transform(_configured, props)
     )
-    in_file = spread_join(assigned, file_properties(job_files), ["file_id"], "inner", spread_by="run_id")
+    in_file = spread_join(assigned, materialize(file_properties(job_files)), ["file_id"], "inner", spread_by="run_id")
     in_run = assigned.join(props, "run_id")
+    values = in_file.withColumn("in_file", F.lit(True)).unionByName(in_run.withColumn("in_file", F.lit(False)))
     file_value, run_value = F.col("file_value"), F.col("run_value")
     change = (
         F.when(file_value.isNull(), "added")
@@ -59,7 +60,7 @@ def run_overrides(runs: DataFrame, props: DataFrame, job_files: DataFrame) -> Da
         .when((file_value != run_value) & ~file_value.contains(SCHEDULER_PLACEHOLDER), "changed")
     )
     return (
-        _side_by_side(["run_id", "prop_key", "file_id"], file_value=in_file, run_value=in_run)
+        _side_by_side(values, "file_id", F.col("in_file"), "file_value", "run_value")
         .select("run_id", "prop_key", "file_id", change.alias("change"), "file_value", "run_value")
         .where("change IS NOT NULL")
     )
@@ -73,11 +74,10 @@ def config_change_before_failure(decided: DataFrame, props: DataFrame) -> DataFr
         .where("failed AND NOT previous.failed")
         .select("run_id", F.col("previous.run_id").alias("good_run_id"))
     )
-    return _side_by_side(
-        ["run_id", "prop_key", "good_run_id"],
-        good_value=breaks.join(props.withColumnRenamed("run_id", "good_run_id"), "good_run_id"),
-        failed_value=breaks.join(props, "run_id"),
-    ).where(~_mask_dates("good_value").eqNullSafe(_mask_dates("failed_value")))
+    compared = breaks.withColumn("side", F.explode(F.array("run_id", "good_run_id")))
+    values = compared.join(restrict(props.withColumnRenamed("run_id", "side"), compared, "side"), "side")
+    paired = _side_by_side(values, "good_run_id", F.col("side") == F.col("good_run_id"), "good_value", "failed_value")
+    return paired.where(~_mask_dates("good_value").eqNullSafe(_mask_dates("failed_value")))
 
 
 def config_fingerprints(props: DataFrame) -> DataFrame:
@@ -94,11 +94,14 @@ def _reported(props: DataFrame) -> DataFrame:
     return props.where(~F.col("prop_key").isin(*UNREPORTED_KEYS))
 
 
-def _side_by_side(keys: list[str], **sides: DataFrame) -> DataFrame:
-    """One row per ``keys`` with the ``prop_value`` of each of two sides, null where that side has none."""
-    left, right = (_reported(rows).select(*keys, F.col("prop_value").alias(name)) for name, rows in sides.items())
-    both = left.unionByName(right, allowMissingColumns=True)
-    return both.groupBy(*keys).agg(*[F.max(name).alias(name) for name in sides])
+def _side_by_side(values: DataFrame, counterpart: str, is_left: Column, left: str, right: str) -> DataFrame:
+    """One row per run and reported key, with the ``prop_value`` of either side, null where that side has none."""
+    value = F.col("prop_value")
+    return (
+        _reported(values)
+        .groupBy("run_id", "prop_key", counterpart)
+        .agg(F.max(F.when(is_left, value)).alias(left), F.max(F.when(~is_left, value)).alias(right))
+    )
 
 
 def _mask_dates(value: str) -> Column:

@@ -9,7 +9,8 @@ WITH launches AS (
   FROM run_settings
   WHERE job_type = 'spark'
 ), flagged AS (
-  SELECT run_id, string_agg(concat_ws(' ', '--' || prop_key[11:], nullif(prop_value, '')), ' ' ORDER BY prop_key) AS flags
+  SELECT run_id,
+         string_agg(concat_ws(' ', '--' || prop_key[11:], nullif(prop_value, '')), ' ' ORDER BY prop_key) AS flags
   FROM (SELECT DISTINCT * FROM run_props WHERE starts_with(prop_key, 'sparkconf.'))
   GROUP BY run_id
 )
@@ -20,5 +21,6 @@ SELECT run_id, paths[1] IS NOT NULL AND paths[2] IS NOT NULL AND main_class IS N
        coalesce(props['spark.app.name'], main_class) AS app_name,
        coalesce(array_to_string(paths[3:], ','), '') AS files,
        coalesce(flags, '') AS flags,
-       coalesce(array_to_string(regexp_extract_all(props['spark.app.arguments'], '[^[:space:]]+'), ' '), '') AS arguments
+       coalesce(array_to_string(regexp_extract_all(props['spark.app.arguments'], '[^[:space:]]+'), ' '), '')
+         AS arguments
 FROM launches LEFT JOIN flagged USING (run_id)

@@ -1,4 +1,4 @@
-"""Inventories drawn from run properties: misspelt keys, artifacts and database connections."""
+"""Inventories drawn from run properties: misspelt keys, artifacts, scripts and database accounts."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from jobdeck.config.settings import CONNECTION_KEYS, with_fallbacks, with_proper
 from jobdeck.functions.properties import CLIENT_FLAG_PREFIX, SETTING_PREFIX, SPARK_FLAG_PREFIX, VARIABLE_PREFIX
 from jobdeck.functions.runs import JOB, is_sql_run
 from jobdeck.functions.values import ascii_lower, first_match
+from jobdeck.history.logs import redact_passwords
 
 # The property keys and key prefixes that each job type reads. Anything else is silently ignored.
 COMMON_KEYS = ("type", "retries", "working.dir")
@@ -96,15 +97,9 @@ def artifact_usage(runs: DataFrame, props: DataFrame) -> DataFrame:
 
 def connection_inventory(runs: DataFrame, props: DataFrame, fallbacks: DataFrame) -> DataFrame:
     """The servers, databases and accounts that SQL runs connect with. URL options may be secret and are left out."""
-    keys = {column: CONNECTION_KEYS[column] for column in ("db_url", "user_name")}
     return (
-        with_fallbacks(with_properties(runs.where(is_sql_run()), props, keys), fallbacks, keys)
-        .groupBy(
-            F.lower(first_match("db_url", _JDBC_URL, 1)).alias("host"),
-            first_match("db_url", _JDBC_URL, 2).cast("int").alias("port"),
-            first_match("db_url", _JDBC_URL, 3).alias("db_name"),
-            "user_name",
-        )
+        _connections(runs, props, fallbacks)
+        .groupBy("host", "port", "db_name", "user_name")
         .agg(
             F.count("*").alias("run_count"),
             F.count_if(F.col("exit_code") != 0).alias("failed_count"),
@@ -114,6 +109,57 @@ def connection_inventory(runs: DataFrame, props: DataFrame, fallbacks: DataFrame
     )
 
 
+def exposed_accounts(runs: DataFrame, props: DataFrame, fallbacks: DataFrame, logs: DataFrame) -> DataFrame:
+    """The database accounts whose SQL runs printed a password into their logs.
+
+    Redacting the logs does not undo the leak, so these are the passwords to change.
+    """
+    leaks = redact_passwords(logs, props).where("changed").groupBy("run_id").agg(F.count("*").alias("lines"))
+    return (
+        _connections(runs, props, fallbacks)
+        .join(leaks, "run_id")
+        .groupBy("host", "user_name")
+        .agg(
+            F.count("*").alias("run_count"),
+            F.sum("lines").alias("line_count"),
+            F.count_distinct("project").alias("project_count"),
+            F.min("started_at").alias("first_exposed"),
+            F.max("started_at").alias("last_exposed"),
+        )
+    )
+
+
+def script_usage(runs: DataFrame, props: DataFrame, scripts: DataFrame) -> DataFrame:
+    """Every script that was uploaded or that a SQL run named: ``in_use``, ``unused`` or ``never_uploaded``."""
+    named = props.where("prop_key = 'script' AND prop_value != ''").distinct().join(runs.where(is_sql_run()), "run_id")
+    mentions = named.select("project", F.col("prop_value").alias("script_path"), "started_at").unionByName(
+        scripts.select("project", "script_path", "uploaded_at"), allowMissingColumns=True
+    )
+    status = F.when(F.isnull("last_used"), "unused").when(F.isnull("last_uploaded"), "never_uploaded")
+    return (
+        mentions.groupBy("project", "script_path")
+        .agg(
+            F.count("uploaded_at").alias("version_count"),
+            F.max("uploaded_at").alias("last_uploaded"),
+            F.count("started_at").alias("run_count"),
+            F.max("started_at").alias("last_used"),
+        )
+        .withColumn("status", status.otherwise("in_use"))
+    )
+
+
+def _connections(runs: DataFrame, props: DataFrame, fallbacks: DataFrame) -> DataFrame:
+    """SQL runs with their ``user_name`` and the ``host``, ``port`` and ``db_name`` of a valid URL."""
+    keys = {column: CONNECTION_KEYS[column] for column in ("db_url", "user_name")}
+    return with_fallbacks(with_properties(runs.where(is_sql_run()), props, keys), fallbacks, keys).withColumns(
+        {
+            "host": F.lower(first_match("db_url", _JDBC_URL, 1)),
+            "port": first_match("db_url", _JDBC_URL, 2).cast("int"),
+            "db_name": first_match("db_url", _JDBC_URL, 3),
+        }
+    )
+
+
 def _of_job_type(texts: dict[str, tuple[str, ...]]) -> Column:
     """The array that ``texts`` holds for the row's job type."""
     entries = [F.lit(part) for job_type, values in texts.items() for part in (job_type, list(values))]

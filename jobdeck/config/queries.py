@@ -65,6 +65,16 @@ def connection_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.connection_inventory(*read_tables(spark, data_dir, "runs", "run_props", "prop_fallbacks"))
 
 
+def exposed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The database accounts whose passwords have appeared in job logs."""
+    return inventory.exposed_accounts(*read_tables(spark, data_dir, "runs", "run_props", "prop_fallbacks", "job_logs"))
+
+
+def script_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which scripts are in use, which are dead, and which runs ask for without anyone having uploaded them."""
+    return inventory.script_usage(*read_tables(spark, data_dir, "runs", "run_props", "sql_scripts"))
+
+
 def job_config_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the period in which each value of each job's properties was in use."""
     output_dir = output_dir or scratch_folder(spark, "config-history")

@@ -7,7 +7,7 @@ from jobdeck.config.settings import with_properties
 from jobdeck.functions.properties import SETTING_PREFIX, VARIABLE_PREFIX
 from jobdeck.functions.runs import is_sql_run
 from jobdeck.functions.sql_text import PLACEHOLDER, placeholder_key
-from jobdeck.functions.values import all_matches, non_empty, without_prefix
+from jobdeck.functions.values import all_matches, joined_in_order, non_empty, without_prefix
 from jobdeck.operators.graphs import dependency_profile
 from jobdeck.operators.ordered import version_in_force
 from jobdeck.operators.skew import optional_lookup
@@ -79,13 +79,14 @@ def _definitions(props: DataFrame) -> DataFrame:
 
 def _needed_properties(texts: DataFrame, text_id: str, text: str) -> DataFrame:
     """Per text and property, the ``occurrences`` of its placeholders before the text's own first assignment."""
+    tokens = all_matches(text, f"{PLACEHOLDER}|{_ASSIGNMENT}")
     is_use = F.col("token").startswith("$")
     prefix = F.when(F.regexp_extract("token", _ASSIGNMENT, 1) == "", SETTING_PREFIX).otherwise(VARIABLE_PREFIX)
-    key = F.when(is_use, placeholder_key("token")).otherwise(F.concat(prefix, F.regexp_extract("token", _ASSIGNMENT, 2)))
+    assigned_key = F.concat(prefix, F.regexp_extract("token", _ASSIGNMENT, 2))
     first_assignment = F.min(F.when(~is_use, F.col("position"))).over(Window.partitionBy(text_id, "prop_key"))
     return (
-        texts.select(text_id, F.posexplode(all_matches(text, f"{PLACEHOLDER}|{_ASSIGNMENT}")).alias("position", "token"))
-        .withColumn("prop_key", key)
+        texts.select(text_id, F.posexplode(tokens).alias("position", "token"))
+        .withColumn("prop_key", F.when(is_use, placeholder_key("token")).otherwise(assigned_key))
         .withColumn("first_assignment", first_assignment)
         .where("first_assignment IS NULL OR position < first_assignment")
         .groupBy(text_id, "prop_key")
@@ -104,9 +105,8 @@ def _expand(unfinished: DataFrame, values: DataFrame) -> DataFrame:
         F.posexplode(all_matches("text", rf"{PLACEHOLDER}|(?:[^$]++|\$(?!\{{))++")).alias("position", "piece"),
     ).withColumn("target", F.when(piece.startswith("${"), F.struct("run_id", placeholder_key(piece).alias("node"))))
     replacements = values.select(F.struct("run_id", "node").alias("target"), F.col("text").alias("replacement"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", F.coalesce("replacement", piece).alias("text"))))
     return (
         optional_lookup(pieces, replacements, "target")
         .groupBy("run_id", "node", "status", "depth")
-        .agg(F.array_join(in_order["text"], "").alias("text"))
+        .agg(joined_in_order("position", F.coalesce("replacement", piece)).alias("text"))
     )

@@ -33,6 +33,11 @@ def parse_report(body: ColumnOrName) -> Column:
     return F.when(body.rlike(r"\A[ \t\r\n]*\{"), F.get(F.transform(F.array(parsed), unseal), 0))
 
 
+def is_settled(final_status: ColumnOrName) -> Column:
+    """Whether a status tells how the application ended, unlike a missing or ``UNDEFINED`` one."""
+    return F.coalesce(as_column(final_status).isin(SUCCEEDED, *FAILED_STATUSES), F.lit(False))
+
+
 def _launcher_succeeded() -> Column:
     return F.col("terminal_state") == FINISHED
 

@@ -54,6 +54,12 @@ def mask_digits(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, "[0-9]+", "#")
 
 
+def joined_in_order(order: ColumnOrName, text: ColumnOrName, separator: str = "") -> Column:
+    """An aggregate that joins the pieces of one text by ``order``. A repeated piece counts once."""
+    pieces = F.sort_array(F.collect_set(F.struct(order, as_column(text).alias("piece"))))
+    return F.array_join(pieces["piece"], separator)
+
+
 def memory_bytes(size: ColumnOrName) -> Column:
     """Bytes in a size such as ``512m``, ``2G`` or ``4096``; null if it is no size or overflows 64 bits."""
     amount = F.regexp_extract(size, _MEMORY_SIZE, 1).try_cast("bigint")

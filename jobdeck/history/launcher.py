@@ -75,9 +75,8 @@ def state_durations(events: DataFrame, runs: DataFrame) -> DataFrame:
 
 def event_feed_audit(events: DataFrame) -> DataFrame:
     """Per day of arrival, how many callbacks came repeated, late, after a later one, or behind a gap in ``seq``."""
-    distinct_events = materialize(events.groupBy("run_id", "seq", "ts", "received_at").agg(F.count("*").alias("copies")))
     in_context = running(
-        distinct_events,
+        materialize(events.groupBy("run_id", "seq", "ts", "received_at").agg(F.count("*").alias("copies"))),
         ["run_id"],
         ["seq"],
         before={"previous_seq": greatest("seq")},

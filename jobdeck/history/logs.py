@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from jobdeck.functions.log_lines import MASK, head_level, head_message, head_time, is_head, mask_printed_passwords
 from jobdeck.functions.properties import PASSWORD_KEYS
 from jobdeck.functions.times import day_of
-from jobdeck.functions.values import mask_digits
+from jobdeck.functions.values import joined_in_order, mask_digits
 from jobdeck.history.launcher import launched_apps
-from jobdeck.operators.skew import BLOCK, find_cuts, spread_join
+from jobdeck.operators.skew import BLOCK, find_cuts, spread_join, without_hot_copies
 from jobdeck.sources.scratch import materialize
 from jobdeck.sources.tables import replace_table
 
@@ -27,7 +27,7 @@ def log_entries(logs: DataFrame) -> DataFrame:
     head lines, so no entry straddles two blocks and the blocks are assembled independently.
     """
     cuts = find_cuts(logs, ["run_id"], ["line_no"], allowed=is_head("line"))
-    lines = logs.where("line IS NOT NULL").distinct()
+    lines = without_hot_copies(logs, ["run_id", "line_no"]).where("line IS NOT NULL")
     block = ["run_id"]
     if cuts:
         lines, block = cuts.assign(lines), ["run_id", BLOCK]
@@ -42,16 +42,16 @@ def log_entries(logs: DataFrame) -> DataFrame:
         .agg(
             F.min("line_no").alias("line_no"),
             F.max("logged_at").alias("logged_at"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n").alias("text"),
-            F.count("*").alias("line_count"),
+            F.sort_array(F.collect_set(F.struct("line_no", "line"))).alias("lines"),
         )
+        .withColumn("text", F.array_join("lines.line", "\n"))
         .select(
             "run_id",
             "line_no",
             "logged_at",
             F.when(heads, head_level("text")).alias("level"),
             F.when(heads, head_message("text")).otherwise(F.col("text")).alias("message"),
-            "line_count",
+            F.size("lines").cast("bigint").alias("line_count"),
         )
     )
 
@@ -89,7 +89,7 @@ def first_error_context(logs: DataFrame) -> DataFrame:
         lead_up.withColumn("nearness", nearness)
         .where(F.col("nearness") <= CONTEXT_LINES)
         .groupBy("run_id")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n").alias("context"))
+        .agg(joined_in_order("line_no", "line", "\n").alias("context"))
     )
     return (
         first_errors.withColumnRenamed("error_line_no", "line_no")
@@ -118,8 +118,8 @@ def log_app_id_recovery(logs: DataFrame, events: DataFrame) -> DataFrame:
             F.max_by("state", "line_no").alias("last_state"),
         )
     )
-    reported = F.col("event_app_id")
-    agreement = F.when(reported.isNull(), "recovered").when(reported == F.col("log_app_id"), "same").otherwise("different")
+    agrees = F.col("event_app_id") == F.col("log_app_id")
+    agreement = F.when(agrees, "same").when(~agrees, "different").otherwise("recovered")
     launched = launched_apps(events).withColumnRenamed("app_id", "event_app_id")
     return logged.join(launched, "run_id", "left").withColumn("agreement", agreement)
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobdeck.functions import callbacks
-from jobdeck.functions.reports import FAILED_STATUSES, SUCCEEDED, conflict, strict_success, success
+from jobdeck.functions.reports import FAILED_STATUSES, SUCCEEDED, conflict, is_settled, strict_success, success
 from jobdeck.functions.runs import FLOW, is_spark_run
 from jobdeck.functions.times import seconds_between
 from jobdeck.history.launcher import launcher_status
-from jobdeck.history.reports import REPORT_COLUMNS, current_reports, malformed_fetches, parse_fetches
+from jobdeck.history.reports import REPORT_COLUMNS, current_reports, malformed_fetches, parse_fetches, report_mark
 from jobdeck.operators.ordered import running, tally
-from jobdeck.operators.skew import optional_lookup
+from jobdeck.operators.skew import optional_lookup, restrict
 from jobdeck.sources.scratch import materialize
 from jobdeck.sources.tables import replace_table
 
@@ -64,6 +64,36 @@ def verdict_conflicts(runs: DataFrame, events: DataFrame, raw_reports: DataFrame
     )
 
 
+def report_readiness(runs: DataFrame, events: DataFrame, raw_reports: DataFrame) -> DataFrame:
+    """Per cluster, how often the first answer about an ended run's application already settled its outcome.
+
+    The scheduler asks only once. ``missed_rescues`` counts the runs that this fails although a later answer would
+    have made them successes, which is what asking again would gain.
+    """
+    answers = (
+        parse_fetches(raw_reports)
+        .groupBy("app_id")
+        .agg(
+            F.min_by("final_status", "fetch_no").alias("first_status"),
+            F.max(report_mark("final_status"))["final_status"].alias("final_status"),
+        )
+    )
+    at_once, by_now = is_settled("first_status"), is_settled("final_status")
+    failed_at_first = (F.col("terminal_state") != callbacks.FINISHED) & ~F.col("first_status").eqNullSafe(SUCCEEDED)
+    return (
+        optional_lookup(launcher_status(events).dropna(subset=["app_id", "terminal_state"]), answers, "app_id")
+        .join(runs.select("run_id", "cluster_id"), "run_id", "left")
+        .groupBy("cluster_id")
+        .agg(
+            F.count("*").alias("run_count"),
+            F.count_if(at_once).alias("settled_at_once"),
+            F.count_if(~at_once & by_now).alias("settled_later"),
+            F.count_if(~at_once & ~by_now).alias("unsettled"),
+            F.count_if(failed_at_first & success()).alias("missed_rescues"),
+        )
+    )
+
+
 def stuck_runs(events: DataFrame, raw_reports: DataFrame) -> DataFrame:
     """Runs that have not ended and have been silent for over six hours, with what the cluster knows of them.
 
@@ -97,8 +127,9 @@ def silent_failures(runs: DataFrame, events: DataFrame, raw_reports: DataFrame,
     )
     # Each failure is placed on the timeline of every job that depends on it, and counts the runs behind it there.
     position = ["exec_id", "job_id", "started_at", "run_id"]
-    markers = silent.join(flow_edges.distinct(), [*FLOW, "depends_on"]).select(*position, F.lit(True).alias("is_marker"))
-    neighbours = runs.join(silent, "exec_id", "semi").select(*position, F.lit(False).alias("is_marker"))
+    dependent_jobs = silent.join(flow_edges.distinct(), [*FLOW, "depends_on"])
+    markers = dependent_jobs.select(*position, F.lit(True).alias("is_marker"))
+    neighbours = restrict(runs, silent, "exec_id").select(*position, F.lit(False).alias("is_marker"))
     timelines = running(
         materialize(markers.union(neighbours)),
         ["exec_id", "job_id"],

@@ -73,6 +73,11 @@ def verdict_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.verdict_conflicts(*read_tables(spark, data_dir, "runs", *SPARK_EVIDENCE))
 
 
+def report_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one request to each cluster's history service is enough."""
+    return outcomes.report_readiness(*read_tables(spark, data_dir, "runs", *SPARK_EVIDENCE))
+
+
 def stuck_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs that went silent without ending."""
     return outcomes.stuck_runs(*read_tables(spark, data_dir, *SPARK_EVIDENCE))

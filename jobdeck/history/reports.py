@@ -64,5 +64,5 @@ def failure_signatures(raw: DataFrame) -> DataFrame:
         )
         .transform(materialize)
     )
-    share = F.col("app_count") / signatures.select(F.sum("app_count")).scalar()
-    return signatures.select("signature", "app_count", share.alias("share"), "first_seen", "last_seen", "example_app_id")
+    share = (F.col("app_count") / signatures.select(F.sum("app_count")).scalar()).alias("share")
+    return signatures.select("signature", "app_count", share, "first_seen", "last_seen", "example_app_id")

@@ -54,10 +54,10 @@ def sql_run_cluster_apps(runs: DataFrame, apps: DataFrame) -> DataFrame:
 
 def abandoned_apps(events: DataFrame, apps: DataFrame) -> DataFrame:
     """Applications that ran on for over a minute after their launcher had failed, been killed or lost contact."""
-    sightings = materialize(events.groupBy("run_id", "app_id").agg(F.min(callbacks.timed_ending_mark()).alias("ending")))
-    broken_runs = (
-        sightings.groupBy("run_id").agg(F.min("ending").alias("ending")).where(F.col("ending.state") != callbacks.FINISHED)
-    )
+    first_ending = F.min(callbacks.timed_ending_mark())
+    sightings = materialize(events.groupBy("run_id", "app_id").agg(first_ending.alias("ending")))
+    endings = sightings.groupBy("run_id").agg(F.min("ending").alias("ending"))
+    broken_runs = endings.where(F.col("ending.state") != callbacks.FINISHED)
     overrun = seconds_between("ending.ts", "finished_at")
     return (
         sightings.where("app_id != ''")
@@ -135,8 +135,8 @@ def cluster_concurrency(apps: DataFrame) -> DataFrame:
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
     )
     stretches = (
-        running(instants, ["cluster_id"], ["at"], before={"earlier_load": total("change")}, after={"until": least("at")})
-        .withColumn("load", F.col("earlier_load") + F.col("change"))
+        running(instants, ["cluster_id"], ["at"], before={"load": total("change")}, after={"until": least("at")})
+        .withColumn("load", F.col("load") + F.col("change"))
         .where("load > 0")
     )
     hour, hour_start = interval("1 HOUR"), F.col("hour_start")

@@ -45,7 +45,11 @@ class Job:
 
     @classmethod
     def load(
-        cls, spark: SparkSession, path: str, identity: RunIdentity = RunIdentity(), system: Mapping[str, str] | None = None
+        cls,
+        spark: SparkSession,
+        path: str,
+        identity: RunIdentity = RunIdentity(),
+        system: Mapping[str, str] | None = None,
     ) -> "Job":
         """Read a job file. Unless it sets ``working.dir``, relative paths start from the file's own folder."""
         folder = posixpath.dirname(files.qualified(spark, path))
@@ -70,6 +74,10 @@ class Job:
         folder = self.get("working.dir")
         return path if folder is None or _ABSOLUTE_PATH.match(path) else posixpath.join(folder, path)
 
+    def resolve_data(self, path: str) -> str:
+        """Like ``resolve``, for inputs and side files, which start from ``data.dir`` if the job sets it."""
+        return path if _ABSOLUTE_PATH.match(path) else self.resolve(posixpath.join(self.get("data.dir") or "", path))
+
     def scrub(self, text: str) -> str:
         """The text with the job's and the system's passwords masked, safe to log."""
         pairs = [*self.properties.items(), *self.system.items()]

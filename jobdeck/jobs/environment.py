@@ -68,7 +68,7 @@ def read_inputs(session: SparkSession, job: Job) -> dict[str, DataFrame]:
     job's database, optionally in the parallel ``db.ranges.NAME``.
     """
     inputs = {
-        name: read_file(session, job.resolve(path), job.get(f"schema.{name}"))
+        name: read_file(session, job.resolve_data(path), job.get(f"schema.{name}"))
         for name, path in job.namespace("input.").items()
     }
     tables, queries = job.namespace("db.table."), job.namespace("db.query.")

@@ -39,13 +39,22 @@ class StatementError(JobError):
 
 
 class SqlSession:
-    """A private session in which statements share views, variables and settings."""
+    """A private session in which statements share views, variables and settings.
+
+    ``variables`` are pasted in as text, so they must come from a source that is trusted to write SQL. Other values
+    belong in ``args``, which Spark binds to ``:name`` markers as typed literals.
+    """
 
     def __init__(
-        self, spark: SparkSession, variables: Mapping[str, str] | None = None, conf: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        variables: Mapping[str, str] | None = None,
+        conf: Mapping[str, str] | None = None,
+        args: Mapping[str, object] | None = None,
     ):
         self.spark = child_session(spark, {**SQL_JOB_SETTINGS, **(conf or {})})
         self.variables = dict(variables or {})
+        self._args = dict(args or {})
 
     def use_warehouse(self, folder: str) -> None:
         """Keep unqualified tables, and those with a relative ``LOCATION``, in a database stored at ``folder``."""
@@ -74,10 +83,7 @@ class SqlSession:
         return result
 
     def substitute(self, text: str, within: tuple[str, ...] = ()) -> str:
-        """Fill in ``${name}``, ``${hivevar:name}``, ``${hiveconf:name}`` and ``${env:name}``, to any depth.
-
-        Values are pasted in as text, so they must come from a source that is trusted to write SQL.
-        """
+        """Fill in ``${name}``, ``${hivevar:name}``, ``${hiveconf:name}`` and ``${env:name}``, to any depth."""
 
         def expand(placeholder: re.Match) -> str:
             namespace, name = placeholder[1] or "hivevar", placeholder[2]
@@ -99,7 +105,7 @@ class SqlSession:
     def _execute(self, statement: str) -> DataFrame:
         assignment = _SET.fullmatch(statement)
         if assignment is None:
-            return self.spark.sql(statement)
+            return self.spark.sql(statement, self._args)
         namespace, name, value = assignment.groups(default="hiveconf")
         if namespace.lower() == "hivevar":
             self.variables[name] = value.strip()
@@ -120,9 +126,10 @@ def sql_query(
     tables: Mapping[str, str],
     variables: Mapping[str, str] | None = None,
     conf: Mapping[str, str] | None = None,
+    args: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Run inline SQL over ``tables``, which maps view names to paths, under settings of its own."""
-    session = SqlSession(spark, variables, conf)
+    session = SqlSession(spark, variables, conf, args)
     for name, path in tables.items():
         read_file(session.spark, path).createOrReplaceTempView(name)
     return session.run(query)
@@ -134,9 +141,10 @@ def sql_script(
     tables: Mapping[str, str],
     variables: Mapping[str, str] | None = None,
     conf: Mapping[str, str] | None = None,
+    args: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Like ``sql_query``, for the statements in a script file."""
-    return sql_query(spark, files.read_text(spark, path), tables, variables, conf)
+    return sql_query(spark, files.read_text(spark, path), tables, variables, conf, args)
 
 
 def execute_sql_job(spark: SparkSession, job: Job) -> None:

@@ -87,7 +87,7 @@ def _side_files(job: Job) -> dict[str, str]:
     for entry in job.properties.get("spark.files", "").split(","):
         path, _, alias = entry.strip().partition("#")
         if path:
-            side_files[alias or posixpath.basename(path.rstrip("/")).partition(".")[0]] = job.resolve(path)
+            side_files[alias or posixpath.basename(path.rstrip("/")).partition(".")[0]] = job.resolve_data(path)
     return side_files
 
 

@@ -30,16 +30,19 @@ def forecast_last_week(apps: DataFrame) -> DataFrame:
     week_start = F.lit(first_day).cast("timestamp_ntz")
     offset = (seconds_between(week_start, "hour_start") / 3600).cast("bigint")
     slot, weeks_back = F.col("slot"), -F.floor(offset / _WEEK_HOURS)
-    past = hourly.where(offset < 0)
-
-    observed = hourly.where(offset < _WEEK_HOURS).groupBy("cluster_id", F.pmod(offset, F.lit(_WEEK_HOURS)).alias("slot")).agg(
-        F.sum(F.when(offset >= 0, F.col("apps"))).alias("actual_apps"),
-        F.sum(F.when(offset < 0, F.col("apps") * F.pow(_WEEKLY_DECAY, weeks_back - 1))).alias("weighted_apps"),
+    observed = (
+        hourly.where(offset < _WEEK_HOURS)
+        .groupBy("cluster_id", F.pmod(offset, F.lit(_WEEK_HOURS)).alias("slot"))
+        .agg(
+            F.sum(F.when(offset >= 0, F.col("apps"))).alias("actual_apps"),
+            F.sum(F.when(offset < 0, F.col("apps") * F.pow(_WEEKLY_DECAY, weeks_back - 1))).alias("weighted_apps"),
+        )
     )
     # Hours without applications have no row, so their weight comes from the age of the cluster.
     weeks_seen = F.floor((slot - F.col("first_offset")) / _WEEK_HOURS)
     slots = (
-        past.groupBy("cluster_id")
+        hourly.where(offset < 0)
+        .groupBy("cluster_id")
         .agg(F.min(offset).alias("first_offset"))
         .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))))
         .withColumn("weight", (1 - F.pow(_WEEKLY_DECAY, weeks_seen)) / (1 - _WEEKLY_DECAY))

@@ -12,7 +12,7 @@ from pyspark.ml.feature import HashingTF, Normalizer, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobdeck.functions.values import all_matches
+from jobdeck.functions.values import all_matches, mask_digits
 from jobdeck.history.reports import failed_apps
 from jobdeck.learning.training import holdout_start, train_and_save
 from jobdeck.sources.scratch import materialize
@@ -23,7 +23,8 @@ log = logging.getLogger(__name__)
 MAX_GROUPS = 40
 
 _HASHED_WORDS = 1 << 12
-_STACK_FRAME = r"(?m)^[ \t]*+at [\w.$]++\(.*"
+_WORD = r"\p{L}++(?:[./_]\p{L}++)*+"
+_STACK_FRAME = r"(?m)^[ \t]*+at [\w.$#]++\(.*"
 
 
 def classify_causes(raw_reports: DataFrame, labels: DataFrame, output_dir: str) -> DataFrame:
@@ -44,9 +45,8 @@ def classify_causes(raw_reports: DataFrame, labels: DataFrame, output_dir: str)
         return apps.select("app_id", "split", F.lit(None).cast("string").alias("predicted_cause"))
     cause = F.lit(model.stages[0].labels)[F.col("prediction").cast("int")]
     predicted = model.transform(apps.withColumnRenamed("cause", "given")).withColumn("predicted_cause", cause)
-    score = predicted.where("split = 'test'").agg(
-        F.count("*").alias("test_rows"), F.avg((F.col("predicted_cause") == F.col("given")).cast("int")).alias("accuracy")
-    )
+    hit = (F.col("predicted_cause") == F.col("given")).cast("int")
+    score = predicted.where("split = 'test'").agg(F.count("*").alias("test_rows"), F.avg(hit).alias("accuracy"))
     log.info("on %s held-out labels the accuracy is %s", *replace_table(score, f"{output_dir}/accuracy").first())
     return predicted.select("app_id", "split", "predicted_cause")
 
@@ -74,6 +74,6 @@ def _worded_failures(raw_reports: DataFrame) -> DataFrame:
 
 def _words() -> Column:
     """The distinct words of a text, repeated for weight: most in the first line, least in the stack frames."""
-    text = F.lower("diagnostics")
+    text = F.lower(mask_digits("diagnostics"))
     first_line, messages = F.regexp_extract(text, r"\S[^\n]*", 0), F.regexp_replace(text, _STACK_FRAME, "")
-    return F.concat(*[F.array_distinct(all_matches(part, r"\p{L}++(?:[./_]\p{L}++)*+")) for part in (first_line, messages, text)])
+    return F.concat(*[F.array_distinct(all_matches(part, _WORD)) for part in (first_line, messages, text)])

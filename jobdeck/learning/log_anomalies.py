@@ -32,15 +32,15 @@ def log_anomaly_scores(logs: DataFrame, runs: DataFrame) -> DataFrame:
         return -F.log2((others_alike + prior * _PRIOR_RUNS) / (job_runs - 1 + _PRIOR_RUNS))
 
     if_present = surprise(pattern_runs - 1, F.col("share"))
-    if_absent = F.when(pattern_runs < job_runs, surprise(job_runs - 1 - pattern_runs, 1 - F.col("share"))).otherwise(0.0)
+    if_absent = surprise(F.greatest(job_runs - 1 - pattern_runs, F.lit(0)), 1 - F.col("share"))
     usual = F.try_divide(F.col("volumes") - volume, pattern_runs - 1)
     variance = F.try_divide(F.col("squared_volumes") - volume**2, pattern_runs - 1) - usual**2
     deviation = F.zeroifnull(F.log2(1 + (volume - usual) ** 2 / F.greatest(variance, F.lit(_MIN_VOLUME_VARIANCE))))
 
     # Patterns that a run lacks are never listed: their cost is that of all the job's patterns less those it has.
-    if_all_absent = habits.groupBy("job").agg(F.sum(if_absent).alias("if_all_absent"))
+    if_all_absent = materialize(habits.groupBy("job").agg(F.sum(if_absent).alias("if_all_absent")))
     per_run = (
-        spread_join(seen, habits.join(materialize(if_all_absent), "job"), ["job", "pattern"], "inner", spread_by="run_id")
+        spread_join(seen, habits.join(if_all_absent, "job"), ["job", "pattern"], "inner", spread_by="run_id")
         .groupBy("run_id")
         .agg(
             F.sum("lines").alias("head_lines"),
@@ -71,8 +71,8 @@ def _patterns_per_run(logs: DataFrame, runs: DataFrame) -> DataFrame:
 def _job_habits(seen: DataFrame) -> DataFrame:
     """Per job and pattern, how many runs log it and how heavily, and its ``share`` among the runs of all jobs."""
     jobs = materialize(seen.groupBy("job").agg(F.count_distinct("run_id").alias("job_runs")))
-    all_runs = jobs.select(F.sum("job_runs")).scalar()
-    shares = materialize(seen.groupBy("pattern").count().select("pattern", (F.col("count") / (all_runs + 1)).alias("share")))
+    share = F.col("count") / (jobs.select(F.sum("job_runs")).scalar() + 1)
+    shares = materialize(seen.groupBy("pattern").count().select("pattern", share.alias("share")))
     return (
         seen.groupBy("job", "pattern")
         .agg(

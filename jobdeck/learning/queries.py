@@ -14,7 +14,8 @@ from jobdeck.sources.tables import read_table, read_tables
 def failure_prediction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How likely each run of the last two weeks was to fail when it started."""
     model_dir = f"{output_dir or scratch_folder(spark, 'failure-model')}/model"
-    return run_forecasts.predict_failures(decided_runs(spark, data_dir), read_table(spark, data_dir, "run_props"), model_dir)
+    props = read_table(spark, data_dir, "run_props")
+    return run_forecasts.predict_failures(decided_runs(spark, data_dir), props, model_dir)
 
 
 def duration_prediction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -45,7 +45,9 @@ def history_retention(spark: SparkSession, data_dir: str, output_dir: str | None
     return apply_retention(spark, f"{folder}/store", f"{folder}/archive")
 
 
-def fetch_missing_reports(spark: SparkSession, data_dir: str, service: HistoryService, output_dir: str | None = None) -> DataFrame:
+def fetch_missing_reports(
+    spark: SparkSession, data_dir: str, service: HistoryService, output_dir: str | None = None
+) -> DataFrame:
     """Fetch the reports that ended runs still lack into ``fetched_reports``, a new batch of raw answers."""
     output_dir = output_dir or scratch_folder(spark, "fetched-reports")
     wanted = missing_reports(*read_tables(spark, data_dir, "launcher_events", "app_reports_raw"))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobdeck.functions.reports import FAILED_STATUSES, SUCCEEDED
+from jobdeck.functions.reports import is_settled
 from jobdeck.functions.times import day_of
 from jobdeck.history.launcher import launcher_status
 from jobdeck.history.reports import REPORT_COLUMNS, parse_fetches, report_mark
 from jobdeck.sources.incremental import Archive, IdPartitions, MergeTable
+from jobdeck.sources.scratch import materialize
 
 _REPORT = "app_state STRING, final_status STRING, diagnostics STRING"
 _FETCHES = f"""
@@ -30,7 +31,7 @@ class ReportStore:
         parsed = parse_fetches(raw_reports).withColumns(
             {"malformed_body": F.when(F.col("is_malformed"), F.col("body")), "fetch_day": day_of("fetched_at")}
         )
-        updates = self._fetches.add(batch_id, parsed).select(
+        updates = self._fetches.add(batch_id, materialize(parsed.drop("body"))).select(
             "app_id",
             F.lit(1).alias("fetch_count"),
             F.col("is_malformed").cast("int").alias("malformed_count"),
@@ -51,16 +52,15 @@ class ReportStore:
 
 def missing_reports(events: DataFrame, raw_reports: DataFrame) -> DataFrame:
     """``app_id`` and next ``fetch_no`` for the applications of ended runs whose current report settles nothing."""
-    ended = launcher_status(events).where("terminal_state IS NOT NULL AND app_id IS NOT NULL").select("app_id").distinct()
+    ended = launcher_status(events).dropna(subset=["app_id", "terminal_state"]).select("app_id").distinct()
     known = (
         parse_fetches(raw_reports)
         .groupBy("app_id")
         .agg(F.max("fetch_no").alias("last_fetch_no"), F.max(report_mark("final_status")).alias("report"))
     )
-    settled = F.col("report.final_status").isin(SUCCEEDED, *FAILED_STATUSES)
     return (
         ended.join(known, "app_id", "left")
-        .where(~F.coalesce(settled, F.lit(False)))
+        .where(~is_settled("report.final_status"))
         .select("app_id", (F.zeroifnull("last_fetch_no") + 1).alias("fetch_no"))
     )
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from jobdeck.functions import callbacks
 from jobdeck.functions.runs import is_spark_run
 from jobdeck.functions.times import day_of
-from jobdeck.sources.incremental import Archive, MergeTable
+from jobdeck.operators.skew import restrict
+from jobdeck.sources.incremental import Archive, MergeTable, PartitionedTable
 from jobdeck.sources.scratch import materialize
 from jobdeck.sources.tables import SCHEMAS
 
@@ -16,6 +17,7 @@ _HISTORY = """
     application STRUCT<seq BIGINT, app_id STRING>,
     ending STRUCT<seq BIGINT, state STRING, ts TIMESTAMP_NTZ>,
     run_day DATE"""
+_UNMATCHED = f"{SCHEMAS['launcher_events']}, batch_id STRING"
 
 
 class EventArchive(Archive):
@@ -34,13 +36,15 @@ class RunHistory:
     def __init__(self, spark: SparkSession, folder: str):
         self._history = MergeTable(spark, f"{folder}/history", _HISTORY, _combine)
         self._events = EventArchive(spark, f"{folder}/events")
-        self._unmatched = EventArchive(spark, f"{folder}/unmatched_events")
+        self._unmatched = PartitionedTable(spark, f"{folder}/unmatched_events", _UNMATCHED)
 
     def add_runs(self, batch_id: str, runs: DataFrame) -> None:
         """Open a row for each Spark run that has none, counting the callbacks that arrived ahead of it."""
         self._history.recover()
         opened = runs.where(is_spark_run()).select("run_id", "project", day_of("started_at").alias("run_day"))
-        early = _progress(self._unmatched.read())
+        # A batch that stopped halfway will be merged again, and will count its own callbacks then.
+        merged = [batch for batch in self._unmatched.stored_partitions() if self._history.has_merged(batch)]
+        early = _progress(self._unmatched.read(merged))
         self._history.merge(batch_id, opened.join(self._history.read(), "run_id", "anti").join(early, "run_id", "left"))
 
     def merge_events(self, batch_id: str, events: DataFrame) -> None:
@@ -50,7 +54,7 @@ class RunHistory:
         updates = materialize(_progress(fresh).join(self._history.read().select("run_id", "run_day"), "run_id", "left"))
         strays = updates.where("run_day IS NULL")
         if not strays.isEmpty():
-            self._unmatched.add(batch_id, fresh.join(strays, "run_id", "semi"))
+            self._unmatched.replace_partition(batch_id, restrict(fresh, strays, "run_id"))
         self._history.merge(batch_id, updates.where("run_day IS NOT NULL"))
 
     def read(self) -> DataFrame:

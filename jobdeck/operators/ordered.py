@@ -64,11 +64,12 @@ def running(
     else:
         partition, carried = [*keys, BLOCK], {name: F.col(name) for name, _, _ in folds}
         blocked = cuts.assign(rows)
+        across_blocks = {name: fold.aggregate(name).over(_earlier([GROUP], [BLOCK], way)) for name, fold, way in folds}
         carries = (
             blocked.where(F.col(GROUP).isNotNull())
             .groupBy(GROUP, BLOCK)
             .agg(*[fold.aggregate(fold.value).alias(name) for name, fold, _ in folds])
-            .withColumns({name: fold.aggregate(name).over(_earlier([GROUP], [BLOCK], way)) for name, fold, way in folds})
+            .withColumns(across_blocks)
         )
         # One row per block of a hot group, and the number of blocks is bounded.
         blocked = blocked.join(F.broadcast(carries), [GROUP, BLOCK], "left")

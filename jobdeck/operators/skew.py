@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
 from jobdeck.sources.scratch import materialize
 
@@ -72,18 +73,48 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], allowe
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str) -> DataFrame:
-    """An inner or left equi-join that salts the hot keys of ``rows`` with a hash of ``spread_by``.
+    """An inner or left equi-join that is safe against hot keys in ``rows``.
 
-    Only the lookup rows of hot keys are replicated.
+    A lookup that is measured to be small is broadcast. Otherwise the hot keys are salted with a hash of
+    ``spread_by``, and only their lookup rows are replicated.
     """
-    probe, per_block = _probe(rows.select(*keys))
+    probe, per_block = _probe(rows)
     if probe is None:
         return rows.join(lookup, list(keys), how)
-    hot = materialize(probe.groupBy(*keys).agg(F.ceil(F.count("*") / per_block).alias("_ways")).where("_ways > 1"))
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    hot = materialize(_hot_keys(probe, per_block, keys))
     ways = F.coalesce("_ways", F.lit(1))
     salted = _attach(rows, hot, keys).withColumn("_salt", F.pmod(F.xxhash64(spread_by), ways))
     copies = _attach(lookup, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.drop("_ways").join(copies.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
+    return salted.drop("_ways").join(copies.drop("_ways").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def restrict(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in ``wanted``. They are shuffled only if the keys are too many to broadcast."""
+    keys = wanted.select(key)
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "semi")
+    return rows.join(materialize(keys.distinct()).hint("merge"), key, "semi")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure ``rows`` against the session's broadcast threshold.
+
+    Spark's estimate for a filtered, joined or aggregated input can be far off, and by the time adaptive execution
+    knows better it has already shuffled the other side.
+    """
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    is_fixed = (NumericType, BooleanType, DateType, TimestampNTZType)
+    texts = [F.col(field.name).cast("string") for field in rows.schema if not isinstance(field.dataType, is_fixed)]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * len(rows.columns)
+    return limit > 0 and (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def without_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For a step that ignores repeats anyway: spend a shuffle on removing them only if they would swamp a task."""
+    probe, per_block = _probe(rows)
+    return rows if probe is None or _hot_keys(probe, per_block, keys).isEmpty() else rows.distinct()
 
 
 def optional_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str = "run_id") -> DataFrame:
@@ -110,6 +141,11 @@ def _probe(rows: DataFrame) -> tuple[DataFrame | None, int]:
     return rows.sample(expected / total, seed=1).limit(2 * expected), per_block
 
 
+def _hot_keys(probe: DataFrame, per_block: int, keys: Sequence[str]) -> DataFrame:
+    """The keys that hold more than one block of rows, with the number of ``_ways`` to split each."""
+    return probe.groupBy(*keys).agg(F.ceil(F.count("*") / per_block).alias("_ways")).where("_ways > 1")
+
+
 def _attach(rows: DataFrame, hot_groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join the bounded table of hot groups. A null key is a group like any other."""
     renamed = {key: f"_hot_key_{index}" for index, key in enumerate(keys)}

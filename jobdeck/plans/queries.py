@@ -18,74 +18,74 @@ from jobdeck.session import concurrently
 from jobdeck.sources import files
 from jobdeck.sources.exports import read_export
 from jobdeck.sources.scratch import scratch_folder
-from jobdeck.sources.tables import SCHEMAS, read_table, table_path
+from jobdeck.sources.tables import SCHEMAS, read_table
 
 JOBS_DIR = f"file:{Path(__file__).resolve().with_name('jobs')}"
 EXPORT_FORMATS = ("csv", "tsv", "json", "parquet")
 BATCHES = 3
 
 
-def load_job(spark: SparkSession, name: str, output_dir: str) -> Job:
-    """The ready-made job ``name``, set up to keep its tables in ``output_dir`` and its result in ``result`` there."""
+def load_job(spark: SparkSession, name: str, data_dir: str | None, output_dir: str) -> Job:
+    """The ready-made job ``name``, reading from ``data_dir`` with the declared schemas.
+
+    It keeps its tables in ``output_dir`` and writes its result to ``result`` there.
+    """
     job = Job.load(spark, f"{JOBS_DIR}/{name}.job", RunIdentity("warehouse", name, exec_id=1))
     folder = files.qualified(spark, output_dir)
-    return job.override({"warehouse.dir": folder, "output": f"{folder}/result"})
-
-
-def inputs(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, str]:
-    """The properties that offer tables of ``data_dir`` to a job under their own names."""
-    folder = files.qualified(spark, data_dir)
-    paths = {f"input.{table}": table_path(folder, table) for table in tables}
-    return paths | {f"schema.{table}": SCHEMAS[table] for table in tables}
+    return job.override(
+        {
+            **{f"schema.{table}": SCHEMAS[table] for table in job.namespace("input.")},
+            "data.dir": files.qualified(spark, data_dir) if data_dir else "",
+            "warehouse.dir": folder,
+            "output": f"{folder}/result",
+        }
+    )
 
 
 def pricing_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """An inline query with a variable: quantities and prices of line items by return flag and status."""
-    return _result_of(spark, "pricing_summary", inputs(spark, data_dir, "lineitem"), output_dir)
+    return _result_of(spark, "pricing_summary", data_dir, output_dir)
 
 
 def nation_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A report whose dates and orders table are variables: revenue by nation and order year."""
-    tables = inputs(spark, data_dir, "lineitem", "orders", "customer", "nation")
-    return _result_of(spark, "nation_revenue", tables, output_dir)
+    return _result_of(spark, "nation_revenue", data_dir, output_dir)
 
 
 def daily_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A report with a time zone and cast rules of its own: event readings per local day."""
-    return _result_of(spark, "daily_readings", inputs(spark, data_dir, "events"), output_dir)
+    return _result_of(spark, "daily_readings", data_dir, output_dir)
 
 
 def orders_by_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A script that stages orders, stores them by status, overwrites one partition and sums up the table."""
-    return _result_of(spark, "orders_by_status", inputs(spark, data_dir, "orders"), output_dir)
+    return _result_of(spark, "orders_by_status", data_dir, output_dir)
 
 
 def revenue_summaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One statement that fills three tables: revenue by supplier, by month and by returned part."""
-    return _result_of(spark, "revenue_summaries", inputs(spark, data_dir, "lineitem"), output_dir)
+    return _result_of(spark, "revenue_summaries", data_dir, output_dir)
 
 
 def returned_part_words(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A report in the older warehouse dialect: words in the names of parts returned in bulk, with subtotals."""
-    return _result_of(spark, "returned_part_words", inputs(spark, data_dir, "part", "lineitem"), output_dir)
+    return _result_of(spark, "returned_part_words", data_dir, output_dir)
 
 
 def segment_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A user's transform with arguments and side files: one segment's customers with nation and region."""
-    launch = {"working.dir": data_dir, **inputs(spark, data_dir, "customer")}
-    return _result_of(spark, "segment_customers", launch, output_dir)
+    return _result_of(spark, "segment_customers", data_dir, output_dir)
 
 
 def funded_suppliers(spark: SparkSession, connection: dict[str, str], output_dir: str | None = None) -> DataFrame:
     """Well-funded suppliers, read in parallel from the database that the ``connection`` properties describe."""
-    return _result_of(spark, "funded_suppliers", connection, output_dir)
+    return _result_of(spark, "funded_suppliers", None, output_dir, connection)
 
 
 def quality_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The findings of the checks on the order tables, also when they made the gate job fail."""
     folder = output_dir or scratch_folder(spark, "quality_gate")
-    tables = inputs(spark, data_dir, "orders", "lineitem", "customer")
-    result = run_job(spark, load_job(spark, "quality_gate", folder).override({**tables, "output": ""}))
+    result = run_job(spark, load_job(spark, "quality_gate", data_dir, folder).override({"output": ""}))
     if "quality checks failed: " not in result.diagnostics:
         result.check()
     return spark.read.parquet(f"{folder}/check_results")
@@ -94,7 +94,7 @@ def quality_gate(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def event_summary_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill the daily event summary as a recovery drill: stop after one range, restart, then repeat a range."""
     folder = output_dir or scratch_folder(spark, "event_summary")
-    job = load_job(spark, "event_summary", folder).override(inputs(spark, data_dir, "events"))
+    job = load_job(spark, "event_summary", data_dir, folder)
     ranges = _covering_ranges(read_table(spark, data_dir, "events"), "ts")
     backfill(spark, job, ranges[:1], f"{folder}/_finished_ranges").check()
     backfill(spark, job, ranges, f"{folder}/_finished_ranges").check()
@@ -107,7 +107,7 @@ def event_summary_backfill(spark: SparkSession, data_dir: str, output_dir: str |
 def customer_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the customer snapshot by merging in the orders batch by batch."""
     folder = output_dir or scratch_folder(spark, "customer_snapshot")
-    job = load_job(spark, "customer_snapshot", folder).override(inputs(spark, data_dir, "orders", "customer"))
+    job = load_job(spark, "customer_snapshot", data_dir, folder)
     for _, last_day in _covering_ranges(read_table(spark, data_dir, "orders"), "o_orderdate"):
         run_job(spark, job.override({"hivevar.merge_before": str(last_day + timedelta(days=1))})).check()
     return read_customer_snapshot(spark, folder)
@@ -133,7 +133,8 @@ def read_customer_snapshot(spark: SparkSession, warehouse_dir: str) -> DataFrame
 def load_order_text(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load a folder of delimited order lines; return each line's outcome from the table and the quarantine."""
     folder = output_dir or scratch_folder(spark, "order_text_load")
-    run_job(spark, load_job(spark, "order_text_load", folder).override({"hivevar.source_dir": source_dir})).check()
+    job = load_job(spark, "order_text_load", None, folder)
+    run_job(spark, job.override({"hivevar.source_dir": source_dir})).check()
     loaded = spark.read.schema("o_orderkey BIGINT, o_custkey BIGINT, o_totalprice DOUBLE, order_date DATE")
     quarantined = spark.read.schema("o_orderkey BIGINT, reason STRING").parquet(f"{folder}/quarantined_order_lines")
     return (
@@ -146,7 +147,7 @@ def load_order_text(spark: SparkSession, source_dir: str, output_dir: str | None
 def large_orders_retry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A retry drill: what the tables hold after a first attempt that names a wrong table, and after the second."""
     folder = files.qualified(spark, output_dir or scratch_folder(spark, "large_orders"))
-    job = load_job(spark, "large_orders", folder).override(inputs(spark, data_dir, "lineitem", "orders"))
+    job = load_job(spark, "large_orders", data_dir, folder)
     run_job(spark, job.override({"script": "large_orders_tables.sql"})).check()
     reports = []
     for attempt, orders_table in enumerate(["orders_not_loaded", "orders"]):
@@ -169,10 +170,10 @@ def top_suppliers_flow(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = files.qualified(spark, output_dir or scratch_folder(spark, "top_suppliers"))
     staging, published = f"{folder}/supplier_volumes", f"{folder}/top_suppliers"
     launches = {
-        "supplier_volumes": {**inputs(spark, data_dir, "lineitem"), "output": staging},
-        "top_suppliers": {"working.dir": data_dir, "input.volumes": staging, "output": published},
+        "supplier_volumes": {"output": staging},
+        "top_suppliers": {"input.volumes": staging, "output": published},
     }
-    steps = {name: load_job(spark, name, folder).override(launch) for name, launch in launches.items()}
+    steps = {name: load_job(spark, name, data_dir, folder).override(launch) for name, launch in launches.items()}
     run_steps(spark, steps, f"{folder}/_finished_jobs").check()
     return spark.read.parquet(published)
 
@@ -180,7 +181,7 @@ def top_suppliers_flow(spark: SparkSession, data_dir: str, output_dir: str | Non
 def report_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the stored history reports in four formats, and read each export back."""
     folder = files.qualified(spark, output_dir or scratch_folder(spark, "report_export"))
-    job = load_job(spark, "report_export", folder).override(inputs(spark, data_dir, "app_reports_raw"))
+    job = load_job(spark, "report_export", data_dir, folder)
 
     def export(file_format: str) -> DataFrame:
         path = f"{folder}/{file_format}"
@@ -200,7 +201,9 @@ def _covering_ranges(rows: DataFrame, time: str) -> list[tuple[date, date]]:
     return day_ranges(first, first + timedelta(days=days * BATCHES - 1), days)
 
 
-def _result_of(spark: SparkSession, name: str, launch: dict[str, str], output_dir: str | None) -> DataFrame:
-    job = load_job(spark, name, output_dir or scratch_folder(spark, name)).override(launch)
+def _result_of(
+    spark: SparkSession, name: str, data_dir: str | None, output_dir: str | None, launch: dict[str, str] | None = None
+) -> DataFrame:
+    job = load_job(spark, name, data_dir, output_dir or scratch_folder(spark, name)).override(launch or {})
     run_job(spark, job).check()
     return spark.read.parquet(job.get("output"))

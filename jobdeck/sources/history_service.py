@@ -21,6 +21,8 @@ from jobdeck.sources.tables import SCHEMAS
 DEFAULT_SERVICE_URL = "http://localhost:8188"
 REPORT_PATH = "/ws/v1/applicationhistory/apps/"
 
+_PASSING_FAULTS = {HTTPStatus.TOO_MANY_REQUESTS, *range(500, 600)}
+
 # This is the package's only Python code that runs on executors. Shipping it spares installing the package there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -54,8 +56,7 @@ class HistoryService:
                 with urllib.request.urlopen(address, timeout=self.timeout_seconds) as answer:
                     return answer.read().decode(errors="replace")
             except HTTPError as refusal:
-                may_pass = refusal.code >= HTTPStatus.INTERNAL_SERVER_ERROR or refusal.code == HTTPStatus.TOO_MANY_REQUESTS
-                if attempt == self.attempts or not may_pass:
+                if attempt == self.attempts or refusal.code not in _PASSING_FAULTS:
                     return refusal.read().decode(errors="replace")
             except (OSError, HTTPException):
                 if attempt == self.attempts:

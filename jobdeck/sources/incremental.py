@@ -1,6 +1,7 @@
 """Plain partitioned Parquet tables that take in batches exactly once, with one writer at a time.
 
-A batch reads and rewrites only the partitions it touches, so its cost does not grow with the history.
+A batch reads and rewrites only the partitions it touches. Partitions are replaced one after another, so a reader
+that needs a consistent view should read between batches.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -48,13 +49,13 @@ class StagedChanges:
     def __init__(self, spark: SparkSession, folder: str, publish: Callable[[str], None]):
         self._spark = spark
         self._staging_dir = f"{folder}/staged"
-        self._progress = files.Progress(spark, f"{folder}/done")
+        self.progress = files.Progress(spark, f"{folder}/done")
         self._publish = publish
 
     def apply(self, name: str, stage: Callable[[str], None]) -> None:
         """Make the change ``name`` unless it was made before. ``stage`` writes it into the folder it is given."""
         self.recover()
-        if self._progress.is_done(name):
+        if self.progress.is_done(name):
             return
         with staging_folder(self._spark, self._staging_dir, f"change-{quote(name, safe='')}") as folder:
             stage(folder)
@@ -65,16 +66,16 @@ class StagedChanges:
         """Finish a change that was fully staged when an earlier run stopped."""
         for entry in files.list_names(self._spark, self._staging_dir):
             name, folder = unquote(entry.rpartition(".")[0].removeprefix("change-")), f"{self._staging_dir}/{entry}"
-            if not self._progress.is_done(name) and files.exists(self._spark, f"{folder}/{_STAGED_MARKER}"):
+            if not self.progress.is_done(name) and files.exists(self._spark, f"{folder}/{_STAGED_MARKER}"):
                 self._complete(name, folder)
 
     def _complete(self, name: str, folder: str) -> None:
         self._publish(folder)
-        self._progress.record(name)
+        self.progress.record(name)
 
 
 class PartitionedTable:
-    """A table at ``path`` whose last column, a date or a small integer, is its partition."""
+    """A table at ``path`` that is partitioned by the last column of its schema."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -82,22 +83,33 @@ class PartitionedTable:
         self.schema = StructType.fromDDL(schema)
         self.partition = self.schema.names[-1]
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The whole table or the given partitions, whose folders alone are listed. Empty before the first write."""
-        stored = [name for name in files.list_names(self.spark, self.path) if name.startswith(f"{self.partition}=")]
-        if partitions is not None:
-            stored = set(stored) & {self._folder_name(value) for value in partitions}
-        if not stored:
-            return self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema])
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The whole table or some of its stored partitions. Empty before the first write."""
+        partitions = self.stored_partitions() if partitions is None else partitions
+        if not partitions:
+            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{name}" for name in sorted(stored)])
+        return reader.parquet(*map(self._folder, sorted(partitions)))
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that ``rows`` fall into: one value per folder, never one per row."""
-        return rows.agg(F.collect_set(self.partition)).first()[0]
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The partitions that ``rows`` fall into. No other folder is even listed."""
+        stored = self.stored_partitions()
+        return self.read(stored and stored & self.partitions_of(rows))
 
-    def _folder_name(self, value) -> str:
-        return f"{self.partition}={value}"
+    def stored_partitions(self) -> set[str]:
+        folders = (name.partition("=") for name in files.list_names(self.spark, self.path))
+        return {unquote(value) for column, _, value in folders if column == self.partition}
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """One value per folder that ``rows`` belong in."""
+        return set(rows.agg(F.collect_set(self.partition).cast("array<string>")).first()[0])
+
+    def replace_partition(self, value: str, rows: DataFrame) -> None:
+        replace_table(rows.select(self.schema.names[:-1]), self._folder(value))
+
+    def _folder(self, value: str) -> str:
+        return f"{self.path}/{self.partition}={quote(value, safe='')}"
 
 
 class MergeTable(PartitionedTable):
@@ -124,12 +136,15 @@ class MergeTable(PartitionedTable):
         """Upsert ``updates``, which are read twice, unless a batch with this id was merged before."""
 
         def stage(folder: str) -> None:
-            stored = self.read(self.partitions_of(updates))
+            stored = self.read_around(updates)
             merged = self._combine(stored.unionByName(updates, allowMissingColumns=True))
             merged.to(self.schema).write.parquet(f"{folder}/rows")
 
         self._changes.apply(batch_id, stage)
 
+    def has_merged(self, batch_id: str) -> bool:
+        return self._changes.progress.is_done(batch_id)
+
     def recover(self) -> None:
         """Finish an interrupted merge. ``merge`` does so itself; call this before deriving updates from the table."""
         self._changes.recover()
@@ -141,7 +156,7 @@ class MergeTable(PartitionedTable):
         if self._keep is not None:
             emptied = staged.groupBy(self.partition).agg(F.count_if(self._keep).alias("kept")).where("kept = 0")
             for value in self.partitions_of(emptied):
-                replace_table(kept.drop(self.partition).where("false"), f"{self.path}/{self._folder_name(value)}")
+                self.replace_partition(value, kept.where("false"))
 
 
 class Archive(PartitionedTable):
@@ -158,8 +173,8 @@ class Archive(PartitionedTable):
     def add(self, batch_id: str, rows: DataFrame) -> DataFrame:
         """Store the rows that are new and return them. Repeating the call stores nothing and returns the same."""
         rows = rows.select(self.schema.names[1:])
-        stored = self.read(self.partitions_of(rows)).select(*self._keys, "batch_id")
-        owner = F.col("batch_id")
-        brought = materialize(rows.distinct().join(stored, self._keys, "left").where(owner.isNull() | (owner == batch_id)))
-        append_rows(brought.where(owner.isNull()).withColumn("batch_id", F.lit(batch_id)), self.path, [self.partition])
+        stored = self.read_around(rows).select(*self._keys, "batch_id")
+        is_new, is_own = F.col("batch_id").isNull(), F.col("batch_id") == batch_id
+        brought = materialize(rows.distinct().join(stored, self._keys, "left").where(is_new | is_own))
+        append_rows(brought.where(is_new).withColumn("batch_id", F.lit(batch_id)), self.path, [self.partition])
         return brought.drop("batch_id")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobdeck.functions.sql_text import BACKTICKED
-from jobdeck.functions.values import ColumnOrName, all_matches, first_match, strip_space
+from jobdeck.functions.values import ColumnOrName, all_matches, first_match, joined_in_order, strip_space
 from jobdeck.sources.scratch import materialize
 from jobdeck.sqltext.lineage import current_statements
 
@@ -64,10 +64,13 @@ def column_lineage(scripts: DataFrame) -> DataFrame:
         traces = materialize(_descend(nested, inner).select(edges.columns))
         finished = finished.union(traces.where("source_block IS NULL"))
     # A block name is left as a source only where a bracket was never closed, and such a statement writes nothing.
-    traced = finished.where("source_table IS NULL OR source_table NOT LIKE '#%'").withColumnRenamed("name", "target_column")
-    return traced.groupBy("script_id", "target_table", "target_column", "source_table", "source_column").agg(
-        F.when(F.some("computed"), "computed").otherwise("copied").alias("derivation"),
-        F.every("ambiguous").alias("ambiguous"),
+    return (
+        finished.where("source_table IS NULL OR source_table NOT LIKE '#%'")
+        .groupBy("script_id", "target_table", F.col("name").alias("target_column"), "source_table", "source_column")
+        .agg(
+            F.when(F.some("computed"), "computed").otherwise("copied").alias("derivation"),
+            F.every("ambiguous").alias("ambiguous"),
+        )
     )
 
 
@@ -78,9 +81,10 @@ def _query_blocks(scripts: DataFrame) -> DataFrame:
     commas, which hides it from the patterns for clauses and lists.
     """
     opens_query, starts_query = "(;", ";"
-    marked = F.regexp_replace(F.lower("statement"), r"\((?=\s*(?:select|with|from)\b)", opens_query + starts_query)
-    tokens = all_matches(F.regexp_replace(marked, r"\bdistinct\s+from\b", "="), rf"\(;?|[);]|(?:[^();`]++|{BACKTICKED})++")
-    token, position = F.col("token"), F.col("position")
+    statement = F.regexp_replace(F.lower("statement"), r"\bdistinct\s+from\b", "=")
+    marked = F.regexp_replace(statement, r"\((?=\s*(?:select|with|from)\b)", opens_query + starts_query)
+    tokens = all_matches(marked, rf"\(;?|[);]|(?:[^();`]++|{BACKTICKED})++")
+    token, position, in_query = F.col("token"), F.col("position"), F.col("in_query")
     opens, closes = token.startswith("("), token == ")"
 
     def so_far(aggregate: Column, *level: str) -> Column:
@@ -88,7 +92,7 @@ def _query_blocks(scripts: DataFrame) -> DataFrame:
 
     text = (
         F.when(token == opens_query, F.format_string(" #%s ", position + 1))
-        .when(~F.col("in_query"), F.upper(F.replace(token, F.lit(","), F.lit("+"))))
+        .when(~in_query, F.upper(F.replace(token, F.lit(","), F.lit("+"))))
         .when(token.isin(starts_query, ")"), " ")
         .otherwise(token)
     )
@@ -99,18 +103,16 @@ def _query_blocks(scripts: DataFrame) -> DataFrame:
         .withColumn("depth", so_far(F.count_if(opens)) - so_far(F.count_if(closes)) + closes.cast("int"))
         .withColumn("opener", so_far(F.last(F.when(opens, token), ignorenulls=True), "depth"))
         .withColumn("in_query", ~F.col("opener").eqNullSafe("("))
-        .withColumn("nesting", so_far(F.count_if(token == starts_query)) - so_far(F.count_if(closes & F.col("in_query"))))
+        .withColumn("nesting", so_far(F.count_if(token == starts_query)) - so_far(F.count_if(closes & in_query)))
         .withColumn("start", so_far(F.max(F.when(token == starts_query, position).otherwise(0)), "nesting"))
         .groupBy(*_STATEMENT, F.format_string("#%s", "start").alias("block"))
-        .agg(
-            F.array_join(F.sort_array(F.collect_list(F.struct(position, text.alias("text"))))["text"], "").alias("text"),
-            F.max(position).alias("ends"),
-        )
+        .agg(joined_in_order(position, text).alias("text"), F.max(position).alias("ends"))
     )
 
 
 def _select_items(blocks: DataFrame) -> DataFrame:
     """One row per item of a select list, with its ``name``, its ``expression`` and the relations it can see."""
+    branches = F.split("text", _SET_OPERATOR)
     bracketed_select = F.regexp_replace("text", r"(#\d+)\s*\z", " select * from $1")
     from_clause = F.concat(F.lit(","), F.regexp_extract("text", _FROM_CLAUSE, 1))
 
@@ -136,7 +138,7 @@ def _select_items(blocks: DataFrame) -> DataFrame:
         return F.when(F.col("branch") == 0, value).otherwise(F.first(value).over(same_place))
 
     return (
-        blocks.select(*_STATEMENT, "block", "ends", F.posexplode(F.split("text", _SET_OPERATOR)).alias("branch", "text"))
+        blocks.select(*_STATEMENT, "block", "ends", F.posexplode(branches).alias("branch", "text"))
         .withColumn("text", F.when(F.col("text").rlike(_SELECT_LIST), F.col("text")).otherwise(bracketed_select))
         .withColumn("lateral_views", all_matches(from_clause, _LATERAL_VIEW))
         .withColumn("relations", all_matches(F.regexp_replace(from_clause, _LATERAL_VIEW, " "), _RELATION))
@@ -191,15 +193,18 @@ def _block_edges(blocks: DataFrame) -> DataFrame:
         .withColumn("candidates", candidates)
         .withColumn("relation", F.explode_outer("candidates"))
     )
-    # A block may only draw on blocks that end before it, so following the edges always comes to an end.
-    visible = F.filter("known", lambda other: (other["name"] == F.col("relation.table")) & (other["ends"] < F.col("ends")))
+
+    def is_meant(other: Column) -> Column:
+        # A block may only draw on blocks that end before it, so following the edges always comes to an end.
+        return (other["name"] == F.col("relation.table")) & (other["ends"] < F.col("ends"))
+
     return edges.join(_known_blocks(blocks), _STATEMENT).select(
         *_STATEMENT,
         "block",
         "target_table",
         "name",
         F.col("relation.table").alias("source_table"),
-        F.array_max(visible)["block"].alias("source_block"),
+        F.array_max(F.filter("known", is_meant))["block"].alias("source_block"),
         F.when(is_subquery, "*").when(F.isnotnull("relation"), column).alias("source_column"),
         (F.col("computed") | F.isnotnull("lateral_view")).alias("computed"),
         F.coalesce((F.array_size("candidates") > 1) & (mention != "*"), F.lit(False)).alias("ambiguous"),

@@ -43,7 +43,8 @@ class FailureAlerts(LiveTable):
         self._windows = MergeTable(spark, f"{folder}/failure_windows", _WINDOWS, _add_counts)
 
     def select(self, events: DataFrame) -> DataFrame:
-        return events.where(callbacks.is_ending()).select("run_id", "seq", "ts", "state", day_of("ts").alias("event_day"))
+        endings = events.where(callbacks.is_ending())
+        return endings.select("run_id", "seq", "ts", "state", day_of("ts").alias("event_day"))
 
     def apply(self, batch_id: str, batch: DataFrame) -> None:
         last_start = floor_minutes("ts", SLIDE_MINUTES)
@@ -77,7 +78,7 @@ class OverdueRuns(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._spans = MergeTable(spark, f"{folder}/run_spans", _SPANS, _earliest_times)
-        self._alerts = MergeTable(spark, f"{folder}/overdue_runs", _OVERDUE, latest_revision, keep=F.isnotnull("status"))
+        self._alerts = MergeTable(spark, f"{folder}/alerts", _OVERDUE, latest_revision, keep=F.isnotnull("status"))
 
     def select(self, events: DataFrame) -> DataFrame:
         return events.select(
@@ -93,7 +94,7 @@ class OverdueRuns(LiveTable):
         earlier_clock, clock = self._advance_clock(int(batch_id), batch)
         deadline, ended_at = F.col("deadline"), F.col("ended_at")
         status = F.when(deadline < clock, F.when(ended_at.isNull(), "open").when(ended_at > deadline, "ended_late"))
-        heard_from = self._spans.read(self._spans.partitions_of(batch)).join(batch.select("run_id").distinct(), "run_id", "semi")
+        heard_from = self._spans.read_around(batch).join(batch.select("run_id").distinct(), "run_id", "semi")
         fallen_due = self._spans.read().where((deadline >= earlier_clock) & (deadline < clock) & status.isNotNull())
         revised = heard_from.union(fallen_due).withColumns({"status": status, "revision": F.lit(int(batch_id))})
         self._alerts.merge(batch_id, revised)
@@ -134,7 +135,7 @@ class ErrorBursts(LiveTable):
         # Lines in one slot of the gap's length always share a burst, so a run yields at most a row per slot.
         slots = (
             self._lines.add(batch_id, batch)
-            .groupBy("run_id", self.partitions.of_run().alias("part"), floor_minutes("logged_at", BURST_GAP_MINUTES).alias("slot"))
+            .groupBy("run_id", floor_minutes("logged_at", BURST_GAP_MINUTES).alias("slot"))
             .agg(
                 F.min("logged_at").alias("began_at"),
                 F.max("logged_at").alias("last_at"),
@@ -142,7 +143,7 @@ class ErrorBursts(LiveTable):
                 F.count_if(F.col("level") == "ERROR").alias("error_count"),
             )
         )
-        self._bursts.merge(batch_id, slots.drop("slot"))
+        self._bursts.merge(batch_id, slots.drop("slot").withColumn("part", self.partitions.of_run()))
 
     def read(self) -> DataFrame:
         return self._bursts.read().where(F.col("line_count") >= MIN_BURST_LINES).drop("part")

@@ -44,9 +44,9 @@ class LiveTable(ABC):
         self, feed_dirs: Mapping[str, str], every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Resume from the saved progress. Look for new files at the interval ``every``, or else catch up and stop."""
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         streams = [
-            self.spark.readStream.schema(SCHEMAS[feed]).load(feed_dirs[feed], "parquet", **_batch_limit(files_per_batch))
-            for feed in self.feeds
+            self.spark.readStream.schema(SCHEMAS[feed]).options(**limit).parquet(feed_dirs[feed]) for feed in self.feeds
         ]
         return (
             self.select(*streams)
@@ -64,7 +64,3 @@ class LiveTable(ABC):
             concurrently(self.spark, *[partial(append_rows, *pair) for pair in zip(delivery, feed_dirs.values())])
             self.start(feed_dirs).awaitTermination()
         return self.read()
-
-
-def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}

@@ -7,7 +7,7 @@ from jobdeck.functions import callbacks
 from jobdeck.functions.reports import success
 from jobdeck.history.reports import parse_fetches, report_mark
 from jobdeck.maintenance.run_history import EventArchive
-from jobdeck.operators.skew import optional_lookup
+from jobdeck.operators.skew import optional_lookup, restrict
 from jobdeck.sources.incremental import MergeTable
 from jobdeck.sources.scratch import materialize
 from jobdeck.streaming.live_table import LiveTable
@@ -69,9 +69,9 @@ class RunVerdicts(LiveTable):
         self._reports.merge(batch_id, reports)
 
         ended = self._status.read().where("terminal_state IS NOT NULL")
-        affected = ended.join(marks, "run_id", "semi").unionByName(ended.join(reports, "app_id", "semi"))
+        affected = restrict(ended, marks, "run_id").unionByName(restrict(ended, reports, "app_id"))
         affected = materialize(affected.withColumn("part", self.partitions.of_app()))
-        known = self._reports.read(self._reports.partitions_of(affected)).select("app_id", "report.final_status")
+        known = self._reports.read_around(affected).select("app_id", "report.final_status")
         verdicts = optional_lookup(affected, known, "app_id").withColumns(
             {"success": success(), "revision": F.lit(int(batch_id)), "part": self.partitions.of_run()}
         )
@@ -104,7 +104,7 @@ def latest_revision(rows: DataFrame) -> DataFrame:
 
 
 def _earliest_marks(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("run_id", "part").agg(F.min("application").alias("application"), F.min("ending").alias("ending"))
+    return rows.groupBy("run_id", "part").agg(*[F.min(mark).alias(mark) for mark in ("application", "ending")])
 
 
 def _latest_report(rows: DataFrame) -> DataFrame:

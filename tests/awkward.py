@@ -106,7 +106,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "job_logs": _with_copies(rng, _logs(rng, run_ids[:40] + run_ids[-2:])),
         "cluster_apps": _with_copies(rng, _apps(rng, runs)),
         "job_files": [
-            (number, "p", rng.choice("fg"), rng.choice(_JOBS), _time(rng), properties_text(rng)) for number in range(120)
+            (number, "p", rng.choice("fg"), rng.choice(_JOBS), _time(rng), properties_text(rng))
+            for number in range(120)
         ],
         "sql_scripts": [
             (number, "p", f"s{rng.choice([0, 1, number])}.sql", _time(rng), sql_text(rng)) for number in range(120)
@@ -137,7 +138,9 @@ def _with_copies(rng, rows):
 
 
 def _time(rng) -> datetime:
-    return at(days=rng.choice([0, 0, 0, 0, 1, 8, 40]), minutes=15 * rng.randrange(12), microseconds=rng.choice([0, 0, 0, 1]))
+    return at(
+        days=rng.choice([0, 0, 0, 0, 1, 8, 40]), minutes=15 * rng.randrange(12), microseconds=rng.choice([0, 0, 0, 1])
+    )
 
 
 def _length(rng) -> timedelta:
@@ -201,8 +204,12 @@ def _reports(rng):
         report = {
             "nested": {"finalAppStatus": "SUCCEEDED"},
             "appState": rng.choice(["FINISHED", "", None, 7, True, [1, {"a": "b"}]]),
-            "finalAppStatus": rng.choice(["SUCCEEDED", "SUCCEEDED", "FAILED", "FAILED", "KILLED", "succeeded", "", None]),
-            "diagnosticsInfo": rng.choice(["", " \n\t", "\r\n Lost  node 12 \r\n\tat x", "Lost node 3", 'é,"\\\t', None]),
+            "finalAppStatus": rng.choice(
+                ["SUCCEEDED", "SUCCEEDED", "FAILED", "FAILED", "KILLED", "succeeded", "", None]
+            ),
+            "diagnosticsInfo": rng.choice(
+                ["", " \n\t", "\r\n Lost  node 12 \r\n\tat x", "Lost node 3", 'é,"\\\t', None]
+            ),
             "FINALAPPSTATUS": "KILLED",
         }
         kept = {key: value for key, value in report.items() if rng.random() < 0.9}
@@ -230,7 +237,9 @@ def _logs(rng, run_ids):
     def line():
         if rng.random() < 0.35:
             return rng.choice(others)
-        time = at(minutes=rng.choice([29, 29, 1349]), seconds=30 * rng.randrange(12), milliseconds=rng.choice([0, 0, 1]))
+        time = at(
+            minutes=rng.choice([29, 29, 1349]), seconds=30 * rng.randrange(12), milliseconds=rng.choice([0, 0, 1])
+        )
         level = rng.choice(["INFO", "INFO", "WARN", "WARN", "WARN", "ERROR", "warn"])
         return f"{time.isoformat(' ', 'milliseconds')} {level} {rng.choice(messages)}"
 
@@ -249,8 +258,12 @@ def _apps(rng, runs):
         submitted = rng.choice([run["started_at"], run["ended_at"] or _time(rng), _time(rng)])
         started = submitted + _length(rng)
         times = (submitted, _maybe(rng, started), _maybe(rng, started + _length(rng), 0.02))
-        usage = (_maybe(rng, rng.choice([0, 0, 5, 70])), _maybe(rng, 900), _maybe(rng, rng.choice([500, 900, 1024, 1844])))
-        apps.append((_app(number), run["cluster_id"], rng.choice([label] * 5 + [None, "", "other"]), None, *times, *usage))
+        usage = (
+            _maybe(rng, rng.choice([0, 0, 5, 70])), _maybe(rng, 900), _maybe(rng, rng.choice([500, 900, 1024, 1844]))
+        )
+        apps.append(
+            (_app(number), run["cluster_id"], rng.choice([label] * 5 + [None, "", "other"]), None, *times, *usage)
+        )
     return apps
 
 
@@ -267,7 +280,9 @@ def _warehouse(rng):
         return _maybe(rng, rng.choice(values))
 
     def day():
-        return pick(*map(datetime.fromisoformat, ["1995-12-31 23:59", "1996-01-01", "1997-06-15", "1998-01-01", "2001-09-01"]))
+        return pick(
+            *map(datetime.fromisoformat, ["1995-12-31 23:59", "1996-01-01", "1997-06-15", "1998-01-01", "2001-09-01"])
+        )
 
     def line_item():
         amounts = (pick(1.0, 45.0, 50.0), pick(100.5, 7.25), pick(0.0, 0.25, 1.0, 1.5, -0.5), pick(0.0, 0.125))
@@ -287,8 +302,12 @@ def _warehouse(rng):
             (key, pick("Customer", ""), pick(*nations), pick(*balances), pick("BUILDING", "BUILDING ", "building"))
             for key in range(60)
         ],
-        "supplier": [(key, pick("Supplier", " padded ", "", "é"), pick(*nations), pick(*balances)) for key in range(22)],
-        "part": [(key, pick("red bolt", " red  red ", "", "Red"), pick("B1", "B2"), None, None, None) for key in range(30)],
+        "supplier": [
+            (key, pick("Supplier", " padded ", "", "é"), pick(*nations), pick(*balances)) for key in range(22)
+        ],
+        "part": [
+            (key, pick("red bolt", " red  red ", "", "Red"), pick("B1", "B2"), None, None, None) for key in range(30)
+        ],
         "orders": [
             (key, pick(*range(70)), pick("O", "O", "F", "o", "", "a/b=c", "1"), pick(99999.99, 1e5, 1e21), day(), None)
             for key in range(120)

@@ -103,7 +103,9 @@ def table_edges(scripts: list[dict]) -> set[tuple[int, str, str]]:
         for statement in statements(script["body"], blanked=("comment", "literal")):
             text = re.sub(r"(?a)\s+", " ", statement.replace("`", "").translate(_TO_LOWER))
             writes = "insert into|insert into table|insert overwrite table|create table|create table if not exists"
-            targets, sources = (re.findall(rf"(?a)\b(?=(?:{words}) (\w+\.\w+))", text) for words in (writes, "from|join"))
+            targets, sources = (
+                re.findall(rf"(?a)\b(?=(?:{words}) (\w+\.\w+))", text) for words in (writes, "from|join")
+            )
             edges |= {(script["script_id"], source, target) for source in sources for target in targets}
     return edges
 

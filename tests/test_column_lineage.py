@@ -12,7 +12,8 @@ from jobdeck.sqltext.columns import column_lineage
 from tests.helpers import at, frame
 
 CASES = {
-    "INSERT INTO d.t SELECT a.x, sum(a.y + b.z) AS total, count(*) n FROM d.a a JOIN d.b b ON a.k = b.k WHERE a.w > 1": [
+    "INSERT INTO d.t SELECT a.x, sum(a.y + b.z) AS total, count(*) n "
+    "FROM d.a a JOIN d.b b ON a.k = b.k WHERE a.w > 1": [
         "d.t.x <- d.a.x",
         "d.t.total <= d.a.y",
         "d.t.total <= d.b.z",
@@ -28,7 +29,8 @@ CASES = {
         "d.t.y <= a.x",
         "d.t.z <- a.z",
     ],
-    "INSERT INTO d.t SELECT coalesce(n.v, o.v) FROM d.t o FULL OUTER JOIN (SELECT max(w) v, u FROM (SELECT * FROM d.a) i) n": [
+    "INSERT INTO d.t SELECT coalesce(n.v, o.v) FROM d.t o "
+    "FULL OUTER JOIN (SELECT max(w) v, u FROM (SELECT * FROM d.a) i) n": [
         "d.t._c0 <= d.a.w",
         "d.t._c0 <= d.t.v",
     ],
@@ -38,7 +40,8 @@ CASES = {
     ],
     "INSERT INTO d.t SELECT x AS v FROM d.a UNION ALL SELECT y FROM d.b": ["d.t.v <- d.a.x", "d.t.v <- d.b.y"],
     "INSERT INTO d.t (SELECT x AS v FROM d.a) UNION (SELECT y AS v FROM d.b)": ["d.t.v <- d.a.x", "d.t.v <- d.b.y"],
-    "INSERT INTO d.t SELECT CASE WHEN p IS NULL THEN CAST(q AS DECIMAL(9, 2)) ELSE ${floor} END, p AND r FROM ${db}.a": [
+    "INSERT INTO d.t SELECT CASE WHEN p IS NULL THEN CAST(q AS DECIMAL(9, 2)) ELSE ${floor} END, p AND r "
+    "FROM ${db}.a": [
         "d.t._c0 <= ${db}.a.p",
         "d.t._c0 <= ${db}.a.q",
         "d.t._c1 <= ${db}.a.p",
@@ -70,7 +73,9 @@ def traced(spark):
     found = defaultdict(list)
     for row in column_lineage(frame(spark, "sql_scripts", scripts)).collect():
         arrow = "<?" if row.ambiguous else {"copied": "<-", "computed": "<="}[row.derivation]
-        found[row.script_id].append(f"{row.target_table}.{row.target_column} {arrow} {row.source_table}.{row.source_column}")
+        found[row.script_id].append(
+            f"{row.target_table}.{row.target_column} {arrow} {row.source_table}.{row.source_column}"
+        )
     assert 99 not in found
     return found
 
@@ -88,4 +93,4 @@ def test_column_lineage_agrees_with_table_lineage_on_the_sample(spark, samples):
 
 
 def test_garbled_scripts_do_not_fail_the_job(spark, awkward_dir):
-    sqltext.column_lineage(spark, awkward_dir).collect()
+    assert all(row.target_table for row in sqltext.column_lineage(spark, awkward_dir).collect())

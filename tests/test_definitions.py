@@ -1,16 +1,37 @@
 """Every report returns what its plain SQL definition does."""
 
+import re
+
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from jobdeck.catalog import reports
 from jobdeck.definitions import definition, is_defined
 from jobdeck.session import scoped_settings
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, plan_of
 
 REPORTS = reports()
 DEFINED = [name for name in REPORTS if is_defined(name)]
 
 
+@pytest.fixture
+def plans(monkeypatch):
+    """The physical plans of everything that a report checkpoints, writes or returns."""
+    seen = []
+
+    def recording(action):
+        def record(rows, *args, **options):
+            seen.append(plan_of(rows))
+            return action(rows, *args, **options)
+
+        return record
+
+    for name in ("checkpoint", "collect"):
+        monkeypatch.setattr(DataFrame, name, recording(getattr(DataFrame, name)))
+    monkeypatch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
+    return seen
+
+
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_sample_tables_without_ansi_mode(spark, samples, name):
     data_dir = samples["sf0.01"]
@@ -19,8 +40,9 @@ def test_on_sample_tables_without_ansi_mode(spark, samples, name):
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward_dir, unusual_session, name):
+def test_on_awkward_tables_with_hot_keys_split(spark, awkward_dir, unusual_session, plans, name):
     assert assert_matches_sql(REPORTS[name](spark, awkward_dir), awkward_dir, definition(name))
+    assert plans and not re.search("CartesianProduct|NestedLoopJoin|EvalPython", "".join(plans))
 
 
 @pytest.mark.parametrize("name", REPORTS)

@@ -17,7 +17,18 @@ from jobdeck.sources.files import Progress
 from jobdeck.sources.tables import read_table, replace_table
 from jobdeck.streaming.alerts import ErrorBursts, FailureAlerts, OverdueRuns
 from jobdeck.streaming.runs import CallbackArchive, RunStatus, RunVerdicts
-from tests.helpers import arrow_table, assert_matches_sql, assert_rows, at, data_files, event, frame, records, report, run
+from tests.helpers import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    data_files,
+    event,
+    frame,
+    records,
+    report,
+    run,
+)
 
 
 class Stop(Exception):
@@ -77,12 +88,29 @@ def test_the_run_history_counts_callbacks_that_came_before_their_run(spark, awkw
         history.merge_events("second", second)
     history.merge_events("second", second)
     expected = assert_matches_sql(history.read(), awkward_dir, definition("run_history_merge"))
-    assert history.unmatched_events().count() == first.union(second).distinct().count() - sum(row[3] for row in expected)
+    counted = sum(row[3] for row in expected)
+    assert history.unmatched_events().count() == first.union(second).distinct().count() - counted
+
+
+def test_a_run_added_between_a_stop_and_its_retry_counts_each_callback_once(spark, tmp_path):
+    def stop(*_):
+        raise Stop
+
+    history, batch = RunHistory(spark, str(tmp_path)), frame(spark, "launcher_events", [event(1, 1, "state", "LOST")])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(incremental.MergeTable, "merge", stop)
+        history.merge_events("day 1/2", batch)
+    assert history.unmatched_events().count() == 1
+    history.add_runs("runs", frame(spark, "runs", [run(1, job_type="spark")]))
+    history.merge_events("day 1/2", batch)
+    assert_rows(history.read().select("event_count", "terminal_state"), [(1, "LOST")])
 
 
 def test_a_merge_leaves_untouched_days_as_they_are(spark, tmp_path):
     history = RunHistory(spark, str(tmp_path))
-    history.add_runs("runs", frame(spark, "runs", [run(day, job_type="spark", started_at=at(days=day)) for day in (0, 1)]))
+    history.add_runs(
+        "runs", frame(spark, "runs", [run(day, job_type="spark", started_at=at(days=day)) for day in (0, 1)])
+    )
     before = data_files(tmp_path / "history")
     history.merge_events("late", frame(spark, "launcher_events", [event(1, 1, "state", "LOST", days=5)]))
     assert {path.parent.name for path in before & data_files(tmp_path / "history")} == {"run_day=2025-03-09"}
@@ -104,7 +132,9 @@ def test_retention_resumes_without_losing_or_doubling_rows(spark, awkward_dir, t
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
         patch.setattr(retention, "replace_table", torn_write)
         retention.apply_retention(spark, store, archive)
-    summary = assert_matches_sql(retention.apply_retention(spark, store, archive), awkward_dir, definition("history_retention"))
+    summary = assert_matches_sql(
+        retention.apply_retention(spark, store, archive), awkward_dir, definition("history_retention")
+    )
     for table, _, rows_archived, _, rows_after in summary:
         kept, archived = read_table(spark, store, table), read_table(spark, archive, table)
         assert rows_archived and (archived.count(), kept.count()) == (rows_archived, rows_after)
@@ -149,7 +179,9 @@ def test_a_verdict_is_revised_by_late_reports_and_late_callbacks(spark, tmp_path
     assert_rows(deliver(live, tmp_path, launcher_events=ending), [(1, "LOST", "b", "UNDEFINED", False)])
     answers = [report("b", 2, "SUCCEEDED"), ("b", "<html>", 3, at())]
     assert_rows(deliver(live, tmp_path, app_reports_raw=answers), [(1, "LOST", "b", "SUCCEEDED", True)])
-    assert_rows(deliver(live, tmp_path, launcher_events=[event(1, 1, "info", "RUNNING", "a")]), [(1, "LOST", "a", None, False)])
+    assert_rows(
+        deliver(live, tmp_path, launcher_events=[event(1, 1, "info", "RUNNING", "a")]), [(1, "LOST", "a", None, False)]
+    )
 
 
 def test_an_overdue_alert_is_raised_in_silence_then_updated_and_withdrawn(spark, tmp_path):

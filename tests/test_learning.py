@@ -34,7 +34,9 @@ def test_failure_risk_ranks_held_out_runs(spark, samples, tmp_path):
     scored = learning.failure_prediction(spark, samples["sf0.1"], str(tmp_path)).collect()
     runs = records(samples["sf0.1"], "runs")
     cutoff = max(each["started_at"] for each in runs) - timedelta(days=14)
-    assert sorted(row.run_id for row in scored) == sorted(each["run_id"] for each in runs if each["started_at"] >= cutoff)
+    assert sorted(row.run_id for row in scored) == sorted(
+        each["run_id"] for each in runs if each["started_at"] >= cutoff
+    )
     failed, passed = ([row.probability for row in scored if row.failed is verdict] for verdict in (True, False))
     assert area_under_curve(failed, passed) >= 0.7
     assert PipelineModel.load(str(tmp_path / "model")).stages
@@ -93,13 +95,17 @@ def test_causes_match_held_out_labels(spark, samples, tmp_path):
 
 
 def test_held_out_labels_are_not_learned(spark, tmp_path):
-    reports = frame(spark, "app_reports_raw", [failure_report("old", "heap full"), failure_report("new", "no route", days=30)])
+    reports = frame(
+        spark, "app_reports_raw", [failure_report("old", "heap full"), failure_report("new", "no route", days=30)]
+    )
 
     def classify(*labels):
         return classify_causes(reports, frame(spark, "failure_labels", labels), str(tmp_path))
 
     assert_rows(classify(("new", "network")), [("old", "unlabelled", None), ("new", "test", None)])
-    assert_rows(classify(("old", "memory"), ("new", "network")), [("old", "train", "memory"), ("new", "test", "memory")])
+    assert_rows(
+        classify(("old", "memory"), ("new", "network")), [("old", "train", "memory"), ("new", "test", "memory")]
+    )
 
 
 def test_failure_groups_follow_the_causes(spark, samples):
@@ -121,11 +127,15 @@ def test_texts_that_differ_only_in_numbers_share_a_group(spark, texts):
 
 def test_load_forecast_beats_repeating_last_week(spark, samples):
     apps = {app["app_id"]: app for app in records(samples["sf0.1"], "cluster_apps")}.values()
-    counts = Counter((app["cluster_id"], app["submitted_at"].replace(minute=0, second=0, microsecond=0)) for app in apps)
+    counts = Counter(
+        (app["cluster_id"], app["submitted_at"].replace(minute=0, second=0, microsecond=0)) for app in apps
+    )
     rows = learning.cluster_load_forecast(spark, samples["sf0.1"]).collect()
     assert set(Counter(row.cluster_id for row in rows).values()) == {168}
     assert all(row.actual_apps == counts[row.cluster_id, row.hour_start] for row in rows)
-    naive_error = sum(abs(row.actual_apps - counts[row.cluster_id, row.hour_start - timedelta(weeks=1)]) for row in rows)
+    naive_error = sum(
+        abs(row.actual_apps - counts[row.cluster_id, row.hour_start - timedelta(weeks=1)]) for row in rows
+    )
     assert sum(abs(row.actual_apps - row.forecast_apps) for row in rows) <= naive_error
 
 

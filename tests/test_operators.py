@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from jobdeck.operators.graphs import dependency_profile, follow_links, shortest_paths
 from jobdeck.operators.intervals import covering, overlaps
 from jobdeck.operators.ordered import greatest, least, running, stretches, tally, total, trailing, version_in_force
-from jobdeck.operators.skew import BLOCK, find_cuts, optional_lookup, spread_join
+from jobdeck.operators.skew import BLOCK, find_cuts, optional_lookup, restrict, spread_join, without_hot_copies
 from jobdeck.session import scoped_settings
 from tests.brute_force import distances
-from tests.helpers import assert_rows, at, frame
+from tests.helpers import assert_rows, at, frame, plan_of
 
 SHUFFLED_JOINS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -26,7 +26,9 @@ def rng():
 @pytest.fixture
 def readings(rng):
     """Rows of key, position and value in position order. Two keys are hot, one of them null."""
-    return [(rng.choice(["hot", None, f"k{rng.randrange(40)}"]), position, rng.randrange(-9, 9)) for position in range(600)]
+    return [
+        (rng.choice(["hot", None, f"k{rng.randrange(40)}"]), position, rng.randrange(-9, 9)) for position in range(600)
+    ]
 
 
 def readings_frame(spark, rows):
@@ -58,7 +60,9 @@ def test_running_folds_equal_those_over_the_whole_group(spark, tiny_blocks, read
 
 def test_blocks_are_even_however_the_positions_clump(spark):
     position = F.when(F.col("id") < 150_000, F.col("id")).otherwise(F.col("id") * 10**12)
-    rows = spark.range(300_000).select(F.when(F.expr("id % 3 > 0"), 0).otherwise(F.col("id")).alias("key"), position.alias("at"))
+    rows = spark.range(300_000).select(
+        F.when(F.expr("id % 3 > 0"), 0).otherwise(F.col("id")).alias("key"), position.alias("at")
+    )
     blocks = find_cuts(rows, ["key"], ["at"]).assign(rows).groupBy("key", BLOCK).count()
     assert blocks.agg(F.max("count")).first()[0] < 60_000
     assert find_cuts(rows.where("key > 0"), ["key"], ["at"]) is None
@@ -78,31 +82,55 @@ def test_stretches_are_joined_across_blocks(spark, tiny_blocks, rng):
 
 
 def test_the_version_in_force_includes_one_uploaded_that_instant(spark, tiny_blocks):
-    versions = frame(spark, "key STRING, since BIGINT, version BIGINT", [("a", 5, 2), ("a", 5, 3), ("a", 9, 1), ("b", 0, 4)])
+    versions = frame(
+        spark, "key STRING, since BIGINT, version BIGINT", [("a", 5, 2), ("a", 5, 3), ("a", 9, 1), ("b", 0, 4)]
+    )
     rows = frame(spark, "key STRING, time BIGINT", [("a", 4), ("a", 5), ("a", 8), ("a", 9), (None, 9), ("c", 9)])
-    assert_rows(version_in_force(rows, versions, ["key"], "time", "since", "version"), [("a", 5, 3), ("a", 8, 3), ("a", 9, 1)])
+    assert_rows(
+        version_in_force(rows, versions, ["key"], "time", "since", "version"), [("a", 5, 3), ("a", 8, 3), ("a", 9, 1)]
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_spread_join_equals_a_plain_one_and_evens_out_the_tasks(spark, tiny_blocks, readings, how):
-    rows, lookup = readings_frame(spark, readings), frame(spark, "key STRING, note INT", [("hot", 1), ("k1", 2), ("k1", 3), (None, 4)])
+    rows, lookup = readings_frame(spark, readings), frame(
+        spark, "key STRING, note INT", [("hot", 1), ("k1", 2), ("k1", 3), (None, 4)]
+    )
     with scoped_settings(spark, SHUFFLED_JOINS):
         joined = spread_join(rows, lookup, ["key"], how, spread_by="position")
         assert_rows(joined, rows.join(lookup, "key", how).collect())
         assert largest_share(joined) < 0.75 * largest_share(rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize(("note_length", "broadcast"), [(10, True), (5000, False)])
+def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, tiny_blocks, readings, note_length, broadcast):
+    rows = readings_frame(spark, readings).withColumn("key", F.col("position").cast("string"))
+    lookup = rows.where("position = 1").select(F.repeat("key", note_length).alias("key"))
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        for joined in (spread_join(rows, lookup, ["key"], "left", spread_by="position"), restrict(rows, lookup, "key")):
+            assert ("SortMergeJoin" in plan_of(joined)) != broadcast
+
+
+def test_copies_are_removed_early_only_if_they_are_hot(spark, tiny_blocks, readings):
+    assert without_hot_copies(readings_frame(spark, readings * 2), ["position"]).count() == 1200
+    assert without_hot_copies(readings_frame(spark, readings + readings[:1] * 300), ["position"]).count() == 600
+
+
 def test_an_optional_lookup_scatters_null_keys(spark):
     rows = readings_frame(spark, [(None, position, 0) for position in range(400)] + [("a", 400, 0)])
     with scoped_settings(spark, SHUFFLED_JOINS):
-        joined = optional_lookup(rows, frame(spark, "key STRING, note INT", [("a", 1), (None, 2)]), "key", spread_by="position")
+        joined = optional_lookup(
+            rows, frame(spark, "key STRING, note INT", [("a", 1), (None, 2)]), "key", spread_by="position"
+        )
         assert Counter(row.note for row in joined.collect()) == {None: 400, 1: 1}
         assert largest_share(joined) < 0.25
 
 
 def test_overlaps_do_not_enumerate_pairs(spark):
     count = 100_000
-    same = spark.range(count).select("id", F.lit("job").alias("key"), F.lit(str(at())).cast("timestamp_ntz").alias("start"))
+    same = spark.range(count).select(
+        "id", F.lit("job").alias("key"), F.lit(str(at())).cast("timestamp_ntz").alias("start")
+    )
     result = overlaps(same.withColumn("end", F.expr("start + INTERVAL 2 SECONDS")), ["key"], "id", "start", "end")
     assert_rows(result.groupBy("overlap_count", "overlap_seconds").count(), [(count - 1, 2 * (count - 1), count)])
 
@@ -113,11 +141,17 @@ def test_covering_intervals_of_crowded_and_quiet_keys(spark, tiny_blocks, rng):
 
     starts = [rng.randrange(300) for _ in range(250)]
     lengths = [rng.choice([-1, 0, 0, 1, 2, 5, 9, 150]) for _ in starts]
-    intervals = [(key(), n, start, start + length if n % 97 else None) for n, (start, length) in enumerate(zip(starts, lengths))]
+    intervals = [
+        (key(), n, start, start + length if n % 97 else None) for n, (start, length) in enumerate(zip(starts, lengths))
+    ]
     points = [(key(), number, rng.randrange(-5, 500)) for number in range(700)]
     expected = []
     for point_key, point_id, time in points:
-        around = [(start, n) for key, n, start, end in intervals if key and key == point_key and start <= time and (end is None or time <= end)]
+        around = [
+            (start, n)
+            for key, n, start, end in intervals
+            if key and key == point_key and start <= time and (end is None or time <= end)
+        ]
         if around:
             expected.append((point_id, len(around), max(around)[1]))
     result = covering(
@@ -140,7 +174,9 @@ def test_shortest_paths(spark, rng, shape):
 
 
 def test_a_long_chain_next_to_a_cycle_is_not_taken_for_one(spark):
-    edges = [(node + 1, node) for node in range(40)] + [(40, 0), (50, 51), (51, 52), (52, 50), (53, 50), (54, 99), (55, 54)]
+    edges = [(node + 1, node) for node in range(40)] + [
+        (40, 0), (50, 51), (51, 52), (52, 50), (53, 50), (54, 99), (55, 54)
+    ]
     nodes = frame(spark, "node INT", zip([*range(41), *range(50, 56)]))
     expected = [(node, node, False, False, node) for node in range(41)]
     expected += [(node, 2 + (node == 53), True, False, None) for node in range(50, 54)]
@@ -149,6 +185,7 @@ def test_a_long_chain_next_to_a_cycle_is_not_taken_for_one(spark):
 
 
 def test_links_are_followed_to_any_length(spark):
-    links = [(node, node - 1 if node else None, node == 299) for node in range(310)] + [(400, 7, False), (500, None, True)]
+    links = [(node, node - 1 if node else None, node == 299) for node in range(310)]
+    links += [(400, 7, False), (500, None, True)]
     result = follow_links(frame(spark, "node BIGINT, link BIGINT, is_origin BOOLEAN", links))
     assert_rows(result, [(node, node + 1) for node in range(300)] + [(500, 1)])

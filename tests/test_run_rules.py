@@ -38,7 +38,9 @@ def test_verdicts_diagnostics_and_quarantine(spark, tmp_path):
         verdicts.append((run_id, str(run_id), state, status, *verdict))
         diagnostics += [(run_id, status, " why ")] if listed else []
     for _ in range(2):
-        published = publish_outcomes(frame(spark, "launcher_events", events), frame(spark, "app_reports_raw", reports), str(tmp_path))
+        published = publish_outcomes(
+            frame(spark, "launcher_events", events), frame(spark, "app_reports_raw", reports), str(tmp_path)
+        )
     assert_rows(published, verdicts)
     assert_rows(spark.read.parquet(str(tmp_path / "diagnostics")), diagnostics)
     assert_rows(spark.read.parquet(str(tmp_path / "malformed_reports")), [("0", 2, at(), "<html>")])
@@ -51,7 +53,9 @@ def test_the_first_id_on_an_info_callback_and_the_first_ending_count(spark):
         3: [("state", "KILLED", "A"), ("info", "RUNNING", "B"), ("state", "FINISHED", "B")],
         4: [("state", "SUBMITTED", "A")],
     }
-    rows = [event(run_id, seq, *each, hours=-seq) for run_id, seen in callbacks.items() for seq, each in enumerate(seen, 1)]
+    rows = [
+        event(run_id, seq, *each, hours=-seq) for run_id, seen in callbacks.items() for seq, each in enumerate(seen, 1)
+    ]
     events = frame(spark, "launcher_events", rows[::-1] * 2)
     assert_rows(launcher_status(events), [(1, "A", None), (2, "A", None), (3, "B", "KILLED"), (4, None, None)])
     assert_rows(app_id_drift(events), [(2, 2, "A", "B"), (2, 3, "A", "B")])
@@ -59,14 +63,30 @@ def test_the_first_id_on_an_info_callback_and_the_first_ending_count(spark):
 
 def test_only_one_whole_json_object_is_a_report(spark):
     # Made-up bodies, each of the first list damaged in a way that lenient parsers accept.
-    malformed = ["{} {}", "{},{}", "{}]", '{"a":1,}', '{"a":NaN}', '{"a":01}', '{"a":"\t"}', '{"a":"\\q"}', "{a:1}", "{}//", '"{}"']
+    malformed = [
+        "{} {}",
+        "{},{}",
+        "{}]",
+        '{"a":1,}',
+        '{"a":NaN}',
+        '{"a":01}',
+        '{"a":"\t"}',
+        '{"a":"\\q"}',
+        "{a:1}",
+        "{}//",
+        '"{}"',
+    ]
     well_formed = ["{}", " \r\n\t{ } ", '{"a":{"appState":"nested"},"appstate":"other case","appState":null}']
-    scanned = app_report_scan(frame(spark, "app_reports_raw", [(body, body, 1, at()) for body in malformed + well_formed]))
+    scanned = app_report_scan(
+        frame(spark, "app_reports_raw", [(body, body, 1, at()) for body in malformed + well_formed])
+    )
     assert_rows(scanned, [(body, 1, None, None, None, body in malformed) for body in malformed + well_formed])
 
 
 def test_a_sql_run_needs_exactly_one_source(spark):
-    sources = {1: {"query": "q"}, 2: {"script": "", "query": " "}, 3: {"script": "s", "query": "q"}, 4: {"query": ""}, 5: {}}
+    sources = {
+        1: {"query": "q"}, 2: {"script": "", "query": " "}, 3: {"script": "s", "query": "q"}, 4: {"query": ""}, 5: {}
+    }
     props = frame(spark, "run_props", [(run_id, *pair) for run_id, given in sources.items() for pair in given.items()])
     runs = frame(spark, "runs", [*map(run, sources), run(6, job_type="spark")])
     assert_rows(invalid_sql_runs(runs, props), [(3, "both"), (4, "neither"), (5, "neither")])
@@ -74,12 +94,16 @@ def test_a_sql_run_needs_exactly_one_source(spark):
 
 def test_memory_sizes(spark):
     sizes = {"0": 0, "1k": 1024, "0" * 30 + "2M": 2 << 20, "8589934591G": 2**63 - 2**30, str(2**63 - 1): 2**63 - 1}
-    sizes |= dict.fromkeys(["8589934592G", str(2**63), "", "G", "1T", "1GB", "-1", "+1", "1 ", "1\n", "\u0661", "1\u212a"])
+    sizes |= dict.fromkeys(
+        ["8589934592G", str(2**63), "", "G", "1T", "1GB", "-1", "+1", "1 ", "1\n", "\u0661", "1\u212a"]
+    )
     assert_rows(frame(spark, "size STRING", zip(sizes)).select("size", memory_bytes("size")), sizes.items())
 
 
 def test_heap_limits(spark):
-    props = [(1, "Xmx", "2048M"), (2, "Xms", "2G"), (2, "Xmx", "3G"), (3, "Xmx", "4G"), (4, "Xms", "2G"), (4, "Xmx", "")]
+    props = [
+        (1, "Xmx", "2048M"), (2, "Xms", "2G"), (2, "Xmx", "3G"), (3, "Xmx", "4G"), (4, "Xms", "2G"), (4, "Xmx", "")
+    ]
     result = memory_limit_audit(
         frame(spark, "runs", [run(1), run(2), run(3, cluster_id="unlimited"), run(4)]),
         frame(spark, "run_props", props),
@@ -96,9 +120,18 @@ def test_values_fall_back_from_job_to_system_to_default(spark):
 
 
 def test_namespaces_are_offered_as_maps(spark):
-    given = {"hiveconf.a.b": "1", "hiveconf.": "2", "params.--silent": "", "HiveVar.x": "1", "hiveconfig.x": "1", "hivevar": "1"}
+    given = {
+        "hiveconf.a.b": "1",
+        "hiveconf.": "2",
+        "params.--silent": "",
+        "HiveVar.x": "1",
+        "hiveconfig.x": "1",
+        "hivevar": "1",
+    }
     maps = namespace_maps(frame(spark, "run_props", [(1, *pair) for pair in given.items()] * 2)).collect()
-    assert {row.namespace: row.settings for row in maps} == {"hiveconf": {"": "2", "a.b": "1"}, "params": {"--silent": ""}}
+    assert {row.namespace: row.settings for row in maps} == {
+        "hiveconf": {"": "2", "a.b": "1"}, "params": {"--silent": ""}
+    }
 
 
 def test_a_label_prints_missing_parts_as_null(spark):
@@ -106,7 +139,9 @@ def test_a_label_prints_missing_parts_as_null(spark):
 
 
 def test_a_head_line_needs_a_possible_time(spark):
-    impossible = ["2025-02-29 00:00:00.000", "2025-01-01 24:00:00.000", "2025-01-01 23:59:60.000", "0000-01-01 00:00:00.000"]
+    impossible = [
+        "2025-02-29 00:00:00.000", "2025-01-01 24:00:00.000", "2025-01-01 23:59:60.000", "0000-01-01 00:00:00.000"
+    ]
     lines = frame(spark, "line STRING", [(f"{time} INFO x",) for time in [*impossible, "2025-03-09 02:30:00.001"]])
     assert_rows(lines.select(head_time("line").alias("time")).dropna(), [(at(hours=1, milliseconds=1),)])
 
@@ -114,7 +149,10 @@ def test_a_head_line_needs_a_possible_time(spark):
 @pytest.mark.parametrize(
     ("job", "tables"),
     [
-        (config.sql_run_admission, {"admitted_runs": "decision = 'admitted'", "refused_runs": "decision != 'admitted'"}),
+        (
+            config.sql_run_admission,
+            {"admitted_runs": "decision = 'admitted'", "refused_runs": "decision != 'admitted'"},
+        ),
         (config.spark_launch_specs, {"launchable_runs": "launchable", "incomplete_runs": "NOT launchable"}),
         (config.job_file_ingest, {"job_properties": "NOT rejected", "rejected_job_files": "rejected"}),
         (config.job_config_history, {"job_config_history": "true"}),

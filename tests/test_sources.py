@@ -20,7 +20,9 @@ from tests.helpers import assert_rows, at, event, frame, plan_of, records, repor
 
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_every_value_survives_an_export(spark, tmp_path, file_format):
-    pieces = ["", "a", ",", "\t", "|", '"', "'", "\\", "\n", "\r", " ", "#", "\0", "\ufeff", "é\U0001f600", "\\N", "null"]
+    pieces = [
+        "", "a", ",", "\t", "|", '"', "'", "\\", "\n", "\r", " ", "#", "\0", "\ufeff", "é\U0001f600", "\\N", "null"
+    ]
     texts = [None, "x" * 2_000_000, *map("".join, itertools.product(pieces, repeat=3))]
     rows = [(text, number, at(microseconds=number), text) for number, text in enumerate(texts)] + [(None,) * 4] * 2
     schema = "first STRING, number BIGINT, time TIMESTAMP_NTZ, last STRING"
@@ -42,7 +44,11 @@ def test_connection_settings_fall_back_from_job_to_system_to_default():
 def database(spark):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     connection = Connection(url, password="made-up", driver_class="org.apache.derby.jdbc.EmbeddedDriver")
-    items = frame(spark, "id INT, zone INT, name STRING", [(0, 7, "low"), (1, None, " a "), (2, -9, ""), (3, 99, None), (4, 7, "é")])
+    items = frame(
+        spark,
+        "id INT, zone INT, name STRING",
+        [(0, 7, "low"), (1, None, " a "), (2, -9, ""), (3, 99, None), (4, 7, "é")],
+    )
     items.write.format("jdbc").options(**connection.options(), dbtable="items").save()
     return connection
 
@@ -65,20 +71,33 @@ def test_only_unsettled_reports_of_ended_runs_are_fetched(spark, tmp_path):
     apps = ["settled", "undefined", "malformed", "never", "never", "running"]
     events = [event(run_id, 1, "info", "RUNNING", app_id) for run_id, app_id in enumerate(apps)]
     events += [event(run_id, 2, "state", "FAILED") for run_id in (0, 1, 2, 3, 4, 9)]
-    stored = [report("settled", 1, "KILLED"), ("settled", "", 2, at()), report("undefined", 4, "UNDEFINED"), ("malformed", "<", 2, at())]
+    stored = [
+        report("settled", 1, "KILLED"),
+        ("settled", "", 2, at()),
+        report("undefined", 4, "UNDEFINED"),
+        ("malformed", "<", 2, at()),
+    ]
     data_dir = write_tables(tmp_path / "data", launcher_events=events, app_reports_raw=stored)
     answers = Path(f"{tmp_path}{REPORT_PATH}")
     answers.mkdir(parents=True)
     for app_id in apps:
         (answers / app_id).write_text(f"about {app_id} é", encoding="utf-8")
-    fetched = fetch_missing_reports(spark, data_dir, HistoryService(tmp_path.as_uri()), str(tmp_path)).where("fetched_at IS NOT NULL")
-    expected = [(app_id, f"about {app_id} é", number) for app_id, number in [("undefined", 5), ("malformed", 3), ("never", 1)]]
-    assert_rows(fetched.drop("fetched_at"), expected)
+    fetched = fetch_missing_reports(spark, data_dir, HistoryService(tmp_path.as_uri()), str(tmp_path))
+    expected = [
+        (app_id, f"about {app_id} é", number) for app_id, number in [("undefined", 5), ("malformed", 3), ("never", 1)]
+    ]
+    assert_rows(fetched.dropna().drop("fetched_at"), expected)
 
 
 @pytest.mark.parametrize(
     ("answers", "body"),
-    [([503, OSError(), 200], "200"), ([429, 200], "200"), ([404], "404"), ([500, 502, 503], "503"), ([OSError()] * 3, None)],
+    [
+        ([503, OSError(), 200], "200"),
+        ([429, 200], "200"),
+        ([404], "404"),
+        ([500, 502, 503], "503"),
+        ([OSError()] * 3, None),
+    ],
 )
 def test_a_fetch_retries_passing_faults_only(monkeypatch, answers, body):
     remaining = iter(answers)
@@ -88,7 +107,9 @@ def test_a_fetch_retries_passing_faults_only(monkeypatch, answers, body):
         answer = next(remaining)
         if answer == 200:
             return io.BytesIO(b"200")
-        raise answer if isinstance(answer, OSError) else urllib.error.HTTPError(url, answer, "", {}, io.BytesIO(b"%d" % answer))
+        if isinstance(answer, OSError):
+            raise answer
+        raise urllib.error.HTTPError(url, answer, "", {}, io.BytesIO(b"%d" % answer))
 
     monkeypatch.setattr("urllib.request.urlopen", open_url)
     service = HistoryService("http://service.example/", backoff_seconds=0)
@@ -101,7 +122,9 @@ def test_a_fetch_retries_passing_faults_only(monkeypatch, answers, body):
 
 
 def test_arrival_batches_are_successive_and_complete(spark, awkward_dir):
-    batches = [[row.received_at for row in batch.collect()] for batch in arrival_batches(spark, awkward_dir, "launcher_events")]
+    batches = [
+        [row.received_at for row in batch.collect()] for batch in arrival_batches(spark, awkward_dir, "launcher_events")
+    ]
     assert sum(map(len, batches)) == len(records(awkward_dir, "launcher_events"))
     assert all(max(earlier) < min(later) for earlier, later in itertools.pairwise(batches))
 

@@ -77,6 +77,10 @@ def test_a_bad_variable_is_named(spark, placeholder, message):
         sql_query(spark, f"SELECT '{placeholder}'", {}, {"a": "${b}", "b": "${a}", "dangling": "${gone}"})
 
 
+def test_typed_arguments_are_bound_and_not_pasted(spark):
+    assert value_of(spark, "SELECT :text", args={"text": "'; DROP TABLE t; ${x}"}) == "'; DROP TABLE t; ${x}"
+
+
 def test_sql_without_a_statement_is_refused(spark):
     with pytest.raises(JobError, match="no statement"):
         sql_query(spark, " -- nothing", {})
@@ -98,7 +102,8 @@ def test_a_job_inherits_tuning_but_not_semantics(spark):
 def test_settings_without_effect_only_warn(spark, caplog):
     conf = {"hive.exec.parallel": "true", "spark.executor.memory": "9g", "spark.sql.warehouse.dir": "/elsewhere"}
     assert value_of(spark, "SET mapreduce.job.reduces=4; SELECT ${hiveconf:mapreduce.job.reduces}", conf=conf) == 4
-    assert [message.split()[0] for message in caplog.messages if "no effect" in message] == [*conf, "mapreduce.job.reduces"]
+    warned = [message.split()[0] for message in caplog.messages if "no effect" in message]
+    assert warned == [*conf, "mapreduce.job.reduces"]
 
 
 @pytest.mark.parametrize(
@@ -117,7 +122,10 @@ def test_refused_jobs(spark, properties, message):
 
 
 def test_a_script_stops_at_its_first_error_and_rolls_nothing_back(spark, tmp_path):
-    script = "CREATE TABLE a USING parquet AS SELECT 1; SELECT raise_error('no') FROM a; CREATE TABLE b USING parquet AS SELECT 2"
+    script = """
+        CREATE TABLE a USING parquet AS SELECT 1;
+        SELECT raise_error('no') FROM a;
+        CREATE TABLE b USING parquet AS SELECT 2"""
     result = run_job(spark, sql_job(tmp_path, script))
     assert (result.exit_code, result.failed_statement) == (1, 2)
     assert [table.name for table in (tmp_path / "tables").iterdir()] == ["a"]
@@ -155,7 +163,10 @@ def test_an_unreadable_job_file_is_refused(spark, tmp_path):
 def test_passwords_are_never_reported(spark, tmp_path, caplog, capfd):
     caplog.set_level(logging.INFO)
     secrets = {"passowrd": "madeup1", "db.url": "jdbc:none://host;password=madeup2", "db.table.t": "t"}
-    jobs = [sql_job(tmp_path, "SELECT * FROM t", **secrets), sql_job(tmp_path, "SELECT ${password}", **{"hivevar.password": "madeup3"})]
+    jobs = [
+        sql_job(tmp_path, "SELECT * FROM t", **secrets),
+        sql_job(tmp_path, "SELECT ${password}", **{"hivevar.password": "madeup3"}),
+    ]
     results = [run_job(spark, job) for job in jobs]
     assert not any(result.succeeded for result in results)
     assert "madeup" not in f"{jobs} {results} {caplog.text} {capfd.readouterr()}"
@@ -177,4 +188,6 @@ def test_a_backfill_skips_finished_ranges(spark, tmp_path):
     ranges = day_ranges(date(2025, 2, 27), date(2025, 3, 1), 2)
     for reached in (ranges[:1], ranges):
         backfill(spark, sql_job(tmp_path, script), reached, str(tmp_path / "progress")).check()
-    assert_rows(spark.read.parquet(str(tmp_path / "tables/t")), [("2025-02-27 2025-02-28",), ("2025-03-01 2025-03-01",)])
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "tables/t")), [("2025-02-27 2025-02-28",), ("2025-03-01 2025-03-01",)]
+    )

@@ -128,7 +128,9 @@ def test_query_fingerprints(spark, data_dir):
             len(runs),
             len({run["project"] for run in runs} - {None}),
             sum(bool(run["exit_code"]) for run in runs),
-            sum((max((run["ended_at"] - run["started_at"]).total_seconds(), 0) for run in runs if run["ended_at"]), 0.0),
+            sum(
+                (max((run["ended_at"] - run["started_at"]).total_seconds(), 0) for run in runs if run["ended_at"]), 0.0
+            ),
         )
         for fingerprint, runs in groups.items()
     ]
@@ -147,7 +149,9 @@ def test_table_lineage_and_its_closure(spark, data_dir):
 def test_random_properties_files(spark):
     rng = random.Random(1)
     bodies = list(enumerate(properties_text(rng) for _ in range(5000)))
-    expected = [(number, *pair) for number, body in bodies for pair in (brute_force.parse_properties(body) or {}).items()]
+    expected = [
+        (number, *pair) for number, body in bodies for pair in (brute_force.parse_properties(body) or {}).items()
+    ]
     assert_rows(file_properties(frame(spark, "file_id BIGINT, body STRING", bodies)), expected)
 
 
@@ -163,6 +167,8 @@ def test_random_sql_texts(spark):
 
 def test_megabyte_texts_are_read_whole(spark):
     literal, value = "'" + "x\\';" * 300_000 + "'", "a\\tb\\\n " * 200_000
-    texts = frame(spark, "file_id BIGINT, body STRING, sql STRING", [(1, f"key={value}", f"/*{'*' * 10**6}*/{literal};end")])
+    texts = frame(
+        spark, "file_id BIGINT, body STRING, sql STRING", [(1, f"key={value}", f"/*{'*' * 10**6}*/{literal};end")]
+    )
     assert texts.select(split_statements("sql"), F.length(mask_constants("sql"))).first() == ([literal, "end"], 5)
     assert file_properties(texts).first().prop_value == "a\tb" * 200_000

@@ -87,5 +87,7 @@ def test_side_files_are_broadcast_only_while_they_are_small(spark, samples, thre
     data_dir = samples["sf0.001"]
     side_files = {name: table_path(data_dir, name) for name in ("nation", "region")}
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        result = table_transform(read_table(spark, data_dir, "customer"), segment_customers, ["BUILDING", "0"], side_files)
+        result = table_transform(
+            read_table(spark, data_dir, "customer"), segment_customers, ["BUILDING", "0"], side_files
+        )
         assert ("BroadcastHashJoin" in plan_of(result)) == broadcast

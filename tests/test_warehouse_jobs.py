@@ -38,7 +38,7 @@ def test_a_partition_keeps_its_rows_if_the_overwrite_brings_none(spark, tmp_path
 def test_a_failed_merge_leaves_the_snapshot_and_a_retry_counts_once(spark, tmp_path):
     orders = [(1, 7, "F", 1.0, None, None), (2, 7, "P", 2.0, at(days=0), None), (3, 7, None, 4.0, at(days=9), None)]
     data_dir = write_tables(tmp_path / "data", orders=orders, customer=[])
-    job = plans.load_job(spark, "customer_snapshot", str(tmp_path)).override(plans.inputs(spark, data_dir, "orders", "customer"))
+    job = plans.load_job(spark, "customer_snapshot", data_dir, str(tmp_path))
     first, second = (job.override({"hivevar.merge_before": day}) for day in ("2025-03-10", "2025-04-01"))
     # A made-up broken file, which fails the merge while it is writing.
     (tmp_path / "damaged.parquet").write_text("not a Parquet file")
@@ -59,7 +59,7 @@ def test_the_quality_gate_fails_the_job_on_a_violation(spark, tmp_path, discount
         "lineitem": [{"l_orderkey": 1, "l_discount": discount}],
     }
     data_dir = write_tables(tmp_path / "data", **tables)
-    result = run_job(spark, plans.load_job(spark, "quality_gate", str(tmp_path)).override(plans.inputs(spark, data_dir, *tables)))
+    result = run_job(spark, plans.load_job(spark, "quality_gate", data_dir, str(tmp_path)))
     assert result.succeeded == passes, result.diagnostics
     assert ("bad_discount" in result.diagnostics) != passes
     assert spark.read.parquet(str(tmp_path / "check_results")).where("passed").count() == (5 if passes else 4)
@@ -67,7 +67,15 @@ def test_the_quality_gate_fails_the_job_on_a_violation(spark, tmp_path, discount
 
 def test_text_lines_are_loaded_or_quarantined_with_their_reason(spark, tmp_path):
     # Made-up lines, the last five of them damaged on purpose.
-    lines = ["1|2|3.5|2024-02-29", r"2|\N|\N|\N", "3|2|3.5", "4|2|3.5|2024-02-29|", "5||1|2024-01-01", "6|1|1|2023-02-29", "7|1|1|2024"]
+    lines = [
+        "1|2|3.5|2024-02-29",
+        r"2|\N|\N|\N",
+        "3|2|3.5",
+        "4|2|3.5|2024-02-29|",
+        "5||1|2024-01-01",
+        "6|1|1|2023-02-29",
+        "7|1|1|2024",
+    ]
     (tmp_path / "text").mkdir()
     (tmp_path / "text/orders.txt").write_text("\n".join(lines).replace("|", "\x01"))
     expected = [(1, "loaded", 2, 3.5, date(2024, 2, 29)), (2, "loaded", None, None, None)]
@@ -85,5 +93,7 @@ def test_a_restarted_flow_skips_the_job_that_succeeded(spark, awkward_dir, tmp_p
     with pytest.raises(JobError, match="nation.parquet does not exist"):
         plans.top_suppliers_flow(spark, str(data_dir), str(tmp_path))
     staged = data_files(tmp_path / "supplier_volumes")
-    assert_matches_sql(plans.top_suppliers_flow(spark, awkward_dir, str(tmp_path)), awkward_dir, definition("top_suppliers_flow"))
+    assert_matches_sql(
+        plans.top_suppliers_flow(spark, awkward_dir, str(tmp_path)), awkward_dir, definition("top_suppliers_flow")
+    )
     assert staged and data_files(tmp_path / "supplier_volumes") == staged
