@@ -7,7 +7,7 @@ from jobdeck.config.settings import CONNECTION_KEYS, with_fallbacks, with_proper
 from jobdeck.functions.runs import cluster_label, is_sql_run
 from jobdeck.functions.values import memory_bytes, non_empty
 from jobdeck.sources.scratch import materialize
-from jobdeck.sources.tables import replace_table
+from jobdeck.sources.tables import replace_tables
 
 # Initial and maximum heap of a SQL client whose job does not set them.
 DEFAULT_XMS = "64M"
@@ -54,8 +54,11 @@ def publish_admissions(decisions: DataFrame, output_dir: str) -> DataFrame:
     """Replace the tables ``admitted_runs`` and ``refused_runs``, and return both together."""
     decisions = materialize(decisions)
     is_admitted = F.col("decision") == ADMITTED
-    admitted = replace_table(decisions.where(is_admitted), f"{output_dir}/admitted_runs")
-    refused = replace_table(decisions.where(~is_admitted).select("run_id", "decision"), f"{output_dir}/refused_runs")
+    admitted, refused = replace_tables(
+        output_dir,
+        admitted_runs=decisions.where(is_admitted),
+        refused_runs=decisions.where(~is_admitted).select("run_id", "decision"),
+    )
     return admitted.unionByName(refused, allowMissingColumns=True)
 
 

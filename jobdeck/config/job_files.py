@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobdeck.functions.properties import entry_key, entry_lines, entry_value, is_unreadable
-from jobdeck.sources.tables import replace_table
+from jobdeck.sources.tables import replace_tables
 
 
 def file_properties(job_files: DataFrame) -> DataFrame:
@@ -22,8 +22,9 @@ def file_properties(job_files: DataFrame) -> DataFrame:
 
 def publish_job_files(job_files: DataFrame, output_dir: str) -> DataFrame:
     """Replace the tables ``job_properties`` and ``rejected_job_files``; return the first plus a row per rejection."""
-    properties = replace_table(file_properties(job_files), f"{output_dir}/job_properties")
-    rejected = replace_table(job_files.where(is_unreadable("body")), f"{output_dir}/rejected_job_files")
+    properties, rejected = replace_tables(
+        output_dir, job_properties=file_properties(job_files), rejected_job_files=job_files.where(is_unreadable("body"))
+    )
     return properties.withColumn("rejected", F.lit(False)).unionByName(
         rejected.select("file_id", F.lit(True).alias("rejected")), allowMissingColumns=True
     )

@@ -8,7 +8,7 @@ from jobdeck.functions.properties import SPARK_FLAG_PREFIX
 from jobdeck.functions.runs import is_spark_run
 from jobdeck.functions.values import all_matches, non_empty, squeeze_space, without_prefix
 from jobdeck.sources.scratch import materialize
-from jobdeck.sources.tables import replace_table
+from jobdeck.sources.tables import replace_tables
 
 # Where an application runs if its job does not say.
 DEFAULT_MASTER = "yarn"
@@ -69,8 +69,10 @@ def launch_specs(runs: DataFrame, props: DataFrame) -> DataFrame:
 def publish_launch_specs(specs: DataFrame, output_dir: str) -> DataFrame:
     """Replace the tables ``launchable_runs`` and ``incomplete_runs``, and return both together."""
     specs = materialize(specs)
-    launchable = replace_table(specs.where("launchable"), f"{output_dir}/launchable_runs")
-    return launchable.union(replace_table(specs.where("NOT launchable"), f"{output_dir}/incomplete_runs"))
+    launchable, incomplete = replace_tables(
+        output_dir, launchable_runs=specs.where("launchable"), incomplete_runs=specs.where("NOT launchable")
+    )
+    return launchable.union(incomplete)
 
 
 def _absolute(path: Column) -> Column:

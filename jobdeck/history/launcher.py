@@ -16,7 +16,10 @@ LATE_AFTER = "10 MINUTES"
 
 
 def launcher_status(events: DataFrame) -> DataFrame:
-    """Per run, the first ``app_id`` and the first ``terminal_state`` that the launcher reported, or null."""
+    """Per run, the first ``app_id`` and the first ``terminal_state`` that the launcher reported, or null.
+
+    ``events`` may be a stream too, though Spark then keeps state for every run; ``streaming.runs`` avoids that.
+    """
     return events.groupBy("run_id").agg(
         F.min(callbacks.application_mark())["app_id"].alias("app_id"),
         F.min(callbacks.ending_mark())["state"].alias("terminal_state"),

@@ -12,7 +12,7 @@ from jobdeck.history.reports import REPORT_COLUMNS, current_reports, malformed_f
 from jobdeck.operators.ordered import running, tally
 from jobdeck.operators.skew import optional_lookup, restrict
 from jobdeck.sources.scratch import materialize
-from jobdeck.sources.tables import replace_table
+from jobdeck.sources.tables import replace_tables
 
 STUCK_AFTER_SECONDS = 6 * 3600
 
@@ -37,12 +37,15 @@ def run_diagnostics(events: DataFrame, raw_reports: DataFrame) -> DataFrame:
 
 def publish_outcomes(events: DataFrame, raw_reports: DataFrame, output_dir: str) -> DataFrame:
     """Replace the tables ``verdicts``, ``diagnostics`` and ``malformed_reports``, and return the first."""
-    bad_body = F.when(F.col("is_malformed"), F.col("body"))
-    parsed = materialize(parse_fetches(raw_reports).withColumn("body", bad_body))
+    parsed = materialize(parse_fetches(raw_reports))
     reported = materialize(_with_reports(launcher_status(events), parsed, "diagnostics"))
-    replace_table(malformed_fetches(parsed), f"{output_dir}/malformed_reports")
-    replace_table(_diagnostics(reported), f"{output_dir}/diagnostics")
-    return replace_table(_verdicts(reported), f"{output_dir}/verdicts")
+    verdicts, *_ = replace_tables(
+        output_dir,
+        verdicts=_verdicts(reported),
+        diagnostics=_diagnostics(reported),
+        malformed_reports=malformed_fetches(parsed),
+    )
+    return verdicts
 
 
 def with_verdict(runs: DataFrame, events: DataFrame, raw_reports: DataFrame) -> DataFrame:

@@ -11,15 +11,16 @@ REPORT_COLUMNS = ("app_state", "final_status", "diagnostics")
 
 
 def parse_fetches(raw: DataFrame) -> DataFrame:
-    """Add the ``REPORT_COLUMNS`` and ``is_malformed`` to stored answers. A bad body never fails the job."""
+    """Turn each stored ``body`` into the ``REPORT_COLUMNS``. A bad one is flagged and kept, and fails nothing."""
     report = F.col("report")
     # A generator keeps the optimizer from copying the parse into every filter and field that uses it.
     return raw.withColumn("report", F.explode(F.array(parse_report("body")))).select(
-        *raw.columns,
+        *[column for column in raw.columns if column != "body"],
         report["appState"].alias("app_state"),
         report["finalAppStatus"].alias("final_status"),
         report["diagnosticsInfo"].alias("diagnostics"),
         report.isNull().alias("is_malformed"),
+        F.when(report.isNull(), F.col("body")).alias("malformed_body"),
     )
 
 
@@ -30,7 +31,8 @@ def app_report_scan(raw: DataFrame) -> DataFrame:
 
 def malformed_fetches(parsed: DataFrame) -> DataFrame:
     """The distinct answers among ``parse_fetches`` that are no JSON object, as they came, for quarantine."""
-    return parsed.where("is_malformed").select("app_id", "fetch_no", "fetched_at", "body").distinct()
+    malformed = parsed.where("is_malformed").withColumnRenamed("malformed_body", "body")
+    return malformed.select("app_id", "fetch_no", "fetched_at", "body").distinct()
 
 
 def report_mark(*columns: str) -> Column:

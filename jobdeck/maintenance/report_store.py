@@ -4,34 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobdeck.functions.reports import is_settled
-from jobdeck.functions.times import day_of
 from jobdeck.history.launcher import launcher_status
-from jobdeck.history.reports import REPORT_COLUMNS, parse_fetches, report_mark
-from jobdeck.sources.incremental import Archive, IdPartitions, MergeTable
-from jobdeck.sources.scratch import materialize
+from jobdeck.history.reports import REPORT_COLUMNS, malformed_fetches, parse_fetches, report_mark
+from jobdeck.sources.incremental import Archive, IdPartitions, MergeTable, PartitionedTable
+from jobdeck.sources.tables import SCHEMAS
 
-_REPORT = "app_state STRING, final_status STRING, diagnostics STRING"
-_FETCHES = f"""
-    app_id STRING, fetch_no BIGINT, fetched_at TIMESTAMP_NTZ, {_REPORT}, is_malformed BOOLEAN, malformed_body STRING,
-    fetch_day DATE"""
-_CURRENT = f"""
-    app_id STRING, fetch_count BIGINT, malformed_count BIGINT, report STRUCT<fetch_no BIGINT, {_REPORT}>, part INT"""
+_FETCHES = "app_id STRING, fetch_no BIGINT"
+_QUARANTINE = f"{SCHEMAS['app_reports_raw']}, batch_id STRING"
+_CURRENT = """
+    app_id STRING, fetch_count BIGINT, malformed_count BIGINT,
+    report STRUCT<fetch_no BIGINT, app_state STRING, final_status STRING, diagnostics STRING>,
+    part INT"""
 
 
 class ReportStore:
-    """The tables ``fetches``, every distinct answer parsed, and ``current_reports``, one row per application."""
+    """The table ``current_reports``, with ``malformed_reports`` in quarantine and the ``fetches`` counted so far."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._partitions = IdPartitions(spark, folder)
-        self._fetches = Archive(spark, f"{folder}/fetches", _FETCHES, ["app_id", "fetch_no"])
+        self._fetches = Archive(spark, f"{folder}/fetches", _FETCHES, ["app_id", "fetch_no"], time="fetched_at")
+        self._quarantine = PartitionedTable(spark, f"{folder}/malformed_reports", _QUARANTINE)
         self._current = MergeTable(spark, f"{folder}/current_reports", _CURRENT, _combine)
 
     def merge(self, batch_id: str, raw_reports: DataFrame) -> None:
         """Take in a batch of answers. The order of batches, and repeats within or across them, do not matter."""
-        parsed = parse_fetches(raw_reports).withColumns(
-            {"malformed_body": F.when(F.col("is_malformed"), F.col("body")), "fetch_day": day_of("fetched_at")}
-        )
-        updates = self._fetches.add(batch_id, materialize(parsed.drop("body"))).select(
+        fresh = self._fetches.add(batch_id, raw_reports, parse_fetches)
+        self._quarantine.replace_partition(batch_id, malformed_fetches(fresh))
+        updates = fresh.select(
             "app_id",
             F.lit(1).alias("fetch_count"),
             F.col("is_malformed").cast("int").alias("malformed_count"),
@@ -46,8 +45,7 @@ class ReportStore:
 
     def quarantined(self) -> DataFrame:
         """The answers that were no JSON object, as they came."""
-        malformed = self._fetches.read().where("is_malformed")
-        return malformed.select("app_id", "fetch_no", "fetched_at", F.col("malformed_body").alias("body"))
+        return self._quarantine.read()
 
 
 def missing_reports(events: DataFrame, raw_reports: DataFrame) -> DataFrame:

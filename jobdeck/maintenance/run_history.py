@@ -20,14 +20,9 @@ _HISTORY = """
 _UNMATCHED = f"{SCHEMAS['launcher_events']}, batch_id STRING"
 
 
-class EventArchive(Archive):
-    """Launcher callbacks, each stored once, partitioned by the ``event_day`` of their own clock."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{SCHEMAS['launcher_events']}, event_day DATE", ["run_id", "seq"])
-
-    def add(self, batch_id: str, rows: DataFrame) -> DataFrame:
-        return super().add(batch_id, rows.withColumn("event_day", day_of("ts")))
+def event_archive(spark: SparkSession, path: str) -> Archive:
+    """Launcher callbacks, each stored once under the day of its own clock."""
+    return Archive(spark, path, SCHEMAS["launcher_events"], ["run_id", "seq"], time="ts")
 
 
 class RunHistory:
@@ -35,7 +30,7 @@ class RunHistory:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._history = MergeTable(spark, f"{folder}/history", _HISTORY, _combine)
-        self._events = EventArchive(spark, f"{folder}/events")
+        self._events = event_archive(spark, f"{folder}/events")
         self._unmatched = PartitionedTable(spark, f"{folder}/unmatched_events", _UNMATCHED)
 
     def add_runs(self, batch_id: str, runs: DataFrame) -> None:

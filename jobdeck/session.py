@@ -33,17 +33,20 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         "spark.sql.shuffle.partitions": "8",
         # Listing a local disk is quicker than launching a job to do it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # Lets the sessions of jobs and streams share generated code instead of compiling it anew.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     return build_session(settings={**local, **(settings or {})})
 
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply runtime settings for the length of a ``with`` block."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
+    """Apply runtime settings for the length of a ``with`` block. Those that already hold are left alone."""
+    earlier = {key: found for key, value in settings.items() if (found := spark.conf.get(key, None)) != value}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in earlier:
+            spark.conf.set(key, settings[key])
         yield
     finally:
         for key, value in earlier.items():

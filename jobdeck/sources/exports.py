@@ -5,6 +5,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from jobdeck.sources import files
+
+# How the names of the files start that Spark and its committers leave in an output folder.
+_EXPORT_FILES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", "_started_", "_committed_", "__magic")
+
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -36,8 +41,13 @@ FORMATS = {
 
 
 def result_export(rows: DataFrame, path: str, file_format: str, **options: str) -> None:
-    """Replace the export at ``path``. ``options`` are Spark writer options, such as ``compression``."""
+    """Replace the export at ``path``. ``options`` are Spark writer options, such as ``compression``.
+
+    Only an earlier export is replaced. A path that holds anything else is refused, so a slip destroys nothing.
+    """
     source, defaults = _lookup(file_format)
+    if foreign := [name for name in files.list_names(rows.sparkSession, path) if not name.startswith(_EXPORT_FILES)]:
+        raise FileExistsError(f"{path} is no export, because it holds {foreign[0]}")
     rows.write.format(source).options(**{**defaults, **options}).mode("overwrite").save(path)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobdeck.functions.times import day_of
 from jobdeck.sources import files
 from jobdeck.sources.scratch import materialize, staging_folder
 from jobdeck.sources.tables import append_rows, replace_partitions, replace_table
@@ -162,19 +163,25 @@ class MergeTable(PartitionedTable):
 class Archive(PartitionedTable):
     """An append-only table that holds each key once, with the ``batch_id`` that brought it.
 
-    Rows with one key must be copies. They then share a partition, so a copy is recognised however late it comes by
-    looking at that partition alone.
+    It is partitioned by ``event_day``, the date of the column ``time``. Rows with one key must be copies. They then
+    share a day, so a copy is recognised however late it comes by looking at that day alone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, f"batch_id STRING, {schema}")
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], time: str):
+        super().__init__(spark, path, f"{schema}, batch_id STRING, event_day DATE")
         self._keys = list(keys)
+        self._time = time
 
-    def add(self, batch_id: str, rows: DataFrame) -> DataFrame:
-        """Store the rows that are new and return them. Repeating the call stores nothing and returns the same."""
-        rows = rows.select(self.schema.names[1:])
+    def add(self, batch_id: str, rows: DataFrame, derive: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Store the rows that are new and return them, after ``derive`` and with any columns beyond the stored ones.
+
+        Repeating the call stores nothing and returns the same rows.
+        """
+        rows = rows.withColumn(self.partition, day_of(self._time))
         stored = self.read_around(rows).select(*self._keys, "batch_id")
         is_new, is_own = F.col("batch_id").isNull(), F.col("batch_id") == batch_id
-        brought = materialize(rows.distinct().join(stored, self._keys, "left").where(is_new | is_own))
-        append_rows(brought.where(is_new).withColumn("batch_id", F.lit(batch_id)), self.path, [self.partition])
+        brought = rows.distinct().join(stored, self._keys, "left").where(is_new | is_own)
+        brought = materialize(derive(brought) if derive else brought)
+        new_rows = brought.where(is_new).withColumn("batch_id", F.lit(batch_id))
+        append_rows(new_rows.select(self.schema.names), self.path, [self.partition])
         return brought.drop("batch_id")

@@ -1,10 +1,11 @@
 """Declared schemas of the input tables, and plain Parquet tables as outputs."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobdeck.session import scoped_settings
+from jobdeck.session import concurrently, scoped_settings
 
 HISTORY_SCHEMAS = {
     "runs": """
@@ -71,6 +72,12 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def replace_tables(output_dir: str, **tables: DataFrame) -> list[DataFrame]:
+    """Replace several tables under ``output_dir`` side by side, and return them as stored."""
+    spark = next(iter(tables.values())).sparkSession
+    return concurrently(spark, *[partial(replace_table, rows, f"{output_dir}/{name}") for name, rows in tables.items()])
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that ``rows`` fall into and leave the others as they are."""
     _write(rows, path, partition_by, "overwrite", partitionOverwriteMode="dynamic")

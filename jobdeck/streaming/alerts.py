@@ -21,11 +21,11 @@ TIME_ALLOWED = "1 HOUR"
 BURST_GAP_MINUTES = 1
 MIN_BURST_LINES = 5
 
-_ENDINGS = "run_id BIGINT, seq BIGINT, ts TIMESTAMP_NTZ, state STRING, event_day DATE"
+_ENDINGS = "run_id BIGINT, seq BIGINT, ts TIMESTAMP_NTZ, state STRING"
 _WINDOWS = "cluster_id STRING, window_start TIMESTAMP_NTZ, ending_count BIGINT, failure_count BIGINT, window_day DATE"
 _SPANS = "run_id BIGINT, deadline TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, part INT"
 _OVERDUE = "run_id BIGINT, deadline TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, status STRING, revision BIGINT, part INT"
-_LINES = "run_id BIGINT, line_no BIGINT, logged_at TIMESTAMP_NTZ, level STRING, log_day DATE"
+_LINES = "run_id BIGINT, line_no BIGINT, logged_at TIMESTAMP_NTZ, level STRING"
 _BURSTS = """
     run_id BIGINT, began_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, line_count BIGINT, error_count BIGINT, part INT"""
 
@@ -39,12 +39,11 @@ class FailureAlerts(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, data_dir: str):
         super().__init__(spark, folder)
         self._data_dir = data_dir
-        self._endings = Archive(spark, f"{folder}/endings", _ENDINGS, ["run_id", "seq"])
+        self._endings = Archive(spark, f"{folder}/endings", _ENDINGS, ["run_id", "seq"], time="ts")
         self._windows = MergeTable(spark, f"{folder}/failure_windows", _WINDOWS, _add_counts)
 
     def select(self, events: DataFrame) -> DataFrame:
-        endings = events.where(callbacks.is_ending())
-        return endings.select("run_id", "seq", "ts", "state", day_of("ts").alias("event_day"))
+        return events.where(callbacks.is_ending()).select("run_id", "seq", "ts", "state")
 
     def apply(self, batch_id: str, batch: DataFrame) -> None:
         last_start = floor_minutes("ts", SLIDE_MINUTES)
@@ -121,14 +120,14 @@ class ErrorBursts(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._lines = Archive(spark, f"{folder}/problem_lines", _LINES, ["run_id", "line_no"])
+        self._lines = Archive(spark, f"{folder}/problem_lines", _LINES, ["run_id", "line_no"], time="logged_at")
         self._bursts = MergeTable(spark, f"{folder}/bursts", _BURSTS, _join_bursts)
 
     def select(self, logs: DataFrame) -> DataFrame:
         return (
             logs.withColumns({"logged_at": head_time("line", ["WARN", "ERROR"]), "level": head_level("line")})
             .where("logged_at IS NOT NULL")
-            .select("run_id", "line_no", "logged_at", "level", day_of("logged_at").alias("log_day"))
+            .select("run_id", "line_no", "logged_at", "level")
         )
 
     def apply(self, batch_id: str, batch: DataFrame) -> None:

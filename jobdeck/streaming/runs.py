@@ -1,13 +1,16 @@
 """Live views of Spark runs: their status, their verdicts and the archive of their callbacks."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobdeck.functions import callbacks
 from jobdeck.functions.reports import success
 from jobdeck.history.reports import parse_fetches, report_mark
-from jobdeck.maintenance.run_history import EventArchive
+from jobdeck.maintenance.run_history import event_archive
 from jobdeck.operators.skew import optional_lookup, restrict
+from jobdeck.session import concurrently
 from jobdeck.sources.incremental import MergeTable
 from jobdeck.sources.scratch import materialize
 from jobdeck.streaming.live_table import LiveTable
@@ -65,8 +68,9 @@ class RunVerdicts(LiveTable):
     def apply(self, batch_id: str, batch: DataFrame) -> None:
         batch = materialize(batch)
         marks, reports = batch.where("run_id IS NOT NULL"), batch.where("run_id IS NULL")
-        self._status.apply(batch_id, marks)
-        self._reports.merge(batch_id, reports)
+        concurrently(
+            self.spark, partial(self._status.apply, batch_id, marks), partial(self._reports.merge, batch_id, reports)
+        )
 
         ended = self._status.read().where("terminal_state IS NOT NULL")
         affected = restrict(ended, marks, "run_id").unionByName(restrict(ended, reports, "app_id"))
@@ -86,7 +90,7 @@ class CallbackArchive(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._archive = EventArchive(spark, f"{folder}/events")
+        self._archive = event_archive(spark, f"{folder}/events")
 
     def select(self, events: DataFrame) -> DataFrame:
         return events

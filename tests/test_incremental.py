@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from jobdeck.definitions import definition
+from jobdeck.history.launcher import launcher_status
 from jobdeck.maintenance import retention
 from jobdeck.maintenance.report_store import ReportStore
 from jobdeck.maintenance.run_history import RunHistory
 from jobdeck.session import scoped_settings
 from jobdeck.sources import incremental
 from jobdeck.sources.files import Progress
-from jobdeck.sources.tables import read_table, replace_table
+from jobdeck.sources.tables import SCHEMAS, read_table, replace_table
 from jobdeck.streaming.alerts import ErrorBursts, FailureAlerts, OverdueRuns
 from jobdeck.streaming.runs import CallbackArchive, RunStatus, RunVerdicts
 from tests.helpers import (
@@ -172,6 +173,15 @@ def test_a_stream_survives_disorder_a_torn_write_and_a_replay(spark, awkward_dir
     assert_matches_sql(deliver(restarted(), tmp_path), awkward_dir, definition(name))
 
 
+def test_the_batch_status_also_runs_as_a_stateful_stream(spark, awkward_dir, tmp_path):
+    for number, rows in enumerate(shuffled_batches(awkward_dir, "launcher_events")):
+        pq.write_table(arrow_table("launcher_events", rows), tmp_path / f"{number}.parquet")
+    feed = spark.readStream.schema(SCHEMAS["launcher_events"]).option("maxFilesPerTrigger", 1).parquet(str(tmp_path))
+    writer = launcher_status(feed).writeStream.outputMode("complete").format("memory").queryName("status")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert_matches_sql(spark.table("status"), awkward_dir, definition("run_status_stream"))
+
+
 def test_a_verdict_is_revised_by_late_reports_and_late_callbacks(spark, tmp_path):
     live = RunVerdicts(spark, str(tmp_path / "state"))
     assert_rows(deliver(live, tmp_path, app_reports_raw=[report("b", 1, "UNDEFINED")]), [])

@@ -31,6 +31,14 @@ def test_every_value_survives_an_export(spark, tmp_path, file_format):
     assert_rows(read_export(spark, str(tmp_path / "out"), file_format, schema), rows)
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_an_export_never_replaces_other_files(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        result_export(spark.range(1), str(tmp_path / target), "csv")
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_connection_settings_fall_back_from_job_to_system_to_default():
     job, system = {"db.url": "", "user.name": "me", "passowrd": "made-up"}, {"db.url": "jdbc:x", "user.name": "other"}
     connection = Connection.resolve(job, {**system, "password": "unused", "driver.class": ""})
