@@ -19,6 +19,14 @@ _PASSWORD_IN_URL = re.compile(r"(?i)(password=)[^;&\s]+")
 class JobError(Exception):
     """A job was refused or failed."""
 
+    exit_code = 1
+
+
+class CheckFailed(JobError):
+    """A checking job ran through and found violations."""
+
+    exit_code = 3
+
 
 @dataclass(frozen=True)
 class RunIdentity:

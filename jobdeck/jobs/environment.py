@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from jobdeck.functions.properties import CLIENT_FLAG_PREFIX
-from jobdeck.jobs.definition import Job
+from jobdeck.jobs.definition import CheckFailed, Job
 from jobdeck.sources.exports import read_file, result_export
 from jobdeck.sources.jdbc import Connection, Ranges, jdbc_scan
 
@@ -27,6 +27,7 @@ _INHERITED_PREFIXES = (
 # Tuning keys of older engines. SQL can read them back, but Spark does not act on them.
 _LEGACY_PREFIXES = ("hive.", "mapred.", "mapreduce.", "tez.")
 
+_VIOLATIONS_SHOWN = 10
 _FIXED_SETTING_ERRORS = ("CANNOT_MODIFY_CONFIG", "CANNOT_MODIFY_STATIC_CONFIG")
 
 # Client flags that shape the output, and the Spark writer option behind each.
@@ -79,15 +80,20 @@ def read_inputs(session: SparkSession, job: Job) -> dict[str, DataFrame]:
     return inputs
 
 
-def write_output(result: DataFrame, job: Job) -> None:
-    """Write the result to the job's ``output`` folder as its client flags say, or just compute it if it has none."""
-    output = job.get("output")
-    if output is None or not result.columns:
+def deliver_result(result: DataFrame, job: Job) -> None:
+    """Write the result to the job's ``output`` folder as its client flags say, or just compute it if it has none.
+
+    With ``fail.on.rows = true`` the result lists violations, and any row in it fails the job.
+    """
+    output, is_check = job.get("output"), job.get("fail.on.rows") == "true"
+    if output and result.columns:
+        flags = _client_flags(job)
+        options = {option: flags[flag] for flag, option in _WRITER_FLAGS.items() if flag in flags}
+        result_export(result, job.resolve(output), flags.get(_FORMAT_FLAG, "parquet"), **options)
+    elif not is_check:
         evaluate(result)
-        return
-    flags = _client_flags(job)
-    options = {option: flags[flag] for flag, option in _WRITER_FLAGS.items() if flag in flags}
-    result_export(result, job.resolve(output), flags.get(_FORMAT_FLAG, "parquet"), **options)
+    if is_check and (violations := result.take(_VIOLATIONS_SHOWN)):
+        raise CheckFailed(f"the check found violations, among them {[row.asDict() for row in violations]}")
 
 
 def evaluate(result: DataFrame) -> None:

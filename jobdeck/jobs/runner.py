@@ -52,9 +52,10 @@ def run_job(spark: SparkSession, job: Job) -> JobResult:
         with _labelled(spark, label), _without_password_logs(job):
             execute(spark, job)
     except Exception as error:
-        diagnostics = job.scrub(str(error) if isinstance(error, JobError) else f"{type(error).__name__}: {error}")
+        failure = error if isinstance(error, JobError) else JobError(f"{type(error).__name__}: {error}")
+        diagnostics = job.scrub(str(failure))
         log.error("%s failed: %s", label, diagnostics)
-        return JobResult(1, diagnostics, error.position if isinstance(error, StatementError) else None)
+        return JobResult(failure.exit_code, diagnostics, error.position if isinstance(error, StatementError) else None)
     log.info("%s succeeded", label)
     return JobResult()
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobdeck.functions.properties import SETTING_PREFIX, VARIABLE_PREFIX
 from jobdeck.functions.sql_text import BACKTICKED, COMMENT, LITERAL, STATEMENT
-from jobdeck.jobs.definition import Job, JobError
-from jobdeck.jobs.environment import apply_setting, child_session, evaluate, read_inputs, write_output
+from jobdeck.jobs.definition import CheckFailed, Job, JobError
+from jobdeck.jobs.environment import apply_setting, child_session, deliver_result, evaluate, read_inputs
 from jobdeck.sources import files
 from jobdeck.sources.exports import read_file
 
@@ -78,6 +78,8 @@ class SqlSession:
                     evaluate(result)
                 elif finish:
                     finish(result)
+            except CheckFailed:
+                raise
             except Exception as error:
                 raise StatementError(position, error) from error
         return result
@@ -159,4 +161,4 @@ def execute_sql_job(spark: SparkSession, job: Job) -> None:
         session.use_warehouse(job.resolve(warehouse))
     for name, rows in read_inputs(session.spark, job).items():
         rows.createOrReplaceTempView(name)
-    session.run(text, finish=lambda result: write_output(result, job))
+    session.run(text, finish=lambda result: deliver_result(result, job))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobdeck.functions.properties import SPARK_FLAG_PREFIX
 from jobdeck.jobs.definition import Job, JobError, read_properties
-from jobdeck.jobs.environment import child_session, read_inputs, write_output
+from jobdeck.jobs.environment import child_session, deliver_result, read_inputs
 from jobdeck.sources import files
 from jobdeck.sources.exports import read_file
 
@@ -49,7 +49,7 @@ def execute_transform_job(spark: SparkSession, job: Job) -> None:
     if len(inputs) != 1:
         raise JobError(f"a transform job needs exactly one input, but has {len(inputs)}")
     arguments = job.properties.get("spark.app.arguments", "").split()
-    write_output(table_transform(*inputs.values(), transform, arguments, _side_files(job)), job)
+    deliver_result(table_transform(*inputs.values(), transform, arguments, _side_files(job)), job)
 
 
 def _load_transform(spark: SparkSession, job: Job) -> Transform:

@@ -29,7 +29,4 @@ WITH shipments AS (
 INSERT OVERWRITE TABLE check_results
 SELECT check_name, coalesce(checked_rows, 0), coalesce(violations, 0), coalesce(violations, 0) = 0 FROM checks;
 
-SELECT assert_true(count(*) = 0,
-                   concat('quality checks failed: ', array_join(sort_array(collect_list(check_name)), ', ')))
-FROM check_results
-WHERE NOT passed;
+SELECT check_name, violations FROM check_results WHERE NOT passed;

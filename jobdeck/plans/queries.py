@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobdeck.functions.times import day_of
-from jobdeck.jobs import Job, RunIdentity, backfill, run_job, run_steps
+from jobdeck.jobs import CheckFailed, Job, RunIdentity, backfill, run_job, run_steps
 from jobdeck.jobs.runner import day_ranges, for_days
 from jobdeck.session import concurrently
 from jobdeck.sources import files
@@ -85,8 +85,8 @@ def funded_suppliers(spark: SparkSession, connection: dict[str, str], output_dir
 def quality_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The findings of the checks on the order tables, also when they made the gate job fail."""
     folder = output_dir or scratch_folder(spark, "quality_gate")
-    result = run_job(spark, load_job(spark, "quality_gate", data_dir, folder).override({"output": ""}))
-    if "quality checks failed: " not in result.diagnostics:
+    result = run_job(spark, load_job(spark, "quality_gate", data_dir, folder))
+    if result.exit_code != CheckFailed.exit_code:
         result.check()
     return spark.read.parquet(f"{folder}/check_results")
 

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from jobdeck.definitions import definition
-from jobdeck.jobs import JobError, run_job
+from jobdeck.jobs import CheckFailed, JobError, run_job
 from jobdeck.plans import queries as plans
 from tests.helpers import assert_matches_sql, assert_rows, at, data_files, write_tables
 
@@ -60,7 +60,7 @@ def test_the_quality_gate_fails_the_job_on_a_violation(spark, tmp_path, discount
     }
     data_dir = write_tables(tmp_path / "data", **tables)
     result = run_job(spark, plans.load_job(spark, "quality_gate", data_dir, str(tmp_path)))
-    assert result.succeeded == passes, result.diagnostics
+    assert result.exit_code == (0 if passes else CheckFailed.exit_code), result.diagnostics
     assert ("bad_discount" in result.diagnostics) != passes
     assert spark.read.parquet(str(tmp_path / "check_results")).where("passed").count() == (5 if passes else 4)
 
