@@ -58,11 +58,10 @@ def cluster_failures(raw_reports: DataFrame) -> DataFrame:
     apps = materialize(scaler.transform(counter.transform(_worded_failures(raw_reports))).select("app_id", "features"))
     # Each wording counts once, so that one frequent failure does not draw all the groups to itself.
     wordings = materialize(apps.select("features").distinct())
-    if wordings.count() > 1:
-        model = KMeans(k=MAX_GROUPS, predictionCol="group_id", maxIter=10, seed=1).fit(wordings)
-        grouped = materialize(model.transform(apps).drop("features"))
-    else:
-        grouped = apps.withColumn("group_id", F.lit(0))
+    if wordings.count() < 2:
+        return apps.select("app_id", F.lit(0).alias("group_id"), F.lit(apps.count()).cast("bigint").alias("group_size"))
+    model = KMeans(k=MAX_GROUPS, predictionCol="group_id", maxIter=10, seed=1).fit(wordings)
+    grouped = materialize(model.transform(apps).drop("features"))
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
     # There are at most MAX_GROUPS sizes.
     return grouped.join(F.broadcast(sizes), "group_id").select("app_id", "group_id", "group_size")

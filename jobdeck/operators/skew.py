@@ -38,7 +38,7 @@ class Cuts:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``GROUP``, null for ordinary groups, and ``BLOCK``, which rises with the order within a group."""
-        position = F.struct(*self.order)
+        position = _position(self.order)
         rows = _attach(rows, self.table, self.keys).withColumn(BLOCK, F.lit(0))
         # A binary search, unrolled so that it stays inside generated code.
         for bit in reversed(range(self.most_per_group.bit_length())):
@@ -60,7 +60,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], allowe
         return None
     if allowed is not None:
         probe = probe.where(allowed)
-    positions = F.sort_array(F.collect_list(F.struct(*order)))
+    positions = F.sort_array(F.collect_list(_position(order)))
     cuts = F.filter(positions, lambda _, index: (index > 0) & (F.pmod(index, F.lit(per_block)) == 0))
     table = materialize(
         probe.groupBy(*keys)
@@ -128,6 +128,10 @@ def optional_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str
     return rows.join(found, [slot == F.xxhash64("_found"), F.col(key) == F.col("_found")], "left").drop("_found")
 
 
+def _position(order: Sequence[str]) -> Column:
+    return F.struct(*order) if len(order) > 1 else F.col(order[0])
+
+
 def _probe(rows: DataFrame) -> tuple[DataFrame | None, int]:
     """A uniform probe of ``rows`` and how many of its rows stand for one block; no probe if one block is enough."""
     spark = rows.sparkSession

@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from jobdeck.operators.skew import MIN_BLOCK_ROWS_SETTING
 from jobdeck.session import local_session, scoped_settings
 from tests.awkward import awkward_tables
-from tests.helpers import write_tables
+from tests.helpers import TINY_BLOCKS, UNUSUAL_SETTINGS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -13,8 +12,8 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = local_session(
         settings={
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": f"-XX:ReservedCodeCacheSize=768m -Dderby.system.home={folder}",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         }
     )
@@ -40,13 +39,11 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def tiny_blocks(spark):
-    """Split even small groups, so that small inputs take the paths meant for hot keys."""
-    with scoped_settings(spark, {MIN_BLOCK_ROWS_SETTING: "3"}):
+    with scoped_settings(spark, TINY_BLOCKS):
         yield
 
 
 @pytest.fixture
-def unusual_session(spark, tiny_blocks):
-    """Settings that no result may depend on. The zone skips an hour on a day that the awkward tables cover."""
-    with scoped_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+def unusual_session(spark):
+    with scoped_settings(spark, UNUSUAL_SETTINGS):
         yield

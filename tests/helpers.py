@@ -9,10 +9,17 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from jobdeck.operators.skew import MIN_BLOCK_ROWS_SETTING
 from jobdeck.sources.tables import SCHEMAS, table_path
 
 START = datetime(2025, 3, 9, 1, 30)
 
+# Splits even small groups, so that small inputs take the paths meant for hot keys.
+TINY_BLOCKS = {MIN_BLOCK_ROWS_SETTING: "3"}
+
+# Settings that no result may depend on. The zone skips the hour that begins half an hour after START.
+UNUSUAL_SETTINGS = {**TINY_BLOCKS, "spark.sql.session.timeZone": "America/Los_Angeles"}
+
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
     "INT": pa.int32(),

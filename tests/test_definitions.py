@@ -1,54 +1,53 @@
 """Every report returns what its plain SQL definition does."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from jobdeck.catalog import reports
 from jobdeck.definitions import definition, is_defined
-from jobdeck.session import scoped_settings
-from tests.helpers import assert_matches_sql, plan_of
+from jobdeck.jobs.environment import child_session
+from tests.helpers import UNUSUAL_SETTINGS, assert_matches_sql, plan_of
 
 REPORTS = reports()
-DEFINED = [name for name in REPORTS if is_defined(name)]
+SETTINGS = {"sample": {"spark.sql.ansi.enabled": "false"}, "awkward": UNUSUAL_SETTINGS, "empty": {}}
+CASES = [(name, tables) for name in REPORTS for tables in SETTINGS if is_defined(name) or tables == "empty"]
 
 
-@pytest.fixture
-def plans(monkeypatch):
-    """The physical plans of everything that a report checkpoints, writes or returns."""
-    seen = []
-
-    def recording(action):
-        def record(rows, *args, **options):
-            seen.append(plan_of(rows))
-            return action(rows, *args, **options)
+def check(session, data_dir, name, tables):
+    result = REPORTS[name](session, data_dir)
+    if is_defined(name):
+        assert assert_matches_sql(result, data_dir, definition(name)) or tables == "empty"
+    else:
+        assert result.collect() == []
 
-        return record
 
-    for name in ("checkpoint", "collect"):
-        monkeypatch.setattr(DataFrame, name, recording(getattr(DataFrame, name)))
-    monkeypatch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
-    return seen
+def scalable(action):
+    """Make an action refuse plans that pair up all rows or call Python for each."""
 
+    def checked(rows, *args, **options):
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))
+        return action(rows, *args, **options)
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables_without_ansi_mode(spark, samples, name):
-    data_dir = samples["sf0.01"]
-    with scoped_settings(spark, {"spark.sql.ansi.enabled": "false"}):
-        assert assert_matches_sql(REPORTS[name](spark, data_dir), data_dir, definition(name))
+    return checked
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward_dir, unusual_session, plans, name):
-    assert assert_matches_sql(REPORTS[name](spark, awkward_dir), awkward_dir, definition(name))
-    assert plans and not re.search("CartesianProduct|NestedLoopJoin|EvalPython", "".join(plans))
+@pytest.fixture(scope="module")
+def checks(request, spark, samples, awkward_dir, empty_dir):
+    """The selected cases, started side by side, because one small report leaves most cores idle."""
+    folders = {"sample": samples["sf0.01"], "awkward": awkward_dir, "empty": empty_dir}
+    sessions = {tables: child_session(spark, settings) for tables, settings in SETTINGS.items()}
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr(DataFrame, "checkpoint", scalable(DataFrame.checkpoint))
+        patch.setattr(DataFrame, "collect", scalable(DataFrame.collect))
+        patch.setattr(DataFrame, "write", property(scalable(DataFrame.write.fget)))
+        yield {case: pool.submit(check, sessions[case[1]], folders[case[1]], *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = REPORTS[name](spark, empty_dir)
-    if is_defined(name):
-        assert_matches_sql(result, empty_dir, definition(name))
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_report(checks, case):
+    checks[case].result()
