@@ -7,7 +7,7 @@ from jobdeck.config.job_files import file_properties
 from jobdeck.functions.properties import PASSWORD_KEYS, is_unreadable
 from jobdeck.functions.runs import JOB, RUN_ORDER
 from jobdeck.operators.ordered import greatest, running, stretches, tally, version_in_force
-from jobdeck.operators.skew import restrict, spread_join
+from jobdeck.operators.skew import spread_join
 from jobdeck.sources.scratch import materialize
 
 # The working folder differs on every run, and passwords must not spread into reports.
@@ -25,7 +25,8 @@ def job_config_history(runs: DataFrame, props: DataFrame) -> DataFrame:
     """
     configured = materialize(_configured(runs, props).select(F.struct(*JOB).alias("job"), *RUN_ORDER))
     numbered = materialize(running(configured, ["job"], RUN_ORDER, before={"place": tally()}))
-    periods = stretches(_reported(props).join(numbered, "run_id"), ["job", "prop_key", "prop_value"], "place")
+    values = spread_join(_reported(props), numbered.drop("started_at"), ["run_id"], "inner", spread_by="prop_key")
+    periods = stretches(values, ["job", "prop_key", "prop_value"], "place")
     first_runs = numbered.selectExpr("job", "place AS start", "run_id AS first_run_id", "started_at AS valid_from")
     next_runs = numbered.selectExpr("job", "place AS end", "started_at AS valid_to")
     return (
@@ -51,7 +52,7 @@ def run_overrides(runs: DataFrame, props: DataFrame, job_files: DataFrame) -> Da
         .transform(_configured, props)
     )
     in_file = spread_join(assigned, materialize(file_properties(job_files)), ["file_id"], "inner", spread_by="run_id")
-    in_run = assigned.join(props, "run_id")
+    in_run = spread_join(props, assigned, ["run_id"], "inner", spread_by="prop_key")
     values = in_file.withColumn("in_file", F.lit(True)).unionByName(in_run.withColumn("in_file", F.lit(False)))
     file_value, run_value = F.col("file_value"), F.col("run_value")
     change = (
@@ -75,7 +76,7 @@ def config_change_before_failure(decided: DataFrame, props: DataFrame) -> DataFr
         .select("run_id", F.col("previous.run_id").alias("good_run_id"))
     )
     compared = breaks.withColumn("side", F.explode(F.array("run_id", "good_run_id")))
-    values = compared.join(restrict(props.withColumnRenamed("run_id", "side"), compared, "side"), "side")
+    values = spread_join(props.withColumnRenamed("run_id", "side"), compared, ["side"], "inner", spread_by="prop_key")
     paired = _side_by_side(values, "good_run_id", F.col("side") == F.col("good_run_id"), "good_value", "failed_value")
     return paired.where(~_mask_dates("good_value").eqNullSafe(_mask_dates("failed_value")))
 

@@ -8,6 +8,7 @@ from jobdeck.functions.properties import CLIENT_FLAG_PREFIX, SETTING_PREFIX, SPA
 from jobdeck.functions.runs import JOB, is_sql_run
 from jobdeck.functions.values import ascii_lower, first_match
 from jobdeck.history.logs import redact_passwords
+from jobdeck.operators.skew import spread_join
 
 # The property keys and key prefixes that each job type reads. Anything else is silently ignored.
 COMMON_KEYS = ("type", "retries", "working.dir")
@@ -53,6 +54,7 @@ _JDBC_URL = r"\Ajdbc:[A-Za-z0-9]+://([A-Za-z0-9.-]+)(?::([0-9]{1,5}))?(?:/([^;?]
 
 def unknown_prop_keys(runs: DataFrame, props: DataFrame) -> DataFrame:
     """Keys that their job type ignores, how widespread they are, and the known key that was probably meant."""
+    typed_runs = runs.where(F.col("job_type").isin(*KNOWN_KEYS)).select("run_id", "job_type", "project")
     key = F.col("prop_key")
     keys, prefixes = _of_job_type(KNOWN_KEYS), _of_job_type(KNOWN_PREFIXES)
     prefix = F.left(key, F.instr(key, "."))
@@ -61,8 +63,7 @@ def unknown_prop_keys(runs: DataFrame, props: DataFrame) -> DataFrame:
         return F.struct(F.levenshtein(ascii_lower(key), F.lower(known)).alias("edits"), known.alias("key"))
 
     return (
-        props.where(~key.isin(*COMMON_KEYS))
-        .join(runs.where(F.col("job_type").isin(*KNOWN_KEYS)), "run_id")
+        spread_join(props.where(~key.isin(*COMMON_KEYS)), typed_runs, ["run_id"], "inner", spread_by="prop_key")
         .where(~F.array_contains(keys, key) & ~F.array_contains(prefixes, prefix))
         .groupBy("job_type", "prop_key")
         .agg(F.count_distinct("run_id").alias("run_count"), F.count_distinct("project").alias("project_count"))

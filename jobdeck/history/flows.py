@@ -29,7 +29,7 @@ def failure_impact(decided: DataFrame, flow_edges: DataFrame) -> DataFrame:
     decided = materialize(decided.select("run_id", "exec_id", "attempt", "failed", *JOB))
     last_attempts = decided.groupBy("exec_id", "job_id").agg(F.max("attempt").alias("attempt"))
     failures = materialize(decided.where("failed").join(last_attempts, ["exec_id", "job_id", "attempt"], "semi"))
-    feeds = _dependencies(flow_edges, src="depends_on", dst="job_id").join(failures, FLOW, "semi")
+    feeds = _dependencies(flow_edges, src="depends_on", dst="job_id").distinct().join(failures, FLOW, "semi")
     descendants = shortest_paths(feeds, FLOW).withColumnRenamed("src", "job_id")
     started = last_attempts.select("exec_id", F.col("job_id").alias("dst"), F.lit(True).alias("started"))
     impact = (
@@ -80,7 +80,8 @@ def _predecessors(runs: DataFrame, flow_edges: DataFrame) -> DataFrame:
     """Each run asks the timeline of every job it waits for which run, of those started before it, ended last."""
     position = ["exec_id", "started_at", "run_id"]
     own_job = runs.select(*position, "job_id")
-    other_jobs = runs.join(flow_edges.where("depends_on != job_id").distinct(), JOB).select(*position, "depends_on")
+    waits = flow_edges.where("depends_on != job_id").distinct()
+    other_jobs = spread_join(runs, waits, JOB, "inner", spread_by="run_id").select(*position, "depends_on")
     answers = runs.select(*position, "job_id", F.struct("ended_at", "run_id").alias("answer"))
     timelines = own_job.union(other_jobs).unionByName(answers, allowMissingColumns=True)
     answered = running(

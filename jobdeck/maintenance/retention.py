@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobdeck.functions.times import interval
+from jobdeck.operators.skew import spread_join
 from jobdeck.session import concurrently
 from jobdeck.sources.files import Progress
 from jobdeck.sources.incremental import StagedChanges
 from jobdeck.sources.scratch import materialize
 from jobdeck.sources.tables import SCHEMAS, read_table, replace_table, table_path
 
-RETAINED_TABLES = ("runs", "run_props", "launcher_events", "job_logs")
+# The tables under retention, each with the column that tells one run's rows apart.
+RETAINED_TABLES = {"runs": "run_id", "run_props": "prop_key", "launcher_events": "seq", "job_logs": "line_no"}
 RETENTION_DAYS = 30
 
 
@@ -34,7 +36,7 @@ def apply_retention(spark: SparkSession, store_dir: str, archive_dir: str, days:
     if not progress.is_done("expired_runs"):
         replace_table(expired_runs(read_table(spark, store_dir, "runs"), days), expired_path)
         progress.record("expired_runs")
-    expired = spark.read.schema("run_id BIGINT").parquet(expired_path)
+    expired = spark.read.schema("run_id BIGINT").parquet(expired_path).withColumn("expired", F.lit(True))
     rewrites = [partial(_rewrite, spark, store_dir, archive_dir, table, expired) for table in RETAINED_TABLES]
     return reduce(DataFrame.union, concurrently(spark, *rewrites))
 
@@ -44,8 +46,9 @@ def _rewrite(spark: SparkSession, store_dir: str, archive_dir: str, table: str,
 
     def stage(folder: str) -> None:
         rows = read_table(spark, store_dir, table)
-        archived = replace_table(rows.join(expired, "run_id", "semi"), table_path(archive_dir, table))
-        kept = replace_table(rows.join(expired, "run_id", "anti").distinct(), f"{folder}/kept")
+        marked = spread_join(rows, expired, ["run_id"], "left", spread_by=RETAINED_TABLES[table])
+        archived = replace_table(marked.where("expired").drop("expired"), table_path(archive_dir, table))
+        kept = replace_table(marked.where("expired IS NULL").drop("expired").distinct(), f"{folder}/kept")
         replace_table(_summary(table, rows, archived, kept), summary_path)
 
     def publish(folder: str) -> None:

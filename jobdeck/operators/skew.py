@@ -85,7 +85,8 @@ def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         return rows.join(F.broadcast(lookup), list(keys), how)
     hot = materialize(_hot_keys(probe, per_block, keys))
     ways = F.coalesce("_ways", F.lit(1))
-    salted = _attach(rows, hot, keys).withColumn("_salt", F.pmod(F.xxhash64(spread_by), ways))
+    # The input partition spreads exact copies too. Unlike a random number, it is the same when a task is retried.
+    salted = _attach(rows, hot, keys).withColumn("_salt", F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), ways))
     copies = _attach(lookup, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.drop("_ways").join(copies.drop("_ways").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
