@@ -5,6 +5,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import astuple, dataclass, field, replace
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -99,9 +100,10 @@ def read_properties(spark: SparkSession, path: str) -> dict[str, str]:
     """Read one properties file, by the same rules as the bulk load of job files."""
     if not files.exists(spark, path):
         raise JobError(f"properties file {path} does not exist")
-    entries = F.transform(entry_lines("value"), lambda entry: F.array(entry_key(entry), entry_value(entry)))
-    parsed = spark.read.text(path, wholetext=True).select(is_unreadable("value"), entries).first()
-    unreadable, pairs = parsed or (False, [])
+    # Spark evaluates a local table on the spot. No executor needs the file, and its text appears in no plan.
+    body = spark.createDataFrame(pa.table({"body": [files.read_text(spark, path)]}))
+    entries = F.transform(entry_lines("body"), lambda entry: F.array(entry_key(entry), entry_value(entry)))
+    unreadable, pairs = body.select(is_unreadable("body"), entries).first()
     if unreadable:
         raise JobError(f"{path} holds a \\u escape without four hex digits")
     return dict(pairs)

@@ -46,7 +46,8 @@ class RunHistory:
         """Take in a batch of callbacks, rewriting only the days on which their runs started."""
         self._history.recover()
         fresh = self._events.add(batch_id, events)
-        updates = materialize(_progress(fresh).join(self._history.read().select("run_id", "run_day"), "run_id", "left"))
+        days = restrict(self._history.read(), fresh, "run_id").select("run_id", "run_day")
+        updates = materialize(_progress(fresh).join(days, "run_id", "left"))
         strays = updates.where("run_day IS NULL")
         if not strays.isEmpty():
             self._unmatched.replace_partition(batch_id, restrict(fresh, strays, "run_id"))

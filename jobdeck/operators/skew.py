@@ -62,6 +62,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], allowe
         probe = probe.where(allowed)
     positions = F.sort_array(F.collect_list(_position(order)))
     cuts = F.filter(positions, lambda _, index: (index > 0) & (F.pmod(index, F.lit(per_block)) == 0))
+    # The checkpoint freezes the probe and the group numbers, so every later or retried task sees the same cuts.
     table = materialize(
         probe.groupBy(*keys)
         .agg(cuts.alias("_cuts"))

@@ -1,8 +1,7 @@
 """Column lineage: the source columns behind each column that the current scripts write.
 
-Windows over a statement's brackets cut it into flat query blocks. Patterns read each block's relations and select
-list, which gives edges from a block's columns to those of its relations. Joins then follow the edges through
-subqueries and common table expressions down to real tables.
+Every select item gives edges from a column of its query block to columns of the block's relations. Joins then follow
+the edges through subqueries and common table expressions down to real tables.
 
 There is no catalog to consult. A written column is therefore named as the script names it, ``*`` stands for all
 columns of a real table, and an unqualified column over several relations is traced to each and marked ambiguous.
@@ -12,38 +11,8 @@ Columns that only filter, join or sort are no sources.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobdeck.functions.sql_text import BACKTICKED
-from jobdeck.functions.values import ColumnOrName, all_matches, first_match, joined_in_order, strip_space
 from jobdeck.sources.scratch import materialize
-from jobdeck.sqltext.lineage import current_statements
-
-_STATEMENT = ["script_id", "piece"]
-
-# Words that end a select list or a FROM clause, that link relations, and that are syntax inside an expression.
-_CLAUSE_WORDS = "select|from|where|group|having|window|qualify|order|sort|distribute|cluster|limit|insert"
-_JOIN_WORDS = "on|using|join|inner|left|right|full|cross|natural|semi|anti|lateral|tablesample"
-_OPERATOR_WORDS = "and|or|not|in|is|like|rlike|regexp|between|div|case|when|then|else|distinct|interval|over|exists"
-_OTHER_WORDS = "end|null|true|false|from|where|asc|desc|unbounded|preceding|following|current_date|current_timestamp"
-_PHRASES = r"(?:partition|order)\s+by|(?:rows|range)\s+between|current\s+row|nulls\s+\w+|extract\s*\(\s*\w+|as\s+\w+"
-
-_NAME = rf"(?:(?:\w++|\$\{{[^}}]*+\}})++|{BACKTICKED})"
-_DOTTED = rf"(?:#\d++|{_NAME}(?:\.{_NAME})*+)"
-_CLAUSE_BODY = rf"((?:(?!(?:{_CLAUSE_WORDS})\b){_DOTTED}|[^\w`])*+)"
-_WRITE = (
-    r"\b(?:insert\s+(?:into|overwrite)(?!\s+(?:local\s+)?directory\b)(?:\s+table\b)?+"
-    r"|create\s+(?:or\s+replace\s+)?(?:\w+\s+)?(?:table|view)(?:\s+if\s+not\s+exists)?+)"
-    rf"\s+({_DOTTED})(?:\s*partition\s*\([^()]*\))?(?:\s*\(([^()]*)\))?"
-)
-_SET_OPERATOR = r"(?<![\w.`])(?:union|intersect|except)\b(?:\s+(?:all|distinct)\b)?"
-_SELECT_LIST = rf"(?<![\w.`])select\b(?:\s+(?:all|distinct)\b)?{_CLAUSE_BODY}"
-_FROM_CLAUSE = rf"(?<![\w.`])from\b{_CLAUSE_BODY}"
-_RELATION = rf"(?:,|\b(semi\s+|anti\s+)?join\b)\s*({_DOTTED})(?:\s+(?:as\s+)?+(?!(?:{_JOIN_WORDS})\b)({_NAME}))?"
-_LATERAL_VIEW = r"\blateral\s+view\s+(?:outer\s+)?\w+\s*(\([^a-z]*\))\s*(\w+)\s+as\s+(\w+(?:\s*,\s*\w+)*)"
-_NAMED_BLOCK = rf"({_NAME})\s+as\s*(#\d+)"
-_ALIAS = rf"(?s)\A(.*[\w)\]`])\s+(?:as\s+)?(?!(?:{_OTHER_WORDS})\z)(?!\d)({_NAME})\z"
-_STAR = rf"\A(?:{_DOTTED}\.)?\*\z"
-_COLUMN = rf"(?:{_PHRASES}|interval\s+\d+\s+\w+|(?:date|timestamp)\s+0|{_OPERATOR_WORDS}|{_OTHER_WORDS})\b"
-_COLUMN += rf"|(?=[\d$]){_DOTTED}|{_DOTTED}\s*\(|({_DOTTED})"
+from jobdeck.sqltext.selects import STATEMENT_KEY, known_blocks, query_blocks, select_items
 
 
 def column_lineage(scripts: DataFrame) -> DataFrame:
@@ -51,11 +20,11 @@ def column_lineage(scripts: DataFrame) -> DataFrame:
 
     ``derivation`` is ``copied`` if the value arrives unchanged and ``computed`` otherwise.
     """
-    edges = materialize(_block_edges(materialize(_query_blocks(scripts))))
+    edges = materialize(_block_edges(materialize(query_blocks(scripts))))
     inner = edges.select(
-        *_STATEMENT,
+        *STATEMENT_KEY,
         F.col("block").alias("source_block"),
-        F.collect_set("name").over(Window.partitionBy(*_STATEMENT, "block")).alias("offered"),
+        F.collect_set("name").over(Window.partitionBy(*STATEMENT_KEY, "block")).alias("offered"),
         F.struct(*edges.columns).alias("inner"),
     )
     traces = edges.where("target_table IS NOT NULL")
@@ -74,109 +43,17 @@ def column_lineage(scripts: DataFrame) -> DataFrame:
     )
 
 
-def _query_blocks(scripts: DataFrame) -> DataFrame:
-    """One row per query and subquery, with its ``block`` name, its ``text`` and where in the statement it ``ends``.
-
-    In the text, a subquery is replaced by its name. Whatever stands in other brackets is upper-cased and loses its
-    commas, which hides it from the patterns for clauses and lists.
-    """
-    opens_query, starts_query = "(;", ";"
-    statement = F.regexp_replace(F.lower("statement"), r"\bdistinct\s+from\b", "=")
-    marked = F.regexp_replace(statement, r"\((?=\s*(?:select|with|from)\b)", opens_query + starts_query)
-    tokens = all_matches(marked, rf"\(;?|[);]|(?:[^();`]++|{BACKTICKED})++")
-    token, position, in_query = F.col("token"), F.col("position"), F.col("in_query")
-    opens, closes = token.startswith("("), token == ")"
-
-    def so_far(aggregate: Column, *level: str) -> Column:
-        return aggregate.over(Window.partitionBy(*_STATEMENT, *level).orderBy("position"))
-
-    text = (
-        F.when(token == opens_query, F.format_string(" #%s ", position + 1))
-        .when(~in_query, F.upper(F.replace(token, F.lit(","), F.lit("+"))))
-        .when(token.isin(starts_query, ")"), " ")
-        .otherwise(token)
-    )
-    return (
-        current_statements(scripts, literal_as=" 0 ")
-        .where(F.lower("statement").rlike(_WRITE))
-        .select(*_STATEMENT, F.posexplode(tokens).alias("position", "token"))
-        .withColumn("depth", so_far(F.count_if(opens)) - so_far(F.count_if(closes)) + closes.cast("int"))
-        .withColumn("opener", so_far(F.last(F.when(opens, token), ignorenulls=True), "depth"))
-        .withColumn("in_query", ~F.col("opener").eqNullSafe("("))
-        .withColumn("nesting", so_far(F.count_if(token == starts_query)) - so_far(F.count_if(closes & in_query)))
-        .withColumn("start", so_far(F.max(F.when(token == starts_query, position).otherwise(0)), "nesting"))
-        .groupBy(*_STATEMENT, F.format_string("#%s", "start").alias("block"))
-        .agg(joined_in_order(position, text).alias("text"), F.max(position).alias("ends"))
-    )
-
-
-def _select_items(blocks: DataFrame) -> DataFrame:
-    """One row per item of a select list, with its ``name``, its ``expression`` and the relations it can see."""
-    branches = F.split("text", _SET_OPERATOR)
-    bracketed_select = F.regexp_replace("text", r"(#\d+)\s*\z", " select * from $1")
-    from_clause = F.concat(F.lit(","), F.regexp_extract("text", _FROM_CLAUSE, 1))
-
-    def relation(text: Column) -> Column:
-        table = _unquoted(F.regexp_extract(text, _RELATION, 2))
-        alias = F.coalesce(_unquoted(first_match(text, _RELATION, 3)), F.substring_index(table, ".", -1))
-        return F.when(F.regexp_extract(text, _RELATION, 1) == "", F.struct(table.alias("table"), alias.alias("alias")))
-
-    item = F.col("item")
-    before_alias = F.regexp_replace(first_match(item, _ALIAS, 1), r"\s+as\z", "")
-    is_aliased = ~before_alias.rlike(rf"\b(?:{_OPERATOR_WORDS}|interval\s+\d+)\z")
-    is_plain = F.col("expression").rlike(rf"\A(?![\d$#]|(?:{_OTHER_WORDS})\z){_DOTTED}\z|{_STAR}")
-    listed = F.get(all_matches(F.lower(F.regexp_extract("arm", _WRITE, 2)), rf"(?:\A|\+)\s*({_NAME})", 1), "index")
-    name = F.coalesce(
-        F.when(~item.rlike(_STAR), listed),
-        F.when(is_aliased, F.regexp_extract(item, _ALIAS, 2)),
-        F.when(is_plain, F.substring_index("expression", ".", -1)),
-        F.format_string("_c%s", "index"),
-    )
-
-    def as_in_first_branch(value: Column) -> Column:
-        same_place = Window.partitionBy(*_STATEMENT, "block", "index").orderBy("branch")
-        return F.when(F.col("branch") == 0, value).otherwise(F.first(value).over(same_place))
-
-    return (
-        blocks.select(*_STATEMENT, "block", "ends", F.posexplode(branches).alias("branch", "text"))
-        .withColumn("text", F.when(F.col("text").rlike(_SELECT_LIST), F.col("text")).otherwise(bracketed_select))
-        .withColumn("lateral_views", all_matches(from_clause, _LATERAL_VIEW))
-        .withColumn("relations", all_matches(F.regexp_replace(from_clause, _LATERAL_VIEW, " "), _RELATION))
-        .withColumn("relations", F.array_compact(F.transform("relations", relation)))
-        .withColumn("arm", F.explode(F.split("text", r"(?=\binsert\s)")))
-        .withColumn("items", all_matches(F.regexp_extract("arm", _SELECT_LIST, 1), rf"(?:[^,`]++|{BACKTICKED})++"))
-        .select("*", F.posexplode(F.transform("items", strip_space)).alias("index", "item"))
-        .withColumn("expression", F.when(is_aliased, before_alias).otherwise(item))
-        .select(
-            *_STATEMENT,
-            "block",
-            "ends",
-            "lateral_views",
-            "relations",
-            "expression",
-            (~is_plain).alias("computed"),
-            as_in_first_branch(_unquoted(first_match("arm", _WRITE, 1))).alias("target_table"),
-            as_in_first_branch(_unquoted(name)).alias("name"),
-        )
-    )
-
-
 def _block_edges(blocks: DataFrame) -> DataFrame:
     """Link each column of a block to columns of its relations; ``source_block`` is set if that is another block."""
     mention = F.col("mention")
 
-    def generates(view: Column) -> Column:
-        names = all_matches(F.regexp_extract(view, _LATERAL_VIEW, 3), r"\w+")
-        qualifier = F.regexp_extract(view, _LATERAL_VIEW, 2)
-        return F.exists(names, lambda name: (mention == name) | (mention == F.concat_ws(".", qualifier, name)))
-
     def after(qualifier: Column) -> Column:
         return F.when(mention.startswith(F.concat(qualifier, F.lit("."))), F.substr(mention, F.length(qualifier) + 2))
 
     def within(relation: Column) -> Column:
         return F.coalesce(after(relation["alias"]), after(relation["table"]))
 
-    generator_inputs = _mentions(F.regexp_extract("lateral_view", _LATERAL_VIEW, 1))
+    generators = F.filter("lateral_views", lambda view: F.array_contains(view["outputs"], mention))
     named = F.filter("relations", lambda relation: within(relation).isNotNull())
     is_subquery = mention.startswith("#")
     candidates = (
@@ -186,10 +63,10 @@ def _block_edges(blocks: DataFrame) -> DataFrame:
     )
     column = F.substring_index(F.coalesce(within(F.col("relation")), mention), ".", 1)
     edges = (
-        _select_items(blocks)
-        .withColumn("mention", F.explode_outer(_mentions(F.col("expression"))))
-        .withColumn("lateral_view", F.get(F.filter("lateral_views", generates), 0))
-        .withColumn("mention", F.explode_outer(F.coalesce(generator_inputs, F.array(mention))))
+        select_items(blocks)
+        .withColumn("mention", F.explode_outer("mentions"))
+        .withColumn("lateral_view", F.get(generators, 0))
+        .withColumn("mention", F.explode_outer(F.coalesce("lateral_view.inputs", F.array(mention))))
         .withColumn("candidates", candidates)
         .withColumn("relation", F.explode_outer("candidates"))
     )
@@ -198,8 +75,8 @@ def _block_edges(blocks: DataFrame) -> DataFrame:
         # A block may only draw on blocks that end before it, so following the edges always comes to an end.
         return (other["name"] == F.col("relation.table")) & (other["ends"] < F.col("ends"))
 
-    return edges.join(_known_blocks(blocks), _STATEMENT).select(
-        *_STATEMENT,
+    return edges.join(known_blocks(blocks), STATEMENT_KEY).select(
+        *STATEMENT_KEY,
         "block",
         "target_table",
         "name",
@@ -211,26 +88,12 @@ def _block_edges(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _known_blocks(blocks: DataFrame) -> DataFrame:
-    """Per statement, its blocks under the names by which other blocks read them."""
-    given_names = blocks.withColumn("definition", F.explode(all_matches("text", _NAMED_BLOCK))).select(
-        *_STATEMENT,
-        _unquoted(F.regexp_extract("definition", _NAMED_BLOCK, 1)).alias("given_name"),
-        F.regexp_extract("definition", _NAMED_BLOCK, 2).alias("block"),
-    )
-    return (
-        blocks.join(given_names, [*_STATEMENT, "block"], "left")
-        .groupBy(*_STATEMENT)
-        .agg(F.collect_list(F.struct("ends", "block", F.coalesce("given_name", "block").alias("name"))).alias("known"))
-    )
-
-
 def _descend(traces: DataFrame, inner: DataFrame) -> DataFrame:
     """Replace each source that is a column of a block by that column's own sources."""
     wanted, inner_name = F.col("source_column"), F.col("inner.name")
     through_star = (inner_name == "*") & ~F.array_contains("offered", wanted)
     return (
-        traces.join(inner, [*_STATEMENT, "source_block"])
+        traces.join(inner, [*STATEMENT_KEY, "source_block"])
         .where((wanted == inner_name) | (wanted == "*") | through_star)
         .withColumns(
             {
@@ -243,13 +106,3 @@ def _descend(traces: DataFrame, inner: DataFrame) -> DataFrame:
             }
         )
     )
-
-
-def _mentions(expression: Column) -> Column:
-    """The column names in an expression, leaving out functions, keywords, types and numbers."""
-    names = F.when(expression.rlike(_STAR), F.array(expression)).otherwise(all_matches(F.lower(expression), _COLUMN, 1))
-    return F.array_distinct(F.transform(F.array_remove(names, ""), _unquoted))
-
-
-def _unquoted(name: ColumnOrName) -> Column:
-    return F.replace(name, F.lit("`"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from jobdeck.functions import callbacks
 from jobdeck.functions.log_lines import head_level, head_time
 from jobdeck.functions.times import day_of, floor_minutes, interval
+from jobdeck.operators.skew import restrict
 from jobdeck.sources import files
 from jobdeck.sources.incremental import Archive, MergeTable
 from jobdeck.sources.scratch import materialize
@@ -48,9 +49,9 @@ class FailureAlerts(LiveTable):
     def apply(self, batch_id: str, batch: DataFrame) -> None:
         last_start = floor_minutes("ts", SLIDE_MINUTES)
         starts = [last_start - interval(f"{minutes} MINUTES") for minutes in range(0, WINDOW_MINUTES, SLIDE_MINUTES)]
+        fresh = self._endings.add(batch_id, batch)
         counts = (
-            self._endings.add(batch_id, batch)
-            .join(read_table(self.spark, self._data_dir, "runs"), "run_id", "left")
+            fresh.join(restrict(read_table(self.spark, self._data_dir, "runs"), fresh, "run_id"), "run_id", "left")
             .select(
                 "cluster_id",
                 F.explode(F.array(*starts)).alias("window_start"),

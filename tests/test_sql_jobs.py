@@ -8,7 +8,7 @@ import pytest
 from jobdeck.jobs import Job, JobError, RunIdentity, StatementError, backfill, run_job, run_steps, sql_query, sql_script
 from jobdeck.jobs.runner import day_ranges
 from jobdeck.jobs.sql import split_script
-from jobdeck.session import scoped_settings
+from jobdeck.session import concurrently, scoped_settings
 from jobdeck.sources.tables import table_path
 from tests.helpers import assert_rows, plan_of
 
@@ -154,6 +154,17 @@ def test_a_job_file_runs_to_a_labelled_export(spark, tmp_path):
     assert spark.sparkContext.getLocalProperty("spark.job.description") is None
 
 
+def test_loading_a_job_file_needs_no_executor(spark, tmp_path):
+    (tmp_path / "local.job").write_text("type = sql")
+
+    def load():
+        spark.sparkContext.setJobGroup("loading", "")
+        return Job.load(spark, str(tmp_path / "local.job")).get("type")
+
+    assert concurrently(spark, load) == ["sql"]
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("loading") == []
+
+
 def test_an_unreadable_job_file_is_refused(spark, tmp_path):
     (tmp_path / "broken.job").write_text("query = \\u12")
     with pytest.raises(JobError, match="four hex digits"):
