@@ -132,8 +132,8 @@ def exposed_accounts(runs: DataFrame, props: DataFrame, fallbacks: DataFrame, lo
 
 def script_usage(runs: DataFrame, props: DataFrame, scripts: DataFrame) -> DataFrame:
     """Every script that was uploaded or that a SQL run named: ``in_use``, ``unused`` or ``never_uploaded``."""
-    named = props.where("prop_key = 'script' AND prop_value != ''").distinct().join(runs.where(is_sql_run()), "run_id")
-    mentions = named.select("project", F.col("prop_value").alias("script_path"), "started_at").unionByName(
+    named = with_properties(runs.where(is_sql_run()), props, {"script_path": "script"}).where("script_path != ''")
+    mentions = named.select("project", "script_path", "started_at").unionByName(
         scripts.select("project", "script_path", "uploaded_at"), allowMissingColumns=True
     )
     status = F.when(F.isnull("last_used"), "unused").when(F.isnull("last_uploaded"), "never_uploaded")

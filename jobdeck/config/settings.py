@@ -40,7 +40,7 @@ def with_fallbacks(runs: DataFrame, fallbacks: DataFrame, keys: Mapping[str, str
 
 def effective_props(runs: DataFrame, props: DataFrame, fallbacks: DataFrame) -> DataFrame:
     """For every setting that has a fallback, the value each run used and its origin: job, system or default."""
-    given = props.where("prop_value != ''").join(fallbacks, "prop_key", "semi").distinct()
+    given = props.where("prop_value != ''").join(fallbacks, "prop_key", "semi").dropDuplicates(["run_id", "prop_key"])
     value = F.coalesce("prop_value", _fallback_value())
     origin = F.when(F.isnotnull("prop_value"), "job").when(F.col("system_value") != "", "system").otherwise("default")
     return (

@@ -17,7 +17,7 @@ SPARK_FLAG_PREFIX = "sparkconf."
 # Keys that hold a database password. Existing job files use the first spelling.
 PASSWORD_KEYS = ("passowrd", "password")
 
-_LINE_BREAK = r"(?:\r\n?|\n)[ \t\f]*+"
+_UNTIDY_LINE_BREAK = r"\r\n?+[ \t\f]*+|\n[ \t\f]++"
 _COMMENT_OR_ENTRY = r"(?s)[#!][^\n]*+|((?:[^\\\n]++|\\.)++)"
 _KEY_AND_VALUE = r"(?s)\A((?:[^\\=: \t\f]++|\\.)*+)[ \t\f]*+[=:]?+[ \t\f]*+(.*+)"
 _BROKEN_ESCAPE = r"\A(?:[^\\]++|\\[^u]|\\u\p{XDigit}{4})*+\\u"
@@ -28,7 +28,7 @@ _ESCAPE_OR_TEXT = rf"(?s){_SURROGATE_PAIR}|\\u\p{{XDigit}}{{4}}|\\[^u]|[^\\]++"
 
 def entry_lines(body: ColumnOrName) -> Column:
     """The file's entries, still escaped: comments and blank lines dropped, continued lines joined."""
-    text = F.regexp_replace(F.concat(F.lit("\n"), as_column(body), F.lit("\n")), _LINE_BREAK, "\n")
+    text = F.regexp_replace(F.concat(F.lit("\n"), as_column(body), F.lit("\n")), _UNTIDY_LINE_BREAK, "\n")
     entries = F.transform(all_matches(text, _COMMENT_OR_ENTRY, 1), lambda entry: F.replace(entry, F.lit("\\\n")))
     return F.array_remove(entries, "")
 

@@ -96,7 +96,7 @@ def project_chargeback(apps: DataFrame, runs: DataFrame, events: DataFrame) -> D
         week_of("submitted_at").alias("week_start"),
         F.zeroifnull("vcore_seconds").alias("vcores"),
         F.zeroifnull("mb_seconds").alias("megabytes"),
-    ).distinct()
+    ).dropDuplicates(["app_id"])
     needs_label = F.col("id_payer").isNull() & F.col("app_name").startswith(f"{LABEL_PREFIX}_")
     charged = (
         usage.join(by_id, "app_id", "left")
@@ -159,7 +159,7 @@ def executor_memory_sizing(runs: DataFrame, props: DataFrame, events: DataFrame,
     requests = (
         props.where((F.col("prop_key") == EXECUTOR_MEMORY_KEY) & F.col("prop_value").rlike(r"\A[0-9]{1,9}[MGmg]\z"))
         .select("run_id", F.shiftright(memory_bytes("prop_value"), 20).alias("requested_mb"))
-        .distinct()
+        .dropDuplicates(["run_id"])
     )
     peaks = apps.where("peak_mb IS NOT NULL").select("app_id", "peak_mb").distinct()
     histogram = materialize(

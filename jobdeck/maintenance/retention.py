@@ -11,7 +11,7 @@ from jobdeck.session import concurrently
 from jobdeck.sources.files import Progress
 from jobdeck.sources.incremental import StagedChanges
 from jobdeck.sources.scratch import materialize
-from jobdeck.sources.tables import SCHEMAS, read_table, replace_table, table_path
+from jobdeck.sources.tables import read_table, replace_table, table_path
 
 # The tables under retention, each with the column that tells one run's rows apart.
 RETAINED_TABLES = {"runs": "run_id", "run_props": "prop_key", "launcher_events": "seq", "job_logs": "line_no"}
@@ -45,14 +45,15 @@ def _rewrite(spark: SparkSession, store_dir: str, archive_dir: str, table: str,
     summary_path = f"{archive_dir}/summary/{table}"
 
     def stage(folder: str) -> None:
-        rows = read_table(spark, store_dir, table)
+        # The declared schema would drop any further columns that the stored table has gained.
+        rows = spark.read.parquet(table_path(store_dir, table), mergeSchema=True)
         marked = spread_join(rows, expired, ["run_id"], "left", spread_by=RETAINED_TABLES[table])
         archived = replace_table(marked.where("expired").drop("expired"), table_path(archive_dir, table))
         kept = replace_table(marked.where("expired IS NULL").drop("expired").distinct(), f"{folder}/kept")
         replace_table(_summary(table, rows, archived, kept), summary_path)
 
     def publish(folder: str) -> None:
-        replace_table(spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/kept"), table_path(store_dir, table))
+        replace_table(spark.read.parquet(f"{folder}/kept"), table_path(store_dir, table))
 
     StagedChanges(spark, f"{archive_dir}/_changes/{table}", publish).apply("rewrite", stage)
     return spark.read.parquet(summary_path)

@@ -1,6 +1,6 @@
 -- The snapshot has two slots. A merge reads the live one and fills the other, and only then adds a line to the log,
 -- which makes the new slot live. A failed merge therefore leaves the live snapshot as it was, and a repeated one
--- finds no orders beyond the logged day.
+-- finds no orders beyond the logged day. Orders without a date go with the first merge.
 CREATE TABLE IF NOT EXISTS customer_snapshot (
   o_custkey BIGINT, c_name STRING, order_count BIGINT, total_spent DOUBLE,
   last_order STRUCT<o_orderdate: TIMESTAMP_NTZ, o_orderkey: BIGINT, o_orderstatus: STRING>, slot INT
@@ -11,6 +11,7 @@ ALTER TABLE customer_snapshot ADD IF NOT EXISTS PARTITION (slot = 0) PARTITION (
 CREATE TABLE IF NOT EXISTS customer_snapshot_log (version INT, slot INT, merged_before TIMESTAMP_NTZ)
 USING parquet LOCATION 'customer_snapshot_log';
 
+DECLARE merge_before = TIMESTAMP_NTZ '${last_day}' + INTERVAL 1 DAY;
 DECLARE live_version INT;
 DECLARE live_slot INT;
 DECLARE live_before TIMESTAMP_NTZ;
@@ -31,7 +32,7 @@ FROM (
     SELECT o_custkey, 1, coalesce(o_totalprice, 0), struct(o_orderdate, o_orderkey, o_orderstatus)
     FROM orders
     WHERE o_custkey IS NOT NULL
-      AND (o_orderdate < TIMESTAMP_NTZ '${merge_before}' OR o_orderdate IS NULL)
+      AND (o_orderdate < merge_before OR o_orderdate IS NULL)
       AND (o_orderdate >= live_before OR live_version = 0)
   )
   GROUP BY o_custkey
@@ -39,4 +40,4 @@ FROM (
 LEFT JOIN customer ON c_custkey = o_custkey;
 
 INSERT INTO customer_snapshot_log
-SELECT live_version + 1, 1 - live_slot, greatest(live_before, TIMESTAMP_NTZ '${merge_before}');
+SELECT live_version + 1, 1 - live_slot, greatest(live_before, merge_before);

@@ -3,17 +3,16 @@
 Tables and results go under ``output_dir``, or into a scratch folder if none is given.
 """
 
-import math
-from datetime import date, timedelta
+from datetime import date
 from functools import partial, reduce
+from itertools import pairwise
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobdeck.functions.times import day_of
 from jobdeck.jobs import CheckFailed, Job, RunIdentity, backfill, run_job, run_steps
-from jobdeck.jobs.runner import day_ranges, for_days
+from jobdeck.jobs.runner import for_days
 from jobdeck.session import concurrently
 from jobdeck.sources import files
 from jobdeck.sources.exports import read_export
@@ -109,7 +108,7 @@ def customer_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = output_dir or scratch_folder(spark, "customer_snapshot")
     job = load_job(spark, "customer_snapshot", data_dir, folder)
     for _, last_day in _covering_ranges(read_table(spark, data_dir, "orders"), "o_orderdate"):
-        run_job(spark, job.override({"hivevar.merge_before": str(last_day + timedelta(days=1))})).check()
+        run_job(spark, job.override({"hivevar.last_day": str(last_day)})).check()
     return read_customer_snapshot(spark, folder)
 
 
@@ -193,12 +192,12 @@ def report_exports(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _covering_ranges(rows: DataFrame, time: str) -> list[tuple[date, date]]:
-    """``BATCHES`` successive ranges of equally many days that together cover every date of ``time``."""
-    first, last = rows.agg(F.min(day_of(time)), F.max(day_of(time))).first()
-    if first is None:
-        first = last = date.today()
-    days = math.ceil(((last - first).days + 1) / BATCHES)
-    return day_ranges(first, first + timedelta(days=days * BATCHES - 1), days)
+    """``BATCHES`` successive ranges of days, of similar length, that together cover every date of ``time``."""
+    first, last = ((day or date.today()).toordinal() for day in rows.agg(F.min(time), F.max(time)).first())
+    first = min(first, date.max.toordinal() + 1 - BATCHES)
+    days = max(last + 1 - first, BATCHES)
+    starts = [first + days * index // BATCHES for index in range(BATCHES + 1)]
+    return [(date.fromordinal(start), date.fromordinal(after - 1)) for start, after in pairwise(starts)]
 
 
 def _result_of(

@@ -180,7 +180,7 @@ class Archive(PartitionedTable):
         rows = rows.withColumn(self.partition, day_of(self._time))
         stored = self.read_around(rows).select(*self._keys, "batch_id")
         is_new, is_own = F.col("batch_id").isNull(), F.col("batch_id") == batch_id
-        brought = rows.distinct().join(stored, self._keys, "left").where(is_new | is_own)
+        brought = rows.dropDuplicates(self._keys).join(stored, self._keys, "left").where(is_new | is_own)
         brought = materialize(derive(brought) if derive else brought)
         new_rows = brought.where(is_new).withColumn("batch_id", F.lit(batch_id))
         append_rows(new_rows.select(self.schema.names), self.path, [self.partition])

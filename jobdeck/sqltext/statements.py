@@ -26,7 +26,7 @@ def script_statements(scripts: DataFrame) -> DataFrame:
 
 def query_fingerprints(runs: DataFrame, props: DataFrame) -> DataFrame:
     """Inline queries grouped by their text without constants, comments, case and spacing."""
-    queries = props.where("prop_key = 'query' AND prop_value != ''").distinct()
+    queries = props.where("prop_key = 'query' AND prop_value != ''").dropDuplicates(["run_id"])
     return (
         runs.where(is_sql_run())
         .join(queries.select("run_id", mask_constants("prop_value").alias("shape")), "run_id")

@@ -142,6 +142,15 @@ def test_retention_resumes_without_losing_or_doubling_rows(spark, awkward_dir, t
         assert_rows(kept.union(archived.distinct()), read_table(spark, awkward_dir, table).distinct().collect())
 
 
+def test_retention_keeps_columns_that_it_does_not_know(spark, awkward_dir, tmp_path):
+    store = shutil.copytree(awkward_dir, tmp_path / "store")
+    logs = pq.read_table(store / "job_logs.parquet")
+    pq.write_table(logs.append_column("host", [["node1"] * len(logs)]), store / "job_logs.parquet")
+    retention.apply_retention(spark, str(store), str(tmp_path / "archive"))
+    for folder in (store, tmp_path / "archive"):
+        assert_rows(spark.read.parquet(str(folder / "job_logs.parquet")).select("host").distinct(), [("node1",)])
+
+
 @pytest.mark.parametrize(
     ("kind", "name", "torn"),
     [

@@ -1,7 +1,7 @@
 """The ready-made warehouse jobs under reruns and failures."""
 
 import shutil
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -39,7 +39,7 @@ def test_a_failed_merge_leaves_the_snapshot_and_a_retry_counts_once(spark, tmp_p
     orders = [(1, 7, "F", 1.0, None, None), (2, 7, "P", 2.0, at(days=0), None), (3, 7, None, 4.0, at(days=9), None)]
     data_dir = write_tables(tmp_path / "data", orders=orders, customer=[])
     job = plans.load_job(spark, "customer_snapshot", data_dir, str(tmp_path))
-    first, second = (job.override({"hivevar.merge_before": day}) for day in ("2025-03-10", "2025-04-01"))
+    first, second = (job.override({"hivevar.last_day": day}) for day in ("2025-03-09", "2025-04-01"))
     # A made-up broken file, which fails the merge while it is writing.
     (tmp_path / "damaged.parquet").write_text("not a Parquet file")
 
@@ -51,6 +51,15 @@ def test_a_failed_merge_leaves_the_snapshot_and_a_retry_counts_once(spark, tmp_p
         assert_rows(plans.read_customer_snapshot(spark, str(tmp_path)), [(7, None, 3, 7.0, 3, None)])
 
 
+@pytest.mark.parametrize("job", [plans.customer_snapshot, plans.event_summary_backfill])
+def test_batches_reach_both_ends_of_the_calendar(spark, tmp_path, job):
+    times = list(enumerate([datetime.min, at(), datetime.max]))
+    orders = [(key, 7, "O", 1.0, time, None) for key, time in times]
+    events = [(key, time, 1, "view", 1.0, None) for key, time in times]
+    data_dir = write_tables(tmp_path, orders=orders, events=events, customer=[])
+    assert_matches_sql(job(spark, data_dir), data_dir, definition(job.__name__))
+
+
 @pytest.mark.parametrize(("discount", "passes"), [(1.0, True), (float("nan"), False), (None, False)])
 def test_the_quality_gate_fails_the_job_on_a_violation(spark, tmp_path, discount, passes):
     tables = {
