@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jobdeck.session import concurrently
 from jobdeck.sources.incremental import IdPartitions
 from jobdeck.sources.replay import REPLAY_BATCHES, arrival_batches
-from jobdeck.sources.tables import SCHEMAS, append_rows
+from jobdeck.sources.tables import SCHEMAS, append_rows, read_table, table_path
 
 
 class LiveTable(ABC):
@@ -57,10 +57,18 @@ class LiveTable(ABC):
         )
 
     def replay(self, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """Build the result from stored tables: deliver them batch by batch, restarting the stream for each."""
-        feed_dirs = {feed: f"{self.folder}/feeds/{feed}" for feed in self.feeds}
-        deliveries = zip(*[arrival_batches(self.spark, data_dir, feed, batches) for feed in self.feeds])
-        for delivery in deliveries:
-            concurrently(self.spark, *[partial(append_rows, *pair) for pair in zip(delivery, feed_dirs.values())])
-            self.start(feed_dirs).awaitTermination()
+        """Build the result from stored tables, in several batches.
+
+        Tables with enough files are streamed where they lie. Others are delivered to a feed folder in the order of
+        their arrival, and the stream is restarted for each delivery.
+        """
+        file_counts = [len(read_table(self.spark, data_dir, feed).inputFiles()) for feed in self.feeds]
+        if min(file_counts) >= batches:
+            in_place = {feed: table_path(data_dir, feed) for feed in self.feeds}
+            self.start(in_place, files_per_batch=max(file_counts) // batches).awaitTermination()
+        else:
+            feed_dirs = {feed: f"{self.folder}/feeds/{feed}" for feed in self.feeds}
+            for delivery in zip(*[arrival_batches(self.spark, data_dir, feed, batches) for feed in self.feeds]):
+                concurrently(self.spark, *[partial(append_rows, *pair) for pair in zip(delivery, feed_dirs.values())])
+                self.start(feed_dirs).awaitTermination()
         return self.read()

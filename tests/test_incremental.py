@@ -182,6 +182,14 @@ def test_a_stream_survives_disorder_a_torn_write_and_a_replay(spark, awkward_dir
     assert_matches_sql(deliver(restarted(), tmp_path), awkward_dir, definition(name))
 
 
+def test_tables_of_many_files_are_replayed_without_a_copy(spark, awkward_dir, tmp_path):
+    for table in RunVerdicts.feeds:
+        read_table(spark, awkward_dir, table).repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    verdicts = RunVerdicts(spark, str(tmp_path / "state")).replay(str(tmp_path))
+    assert_matches_sql(verdicts, awkward_dir, definition("run_outcome_stream"))
+    assert (tmp_path / "state/progress/commits/2").exists() and not (tmp_path / "state/feeds").exists()
+
+
 def test_the_batch_status_also_runs_as_a_stateful_stream(spark, awkward_dir, tmp_path):
     for number, rows in enumerate(shuffled_batches(awkward_dir, "launcher_events")):
         pq.write_table(arrow_table("launcher_events", rows), tmp_path / f"{number}.parquet")
