@@ -80,13 +80,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    batch_id, batch = f"{args.table}-{args.batch_id}", spark.read.schema(SCHEMAS[args.table]).parquet(args.batch)
+    batch = spark.read.schema(SCHEMAS[args.table]).parquet(args.batch)
     if args.table == "app_reports_raw":
-        ReportStore(spark, args.store).merge(batch_id, batch)
+        ReportStore(spark, args.store).merge(args.batch_id, batch)
     elif args.table == "runs":
-        RunHistory(spark, args.store).add_runs(batch_id, batch)
+        RunHistory(spark, args.store).add_runs(args.batch_id, batch)
     else:
-        RunHistory(spark, args.store).merge_events(batch_id, batch)
+        RunHistory(spark, args.store).merge_events(args.batch_id, batch)
 
 
 def _retain(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -13,15 +13,18 @@ from jobdeck.sources.jdbc import Connection, Ranges, jdbc_scan
 
 log = logging.getLogger(__name__)
 
-# A job inherits the caller's time zone and tuning, but none of the caller's choices about SQL semantics.
+# A job inherits the caller's time zone, tuning and access to data, but not the caller's SQL semantics.
 _INHERITED_PREFIXES = (
     "spark.sql.session.timeZone",
     "spark.sql.shuffle.",
     "spark.sql.adaptive.",
     "spark.sql.files.max",
     "spark.sql.autoBroadcastJoinThreshold",
+    "spark.sql.catalog.",
+    "spark.sql.defaultCatalog",
     "spark.checkpoint.dir",
     "spark.jobdeck.",
+    "fs.",
 )
 
 # Tuning keys of older engines. SQL can read them back, but Spark does not act on them.
@@ -73,6 +76,8 @@ def read_inputs(session: SparkSession, job: Job) -> dict[str, DataFrame]:
         for name, path in job.namespace("input.").items()
     }
     tables, queries = job.namespace("db.table."), job.namespace("db.query.")
+    if job.get("db.url") and not tables and not queries:
+        log.warning("db.url has no effect without db.table or db.query; the job runs on Spark's own catalog")
     ranges = {name: Ranges.parse(text) for name, text in job.namespace("db.ranges.").items()}
     for name in {**tables, **queries}:
         connection = Connection.resolve(job.properties, job.system)

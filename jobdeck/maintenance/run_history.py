@@ -38,9 +38,10 @@ class RunHistory:
         self._history.recover()
         opened = runs.where(is_spark_run()).select("run_id", "project", day_of("started_at").alias("run_day"))
         # A batch that stopped halfway will be merged again, and will count its own callbacks then.
-        merged = [batch for batch in self._unmatched.stored_partitions() if self._history.has_merged(batch)]
+        merged = [batch for batch in self._unmatched.stored_partitions() if self._history.has_merged(f"events/{batch}")]
         early = _progress(self._unmatched.read(merged))
-        self._history.merge(batch_id, opened.join(self._history.read(), "run_id", "anti").join(early, "run_id", "left"))
+        unseen = opened.join(self._history.read(), "run_id", "anti")
+        self._history.merge(f"runs/{batch_id}", unseen.join(early, "run_id", "left"))
 
     def merge_events(self, batch_id: str, events: DataFrame) -> None:
         """Take in a batch of callbacks, rewriting only the days on which their runs started."""
@@ -51,7 +52,7 @@ class RunHistory:
         strays = updates.where("run_day IS NULL")
         if not strays.isEmpty():
             self._unmatched.replace_partition(batch_id, restrict(fresh, strays, "run_id"))
-        self._history.merge(batch_id, updates.where("run_day IS NOT NULL"))
+        self._history.merge(f"events/{batch_id}", updates.where("run_day IS NOT NULL"))
 
     def read(self) -> DataFrame:
         return self._history.read().select(

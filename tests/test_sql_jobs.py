@@ -106,6 +106,11 @@ def test_settings_without_effect_only_warn(spark, caplog):
     assert warned == [*conf, "mapreduce.job.reduces"]
 
 
+def test_a_connection_that_nothing_reads_from_only_warns(spark, caplog):
+    assert run_job(spark, Job({"type": "sql", "query": "SELECT 1", "db.url": "jdbc:none://host"})).succeeded
+    assert "db.url has no effect" in caplog.text
+
+
 @pytest.mark.parametrize(
     ("properties", "message"),
     [
