@@ -3,18 +3,16 @@
 They keep their tables under ``output_dir``, or in a scratch folder if none is given.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from jobdeck.maintenance.report_store import ReportStore, missing_reports
 from jobdeck.maintenance.retention import RETAINED_TABLES, apply_retention
 from jobdeck.maintenance.run_history import RunHistory
-from jobdeck.session import concurrently
+from jobdeck.sources.files import Progress
 from jobdeck.sources.history_service import HistoryService
 from jobdeck.sources.replay import arrival_batches
 from jobdeck.sources.scratch import scratch_folder
-from jobdeck.sources.tables import read_table, read_tables, replace_table, table_path
+from jobdeck.sources.tables import read_table, read_tables, replace_table, replace_tables
 
 
 def app_report_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,11 +35,11 @@ def run_history_merge(spark: SparkSession, data_dir: str, output_dir: str | None
 def history_retention(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rehearse a retention pass on a copy of the history tables, and report what it archives and removes."""
     folder = output_dir or scratch_folder(spark, "retention")
-
-    def copy(table: str) -> None:
-        read_table(spark, data_dir, table).write.parquet(table_path(f"{folder}/store", table), mode="ignore")
-
-    concurrently(spark, *[partial(copy, table) for table in RETAINED_TABLES])
+    progress = Progress(spark, f"{folder}/_progress")
+    if not progress.is_done("copy"):
+        copies = {f"{table}.parquet": read_table(spark, data_dir, table) for table in RETAINED_TABLES}
+        replace_tables(f"{folder}/store", **copies)
+        progress.record("copy")
     return apply_retention(spark, f"{folder}/store", f"{folder}/archive")
 
 

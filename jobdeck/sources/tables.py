@@ -1,5 +1,6 @@
 """Declared schemas of the input tables, and plain Parquet tables as outputs."""
 
+import secrets
 from collections.abc import Sequence
 from functools import partial
 
@@ -84,7 +85,9 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 
 
 def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    _write(rows, path, partition_by, "append")
+    # Appends share one work folder by default, so each would also commit what an earlier one left there when it died.
+    own_work_folder = {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31))}
+    _write(rows, path, partition_by, "append", **own_work_folder)
 
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, **options: str) -> None:

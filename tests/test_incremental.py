@@ -11,7 +11,7 @@ from jobdeck.definitions import definition
 from jobdeck.history.launcher import launcher_status
 from jobdeck.maintenance import retention
 from jobdeck.maintenance.report_store import ReportStore
-from jobdeck.maintenance.run_history import RunHistory
+from jobdeck.maintenance.run_history import RunHistory, event_archive
 from jobdeck.session import scoped_settings
 from jobdeck.sources import incremental
 from jobdeck.sources.files import Progress
@@ -78,6 +78,14 @@ def test_the_report_store_survives_a_torn_write(spark, awkward_dir, tmp_path, to
     assert store.quarantined().count() == sum(row[2] for row in expected)
 
 
+def test_an_archive_ignores_the_task_output_of_an_append_that_died(spark, tmp_path):
+    batch = frame(spark, "launcher_events", [event(1, 1, "state", "LOST")])
+    batch.write.parquet(str(tmp_path / "_temporary/0/task_202503090130_0001_m_000000/event_day=2025-03-09"))
+    archive = event_archive(spark, str(tmp_path))
+    archive.add("retry", batch)
+    assert archive.read().count() == 1
+
+
 def test_the_run_history_counts_callbacks_that_came_before_their_run(spark, awkward_dir, tmp_path):
     first, second = (frame(spark, "launcher_events", rows) for rows in shuffled_batches(awkward_dir, "launcher_events"))
     runs, history = read_table(spark, awkward_dir, "runs"), RunHistory(spark, str(tmp_path))
