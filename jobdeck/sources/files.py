@@ -40,10 +40,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, target = locate(spark, path)
     stream = file_system.create(target)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
