@@ -80,9 +80,8 @@ def records(data_dir: str, name: str) -> list[dict]:
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over a folder of tables."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            if Path(table_path(data_dir, name)).exists():
-                database.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         cursor = database.execute(sql)
         return [column[0] for column in cursor.description], cursor.fetchall()
 
