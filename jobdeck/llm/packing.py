@@ -92,22 +92,21 @@ def sequences(packed: DataFrame) -> DataFrame:
 def pack_lengths(lengths: np.ndarray, capacity: int, max_sweeps: int) -> np.ndarray:
     """The bin of each item, by local search from a best-fit start.
 
-    A sweep lets each underfull bin, emptiest first, give load away for as long as that raises the sum of squared
-    fills. Full bins get fuller and light ones lighter, until they are empty. The search ends when no packing could
-    use fewer bins, when a sweep changes nothing, or after ``max_sweeps``.
+    A sweep lets each underfull bin, emptiest first, move items to another or trade them, up to two for two, for as
+    long as that raises the sum of squared fills. Full bins get fuller and light ones lighter, until they are empty.
+    The search ends when no packing could use fewer bins, when a sweep changes nothing, or after ``max_sweeps``.
     """
-    bins = best_fit(lengths, capacity)
-    fills = np.bincount(bins, lengths).astype(np.int64)
+    search = _Search(lengths, best_fit(lengths, capacity), capacity)
     fewest = max(-(-lengths.sum() // capacity), np.count_nonzero(2 * lengths > capacity))
     for _ in range(max_sweeps):
-        before = fills.copy()
-        for donor in np.argsort(fills, kind="stable"):
-            while 0 < fills[donor] < capacity and np.count_nonzero(fills) > fewest:
-                if not _exchange(donor, lengths, bins, fills, capacity):
+        before = search.fills.copy()
+        for donor in np.argsort(before, kind="stable"):
+            while 0 < search.fills[donor] < capacity and np.count_nonzero(search.fills) > fewest:
+                if not search.exchange(donor):
                     break
-        if np.array_equal(before, fills):
+        if np.array_equal(before, search.fills):
             break
-    return np.unique(bins, return_inverse=True)[1]
+    return np.unique(search.bins, return_inverse=True)[1]
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -123,36 +122,41 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
-def _exchange(donor: int, lengths: np.ndarray, bins: np.ndarray, fills: np.ndarray, capacity: int) -> bool:
-    """Make the best trade of one or two of the donor's items for one item, or none, of another underfull bin."""
-    is_open = (fills > 0) & (fills < capacity)
-    is_open[donor] = False
-    open_bins, items = np.flatnonzero(is_open), np.flatnonzero(is_open[bins])
-    if not len(open_bins):
-        return False
-    takers = np.concatenate([open_bins, bins[items]])
-    returned = np.concatenate([np.full(len(open_bins), _NOTHING), items])
-    returned_load = np.where(returned == _NOTHING, 0, lengths[returned])
-    offers, loads = _offers(np.flatnonzero(bins == donor), lengths)
-    largest = np.searchsorted(loads, capacity - fills[takers] + returned_load, "right") - 1
-    moved = np.where(largest < 0, 0, np.maximum(loads[largest] - returned_load, 0))
-    gains = moved * (fills[takers] - fills[donor] + moved)
-    best = gains.argmax()
-    if gains[best] <= 0:
-        return False
-    bins[offers[largest[best]]] = takers[best]
-    if returned[best] != _NOTHING:
-        bins[returned[best]] = donor
-    fills[takers[best]] += moved[best]
-    fills[donor] -= moved[best]
-    return True
-
-
-def _offers(items: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One pair of items for each load that a bin can offer, by rising load. A single item is paired with itself."""
-    items = items[np.argsort(lengths[items], kind="stable")]
-    sizes = lengths[items]
-    items = items[np.arange(len(items)) - np.searchsorted(sizes, sizes) < 2]
-    first, second = (items[side] for side in np.triu_indices(len(items)))
-    loads, chosen = np.unique(lengths[first] + lengths[second] * (first != second), return_index=True)
-    return np.column_stack([first, second])[chosen], loads
+class _Search:
+    """A packing, with the offers of its underfull bins: nothing, one item or two, once for each load."""
+
+    def __init__(self, lengths: np.ndarray, bins: np.ndarray, capacity: int):
+        self.bins, self.fills = bins, np.bincount(bins, lengths).astype(np.int64)
+        # The appended zero is the length of _NOTHING.
+        self._lengths, self._capacity = np.append(lengths, 0), capacity
+        self._offers = np.hstack([self._offers_of(number) for number in range(len(self.fills))])
+
+    def exchange(self, donor: int) -> bool:
+        """Make the trade with another bin that moves load away from ``donor`` and gains most, if any gains."""
+        takers, returned_loads = self._offers[:2]
+        given = self._offers[:, takers == donor]
+        largest = np.searchsorted(given[1], self._capacity - self.fills[takers] + returned_loads, "right") - 1
+        moved = np.where(takers == donor, 0, np.maximum(given[1, largest] - returned_loads, 0))
+        gains = moved * (self.fills[takers] - self.fills[donor] + moved)
+        best = gains.argmax()
+        if gains[best] <= 0:
+            return False
+        taker = takers[best]
+        for items, destination in [(given[2:, largest[best]], taker), (self._offers[2:, best], donor)]:
+            self.bins[items[items != _NOTHING]] = destination
+        self.fills[[taker, donor]] += [moved[best], -moved[best]]
+        unchanged = self._offers.compress((takers != donor) & (takers != taker), axis=1)
+        self._offers = np.hstack([unchanged, self._offers_of(donor), self._offers_of(taker)])
+        return True
+
+    def _offers_of(self, number: int) -> np.ndarray:
+        """Four rows, by rising load: the bin, the load, and the two items."""
+        if not 0 < self.fills[number] < self._capacity:
+            return np.empty((4, 0), np.int64)
+        items = np.flatnonzero(self.bins == number)
+        items = items[np.argsort(self._lengths[items], kind="stable")]
+        is_needed = np.arange(len(items)) - np.searchsorted(self._lengths[items], self._lengths[items]) < 2
+        choices = np.append([_NOTHING, _NOTHING], items[is_needed])
+        pairs = choices[np.array(np.triu_indices(len(choices), 1))]
+        loads, chosen = np.unique(self._lengths[pairs].sum(axis=0), return_index=True)
+        return np.vstack([np.full(len(loads), number), loads, pairs[:, chosen]])
