@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from jobdeck.functions.runs import FLOW, JOB
 from jobdeck.functions.times import seconds_between
-from jobdeck.operators.graphs import dependency_profile, follow_links, shortest_paths
+from jobdeck.operators.graphs import dependency_profile, follow_links, reachable_from
 from jobdeck.operators.ordered import greatest, running
-from jobdeck.operators.skew import spread_join
+from jobdeck.operators.skew import fan_out_join, spread_join
 from jobdeck.sources.scratch import materialize
 
 
@@ -29,11 +29,12 @@ def failure_impact(decided: DataFrame, flow_edges: DataFrame) -> DataFrame:
     decided = materialize(decided.select("run_id", "exec_id", "attempt", "failed", *JOB))
     last_attempts = decided.groupBy("exec_id", "job_id").agg(F.max("attempt").alias("attempt"))
     failures = materialize(decided.where("failed").join(last_attempts, ["exec_id", "job_id", "attempt"], "semi"))
-    feeds = _dependencies(flow_edges, src="depends_on", dst="job_id").distinct().join(failures, FLOW, "semi")
-    descendants = shortest_paths(feeds, FLOW).withColumnRenamed("src", "job_id")
+    failed_flows = failures.select(FLOW).distinct()
+    feeds = spread_join(_dependencies(flow_edges, src="depends_on", dst="job_id"), failed_flows, FLOW, "inner", "dst")
+    reached = reachable_from(failures.withColumnRenamed("job_id", "src"), feeds, FLOW)
     started = last_attempts.select("exec_id", F.col("job_id").alias("dst"), F.lit(True).alias("started"))
     impact = (
-        failures.join(descendants, JOB)
+        fan_out_join(failures, reached.withColumnRenamed("src", "job_id"), JOB)
         .join(started, ["exec_id", "dst"], "left")
         .groupBy("run_id")
         .agg(

@@ -8,7 +8,7 @@ from jobdeck.functions.properties import PASSWORD_KEYS
 from jobdeck.functions.times import day_of
 from jobdeck.functions.values import joined_in_order, mask_digits
 from jobdeck.history.launcher import launched_apps
-from jobdeck.operators.skew import BLOCK, find_cuts, spread_join, without_hot_copies
+from jobdeck.operators.skew import BLOCK, Probe, spread_join
 from jobdeck.sources.scratch import materialize
 from jobdeck.sources.tables import replace_table
 
@@ -26,8 +26,9 @@ def log_entries(logs: DataFrame) -> DataFrame:
     Lines before a run's first head line form an entry without time and level. A hot run is cut into blocks at
     head lines, so no entry straddles two blocks and the blocks are assembled independently.
     """
-    cuts = find_cuts(logs, ["run_id"], ["line_no"], allowed=is_head("line"))
-    lines = without_hot_copies(logs, ["run_id", "line_no"]).where("line IS NOT NULL")
+    probe = Probe.of(logs)
+    cuts = probe.cuts(["run_id"], ["line_no"], allowed=is_head("line"))
+    lines = probe.without_hot_copies(["run_id", "line_no"]).where("line IS NOT NULL")
     block = ["run_id"]
     if cuts:
         lines, block = cuts.assign(lines), ["run_id", BLOCK]

@@ -10,7 +10,7 @@ from jobdeck.functions.times import seconds_between
 from jobdeck.history.launcher import launcher_status
 from jobdeck.history.reports import REPORT_COLUMNS, current_reports, malformed_fetches, parse_fetches, report_mark
 from jobdeck.operators.ordered import running, tally
-from jobdeck.operators.skew import optional_lookup, restrict
+from jobdeck.operators.skew import optional_lookup, restrict, spread_join
 from jobdeck.sources.scratch import materialize
 from jobdeck.sources.tables import replace_tables
 
@@ -130,7 +130,7 @@ def silent_failures(runs: DataFrame, events: DataFrame, raw_reports: DataFrame,
     )
     # Each failure is placed on the timeline of every job that depends on it, and counts the runs behind it there.
     position = ["exec_id", "job_id", "started_at", "run_id"]
-    dependent_jobs = silent.join(flow_edges.distinct(), [*FLOW, "depends_on"])
+    dependent_jobs = spread_join(silent, flow_edges.distinct(), [*FLOW, "depends_on"], "inner", spread_by="run_id")
     markers = dependent_jobs.select(*position, F.lit(True).alias("is_marker"))
     neighbours = restrict(runs, silent, "exec_id").select(*position, F.lit(False).alias("is_marker"))
     timelines = running(

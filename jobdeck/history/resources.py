@@ -166,7 +166,9 @@ def executor_memory_sizing(runs: DataFrame, props: DataFrame, events: DataFrame,
         runs.where(is_spark_run())
         .join(requests, "run_id")
         .join(launched_apps(events), "run_id")
-        .join(peaks, "app_id")
+        .select(*JOB, *RUN_ORDER, "requested_mb", "app_id")
+        .transform(optional_lookup, peaks, "app_id")
+        .where("peak_mb IS NOT NULL")
         .groupBy(*JOB, "peak_mb")
         .agg(F.count("*").alias("runs"), F.max(F.struct(*RUN_ORDER, "requested_mb")).alias("latest"))
     )

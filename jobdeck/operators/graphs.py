@@ -3,12 +3,13 @@
 Edges have the columns ``src`` and ``dst``. The ``scope`` columns keep separate graphs, such as one per flow, apart.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from jobdeck.operators.skew import optional_lookup
+from jobdeck.operators.skew import fan_out_join, min_block_rows, optional_lookup, spread_join
 from jobdeck.sources.scratch import materialize
 
 # A pass doubles the path length unless that would join more than this many candidates per known pair.
@@ -21,6 +22,56 @@ def shortest_paths(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return paths.where("src != dst")
 
 
+def reachable_from(starts: DataFrame, edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Like ``shortest_paths``, but only for the ``src`` nodes in ``starts``.
+
+    This is a breadth-first search whose last levels advance together by ``jumps``, the walks of ``stride`` edges. The
+    stride doubles for as long as the jumps stay few, so a chain takes a logarithmic number of passes of linear size.
+    """
+    jumps = materialize(edges.select(*scope, "src", "dst").distinct().withColumn("hops", F.lit(1)))
+    found = materialize(starts.select(*scope, "src", F.col("src").alias("dst"), F.lit(0).alias("hops")).distinct())
+    budget, levels, stride = _DOUBLING_BUDGET * jumps.count(), 1, 1
+    while not found.where(F.col("hops") == levels - 1).isEmpty():
+        if levels == 2 * stride and (candidates := _measure(jumps, scope, stride).candidates or 0) <= budget:
+            jumps, stride = materialize(_extend(jumps, jumps, scope, candidates).distinct()), 2 * stride
+        farther = _extend(found.where(F.col("hops") >= levels - stride), jumps, scope)
+        found = materialize(found.union(farther).groupBy(*scope, "src", "dst").agg(F.min("hops").alias("hops")))
+        levels += stride
+    return found.where("hops > 0")
+
+
+def dependency_depths(nodes: DataFrame, edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The ``loops``, ``dangles`` and ``depth`` of ``dependency_profile``, without listing what each node reaches.
+
+    A node keeps only the ends of its walks, which double in length with each pass; a walk that is over has a null
+    end. While any node outside a cycle is still walking, some node finishes in every pass. For a node that loops,
+    ``dangles`` is left open.
+    """
+    known = nodes.select(*scope, F.col("node").alias("dst"), F.lit(True).alias("known"))
+    first_steps = spread_join(materialize(edges.distinct()), known, [*scope, "dst"], "left", spread_by="src")
+    walks = materialize(first_steps.selectExpr(*scope, "src", "dst", "1 AS hops", "known IS NULL AS dangles"))
+    earlier = None
+    while (walking := walks.where("dst IS NOT NULL").select(*scope, "src").distinct().count()) not in (0, earlier):
+        onward = walks.selectExpr(*scope, "src AS dst", "dst AS farther", "hops AS more", "dangles AS dangles_later")
+        joined = spread_join(walks.where("dst IS NOT NULL"), onward, [*scope, "dst"], "left", spread_by="src")
+        longer = joined.selectExpr(*scope, "src", "farther", "hops + nvl(more, 0)", "greatest(dangles, dangles_later)")
+        walks = materialize(
+            walks.where("dst IS NULL")
+            .union(longer)
+            .groupBy(*scope, "src", "dst")
+            .agg(F.max("hops").alias("hops"), F.max("dangles").alias("dangles"))
+        )
+        earlier = walking
+    ends = walks.groupBy(*scope, F.col("src").alias("node")).agg(
+        F.some(F.isnotnull("dst")).alias("loops"), F.some("dangles").alias("dangles"), F.max("hops").alias("depth")
+    )
+    return (
+        nodes.join(ends, [*scope, "node"], "left")
+        .fillna(False, ["loops", "dangles"])
+        .withColumn("depth", F.when(~F.col("loops") & ~F.col("dangles"), F.zeroifnull("depth")))
+    )
+
+
 def dependency_profile(nodes: DataFrame, edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Describe what each ``node`` of ``nodes`` reaches by following its dependencies.
 
@@ -84,17 +135,21 @@ def _closure(edges: DataFrame, scope: Sequence[str], keep: Callable[[str], Colum
             return paths, reach
         earlier = (size.pairs, size.growing)
         steps, stride = (paths, reach) if size.candidates <= _DOUBLING_BUDGET * size.pairs else (edges, 1)
-        longer = (
-            paths.where(F.col("hops") == reach)
-            .select(*scope, "src", F.col("dst").alias("via"))
-            .join(steps.withColumnRenamed("src", "via"), [*scope, "via"])
-            .select(*scope, "src", "dst", (F.col("hops") + reach).alias("hops"))
-        )
+        longer = _extend(paths.where(F.col("hops") == reach), steps, scope, size.candidates)
         paths = materialize(paths.union(longer).groupBy(*scope, "src", "dst").agg(keep("hops").alias("hops")))
         reach += stride
     return paths, reach + 1
 
 
+def _extend(walks: DataFrame, steps: DataFrame, scope: Sequence[str], most_rows: float = math.inf) -> DataFrame:
+    """Continue each walk by each step from its end. Hubs are split unless the result is known to be small."""
+    arrivals = walks.withColumnRenamed("dst", "via")
+    departures = steps.withColumnsRenamed({"src": "via", "hops": "more"})
+    keys, is_small = [*scope, "via"], most_rows <= min_block_rows(walks.sparkSession)
+    joined = arrivals.join(departures, keys) if is_small else fan_out_join(arrivals, departures, keys)
+    return joined.select(*scope, "src", "dst", F.expr("hops + more AS hops"))
+
+
 def _measure(paths: DataFrame, scope: Sequence[str], reach: int) -> Row:
     """Count the known pairs, the nodes with a walk of full length, and the rows that doubling would produce."""
     full = (F.col("hops") == reach).cast("int")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from jobdeck.functions.values import ColumnOrName
-from jobdeck.operators.skew import BLOCK, GROUP, find_cuts, min_block_rows
+from jobdeck.operators.skew import BLOCK, GROUP, Probe, min_block_rows
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ def running(
     folds = [(name, fold, F.asc) for name, fold in (before or {}).items()]
     folds += [(name, fold, F.desc) for name, fold in (after or {}).items()]
 
-    cuts = find_cuts(rows, keys, order)
+    cuts = Probe.of(rows).cuts(keys, order)
     if cuts is None:
         partition, carried = keys, {name: F.lit(None) for name, _, _ in folds}
         blocked = rows

@@ -53,24 +53,49 @@ def min_block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(_DEFAULT_MIN_BLOCK_ROWS)))
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], allowed: Column | None = None) -> Cuts | None:
-    """Choose rows, among the ``allowed`` ones, at which to cut hot groups into blocks. None if no group is hot."""
-    probe, per_block = _probe(rows)
-    if probe is None:
-        return None
-    if allowed is not None:
-        probe = probe.where(allowed)
-    positions = F.sort_array(F.collect_list(_position(order)))
-    cuts = F.filter(positions, lambda _, index: (index > 0) & (F.pmod(index, F.lit(per_block)) == 0))
-    # The checkpoint freezes the probe and the group numbers, so every later or retried task sees the same cuts.
-    table = materialize(
-        probe.groupBy(*keys)
-        .agg(cuts.alias("_cuts"))
-        .where(F.size("_cuts") > 0)
-        .withColumn(GROUP, F.monotonically_increasing_id())
-    )
-    most_per_group = table.agg(F.max(F.size("_cuts"))).first()[0]
-    return Cuts(table, keys, order, most_per_group) if most_per_group else None
+@dataclass(frozen=True)
+class Probe:
+    """A uniform ``sample`` of ``rows``, in which ``per_block`` rows stand for a block. None if one block is enough."""
+
+    rows: DataFrame
+    sample: DataFrame | None = None
+    per_block: int = 0
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Probe":
+        total = rows.count()
+        blocks = _block_count(rows.sparkSession, total)
+        if blocks < 2:
+            return cls(rows)
+        per_block = min(_PROBES_PER_BLOCK, total // blocks)
+        expected = blocks * per_block
+        return cls(rows, rows.sample(expected / total, seed=1).limit(2 * expected), per_block)
+
+    def cuts(self, keys: Sequence[str], order: Sequence[str], allowed: Column | None = None) -> Cuts | None:
+        """Choose rows, among the ``allowed`` ones, at which to cut hot groups into blocks. None if no group is hot."""
+        if self.sample is None:
+            return None
+        positions = F.sort_array(F.collect_list(_position(order)))
+        cuts = F.filter(positions, lambda _, index: (index > 0) & (F.pmod(index, F.lit(self.per_block)) == 0))
+        # The checkpoint freezes the sample and the group numbers, so every later or retried task sees the same cuts.
+        table = materialize(
+            (self.sample if allowed is None else self.sample.where(allowed))
+            .groupBy(*keys)
+            .agg(cuts.alias("_cuts"))
+            .where(F.size("_cuts") > 0)
+            .withColumn(GROUP, F.monotonically_increasing_id())
+        )
+        most_per_group = table.agg(F.max(F.size("_cuts"))).first()[0]
+        return Cuts(table, keys, order, most_per_group) if most_per_group else None
+
+    def hot_keys(self, keys: Sequence[str]) -> DataFrame:
+        """The keys that hold more than one block of rows, with the number of ``_ways`` to split each."""
+        ways = F.ceil(F.count("*") / self.per_block)
+        return self.sample.groupBy(*keys).agg(ways.alias("_ways")).where("_ways > 1")
+
+    def without_hot_copies(self, keys: Sequence[str]) -> DataFrame:
+        """For a step that ignores repeats anyway: spend a shuffle on removing them only if they would swamp a task."""
+        return self.rows if self.sample is None or self.hot_keys(keys).isEmpty() else self.rows.distinct()
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str) -> DataFrame:
@@ -79,17 +104,37 @@ def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     A lookup that is measured to be small is broadcast. Otherwise the hot keys are salted with a hash of
     ``spread_by``, and only their lookup rows are replicated.
     """
-    probe, per_block = _probe(rows)
-    if probe is None:
-        return rows.join(lookup, list(keys), how)
-    if fits_broadcast(lookup):
+    probe = Probe.of(rows)
+    if probe.sample is not None and fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    hot = materialize(_hot_keys(probe, per_block, keys))
-    ways = F.coalesce("_ways", F.lit(1))
-    # The input partition spreads exact copies too. Unlike a random number, it is the same when a task is retried.
-    salted = _attach(rows, hot, keys).withColumn("_salt", F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), ways))
-    copies = _attach(lookup, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.drop("_ways").join(copies.drop("_ways").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return _salted_join(probe, lookup, keys, how, spread_by)
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    The pairs of each key are counted first. Where they are more than a block, the key's larger side is dealt over
+    several tasks and its smaller side copied to each.
+    """
+    tagged = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    counts = [F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right")]
+    pairs = F.col("_left").cast("double") * F.col("_right")
+    sizes = materialize(tagged.groupBy(*keys).agg(*counts).withColumn("_pairs", pairs))
+    total = sizes.agg(F.sum("_pairs")).first()[0] or 0
+    blocks = _block_count(left.sparkSession, int(total))
+    if blocks < 2:
+        return left.join(right, list(keys))
+    # Pieces reach tasks by a hash, so they are made smaller than a block for their sums to come out even.
+    ways = F.ceil(F.col("_pairs") * (_BLOCKS_PER_TASK * blocks / total)).alias("_ways")
+    hot = sizes.where(F.col("_pairs") > total / blocks).select(*keys, ways, F.expr("_left >= _right AS _deals_left"))
+
+    def salted(side: DataFrame, is_dealt: Column) -> DataFrame:
+        own = F.array(F.pmod(F.xxhash64(*side.columns), F.col("_ways")))
+        salts = F.when(is_dealt, own).otherwise(F.sequence(F.lit(0), F.coalesce("_ways", F.lit(1)) - 1))
+        return _attach(side, hot, keys).select(*side.columns, F.explode(salts).alias("_salt"))
+
+    deals_left = F.col("_deals_left")
+    return salted(left, deals_left).join(salted(right, ~deals_left).hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
 def restrict(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -113,43 +158,31 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit > 0 and (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def without_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For a step that ignores repeats anyway: spend a shuffle on removing them only if they would swamp a task."""
-    probe, per_block = _probe(rows)
-    return rows if probe is None or _hot_keys(probe, per_block, keys).isEmpty() else rows.distinct()
-
-
 def optional_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str = "run_id") -> DataFrame:
-    """A left join on a key that many rows lack, without probing.
-
-    Rows with a null key are scattered by ``spread_by``. Joining on a hash as well gives the lookup a shuffle of its
-    own even if it was just aggregated by the key, which adaptive execution needs in order to split a hot key.
-    """
-    slot = F.when(F.col(key).isNull(), F.xxhash64(spread_by)).otherwise(F.xxhash64(key))
-    found = lookup.withColumnRenamed(key, "_found")
-    return rows.join(found, [slot == F.xxhash64("_found"), F.col(key) == F.col("_found")], "left").drop("_found")
+    """A left join of two expensive inputs, each computed once. Hot keys, the null key among them, are salted."""
+    joined = _salted_join(Probe.of(materialize(rows)), lookup, [key], "left", spread_by)
+    return joined.select(*rows.columns, *[column for column in lookup.columns if column != key])
 
 
 def _position(order: Sequence[str]) -> Column:
     return F.struct(*order) if len(order) > 1 else F.col(order[0])
 
 
-def _probe(rows: DataFrame) -> tuple[DataFrame | None, int]:
-    """A uniform probe of ``rows`` and how many of its rows stand for one block; no probe if one block is enough."""
-    spark = rows.sparkSession
+def _block_count(spark: SparkSession, rows: int) -> int:
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    total = rows.count()
-    blocks = min(_BLOCKS_PER_TASK * tasks, _MAX_BLOCKS, total // min_block_rows(spark))
-    if blocks < 2:
-        return None, 0
-    per_block = min(_PROBES_PER_BLOCK, total // blocks)
-    expected = blocks * per_block
-    return rows.sample(expected / total, seed=1).limit(2 * expected), per_block
+    return min(_BLOCKS_PER_TASK * tasks, _MAX_BLOCKS, rows // min_block_rows(spark))
 
 
-def _hot_keys(probe: DataFrame, per_block: int, keys: Sequence[str]) -> DataFrame:
-    """The keys that hold more than one block of rows, with the number of ``_ways`` to split each."""
-    return probe.groupBy(*keys).agg(F.ceil(F.count("*") / per_block).alias("_ways")).where("_ways > 1")
+def _salted_join(probe: Probe, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str) -> DataFrame:
+    if probe.sample is None:
+        return probe.rows.join(lookup, list(keys), how)
+    hot = materialize(probe.hot_keys(keys))
+    ways = F.coalesce("_ways", F.lit(1))
+    # The input partition spreads exact copies too. Unlike a random number, it is the same when a task is retried.
+    salt = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), ways)
+    salted = _attach(probe.rows, hot, keys).withColumn("_salt", salt)
+    copies = _attach(lookup, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.drop("_ways").join(copies.drop("_ways").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _attach(rows: DataFrame, hot_groups: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,10 +7,11 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from jobdeck.operators.graphs import dependency_profile, follow_links, shortest_paths
+from jobdeck.operators import graphs
+from jobdeck.operators.graphs import dependency_depths, dependency_profile, follow_links, reachable_from, shortest_paths
 from jobdeck.operators.intervals import covering, overlaps
 from jobdeck.operators.ordered import greatest, least, running, stretches, tally, total, trailing, version_in_force
-from jobdeck.operators.skew import BLOCK, find_cuts, optional_lookup, restrict, spread_join, without_hot_copies
+from jobdeck.operators.skew import BLOCK, Probe, fan_out_join, optional_lookup, restrict, spread_join
 from jobdeck.session import scoped_settings
 from tests.brute_force import distances
 from tests.helpers import assert_rows, at, frame, plan_of
@@ -63,9 +64,9 @@ def test_blocks_are_even_however_the_positions_clump(spark):
     rows = spark.range(300_000).select(
         F.when(F.expr("id % 3 > 0"), 0).otherwise(F.col("id")).alias("key"), position.alias("at")
     )
-    blocks = find_cuts(rows, ["key"], ["at"]).assign(rows).groupBy("key", BLOCK).count()
+    blocks = Probe.of(rows).cuts(["key"], ["at"]).assign(rows).groupBy("key", BLOCK).count()
     assert blocks.agg(F.max("count")).first()[0] < 60_000
-    assert find_cuts(rows.where("key > 0"), ["key"], ["at"]) is None
+    assert Probe.of(rows.where("key > 0")).cuts(["key"], ["at"]) is None
 
 
 def test_trailing_values_reach_across_blocks(spark, tiny_blocks, readings):
@@ -112,20 +113,30 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, tiny_bloc
 
 
 def test_copies_are_removed_early_only_if_they_are_hot(spark, tiny_blocks, readings):
-    assert without_hot_copies(readings_frame(spark, readings * 2), ["position"]).count() == 1200
-    assert without_hot_copies(readings_frame(spark, readings + readings[:1] * 300), ["position"]).count() == 600
+    for rows, remaining in [(readings * 2, 1200), (readings + readings[:1] * 300, 600)]:
+        assert Probe.of(readings_frame(spark, rows)).without_hot_copies(["position"]).count() == remaining
 
 
-def test_an_optional_lookup_scatters_null_keys(spark):
-    rows = readings_frame(spark, [(None, position, 0) for position in range(400)] + [("a", 400, 0)])
+@pytest.mark.parametrize(("hot", "note"), [(None, None), ("hot", 3)])
+def test_an_optional_lookup_scatters_a_hot_key(spark, tiny_blocks, hot, note):
+    rows = readings_frame(spark, [(hot, position, 0) for position in range(400)] + [("a", 400, 0)])
+    lookup = frame(spark, "key STRING, note INT", [("a", 1), (None, 2), ("hot", 3)])
     with scoped_settings(spark, SHUFFLED_JOINS):
-        joined = optional_lookup(
-            rows, frame(spark, "key STRING, note INT", [("a", 1), (None, 2)]), "key", spread_by="position"
-        )
-        assert Counter(row.note for row in joined.collect()) == {None: 400, 1: 1}
+        joined = optional_lookup(rows, lookup, "key", spread_by="position")
+        assert Counter(row.note for row in joined.collect()) == {note: 400, 1: 1}
         assert largest_share(joined) < 0.25
 
 
+@pytest.mark.parametrize(("arrivals", "departures"), [(300, 2), (2, 300), (80, 80)])
+def test_the_pairs_of_a_hub_are_made_by_many_tasks(spark, tiny_blocks, arrivals, departures):
+    left = frame(spark, "key STRING, one INT", [("hub", number) for number in range(arrivals)] + [("a", 1), (None, 1)])
+    right = frame(spark, "key STRING, other INT", [("hub", number) for number in range(departures)] + [("a", 2)] * 2)
+    with scoped_settings(spark, SHUFFLED_JOINS):
+        joined = fan_out_join(left, right, ["key"])
+        assert_rows(joined, left.join(right, "key").collect())
+        assert largest_share(joined) < 0.33
+
+
 def test_overlaps_do_not_enumerate_pairs(spark):
     count = 100_000
     same = spark.range(count).select(
@@ -171,6 +182,25 @@ def test_shortest_paths(spark, rng, shape):
     }[shape]
     expected = [(*pair, hops) for pair, hops in distances(edges).items()]
     assert_rows(shortest_paths(frame(spark, "src INT, dst INT", edges)), expected)
+    reached = reachable_from(frame(spark, "src INT", [(0,), (9,), (9,)]), frame(spark, "src INT, dst INT", edges), [])
+    assert_rows(reached, [path for path in expected if path[0] in (0, 9)])
+
+
+def test_a_long_chain_is_searched_and_measured_without_listing_its_pairs(spark, monkeypatch):
+    links, sizes, materialize = 3000, [], graphs.materialize
+
+    def counted(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(graphs, "materialize", counted)
+    chain = frame(spark, "src INT, dst INT", [(node + 1, node) for node in range(links)])
+    reached = reachable_from(frame(spark, "src INT", [(links,)]), chain, [])
+    assert_rows(reached, [(links, node, links - node) for node in range(links)])
+    depths = dependency_depths(frame(spark, "node INT", zip(range(links + 1))), chain, [])
+    assert_rows(depths, [(node, False, False, node) for node in range(links + 1)])
+    assert max(sizes) <= links + 1 and len(sizes) < 4 * links.bit_length()
 
 
 def test_a_long_chain_next_to_a_cycle_is_not_taken_for_one(spark):
@@ -182,6 +212,8 @@ def test_a_long_chain_next_to_a_cycle_is_not_taken_for_one(spark):
     expected += [(node, 2 + (node == 53), True, False, None) for node in range(50, 54)]
     expected += [(54, 1, False, True, None), (55, 2, False, True, None)]
     assert_rows(dependency_profile(nodes, frame(spark, "src INT, dst INT", edges), []), expected)
+    depths = dependency_depths(nodes, frame(spark, "src INT, dst INT", edges), [])
+    assert_rows(depths, [(row[0], *row[2:]) for row in expected])
 
 
 def test_links_are_followed_to_any_length(spark):

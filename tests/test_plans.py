@@ -38,7 +38,7 @@ def test_work_is_pushed_towards_the_scan(spark, samples, name, expected):
         ("props_by_namespace", 1),
         ("duration_percentiles", 1),
         ("invalid_sql_runs", 2),
-        ("run_report_lookup", 4),
+        ("run_report_lookup", 2),
     ],
 )
 def test_shuffles_when_nothing_is_small_enough_to_broadcast(spark, samples, name, shuffles):
