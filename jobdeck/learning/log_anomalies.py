@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobdeck.functions.log_lines import head_level, head_message, is_head, mask_printed_passwords
 from jobdeck.functions.runs import JOB
 from jobdeck.functions.values import mask_digits
-from jobdeck.operators.skew import spread_join
+from jobdeck.operators.skew import optional_lookup, spread_join
 from jobdeck.sources.scratch import materialize
 
 # How many runs of its own a job needs before they outweigh the habits of all jobs.
@@ -17,12 +17,13 @@ _MIN_VOLUME_VARIANCE = 0.25
 
 
 def log_anomaly_scores(logs: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per run with a head line, an ``anomaly_score`` in bits of surprise, and the first line of its oddest pattern.
+    """Per run with a log, an ``anomaly_score`` in bits of surprise, and the first line of its oddest pattern.
 
-    A pattern is a message with its level, numbers masked. Each run is compared with the other runs of its job, and
-    the score adds three parts: ``rare_score`` for patterns that they seldom log, ``missing_score`` for patterns that
-    they usually log and it does not, and ``volume_score`` for patterns that it repeats far more or less than they do.
-    Messages may hold secrets, so the result points to a line instead of quoting it.
+    A pattern is any line, traces and job output included, without its time and with numbers masked. Each run is
+    compared with the other runs of its job, and the score adds three parts: ``rare_score`` for patterns that they
+    seldom log, ``missing_score`` for patterns that they usually log and it does not, and ``volume_score`` for patterns
+    that it repeats far more or less than they do. Runs that are not in ``runs`` are compared with each other.
+    Lines may hold secrets, so the result points to one instead of quoting it.
     """
     seen = materialize(_patterns_per_run(logs, runs))
     habits = materialize(_job_habits(seen))
@@ -33,17 +34,19 @@ def log_anomaly_scores(logs: DataFrame, runs: DataFrame) -> DataFrame:
 
     if_present = surprise(pattern_runs - 1, F.col("share"))
     if_absent = surprise(F.greatest(job_runs - 1 - pattern_runs, F.lit(0)), 1 - F.col("share"))
-    usual = F.try_divide(F.col("volumes") - volume, pattern_runs - 1)
+    # A pattern that no other run logs is expected once, so that a flood of it weighs more than a single line.
+    usual = F.zeroifnull(F.try_divide(F.col("volumes") - volume, pattern_runs - 1))
     variance = F.try_divide(F.col("squared_volumes") - volume**2, pattern_runs - 1) - usual**2
     deviation = F.zeroifnull(F.log2(1 + (volume - usual) ** 2 / F.greatest(variance, F.lit(_MIN_VOLUME_VARIANCE))))
 
     # Patterns that a run lacks are never listed: their cost is that of all the job's patterns less those it has.
     if_all_absent = materialize(habits.groupBy("job").agg(F.sum(if_absent).alias("if_all_absent")))
+    costs = spread_join(habits, if_all_absent, ["job"], "inner", spread_by="pattern")
     per_run = (
-        spread_join(seen, habits.join(if_all_absent, "job"), ["job", "pattern"], "inner", spread_by="run_id")
+        spread_join(seen, costs, ["job", "pattern"], "inner", spread_by="run_id")
         .groupBy("run_id")
         .agg(
-            F.sum("lines").alias("head_lines"),
+            F.sum("lines").alias("line_count"),
             F.sum(if_present).alias("rare_score"),
             F.greatest(F.max("if_all_absent") - F.sum(if_absent), F.lit(0.0)).alias("missing_score"),
             F.sum(deviation).alias("volume_score"),
@@ -51,20 +54,20 @@ def log_anomaly_scores(logs: DataFrame, runs: DataFrame) -> DataFrame:
         )
     )
     score = F.col("rare_score") + F.col("missing_score") + F.col("volume_score")
-    return runs.select("run_id", *JOB).join(per_run, "run_id").withColumn("anomaly_score", score)
+    return runs.select("run_id", *JOB).join(per_run, "run_id", "right").withColumn("anomaly_score", score)
 
 
 def _patterns_per_run(logs: DataFrame, runs: DataFrame) -> DataFrame:
-    pattern = F.xxhash64(head_level("line"), mask_digits(mask_printed_passwords(head_message("line"))))
-    jobs = runs.select("run_id", F.xxhash64(F.to_json(F.array(*JOB))).alias("job"))
+    line = F.col("line")
+    untimed = F.when(is_head(line), F.concat_ws(" ", head_level(line), head_message(line))).otherwise(line)
     return (
-        logs.where(is_head("line"))
-        .select("run_id", "line_no", pattern.alias("pattern"))
+        logs.select("run_id", "line_no", F.xxhash64(mask_digits(mask_printed_passwords(untimed))).alias("pattern"))
         .distinct()
         .groupBy("run_id", "pattern")
         .agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line_no"))
-        .withColumn("volume", F.log("lines"))
-        .join(jobs, "run_id")
+        .transform(optional_lookup, runs.select("run_id", *JOB), "run_id", spread_by="pattern")
+        .withColumns({"volume": F.log("lines"), "job": F.xxhash64(F.to_json(F.array(*JOB)))})
+        .drop(*JOB)
     )
 
 
@@ -73,13 +76,10 @@ def _job_habits(seen: DataFrame) -> DataFrame:
     jobs = materialize(seen.groupBy("job").agg(F.count_distinct("run_id").alias("job_runs")))
     share = F.col("count") / (jobs.select(F.sum("job_runs")).scalar() + 1)
     shares = materialize(seen.groupBy("pattern").count().select("pattern", share.alias("share")))
-    return (
-        seen.groupBy("job", "pattern")
-        .agg(
-            F.count("*").alias("pattern_runs"),
-            F.sum("volume").alias("volumes"),
-            F.sum(F.col("volume") ** 2).alias("squared_volumes"),
-        )
-        .join(shares, "pattern")
-        .join(jobs, "job")
+    habits = seen.groupBy("job", "pattern").agg(
+        F.count("*").alias("pattern_runs"),
+        F.sum("volume").alias("volumes"),
+        F.sum(F.col("volume") ** 2).alias("squared_volumes"),
     )
+    with_shares = optional_lookup(habits, shares, "pattern", spread_by="job")
+    return optional_lookup(with_shares, jobs, "job", spread_by="pattern")

@@ -166,3 +166,16 @@ def test_odd_logs_score_highest_in_their_own_way(spark, tiny_blocks):
         assert rows[run_id].anomaly_score > 3 * rows[0].anomaly_score
     assert rows[100].oddest_line_no == 3
     assert rows[0].anomaly_score == pytest.approx(rows[1].anomaly_score)
+
+
+def test_traces_count_and_every_logged_run_is_scored(spark):
+    usual = ["2025-03-04 01:02:03.456 INFO started", "\tplain output"]
+    # A made-up trace and a made-up crash.
+    texts = dict.fromkeys(range(20), usual)
+    texts |= {100: usual + ["java.lang.OutOfMemoryError"] * 500, 101: ["Segmentation fault"]}
+    logs = [(run_id, line_no, line) for run_id, lines in texts.items() for line_no, line in enumerate(lines)]
+    logs.append((999, 1, None))
+    scored = log_anomaly_scores(frame(spark, "job_logs", logs), frame(spark, "runs", map(run, texts)))
+    scores = dict(scored.select("run_id", "anomaly_score").collect())
+    assert set(scores) == {*texts, 999}
+    assert min(scores[100], scores[101]) > 10 * scores[0]
