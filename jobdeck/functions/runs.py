@@ -11,6 +11,9 @@ RUN_ORDER = ["started_at", "run_id"]
 LABEL_PREFIX = "azk"
 LABEL_FORMAT = "%s_%s_%s_%s.%s"
 
+# The setting in which scripts find that name.
+LABEL_SETTING = "mapred.job.name"
+
 
 def cluster_label(prefix: str = LABEL_PREFIX) -> Column:
     """The run's name on the cluster. Missing parts print as ``null``, and sibling jobs share a label."""

@@ -1,7 +1,7 @@
 """Run SQL jobs and user transforms on Spark, as their properties files describe them."""
 
 from jobdeck.jobs.definition import CheckFailed, Job, JobError, RunIdentity
-from jobdeck.jobs.runner import JobResult, backfill, run_job, run_steps
+from jobdeck.jobs.runner import JobResult, backfill, run_job, run_steps, run_together
 from jobdeck.jobs.sql import SqlSession, StatementError, sql_query, sql_script
 from jobdeck.jobs.transform import table_transform
 
@@ -16,6 +16,7 @@ __all__ = [
     "backfill",
     "run_job",
     "run_steps",
+    "run_together",
     "sql_query",
     "sql_script",
     "table_transform",

@@ -13,6 +13,9 @@ from jobdeck.functions.properties import PASSWORD_KEYS, entry_key, entry_lines,
 from jobdeck.functions.runs import LABEL_FORMAT, LABEL_PREFIX
 from jobdeck.sources import files
 
+# The properties that hold the parts of a run's identity, each with what a label shows if the part is missing.
+IDENTITY_KEYS = {"run.project": "null", "run.flow": "null", "run.execution": "null", "run.attempt": "0"}
+
 _ABSOLUTE_PATH = re.compile(r"/|[A-Za-z][A-Za-z0-9+.-]*:/")
 _PASSWORD_IN_URL = re.compile(r"(?i)(password=)[^;&\s]+")
 
@@ -31,17 +34,12 @@ class CheckFailed(JobError):
 
 @dataclass(frozen=True)
 class RunIdentity:
-    """Which run this is, as the scheduler numbers it."""
+    """Which run this is, as far as the launch says. A job takes the other parts from its ``IDENTITY_KEYS``."""
 
     project: str | None = None
     flow_id: str | None = None
     exec_id: int | None = None
-    attempt: int = 0
-
-    @property
-    def label(self) -> str:
-        """The name of the run's work on the cluster, by which history reports find it again."""
-        return LABEL_FORMAT % (LABEL_PREFIX, *("null" if part is None else part for part in astuple(self)))
+    attempt: int | None = None
 
 
 @dataclass(frozen=True)
@@ -64,6 +62,19 @@ class Job:
         folder = posixpath.dirname(files.qualified(spark, path))
         return cls({"working.dir": folder, **read_properties(spark, path)}, identity, system or {})
 
+    @property
+    def label(self) -> str:
+        """The run's identity as one word, by which history reports find its work on the cluster."""
+        stated = [self.get(key) or missing for key, missing in IDENTITY_KEYS.items()]
+        parts = [own if launched is None else launched for launched, own in zip(astuple(self.identity), stated)]
+        return LABEL_FORMAT % (LABEL_PREFIX, *parts)
+
+    @property
+    def cluster_name(self) -> str:
+        """What the job's work is called on the cluster: an application goes by its own name, SQL by the label."""
+        own_name = self.get("type") == "spark" and (self.get("spark.app.name") or self.get("spark.main.class"))
+        return own_name or self.label
+
     def override(self, properties: Mapping[str, str]) -> "Job":
         return replace(self, properties={**self.properties, **properties})
 

@@ -1,4 +1,4 @@
-"""What both job types share: a session of their own, named inputs and an output."""
+"""What both job types share: a session of their own and named inputs."""
 
 import logging
 from collections.abc import Mapping
@@ -6,9 +6,8 @@ from collections.abc import Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from jobdeck.functions.properties import CLIENT_FLAG_PREFIX
-from jobdeck.jobs.definition import CheckFailed, Job
-from jobdeck.sources.exports import read_file, result_export
+from jobdeck.jobs.definition import Job
+from jobdeck.sources.exports import read_file
 from jobdeck.sources.jdbc import Connection, Ranges, jdbc_scan
 
 log = logging.getLogger(__name__)
@@ -30,18 +29,8 @@ _INHERITED_PREFIXES = (
 # Tuning keys of older engines. SQL can read them back, but Spark does not act on them.
 _LEGACY_PREFIXES = ("hive.", "mapred.", "mapreduce.", "tez.")
 
-_VIOLATIONS_SHOWN = 10
 _FIXED_SETTING_ERRORS = ("CANNOT_MODIFY_CONFIG", "CANNOT_MODIFY_STATIC_CONFIG")
 
-# Client flags that shape the output, and the Spark writer option behind each.
-_FORMAT_FLAG = "outputformat"
-_WRITER_FLAGS = {
-    "showheader": "header",
-    "delimiterfordsv": "sep",
-    "compression": "compression",
-    "maxrecordsperfile": "maxRecordsPerFile",
-}
-
 
 def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session on the same cluster and catalog whose settings and temporary views reach nobody else."""
@@ -83,34 +72,3 @@ def read_inputs(session: SparkSession, job: Job) -> dict[str, DataFrame]:
         connection = Connection.resolve(job.properties, job.system)
         inputs[name] = jdbc_scan(session, connection, tables.get(name), queries.get(name), ranges.get(name))
     return inputs
-
-
-def deliver_result(result: DataFrame, job: Job) -> None:
-    """Write the result to the job's ``output`` folder as its client flags say, or just compute it if it has none.
-
-    With ``fail.on.rows = true`` the result lists violations, and any row in it fails the job.
-    """
-    output, is_check = job.get("output"), job.get("fail.on.rows") == "true"
-    if output and result.columns:
-        flags = _client_flags(job)
-        options = {option: flags[flag] for flag, option in _WRITER_FLAGS.items() if flag in flags}
-        result_export(result, job.resolve(output), flags.get(_FORMAT_FLAG, "parquet"), **options)
-    elif not is_check:
-        evaluate(result)
-    if is_check and (violations := result.take(_VIOLATIONS_SHOWN)):
-        raise CheckFailed(f"the check found violations, among them {[row.asDict() for row in violations]}")
-
-
-def evaluate(result: DataFrame) -> None:
-    """Compute a query on the executors and discard its rows, so that its errors and assertions take effect."""
-    if result.columns and not result.isLocal():
-        result.write.format("noop").mode("overwrite").save()
-
-
-def _client_flags(job: Job) -> dict[str, str]:
-    """Flags by lower-case name. The value may be the property's, or stand in its key as ``--name=value``."""
-    flags = {}
-    for flag, value in job.namespace(CLIENT_FLAG_PREFIX).items():
-        name, _, inline_value = flag.lstrip("-").partition("=")
-        flags[name.lower()] = inline_value or value
-    return flags

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.logger import PySparkLogger
 from pyspark.sql import SparkSession
@@ -13,6 +14,7 @@ from jobdeck.functions.properties import VARIABLE_PREFIX
 from jobdeck.jobs.definition import Job, JobError
 from jobdeck.jobs.sql import StatementError, execute_sql_job
 from jobdeck.jobs.transform import execute_transform_job
+from jobdeck.session import concurrently
 from jobdeck.sources.files import Progress
 
 log = logging.getLogger(__name__)
@@ -26,11 +28,15 @@ _QUERY_ERROR_LOGGERS = ("SQLQueryContextLogger", "DataFrameQueryContextLogger")
 
 @dataclass(frozen=True)
 class JobResult:
-    """How a job ended. ``diagnostics`` holds no passwords, and ``failed_statement`` counts from 1."""
+    """How a job ended. ``diagnostics`` holds no passwords, and ``failed_statements`` count from 1."""
 
     exit_code: int = 0
     diagnostics: str = ""
-    failed_statement: int | None = None
+    failed_statements: tuple[int, ...] = ()
+
+    @property
+    def failed_statement(self) -> int | None:
+        return min(self.failed_statements, default=None)
 
     @property
     def succeeded(self) -> bool:
@@ -43,23 +49,28 @@ class JobResult:
 
 
 def run_job(spark: SparkSession, job: Job) -> JobResult:
-    """Run a job of ``type`` sql or spark under its run label. Any error becomes a non-zero exit code."""
-    label = job.identity.label
+    """Run a job of ``type`` sql or spark under its cluster name. Any error becomes a non-zero exit code."""
+    label = job.label
     try:
         execute = _JOB_TYPES.get(job.get("type"))
         if execute is None:
             raise JobError(f"type must be one of {', '.join(_JOB_TYPES)}")
-        with _labelled(spark, label), _without_password_logs(job):
+        with _labelled(spark, job.cluster_name), _without_password_logs(job):
             execute(spark, job)
     except Exception as error:
         failure = error if isinstance(error, JobError) else JobError(f"{type(error).__name__}: {error}")
         diagnostics = job.scrub(str(failure))
         log.error("%s failed: %s", label, diagnostics)
-        return JobResult(failure.exit_code, diagnostics, error.position if isinstance(error, StatementError) else None)
+        return JobResult(failure.exit_code, diagnostics, error.positions if isinstance(error, StatementError) else ())
     log.info("%s succeeded", label)
     return JobResult()
 
 
+def run_together(spark: SparkSession, jobs: Iterable[Job]) -> list[JobResult]:
+    """Run jobs at the same time. Each has its own session, name and result, and none stops another."""
+    return concurrently(spark, *[partial(run_job, spark, job) for job in jobs])
+
+
 def run_steps(spark: SparkSession, steps: Mapping[str, Job], progress_dir: str) -> JobResult:
     """Run named jobs in order up to the first failure, skipping those that an earlier call completed."""
     progress = Progress(spark, progress_dir)

@@ -5,14 +5,18 @@ import os
 import re
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from jobdeck.functions.properties import SETTING_PREFIX, VARIABLE_PREFIX
+from jobdeck.functions.runs import LABEL_SETTING
 from jobdeck.functions.sql_text import BACKTICKED, COMMENT, LITERAL, STATEMENT
 from jobdeck.jobs.definition import CheckFailed, Job, JobError
-from jobdeck.jobs.environment import apply_setting, child_session, deliver_result, evaluate, read_inputs
+from jobdeck.jobs.environment import apply_setting, child_session, read_inputs
+from jobdeck.jobs.results import ClientFlags, deliver_result, evaluate
+from jobdeck.session import scoped_settings
 from jobdeck.sources import files
-from jobdeck.sources.exports import read_file
+from jobdeck.sources.exports import read_file, result_export
 
 # What warehouse scripts expect: bad casts give null, and an overwrite replaces only the partitions that get rows.
 # Spark's own substitution is off because it silently turns an undefined variable into nothing.
@@ -22,20 +26,27 @@ SQL_JOB_SETTINGS = {
     "spark.sql.variable.substitute": "false",
 }
 
-# The setting in which scripts find the run's label.
-LABEL_SETTING = "mapred.job.name"
+_REPLACE_ALL_PARTITIONS = {"spark.sql.sources.partitionOverwriteMode": "static"}
+
+# The setting in which scripts find the folder of their tables.
+WAREHOUSE_SETTING = "warehouse.dir"
 
 _QUOTED_OR_COMMENT = re.compile(rf"({LITERAL}|{BACKTICKED}|/\*\+.*?\*/)|{COMMENT}", re.DOTALL)
 _ANY_PLACEHOLDER = re.compile(r"\$\{(?:(\w+):)?([^}$\s]+)\}")
 _SET = re.compile(r"SET\s+(?:(hivevar|hiveconf):)?([^\s=`(]+)\s*=(.*)", re.DOTALL | re.IGNORECASE)
+_CREATE_IF_ABSENT = re.compile(r"CREATE\s+(?:\w+\s+){1,2}IF\s+NOT\s+EXISTS\b", re.IGNORECASE)
+_REPLACE_TABLE = re.compile(rf"(?is)CREATE\s+OR\s+REPLACE\s+(TABLE\s+((?:[\w.]|{BACKTICKED})+).*)")
+
+# Takes a statement's result, its position and whether it is the last.
+Consumer = Callable[[DataFrame, int, bool], None]
 
 
 class StatementError(JobError):
-    """A statement failed. Those before it keep their effects, and those after it did not run."""
+    """The statements at ``positions``, counted from 1, failed. The others that ran keep their effects."""
 
-    def __init__(self, position: int, cause: Exception):
-        super().__init__(f"statement {position} failed: {cause}")
-        self.position = position
+    def __init__(self, causes: Mapping[int, Exception]):
+        super().__init__("\n".join(f"statement {position} failed: {cause}" for position, cause in causes.items()))
+        self.positions = tuple(causes)
 
 
 class SqlSession:
@@ -62,26 +73,32 @@ class SqlSession:
         database = f"warehouse_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{location}}", location=location)
         self.spark.catalog.setCurrentDatabase(database)
+        self.spark.conf.set(WAREHOUSE_SETTING, location)
 
-    def run(self, text: str, finish: Callable[[DataFrame], None] | None = None) -> DataFrame:
-        """Run the statements in order, stopping at the first error, and return the result of the last.
+    def run(self, text: str, consume: Consumer | None = None, force: bool = False) -> DataFrame:
+        """Run the statements in order and return the result of the last.
 
-        A final query stays lazy unless ``finish`` consumes it; an error in doing so counts as that statement's.
+        Each result goes to ``consume``, and an error there counts as that statement's. Without it a final query stays
+        lazy. The first error stops the script, or with ``force`` is raised, with any others, at the end.
         """
-        statements = split_script(text)
+        statements, failures = split_script(text), {}
         if not statements:
             raise JobError("the SQL holds no statement")
         for position, statement in enumerate(statements, start=1):
             try:
                 result = self._execute(self.substitute(statement))
-                if position < len(statements):
+                if consume:
+                    consume(result, position, position == len(statements))
+                elif position < len(statements):
                     evaluate(result)
-                elif finish:
-                    finish(result)
-            except CheckFailed:
-                raise
             except Exception as error:
-                raise StatementError(position, error) from error
+                if isinstance(error, CheckFailed) and not failures:
+                    raise
+                failures[position] = error
+                if not force:
+                    break
+        if failures:
+            raise StatementError(failures) from next(iter(failures.values()))
         return result
 
     def substitute(self, text: str, within: tuple[str, ...] = ()) -> str:
@@ -107,7 +124,7 @@ class SqlSession:
     def _execute(self, statement: str) -> DataFrame:
         assignment = _SET.fullmatch(statement)
         if assignment is None:
-            return self.spark.sql(statement, self._args)
+            return self._sql(statement)
         namespace, name, value = assignment.groups(default="hiveconf")
         if namespace.lower() == "hivevar":
             self.variables[name] = value.strip()
@@ -115,6 +132,28 @@ class SqlSession:
             apply_setting(self.spark, name, value.strip())
         return self.spark.range(0).select()
 
+    def _sql(self, statement: str) -> DataFrame:
+        try:
+            return self.spark.sql(statement, self._args)
+        except AnalysisException as error:
+            condition = error.getCondition() or ""
+            if condition.endswith("_ALREADY_EXISTS") and _CREATE_IF_ABSENT.match(statement):
+                # Another job got between Spark's check and its creation.
+                return self.spark.sql(statement, self._args)
+            replacement = _REPLACE_TABLE.fullmatch(statement)
+            if condition == "UNSUPPORTED_FEATURE.TABLE_OPERATION" and replacement:
+                return self._replace_table(*replacement.groups())
+            raise
+
+    def _replace_table(self, definition: str, name: str) -> DataFrame:
+        """Spark cannot replace a table of plain files, so drop it, which leaves the files, and create it anew."""
+        catalog = self.spark.catalog
+        if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
+            raise JobError(f"{name} has no LOCATION of its own and cannot be replaced safely; drop it first")
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        with scoped_settings(self.spark, _REPLACE_ALL_PARTITIONS):
+            return self.spark.sql(f"CREATE {definition}", self._args)
+
 
 def split_script(text: str) -> list[str]:
     """Cut a script at the semicolons outside quotes, backticks and comments. Comments go, optimizer hints stay."""
@@ -150,15 +189,33 @@ def sql_script(
 
 
 def execute_sql_job(spark: SparkSession, job: Job) -> None:
-    """Run the job's ``query`` or ``script`` over its inputs and write the last statement's result."""
+    """Run the job's ``query`` or ``script`` over its inputs.
+
+    The last result goes to ``output``. With ``results.dir``, each query's result also goes to a folder there that is
+    named after its position.
+    """
     query, script = job.get("query"), job.get("script")
     if bool(query) == bool(script):
         raise JobError(f"a SQL job needs exactly one of query and script, but has {'both' if query else 'neither'}")
     text = query or files.read_text(spark, job.resolve(script))
     session = SqlSession(spark, job.namespace(VARIABLE_PREFIX), job.namespace(SETTING_PREFIX))
-    session.spark.conf.set(LABEL_SETTING, job.identity.label)
+    session.spark.conf.set(LABEL_SETTING, job.label)
     if warehouse := job.get("warehouse.dir"):
         session.use_warehouse(job.resolve(warehouse))
     for name, rows in read_inputs(session.spark, job).items():
         rows.createOrReplaceTempView(name)
-    session.run(text, finish=lambda result: deliver_result(result, job))
+    flags, results_dir = ClientFlags.of(job), job.get("results.dir") and job.resolve(job.get("results.dir"))
+    # What an earlier run left must not pass for the result of a query that now fails or is never reached.
+    for earlier in filter(str.isdigit, files.list_names(spark, results_dir) if results_dir else []):
+        result_export(spark.range(0), f"{results_dir}/{earlier}", "json")
+
+    def consume(result: DataFrame, position: int, is_last: bool) -> None:
+        own_folders = [f"{results_dir}/{position}"] if results_dir and result.columns else []
+        if is_last:
+            deliver_result(result, job, flags, *own_folders)
+        elif own_folders:
+            flags.export(result, *own_folders)
+        else:
+            evaluate(result)
+
+    session.run(text, consume, flags.force)

@@ -1,4 +1,4 @@
-"""Run a user's own Spark logic, written as a function from a DataFrame to a DataFrame."""
+"""Run a user's own Spark logic, written as a function that returns a DataFrame."""
 
 import importlib
 import logging
@@ -12,8 +12,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from jobdeck.functions.properties import SPARK_FLAG_PREFIX
+from jobdeck.functions.runs import LABEL_SETTING
 from jobdeck.jobs.definition import Job, JobError, read_properties
-from jobdeck.jobs.environment import child_session, deliver_result, read_inputs
+from jobdeck.jobs.environment import child_session, read_inputs
+from jobdeck.jobs.results import ClientFlags, deliver_result
 from jobdeck.sources import files
 from jobdeck.sources.exports import read_file
 
@@ -29,27 +31,31 @@ def table_transform(
 
     Lookups carry no broadcast hint: Spark broadcasts those whose files are small and shuffles the others.
     """
-    spark = rows.sparkSession
-    lookups = {}
-    for name, path in (side_files or {}).items():
-        if not files.exists(spark, path):
-            raise JobError(f"side file {path} does not exist")
-        lookups[name] = read_file(spark, path)
-    return rows.transform(transform, *args, **lookups)
+    return rows.transform(transform, *args, **_lookups(rows.sparkSession, side_files or {}))
 
 
 def execute_transform_job(spark: SparkSession, job: Job) -> None:
-    """Apply the job's transform to its one input and write the result.
+    """Call the job's transform and write what it returns.
 
-    Arguments are ``spark.app.arguments`` cut at white space. Each of the comma-separated ``spark.files`` becomes a
-    lookup named after the file, or after what follows a ``#``.
+    A transform of one input gets that table first. With no input or several, it gets the session first and the
+    tables by name. Arguments are ``spark.app.arguments`` cut at white space. Each of the comma-separated
+    ``spark.files`` becomes a lookup named after the file, or after what follows a ``#``.
     """
-    transform = _load_transform(spark, job)
-    inputs = read_inputs(child_session(spark, _settings(spark, job)), job)
-    if len(inputs) != 1:
-        raise JobError(f"a transform job needs exactly one input, but has {len(inputs)}")
-    arguments = job.properties.get("spark.app.arguments", "").split()
-    deliver_result(table_transform(*inputs.values(), transform, arguments, _side_files(job)), job)
+    transform, session = _load_transform(spark, job), child_session(spark, _settings(spark, job))
+    session.conf.set(LABEL_SETTING, job.label)
+    inputs, arguments = read_inputs(session, job), job.properties.get("spark.app.arguments", "").split()
+    if len(inputs) == 1:
+        result = table_transform(*inputs.values(), transform, arguments, _side_files(job))
+    else:
+        result = transform(session, *arguments, **inputs, **_lookups(session, _side_files(job)))
+    deliver_result(result, job, ClientFlags.of(job))
+
+
+def _lookups(spark: SparkSession, side_files: Mapping[str, str]) -> dict[str, DataFrame]:
+    for path in side_files.values():
+        if not files.exists(spark, path):
+            raise JobError(f"side file {path} does not exist")
+    return {name: read_file(spark, path) for name, path in side_files.items()}
 
 
 def _load_transform(spark: SparkSession, job: Job) -> Transform:

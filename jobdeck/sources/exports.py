@@ -51,6 +51,10 @@ def result_export(rows: DataFrame, path: str, file_format: str, **options: str)
     rows.write.format(source).options(**{**defaults, **options}).mode("overwrite").save(path)
 
 
+def is_delimited(file_format: str) -> bool:
+    return FORMATS.get(file_format, FORMATS["parquet"])[0] == "csv"
+
+
 def read_export(
     spark: SparkSession, path: str, file_format: str, schema: StructType | str | None = None, **options: str
 ) -> DataFrame:

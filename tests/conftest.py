@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples():
     """The folders of sample tables, by scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return {scale: f"{os.environ['TEST_DATA_DIR']}/{scale}" for scale in ("sf0.001", "sf0.01", "sf0.1")}
 
 

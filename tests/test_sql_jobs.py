@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from jobdeck.jobs import Job, JobError, RunIdentity, StatementError, backfill, run_job, run_steps, sql_query, sql_script
-from jobdeck.jobs.runner import day_ranges
+from jobdeck.jobs.runner import day_ranges, run_together
 from jobdeck.jobs.sql import split_script
 from jobdeck.session import concurrently, scoped_settings
 from jobdeck.sources.tables import table_path
@@ -207,3 +207,46 @@ def test_a_backfill_skips_finished_ranges(spark, tmp_path):
     assert_rows(
         spark.read.parquet(str(tmp_path / "tables/t")), [("2025-02-27 2025-02-28",), ("2025-03-01 2025-03-01",)]
     )
+
+
+def test_jobs_that_run_together_keep_their_own_identity_variables_and_views(spark, tmp_path):
+    script = "CREATE TEMPORARY VIEW v AS SELECT '${x}' AS x, '${hiveconf:mapred.job.name}' AS label; SELECT * FROM v"
+    own = {"run.project": "p", "run.execution": "7", "hiveconf.mapred.job.name": "mine"}
+    jobs = [sql_job(tmp_path, script, output=x, **own, **{"hivevar.x": x, "run.attempt": x}) for x in "012"]
+    results = run_together(spark, [*jobs, sql_job(tmp_path, script)])
+    assert [result.exit_code for result in results] == [0, 0, 0, 1]
+    for x in "012":
+        assert_rows(spark.read.parquet(str(tmp_path / x)), [(x, f"azk_p_null_7.{x}")])
+
+
+def test_only_a_forced_script_goes_on_and_every_result_is_written_as_the_flags_ask(spark, tmp_path):
+    def run_with(*flags):
+        properties = {f"params.--{flag}": "" for flag in ("outputformat=csv2", "showHeader=false", *flags)}
+        script = "SELECT 1, string(NULL); SELECT oops; SELECT 3; SELECT raise_error('late') IS NULL"
+        result = run_job(spark, sql_job(tmp_path, script, **properties, **{"results.dir": "all"}))
+        texts = {part.parent.name: text for part in tmp_path.glob("all/*/part-*") if (text := part.read_text())}
+        return result.exit_code, result.failed_statements, texts
+
+    assert run_with("force", "nullemptystring=false") == (1, (2, 4), {"1": "1,NULL\n", "3": "3\n"})
+    assert run_with("force=false", "nullemptystring=true") == (1, (2,), {"1": "1,\n"})
+
+
+@pytest.mark.parametrize(
+    ("properties", "ignored"),
+    [
+        ({"output": "out", "params.--outputformat": "tsv2"}, ["--sparkle"]),
+        ({"output": "out"}, ["--showHeader", "--sparkle"]),
+        ({"params.--outputformat": "tsv2"}, ["--outputformat", "--showHeader", "--sparkle"]),
+    ],
+)
+def test_each_flag_without_effect_is_named(spark, tmp_path, caplog, properties, ignored):
+    flags = {"params.--sparkle=madeup": "", "params.--showHeader": "false", "params.--force": ""}
+    run_job(spark, sql_job(tmp_path, "SELECT 1", **flags, **properties)).check()
+    assert [message.split()[3] for message in caplog.messages if "client flag" in message] == ignored
+
+
+def test_a_managed_table_is_not_dropped_in_order_to_replace_it(spark, tmp_path):
+    script = "CREATE OR REPLACE TABLE t USING parquet AS SELECT 1; CREATE OR REPLACE TABLE t USING parquet AS FROM t"
+    result = run_job(spark, sql_job(tmp_path, script))
+    assert result.failed_statement == 2 and "drop it first" in result.diagnostics
+    assert_rows(spark.read.parquet(str(tmp_path / "tables/t")), [(1,)])

@@ -28,10 +28,15 @@ def greet(people, *words, towns):
         F.udf(lambda name: f"{greeting.text} {name}")("name").alias("greeting"),
         "town",
         F.lit(spark.conf.get("my.a") + spark.conf.get("my.b")).alias("settings"),
-        F.lit(spark.sparkContext.getLocalProperty("spark.job.description")).alias("label"),
+        F.lit(spark.conf.get("mapred.job.name")).alias("label"),
     )
 
 
+def census(spark, *words, **tables):
+    name = spark.sparkContext.getLocalProperty("spark.job.description")
+    return spark.range(1).select(F.lit(name).alias("name"), F.lit(" ".join([*words, *sorted(tables)])).alias("given"))
+
+
 def explode(people, *words, towns):
     return people.select(F.raise_error(F.lit("bad row")).cast("string").alias("never"))
 """
@@ -65,6 +70,14 @@ def test_a_transform_gets_its_arguments_side_files_settings_and_label(spark, job
     assert spark.conf.get("my.a", None) is None
 
 
+def test_an_application_may_have_several_inputs_or_none_and_a_name(spark, job, tmp_path):
+    several = job.override({"spark.main.class": "census", "spark.app.name": "head count", "input.more": "people.json"})
+    none = Job({key: several.get(key) for key in ("type", "working.dir", "spark.jar", "spark.main.class", "output")})
+    for variant, expected in [(several, ("head count", "good day more people towns")), (none, ("census", ""))]:
+        run_job(spark, variant).check()
+        assert_rows(spark.read.parquet(str(tmp_path / "out")), [expected])
+
+
 @pytest.mark.parametrize(
     ("change", "message"),
     [
@@ -73,7 +86,7 @@ def test_a_transform_gets_its_arguments_side_files_settings_and_label(spark, job
         ({"spark.jar": "absent.py"}, "absent.py does not exist"),
         ({"spark.jar": "", "spark.main.class": "no.such.module"}, "cannot be imported"),
         ({"spark.files": "absent.csv"}, "absent.csv does not exist"),
-        ({"input.more": "people.json"}, "exactly one input"),
+        ({"input.more": "people.json"}, "greet() got multiple values for argument 'people'"),
         ({"spark.main.class": "explode"}, "bad row"),
     ],
 )
