@@ -2,13 +2,15 @@
 
 import argparse
 import logging
+import re
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from jobdeck import catalog
-from jobdeck.jobs import Job, JobError, RunIdentity, backfill, run_job, run_steps
+from jobdeck.jobs import Job, JobError, RunIdentity, backfill, run_steps, run_together
 from jobdeck.jobs.definition import read_properties
 from jobdeck.jobs.runner import day_ranges
 from jobdeck.maintenance.queries import fetch_missing_reports
@@ -18,12 +20,15 @@ from jobdeck.maintenance.run_history import RunHistory
 from jobdeck.session import build_session
 from jobdeck.sources.exports import FORMATS, result_export
 from jobdeck.sources.history_service import HistoryService
-from jobdeck.sources.tables import SCHEMAS, table_path
+from jobdeck.sources.tables import SCHEMAS
 from jobdeck.streaming.alerts import ErrorBursts, FailureAlerts, OverdueRuns
+from jobdeck.streaming.live_table import FILES_PER_BATCH
 from jobdeck.streaming.runs import CallbackArchive, RunStatus, RunVerdicts
 
 log = logging.getLogger(__name__)
 
+_PLAIN_PROPERTY = re.compile(r"^[ \t]*([\w.]++)[ \t]*+[=:]?+[ \t]*+([^\\\n]*)$", re.MULTILINE)
+
 _STREAMS = {
     "run-status": RunStatus,
     "run-verdicts": RunVerdicts,
@@ -51,7 +56,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
-    return run_job(spark, _load(spark, args.job_file, args)).exit_code
+    results = run_together(spark, [_load(spark, path, args) for path in args.job_files])
+    return max(result.exit_code for result in results)
 
 
 def _flow(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -75,27 +81,28 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     kind = _STREAMS[args.name]
     live = FailureAlerts(spark, args.state, args.data) if kind is FailureAlerts else kind(spark, args.state)
-    feed_dirs = {feed: table_path(args.data, feed) for feed in live.feeds}
-    live.start(feed_dirs, args.every, args.files_per_batch).awaitTermination()
+    live.start(args.data, args.every, args.files_per_batch).awaitTermination()
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     batch = spark.read.schema(SCHEMAS[args.table]).parquet(args.batch)
     if args.table == "app_reports_raw":
-        ReportStore(spark, args.store).merge(args.batch_id, batch)
+        ReportStore(spark, args.store).merge(batch)
     elif args.table == "runs":
-        RunHistory(spark, args.store).add_runs(args.batch_id, batch)
+        RunHistory(spark, args.store).add_runs(batch)
     else:
-        RunHistory(spark, args.store).merge_events(args.batch_id, batch)
+        RunHistory(spark, args.store).merge_events(batch)
 
 
 def _retain(spark: SparkSession, args: argparse.Namespace) -> None:
     apply_retention(spark, args.data, args.archive, args.days).show()
 
 
-def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
-    service = HistoryService(args.service, args.connections)
-    log.info("fetched %d reports", fetch_missing_reports(spark, args.data, service, args.output).count())
+def _fetch(spark: SparkSession, args: argparse.Namespace) -> int:
+    fetched = fetch_missing_reports(spark, args.data, HistoryService(args.service, args.connections), args.output)
+    unanswered = spark.read.parquet(f"{args.output}/unanswered").count()
+    log.info("%d reports are fetched, and %d applications got no answer", fetched.count(), unanswered)
+    return 1 if unanswered else 0
 
 
 def _load(spark: SparkSession, path: str, args: argparse.Namespace) -> Job:
@@ -108,7 +115,12 @@ def _identity(args: argparse.Namespace) -> RunIdentity:
 
 
 def _app_name(args: argparse.Namespace) -> str:
-    return _identity(args).label if "attempt" in args else f"jobdeck {args.command}"
+    """An application is named before Spark can read its job file, so this goes by the plain lines of a local one."""
+    if "attempt" not in args:
+        return f"jobdeck {args.command}"
+    path = Path((args.job_file if "job_file" in args else args.job_files[0]).removeprefix("file:"))
+    text = path.read_text(encoding="utf-8", errors="replace") if path.is_file() else ""
+    return Job(dict([*_PLAIN_PROPERTY.findall(text), *args.set]), _identity(args)).cluster_name
 
 
 def _key_and_value(text: str) -> tuple[str, str]:
@@ -131,13 +143,13 @@ def _parser() -> argparse.ArgumentParser:
     launch.add_argument("--project")
     launch.add_argument("--flow")
     launch.add_argument("--exec-id", type=int)
-    launch.add_argument("--attempt", type=int, default=0)
+    launch.add_argument("--attempt", type=int)
     resumable = argparse.ArgumentParser(add_help=False)
     resumable.add_argument("--progress", required=True, help="folder that records what is finished")
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder that holds NAME.parquet for each table")
 
-    command("run", _run, "run a SQL or transform job", launch).add_argument("job_file")
+    command("run", _run, "run a SQL or transform job, or several at once", launch).add_argument("job_files", nargs="+")
 
     flow = command("flow", _flow, "run jobs in order, skipping those that already succeeded", launch, resumable)
     flow.add_argument("job_files", nargs="+")
@@ -160,12 +172,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--state", required=True, help="folder for the result and the saved progress")
     stream.add_argument("--every", help="interval such as '1 minute'; without it, catch up and stop")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
     merge = command("merge", _merge, "merge one batch into the report store or the run history")
     merge.add_argument("table", choices=("app_reports_raw", "runs", "launcher_events"))
     merge.add_argument("batch", help="Parquet file or folder")
-    merge.add_argument("--batch-id", required=True)
     merge.add_argument("--store", required=True)
 
     retain = command("retain", _retain, "archive old executions and rewrite the history tables", data)

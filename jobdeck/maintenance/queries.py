@@ -8,45 +8,45 @@ from pyspark.sql import DataFrame, SparkSession
 from jobdeck.maintenance.report_store import ReportStore, missing_reports
 from jobdeck.maintenance.retention import RETAINED_TABLES, apply_retention
 from jobdeck.maintenance.run_history import RunHistory
-from jobdeck.sources.files import Progress
+from jobdeck.sources.files import Progress, current_pass
 from jobdeck.sources.history_service import HistoryService
 from jobdeck.sources.replay import arrival_batches
 from jobdeck.sources.scratch import scratch_folder
-from jobdeck.sources.tables import read_table, read_tables, replace_table, replace_tables
+from jobdeck.sources.tables import read_table, read_tables, replace_tables
 
 
 def app_report_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the table of current reports by merging in the stored answers in the order they were fetched."""
+    """Bring the table of current reports up to date by merging in the stored answers in the order they were fetched."""
     store = ReportStore(spark, output_dir or scratch_folder(spark, "reports"))
-    for number, batch in enumerate(arrival_batches(spark, data_dir, "app_reports_raw")):
-        store.merge(f"replay-{number}", batch)
+    for batch in arrival_batches(spark, data_dir, "app_reports_raw"):
+        store.merge(batch)
     return store.read()
 
 
 def run_history_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the history of Spark runs by merging in the stored callbacks in the order they were received."""
+    """Bring the history of Spark runs up to date by merging in the stored callbacks in the order they were received."""
     history = RunHistory(spark, output_dir or scratch_folder(spark, "run-history"))
-    history.add_runs("replay-runs", read_table(spark, data_dir, "runs"))
-    for number, batch in enumerate(arrival_batches(spark, data_dir, "launcher_events")):
-        history.merge_events(f"replay-{number}", batch)
+    history.add_runs(read_table(spark, data_dir, "runs"))
+    for batch in arrival_batches(spark, data_dir, "launcher_events"):
+        history.merge_events(batch)
     return history.read()
 
 
 def history_retention(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rehearse a retention pass on a copy of the history tables, and report what it archives and removes."""
     folder = output_dir or scratch_folder(spark, "retention")
-    progress = Progress(spark, f"{folder}/_progress")
-    if not progress.is_done("copy"):
-        copies = {f"{table}.parquet": read_table(spark, data_dir, table) for table in RETAINED_TABLES}
-        replace_tables(f"{folder}/store", **copies)
-        progress.record("copy")
-    return apply_retention(spark, f"{folder}/store", f"{folder}/archive")
+    with current_pass(spark, f"{folder}/archives") as archive_dir:
+        progress = Progress(spark, f"{archive_dir}/_progress")
+        if not progress.is_done("copy"):
+            copies = {f"{table}.parquet": read_table(spark, data_dir, table) for table in RETAINED_TABLES}
+            replace_tables(f"{folder}/store", **copies)
+            progress.record("copy")
+        return apply_retention(spark, f"{folder}/store", archive_dir)
 
 
 def fetch_missing_reports(
     spark: SparkSession, data_dir: str, service: HistoryService, output_dir: str | None = None
 ) -> DataFrame:
     """Fetch the reports that ended runs still lack into ``fetched_reports``, a new batch of raw answers."""
-    output_dir = output_dir or scratch_folder(spark, "fetched-reports")
     wanted = missing_reports(*read_tables(spark, data_dir, "launcher_events", "app_reports_raw"))
-    return replace_table(service.fetch(wanted), f"{output_dir}/fetched_reports")
+    return service.fetch(wanted, output_dir or scratch_folder(spark, "fetched-reports"))

@@ -6,38 +6,40 @@ from pyspark.sql import functions as F
 from jobdeck.functions.reports import is_settled
 from jobdeck.history.launcher import launcher_status
 from jobdeck.history.reports import REPORT_COLUMNS, malformed_fetches, parse_fetches, report_mark
-from jobdeck.sources.incremental import Archive, IdPartitions, MergeTable, PartitionedTable
+from jobdeck.sources.incremental import Archive, MergeTable, SetAside, by_app
 from jobdeck.sources.tables import SCHEMAS
 
-_FETCHES = "app_id STRING, fetch_no BIGINT"
-_QUARANTINE = f"{SCHEMAS['app_reports_raw']}, batch_id STRING"
+_FETCHES = """
+    app_id STRING, fetch_no BIGINT, fetched_at TIMESTAMP_NTZ,
+    app_state STRING, final_status STRING, diagnostics STRING, is_malformed BOOLEAN, malformed_body STRING"""
 _CURRENT = """
     app_id STRING, fetch_count BIGINT, malformed_count BIGINT,
-    report STRUCT<fetch_no BIGINT, app_state STRING, final_status STRING, diagnostics STRING>,
-    part INT"""
+    report STRUCT<fetch_no BIGINT, app_state STRING, final_status STRING, diagnostics STRING>"""
 
 
 class ReportStore:
-    """The table ``current_reports``, with ``malformed_reports`` in quarantine and the ``fetches`` counted so far."""
+    """The table ``current_reports``, with ``malformed_reports`` in quarantine and the archive of parsed ``fetches``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._partitions = IdPartitions(spark, folder)
         self._fetches = Archive(spark, f"{folder}/fetches", _FETCHES, ["app_id", "fetch_no"], time="fetched_at")
-        self._quarantine = PartitionedTable(spark, f"{folder}/malformed_reports", _QUARANTINE)
-        self._current = MergeTable(spark, f"{folder}/current_reports", _CURRENT, _combine)
+        self._quarantine = SetAside(spark, f"{folder}/malformed_reports", SCHEMAS["app_reports_raw"])
+        self._current = MergeTable(spark, f"{folder}/current_reports", _CURRENT, _combine, by_app())
 
-    def merge(self, batch_id: str, raw_reports: DataFrame) -> None:
-        """Take in a batch of answers. The order of batches, and repeats within or across them, do not matter."""
-        fresh = self._fetches.add(batch_id, raw_reports, parse_fetches)
-        self._quarantine.replace_partition(batch_id, malformed_fetches(fresh))
+    def merge(self, raw_reports: DataFrame) -> None:
+        """Take in the answers that the archive lacks, and any that a stopped merge left there.
+
+        How answers are cut into batches, the order of those, and repeats within or across them do not matter.
+        """
+        batch = self._current.next_batch()
+        fresh = self._fetches.add(raw_reports, batch, parse_fetches)
+        self._quarantine.put(malformed_fetches(fresh), batch)
         updates = fresh.select(
             "app_id",
             F.lit(1).alias("fetch_count"),
             F.col("is_malformed").cast("int").alias("malformed_count"),
             report_mark(*REPORT_COLUMNS).alias("report"),
-            self._partitions.of_app().alias("part"),
         )
-        self._current.merge(batch_id, updates)
+        self._current.merge(updates, batch)
 
     def read(self) -> DataFrame:
         """Per application, its counts of fetches and its latest well-formed report."""
@@ -64,7 +66,7 @@ def missing_reports(events: DataFrame, raw_reports: DataFrame) -> DataFrame:
 
 
 def _combine(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("app_id", "part").agg(
+    return rows.groupBy("app_id").agg(
         F.sum("fetch_count").alias("fetch_count"),
         F.sum("malformed_count").alias("malformed_count"),
         F.max("report").alias("report"),

@@ -1,22 +1,26 @@
 """Move old executions from the history tables to an archive, and drop repeated rows from what stays."""
 
 from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobdeck.functions.times import interval
+from jobdeck.jobs.environment import child_session
 from jobdeck.operators.skew import spread_join
 from jobdeck.session import concurrently
-from jobdeck.sources.files import Progress
-from jobdeck.sources.incremental import StagedChanges
-from jobdeck.sources.scratch import materialize
-from jobdeck.sources.tables import read_table, replace_table, table_path
+from jobdeck.sources import files
+from jobdeck.sources.scratch import materialize, staging_folder
+from jobdeck.sources.tables import read_table, replace_partitions, replace_table, table_path
 
 # The tables under retention, each with the column that tells one run's rows apart.
 RETAINED_TABLES = {"runs": "run_id", "run_props": "prop_key", "launcher_events": "seq", "job_logs": "line_no"}
 RETENTION_DAYS = 30
 
+# Partition values are handled as the text in their folder names, so that every row goes back where it came from.
+_PARTITIONS_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
+
 
 def expired_runs(runs: DataFrame, days: int = RETENTION_DAYS) -> DataFrame:
     """The ``run_id`` of executions whose runs all ended more than ``days`` before the latest run started."""
@@ -28,41 +32,90 @@ def expired_runs(runs: DataFrame, days: int = RETENTION_DAYS) -> DataFrame:
 def apply_retention(spark: SparkSession, store_dir: str, archive_dir: str, days: int = RETENTION_DAYS) -> DataFrame:
     """Rewrite the tables in ``store_dir`` and return, per table, where its rows went.
 
+    A partitioned table keeps its layout, also in the archive, and partitions that lose no row keep their files.
     ``archive_dir`` belongs to this one pass: calling again with it resumes the pass, and the next pass takes a new
     folder. Nothing else may write to the tables until the pass is complete.
     """
+    session = child_session(spark, _PARTITIONS_AS_TEXT)
     # The expired runs are fixed first, because a restart may find the runs table already rewritten.
-    progress, expired_path = Progress(spark, f"{archive_dir}/_progress"), f"{archive_dir}/expired_runs"
+    progress, expired_path = files.Progress(spark, f"{archive_dir}/_progress"), f"{archive_dir}/expired_runs"
     if not progress.is_done("expired_runs"):
         replace_table(expired_runs(read_table(spark, store_dir, "runs"), days), expired_path)
         progress.record("expired_runs")
-    expired = spark.read.schema("run_id BIGINT").parquet(expired_path).withColumn("expired", F.lit(True))
-    rewrites = [partial(_rewrite, spark, store_dir, archive_dir, table, expired) for table in RETAINED_TABLES]
-    return reduce(DataFrame.union, concurrently(spark, *rewrites))
-
+    expired = session.read.schema("run_id BIGINT").parquet(expired_path).withColumn("_expired", F.lit(True))
+    unfinished = [table for table in RETAINED_TABLES if not progress.is_done(table)]
+    concurrently(session, *[partial(_retain, store_dir, archive_dir, table, expired, progress) for table in unfinished])
+    return reduce(DataFrame.union, [_summary(spark, archive_dir, table) for table in RETAINED_TABLES])
+
+
+def _retain(store_dir: str, archive_dir: str, table: str, expired: DataFrame, progress: files.Progress) -> None:
+    """Archive first, put the rows that stay aside, and only then overwrite. A restart goes on from that copy."""
+    spark, path, key = expired.sparkSession, table_path(store_dir, table), RETAINED_TABLES[table]
+    staging_dir, tally_path = f"{archive_dir}/_staged/{table}", f"{archive_dir}/partitions/{table}"
+    with staging_folder(spark, staging_dir, table) as new_folder:
+        if not any(map(progress.is_done, files.list_names(spark, staging_dir))):
+            layout = _partition_columns(spark, path)
+            # The declared schema would drop any further columns that the stored table has gained.
+            stored = spark.read.parquet(path, mergeSchema=True)
+            changed = _changed(replace_table(_tally(stored, layout, key, expired), tally_path))
+            reader = spark.read.schema(stored.schema).options(**({"basePath": path} if layout else {}))
+            rows = reader.parquet(*[path + folder for folder in changed]) if changed else stored.limit(0)
+            marked = spread_join(rows, expired, ["run_id"], "left", spread_by=key)
+            replace_table(marked.where("_expired").select(rows.columns), table_path(archive_dir, table), layout)
+            replace_table(marked.where("_expired IS NULL").select(rows.columns).distinct(), new_folder)
+            progress.record(new_folder.rpartition("/")[2])
+        staged = next(filter(progress.is_done, files.list_names(spark, staging_dir)))
+        _publish(spark.read.parquet(f"{staging_dir}/{staged}"), _changed(spark.read.parquet(tally_path)), path)
+        progress.record(table)
+
+
+def _partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that the nested ``column=value`` folders under ``path`` stand for."""
+    inner = next((name for name in files.list_names(spark, path) if "=" in name), None)
+    return [unquote(inner.partition("=")[0]), *_partition_columns(spark, f"{path}/{inner}")] if inner else []
+
+
+def _tally(stored: DataFrame, layout: list[str], key: str, expired: DataFrame) -> DataFrame:
+    """What becomes of the rows in each partition's ``folder``. Only keys and hashes are shuffled for this."""
+    address = F.regexp_extract("parent", rf"((?:/[^/]+){{{len(layout)}}})/\z", 1)
+    file_path, file_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    per_run = (
+        stored.groupBy(F.left(file_path, F.length(file_path) - F.length(file_name)).alias("parent"), "run_id")
+        .agg(F.count("*").alias("rows"), F.count_distinct(F.struct(key, F.xxhash64(*stored.columns))).alias("unique"))
+        .withColumn("folder", F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B"))))
+    )
+    is_expired = F.isnotnull("_expired")
+    return (
+        per_run.join(expired, "run_id", "left")
+        .groupBy("folder")
+        .agg(
+            F.sum("rows").alias("rows_before"),
+            F.sum(F.when(is_expired, F.col("rows")).otherwise(0)).alias("rows_archived"),
+            F.sum(F.when(is_expired, 0).otherwise(F.col("unique"))).alias("rows_after"),
+        )
+    )
 
-def _rewrite(spark: SparkSession, store_dir: str, archive_dir: str, table: str, expired: DataFrame) -> DataFrame:
-    summary_path = f"{archive_dir}/summary/{table}"
 
-    def stage(folder: str) -> None:
-        # The declared schema would drop any further columns that the stored table has gained.
-        rows = spark.read.parquet(table_path(store_dir, table), mergeSchema=True)
-        marked = spread_join(rows, expired, ["run_id"], "left", spread_by=RETAINED_TABLES[table])
-        archived = replace_table(marked.where("expired").drop("expired"), table_path(archive_dir, table))
-        kept = replace_table(marked.where("expired IS NULL").drop("expired").distinct(), f"{folder}/kept")
-        replace_table(_summary(table, rows, archived, kept), summary_path)
+def _changed(tally: DataFrame) -> dict[str, int]:
+    """The folders of the partitions that lose rows, each with the number of rows that it keeps."""
+    return dict(tally.where("rows_after < rows_before").select("folder", "rows_after").collect())
 
-    def publish(folder: str) -> None:
-        replace_table(spark.read.parquet(f"{folder}/kept"), table_path(store_dir, table))
 
-    StagedChanges(spark, f"{archive_dir}/_changes/{table}", publish).apply("rewrite", stage)
-    return spark.read.parquet(summary_path)
+def _publish(kept: DataFrame, changed: dict[str, int], path: str) -> None:
+    """Overwrite the partitions that changed. This can be repeated."""
+    layout = [unquote(part.partition("=")[0]) for part in next(iter(changed), "").split("/")[1:]]
+    if layout:
+        replace_partitions(kept, path, layout)
+        for emptied in (folder for folder, rows in changed.items() if not rows):
+            replace_table(kept.drop(*layout).limit(0), path + emptied)
+    elif changed:
+        replace_table(kept, path)
 
 
-def _summary(table: str, rows: DataFrame, archived: DataFrame, kept: DataFrame) -> DataFrame:
-    counted = {"rows_before": rows, "rows_archived": archived, "rows_after": kept}
-    tagged = reduce(DataFrame.union, [part.select(F.lit(name).alias("part")) for name, part in counted.items()])
-    return tagged.agg(*[F.count_if(F.col("part") == name).alias(name) for name in counted]).select(
+def _summary(spark: SparkSession, archive_dir: str, table: str) -> DataFrame:
+    counts = ("rows_before", "rows_archived", "rows_after")
+    tally = spark.read.parquet(f"{archive_dir}/partitions/{table}")
+    return tally.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts]).select(
         F.lit(table).alias("table_name"),
         "rows_before",
         "rows_archived",

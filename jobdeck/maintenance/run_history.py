@@ -1,13 +1,15 @@
 """Keep a day-partitioned history of Spark runs current as their callbacks arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobdeck.functions import callbacks
 from jobdeck.functions.runs import is_spark_run
 from jobdeck.functions.times import day_of
 from jobdeck.operators.skew import restrict
-from jobdeck.sources.incremental import Archive, MergeTable, PartitionedTable
+from jobdeck.sources.incremental import Archive, MergeTable, SetAside, by_run
 from jobdeck.sources.scratch import materialize
 from jobdeck.sources.tables import SCHEMAS
 
@@ -17,7 +19,6 @@ _HISTORY = """
     application STRUCT<seq BIGINT, app_id STRING>,
     ending STRUCT<seq BIGINT, state STRING, ts TIMESTAMP_NTZ>,
     run_day DATE"""
-_UNMATCHED = f"{SCHEMAS['launcher_events']}, batch_id STRING"
 
 
 def event_archive(spark: SparkSession, path: str) -> Archive:
@@ -26,33 +27,37 @@ def event_archive(spark: SparkSession, path: str) -> Archive:
 
 
 class RunHistory:
-    """The table ``history``, with the archive ``events`` behind it and ``unmatched_events`` set aside."""
+    """The table ``history``, with the archive ``events`` behind it and ``unmatched_events`` set aside.
+
+    ``runs_by_id`` holds the same rows where a run id can find them, and also those of runs that only callbacks have
+    mentioned so far. It is written last, so a batch that stops before that is worked out anew, with the same result.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._history = MergeTable(spark, f"{folder}/history", _HISTORY, _combine)
+        self._by_id = MergeTable(spark, f"{folder}/runs_by_id", _HISTORY, _combine, by_run())
         self._events = event_archive(spark, f"{folder}/events")
-        self._unmatched = PartitionedTable(spark, f"{folder}/unmatched_events", _UNMATCHED)
+        self._unmatched = SetAside(spark, f"{folder}/unmatched_events", SCHEMAS["launcher_events"])
 
-    def add_runs(self, batch_id: str, runs: DataFrame) -> None:
+    def add_runs(self, runs: DataFrame) -> None:
         """Open a row for each Spark run that has none, counting the callbacks that arrived ahead of it."""
-        self._history.recover()
-        opened = runs.where(is_spark_run()).select("run_id", "project", day_of("started_at").alias("run_day"))
-        # A batch that stopped halfway will be merged again, and will count its own callbacks then.
-        merged = [batch for batch in self._unmatched.stored_partitions() if self._history.has_merged(f"events/{batch}")]
-        early = _progress(self._unmatched.read(merged))
-        unseen = opened.join(self._history.read(), "run_id", "anti")
-        self._history.merge(f"runs/{batch_id}", unseen.join(early, "run_id", "left"))
-
-    def merge_events(self, batch_id: str, events: DataFrame) -> None:
-        """Take in a batch of callbacks, rewriting only the days on which their runs started."""
-        self._history.recover()
-        fresh = self._events.add(batch_id, events)
-        days = restrict(self._history.read(), fresh, "run_id").select("run_id", "run_day")
-        updates = materialize(_progress(fresh).join(days, "run_id", "left"))
-        strays = updates.where("run_day IS NULL")
+        listed = runs.where(is_spark_run()).select("run_id", "project", day_of("started_at").alias("run_day"))
+        known = self._by_id.lookup(listed, "run_id").drop("project").withColumnRenamed("run_day", "known_day")
+        opened = materialize(listed.join(known, "run_id", "left").where("known_day IS NULL"))
+        self._history.merge(opened)
+        self._by_id.merge(opened)
+
+    def merge_events(self, events: DataFrame) -> None:
+        """Take in the callbacks that the archive lacks, rewriting only the days on which their runs started."""
+        batch = self._by_id.next_batch()
+        fresh = self._events.add(events, batch)
+        earlier_and_new = self._by_id.lookup(fresh, "run_id").unionByName(_as_rows(fresh), allowMissingColumns=True)
+        current = materialize(_combine(earlier_and_new, counts=F.sum))
+        strays = current.where("run_day IS NULL")
         if not strays.isEmpty():
-            self._unmatched.replace_partition(batch_id, restrict(fresh, strays, "run_id"))
-        self._history.merge(f"events/{batch_id}", updates.where("run_day IS NOT NULL"))
+            self._unmatched.put(restrict(fresh, strays, "run_id"), batch)
+        self._history.merge(current.where("run_day IS NOT NULL"))
+        self._by_id.merge(current, batch)
 
     def read(self) -> DataFrame:
         return self._history.read().select(
@@ -71,21 +76,21 @@ class RunHistory:
         return self._unmatched.read().join(self._history.read(), "run_id", "anti")
 
 
-def _progress(events: DataFrame) -> DataFrame:
-    """What distinct callbacks add to each run's row."""
-    return events.groupBy("run_id").agg(
-        F.count("*").alias("event_count"),
-        F.max(callbacks.state_mark()).alias("latest"),
-        F.min(callbacks.application_mark()).alias("application"),
-        F.min(callbacks.timed_ending_mark()).alias("ending"),
+def _as_rows(events: DataFrame) -> DataFrame:
+    """Each callback as the row of a run that had no other."""
+    return events.select(
+        "run_id",
+        F.lit(1).alias("event_count"),
+        callbacks.state_mark().alias("latest"),
+        callbacks.application_mark().alias("application"),
+        callbacks.timed_ending_mark().alias("ending"),
     )
 
 
-def _combine(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("run_id", "run_day").agg(
-        F.max("project").alias("project"),
-        F.zeroifnull(F.sum("event_count")).alias("event_count"),
-        F.max("latest").alias("latest"),
-        F.min("application").alias("application"),
-        F.min("ending").alias("ending"),
+def _combine(rows: DataFrame, counts: Callable[[str], Column] = F.max) -> DataFrame:
+    """One row per run. By default the rows are versions of each other, of which the fullest wins."""
+    return rows.groupBy("run_id").agg(
+        F.zeroifnull(counts("event_count")).alias("event_count"),
+        *[F.max(name).alias(name) for name in ("project", "run_day", "latest")],
+        *[F.min(name).alias(name) for name in ("application", "ending")],
     )

@@ -1,5 +1,8 @@
 """Small control files, such as scripts and progress markers, on any file system Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -22,6 +25,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a pattern with wildcards."""
+    file_system, target = locate(spark, pattern)
+    return bool(file_system.globStatus(target))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, target = locate(spark, path)
+    return file_system.getContentSummary(target).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside ``folder``; none if it does not exist."""
     file_system, target = locate(spark, folder)
@@ -73,3 +88,12 @@ class Progress:
 
     def _marker(self, step: str) -> str:
         return f"{self._folder}/{quote(step, safe='')}.done"
+
+
+@contextmanager
+def current_pass(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A numbered folder for one pass of a resumable job: that of the last pass if it stopped, or else a new one."""
+    passes = Progress(spark, folder)
+    number = next(str(number) for number in count(1) if not passes.is_done(str(number)))
+    yield f"{folder}/{number}"
+    passes.record(number)

@@ -14,16 +14,19 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from jobdeck.sources.tables import SCHEMAS
+from jobdeck.sources.scratch import materialize
+from jobdeck.sources.tables import SCHEMAS, append_rows, replace_table
 
 # The service's usual address, and the path under which it answers for an application id.
 DEFAULT_SERVICE_URL = "http://localhost:8188"
 REPORT_PATH = "/ws/v1/applicationhistory/apps/"
 
 _PASSING_FAULTS = {HTTPStatus.TOO_MANY_REQUESTS, *range(500, 600)}
+_ANSWERS = SCHEMAS["app_reports_raw"]
 
-# This is the package's only Python code that runs on executors. Shipping it spares installing the package there.
+# Shipping this module with the tasks spares installing the package on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -36,25 +39,37 @@ class HistoryService:
     attempts: int = 3
     timeout_seconds: float = 30
     backoff_seconds: float = 0.5
+    batch_size: int = 20_000
+    failures_in_a_row: int = 20
 
-    def fetch(self, wanted: DataFrame) -> DataFrame:
-        """Ask for each ``app_id`` in ``wanted`` and return raw report rows with the given ``fetch_no``.
+    def fetch(self, wanted: DataFrame, folder: str) -> DataFrame:
+        """Ask for each ``app_id`` in ``wanted``, and return the table ``fetched_reports`` under ``folder``.
 
-        Every evaluation of the result asks again, so write it once and read it back.
+        Answers get the ``fetch_no`` of their request and are stored after every ``batch_size``. Applications that
+        got no answer are listed in ``unanswered`` there, and a second call asks only for those.
         """
-        requests = wanted.select("app_id", "fetch_no").repartition(self.connections, "app_id")
-        return requests.mapInArrow(self._fetch_batches, SCHEMAS["app_reports_raw"])
+        spark, path = wanted.sparkSession, f"{folder}/fetched_reports"
+
+        def stored() -> DataFrame:
+            return spark.read.schema(_ANSWERS).parquet(path)
+
+        append_rows(spark.createDataFrame([], _ANSWERS).limit(0), path)
+        requests = materialize(wanted.select("app_id", "fetch_no").join(stored(), ["app_id", "fetch_no"], "anti"))
+        batches = -(-requests.count() // self.batch_size)
+        for number in range(batches):
+            batch = requests.where(F.pmod(F.xxhash64("app_id"), F.lit(batches)) == number)
+            append_rows(batch.repartition(self.connections, "app_id").mapInArrow(self._fetch_batches, _ANSWERS), path)
+        replace_table(requests.join(stored(), ["app_id", "fetch_no"], "anti"), f"{folder}/unanswered")
+        return stored()
 
     def report(self, app_id: str) -> str:
         """The answer as it came, be it an error page. Overload, server errors and network faults are retried.
 
-        A service that stays unreachable raises, which fails the job instead of filling the table with blanks.
+        A network fault that outlasts the attempts is raised, so that it is not stored as an answer.
         """
-        address = self.url.rstrip("/") + REPORT_PATH + quote(app_id, safe="")
         for attempt in range(1, self.attempts + 1):
             try:
-                with urllib.request.urlopen(address, timeout=self.timeout_seconds) as answer:
-                    return answer.read().decode(errors="replace")
+                return self.request(app_id)
             except HTTPError as refusal:
                 if attempt == self.attempts or refusal.code not in _PASSING_FAULTS:
                     return refusal.read().decode(errors="replace")
@@ -63,14 +78,25 @@ class HistoryService:
                     raise
             time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
 
+    def request(self, app_id: str) -> str:
+        """Ask once. A subclass can add authentication here."""
+        address = self.url.rstrip("/") + REPORT_PATH + quote(app_id, safe="")
+        with urllib.request.urlopen(address, timeout=self.timeout_seconds) as answer:
+            return answer.read().decode(errors="replace")
+
     def _fetch_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A connection that meets ``failures_in_a_row`` takes the service to be down, and leaves its other ids."""
+        types = {"app_id": pa.string(), "body": pa.string(), "fetch_no": pa.int64(), "fetched_at": pa.timestamp("us")}
+        failures = 0
         for batch in batches:
-            answers = [(self.report(app_id), datetime.now(UTC)) for app_id in batch["app_id"].to_pylist()]
-            yield pa.record_batch(
-                {
-                    "app_id": batch["app_id"],
-                    "body": pa.array([body for body, _ in answers], pa.string()),
-                    "fetch_no": batch["fetch_no"],
-                    "fetched_at": pa.array([at.replace(tzinfo=None) for _, at in answers], pa.timestamp("us")),
-                }
-            )
+            answers = []
+            for wanted in batch.to_pylist():
+                if failures == self.failures_in_a_row:
+                    break
+                try:
+                    body, failures = self.report(wanted["app_id"]), 0
+                except (OSError, HTTPException):
+                    failures += 1
+                else:
+                    answers.append({**wanted, "body": body, "fetched_at": datetime.now(UTC).replace(tzinfo=None)})
+            yield pa.RecordBatch.from_pylist(answers, pa.schema(types))

@@ -1,11 +1,13 @@
-"""Plain partitioned Parquet tables that take in batches exactly once, with one writer at a time.
+"""Partitioned Parquet tables that take in numbered batches exactly once, with one writer at a time.
 
-A batch reads and rewrites only the partitions it touches. Partitions are replaced one after another, so a reader
-that needs a consistent view should read between batches.
+A batch reads and writes only the partitions it touches, and those do not grow with the length of the history.
 """
 
-from collections.abc import Callable, Collection, Sequence
-from urllib.parse import quote, unquote
+import json
+import math
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,111 +15,63 @@ from pyspark.sql.types import StructType
 
 from jobdeck.functions.times import day_of
 from jobdeck.sources import files
-from jobdeck.sources.scratch import materialize, staging_folder
+from jobdeck.sources.scratch import materialize
 from jobdeck.sources.tables import append_rows, replace_partitions, replace_table
 
-_IDS_PER_RANGE = 16_384
-_STAGED_MARKER = "_STAGED"
+BUCKET_BYTES_SETTING = "spark.jobdeck.merge.bucketBytes"
 
+_DEFAULT_BUCKET_BYTES = 1 << 20
 
-class IdPartitions:
-    """How the tables under ``folder`` map ids to partitions.
 
-    Ids are handed out in sequence, so neighbouring ids share a partition and a batch of live runs touches few. The
-    ranges wrap around a fixed number of partitions: the session's shuffle partitions when the folder is first used.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        recorded = files.list_names(spark, f"{folder}/_partition_count")
-        self.count = int(recorded[0] if recorded else spark.conf.get("spark.sql.shuffle.partitions"))
-        files.touch(spark, f"{folder}/_partition_count/{self.count}")
-
-    def of_run(self) -> Column:
-        return F.pmod(F.floor(F.col("run_id") / _IDS_PER_RANGE), F.lit(self.count)).cast("int")
+def by_run() -> Column:
+    """Keeps neighbouring run ids together, so that a batch of live runs touches few buckets."""
+    return F.shiftright("run_id", 8)
 
-    def of_app(self) -> Column:
-        """Application ids end in a counter, whose last digits are left out."""
-        return F.pmod(F.hash(F.regexp_replace("app_id", r"\d{1,4}\z", "")), F.lit(self.count))
 
+def by_app() -> Column:
+    """The same for application ids, which end in a counter."""
+    return F.regexp_replace("app_id", r"\d{1,2}\z", "")
 
-class StagedChanges:
-    """Makes a change to stored data survive a stop at any point.
-
-    The new content is first written aside, then published, and only then recorded as done. Publishing overwrites
-    and can be repeated, so a restart finishes a staged change from its copy instead of from half-changed data.
-    """
 
-    def __init__(self, spark: SparkSession, folder: str, publish: Callable[[str], None]):
-        self._spark = spark
-        self._staging_dir = f"{folder}/staged"
-        self.progress = files.Progress(spark, f"{folder}/done")
-        self._publish = publish
-
-    def apply(self, name: str, stage: Callable[[str], None]) -> None:
-        """Make the change ``name`` unless it was made before. ``stage`` writes it into the folder it is given."""
-        self.recover()
-        if self.progress.is_done(name):
-            return
-        with staging_folder(self._spark, self._staging_dir, f"change-{quote(name, safe='')}") as folder:
-            stage(folder)
-            files.touch(self._spark, f"{folder}/{_STAGED_MARKER}")
-            self._complete(name, folder)
-
-    def recover(self) -> None:
-        """Finish a change that was fully staged when an earlier run stopped."""
-        for entry in files.list_names(self._spark, self._staging_dir):
-            name, folder = unquote(entry.rpartition(".")[0].removeprefix("change-")), f"{self._staging_dir}/{entry}"
-            if not self.progress.is_done(name) and files.exists(self._spark, f"{folder}/{_STAGED_MARKER}"):
-                self._complete(name, folder)
-
-    def _complete(self, name: str, folder: str) -> None:
-        self._publish(folder)
-        self.progress.record(name)
-
-
-class PartitionedTable:
-    """A table at ``path`` that is partitioned by the last column of its schema."""
+class _Folders:
+    """Parquet files in nested ``column=value`` folders under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
-        self.partition = self.schema.names[-1]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The whole table or some of its stored partitions. Empty before the first write."""
-        partitions = self.stored_partitions() if partitions is None else partitions
-        if not partitions:
-            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
-            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, sorted(partitions)))
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in the given folders or folder patterns. No other folder is even listed."""
+        if paths := [f"{self.path}/{folder}" for folder in sorted(folders)]:
+            reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+            return reader.parquet(*paths).select(self.schema.names)
+        nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self.schema]
+        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The partitions that ``rows`` fall into. No other folder is even listed."""
-        stored = self.stored_partitions()
-        return self.read(stored and stored & self.partitions_of(rows))
+    def _read_matching(self, pattern: str) -> DataFrame:
+        return self._read([pattern] if files.matches(self.spark, f"{self.path}/{pattern}") else [])
 
-    def stored_partitions(self) -> set[str]:
-        folders = (name.partition("=") for name in files.list_names(self.spark, self.path))
-        return {unquote(value) for column, _, value in folders if column == self.partition}
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """One value per folder that ``rows`` belong in."""
-        return set(rows.agg(F.collect_set(self.partition).cast("array<string>")).first()[0])
+@dataclass(frozen=True)
+class _Manifest:
+    """What a merge table consists of: the live slot and the size of each partition."""
 
-    def replace_partition(self, value: str, rows: DataFrame) -> None:
-        replace_table(rows.select(self.schema.names[:-1]), self._folder(value))
+    version: int = 0
+    next_batch: int = 0
+    buckets: int = 1
+    slots: dict[str, int] = field(default_factory=dict)
+    sizes: dict[str, int] = field(default_factory=dict)
 
-    def _folder(self, value: str) -> str:
-        return f"{self.path}/{self.partition}={quote(value, safe='')}"
 
-
-class MergeTable(PartitionedTable):
+class MergeTable(_Folders):
     """A table of one row per key into which batches are upserted.
 
-    ``combine`` reduces rows in the table's schema, stored and new ones together, to one per key. Rows that fail
-    ``keep`` after that are deleted.
+    ``combine`` reduces stored and new rows together to one per key, and rows that then fail ``keep`` are deleted. The
+    table is partitioned by its last column, or into hash buckets of ``bucket_by``, which multiply as the table grows.
+
+    Each partition has two slots. A merge fills the idle ones and then names them in a new manifest, so it writes
+    its rows once, readers see all of it or nothing, and after a stop there is nothing to repair.
     """
 
     def __init__(
@@ -126,62 +80,125 @@ class MergeTable(PartitionedTable):
         path: str,
         schema: str,
         combine: Callable[[DataFrame], DataFrame],
+        bucket_by: Column | None = None,
         keep: Column | None = None,
     ):
         super().__init__(spark, path, schema)
         self._combine = combine
-        self._keep = keep
-        self._changes = StagedChanges(spark, f"{path}/_changes", self._publish)
-
-    def merge(self, batch_id: str, updates: DataFrame) -> None:
-        """Upsert ``updates``, which are read twice, unless a batch with this id was merged before."""
+        self._bucket_by = bucket_by
+        self._keep = F.lit(True) if keep is None else keep
+        self._partition = self.schema.names[-1] if bucket_by is None else "bucket"
+
+    def next_batch(self) -> int:
+        """The number of the first batch that has not been merged."""
+        return self._manifest().next_batch
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The table, or some of its partitions, as of now. The result stays readable during the next merge."""
+        manifest = self._manifest()
+        return self._read_live(manifest, manifest.slots if partitions is None else partitions)
+
+    def lookup(self, wanted: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` occurs in ``wanted``, read from the partitions that can hold them."""
+        manifest = self._manifest()
+        partitions = manifest.slots if len(manifest.slots) < 2 else _values(wanted, self._partition_of(manifest))
+        return self._read_live(manifest, partitions).join(wanted.select(key).distinct(), key, "semi")
+
+    def merge(self, updates: DataFrame, batch: int | None = None) -> None:
+        """Upsert ``updates``, which are read twice. If they are a numbered ``batch``, only the first call counts."""
+        manifest = self._manifest()
+        if batch is not None:
+            if batch < manifest.next_batch:
+                return
+            manifest = replace(manifest, next_batch=batch + 1)
+        touched = _values(updates, self._partition_of(manifest))
+        merged = self._combine(self._read_live(manifest, touched).unionByName(updates, allowMissingColumns=True))
+        manifest = self._publish(merged, touched, manifest, live_slots=manifest.slots)
+
+        limit = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(_DEFAULT_BUCKET_BYTES)))
+        needed = math.ceil(sum(manifest.sizes.values()) / limit)
+        if self._bucket_by is not None and needed > manifest.buckets:
+            # The table must double before this happens again, so the cost per merged row stays constant.
+            rows, grown = self.read(), replace(manifest, buckets=2 * needed, slots={}, sizes={})
+            self._publish(rows, _values(rows, self._partition_of(grown)), grown, live_slots=manifest.slots)
+
+    def _publish(self, rows: DataFrame, partitions: set[str], base: _Manifest, live_slots: dict[str, int]) -> _Manifest:
+        slots = {value: 1 - live_slots.get(value, 1) for value in partitions}
+        if slots:
+            in_slot_one = ", ".join(f"'{value}'" for value, slot in slots.items() if slot)
+            slot = F.expr(f"int(string({self._partition}) IN ({in_slot_one}))") if in_slot_one else F.lit(0)
+            placed = rows.to(self.schema).withColumn(self._partition, self._partition_of(base)).withColumn("slot", slot)
+            replace_partitions(placed, self.path, [self._partition, "slot"])
+        sizes = {value: files.size(self.spark, f"{self.path}/{self._folder(value, slots)}") for value in slots}
+        manifest = replace(base, version=base.version + 1, slots=base.slots | slots, sizes=base.sizes | sizes)
+        files.write_text(self.spark, f"{self.path}/_manifest/{manifest.version % 2}", json.dumps(asdict(manifest)))
+        return manifest
+
+    def _manifest(self) -> _Manifest:
+        """Two files take turns. If a stop cut the newer one short, the other still describes a whole table."""
+        found = [_Manifest()]
+        for name in files.list_names(self.spark, f"{self.path}/_manifest"):
+            with suppress(json.JSONDecodeError):
+                found.append(_Manifest(**json.loads(files.read_text(self.spark, f"{self.path}/_manifest/{name}"))))
+        return max(found, key=lambda manifest: manifest.version)
+
+    def _read_live(self, manifest: _Manifest, partitions: Iterable[str]) -> DataFrame:
+        stored = manifest.slots.keys() & set(partitions)
+        return self._read(self._folder(value, manifest.slots) for value in stored).where(self._keep)
+
+    def _partition_of(self, manifest: _Manifest) -> Column:
+        if self._bucket_by is None:
+            return F.col(self._partition)
+        return F.pmod(F.hash(self._bucket_by), F.lit(manifest.buckets))
+
+    def _folder(self, value: str, slots: dict[str, int]) -> str:
+        return f"{self._partition}={value}/slot={slots[value]}"
+
+
+class Archive(_Folders):
+    """An append-only table that holds each key once, under its ``event_day`` and the ``batch`` that brought it.
+
+    The day is the date of the column ``time``. Rows with one key must be copies. They then share a day, so a copy is
+    recognised however late it comes by looking at that day alone.
+    """
 
-        def stage(folder: str) -> None:
-            stored = self.read_around(updates)
-            merged = self._combine(stored.unionByName(updates, allowMissingColumns=True))
-            merged.to(self.schema).write.parquet(f"{folder}/rows")
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], time: str):
+        super().__init__(spark, path, f"{schema}, event_day DATE, batch BIGINT")
+        self._keys = list(keys)
+        self._time = time
 
-        self._changes.apply(batch_id, stage)
+    def add(self, rows: DataFrame, batch: int, derive: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Store the rows that are new, after ``derive``, and return all that the archive then holds of ``batch``.
 
-    def has_merged(self, batch_id: str) -> bool:
-        return self._changes.progress.is_done(batch_id)
+        That includes what an earlier attempt stored. Once the result has been used, go on to the next number.
+        """
+        rows = rows.withColumn("event_day", day_of(self._time))
+        days = {name for name in files.list_names(self.spark, self.path) if name.startswith("event_day=")}
+        stored = self._read(days and days & {f"event_day={day}" for day in _values(rows, F.col("event_day"))})
+        unseen = rows.dropDuplicates(self._keys).join(stored, self._keys, "anti").withColumn("batch", F.lit(batch))
+        unseen = materialize((derive(unseen) if derive else unseen).to(self.schema))
+        left_by_a_stop = self._read_matching(f"event_day=*/batch={batch}")
+        append_rows(unseen, self.path, ["event_day", "batch"])
+        return unseen.union(left_by_a_stop)
 
-    def recover(self) -> None:
-        """Finish an interrupted merge. ``merge`` does so itself; call this before deriving updates from the table."""
-        self._changes.recover()
+    def read(self) -> DataFrame:
+        return self._read_matching("event_day=*")
 
-    def _publish(self, folder: str) -> None:
-        staged = self.spark.read.schema(self.schema).parquet(f"{folder}/rows")
-        kept = staged if self._keep is None else staged.where(self._keep)
-        replace_partitions(kept, self.path, [self.partition])
-        if self._keep is not None:
-            emptied = staged.groupBy(self.partition).agg(F.count_if(self._keep).alias("kept")).where("kept = 0")
-            for value in self.partitions_of(emptied):
-                self.replace_partition(value, kept.where("false"))
 
+class SetAside(_Folders):
+    """Rows that their batches could not use, in one folder per batch."""
 
-class Archive(PartitionedTable):
-    """An append-only table that holds each key once, with the ``batch_id`` that brought it.
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, f"{schema}, batch BIGINT")
 
-    It is partitioned by ``event_day``, the date of the column ``time``. Rows with one key must be copies. They then
-    share a day, so a copy is recognised however late it comes by looking at that day alone.
-    """
+    def put(self, rows: DataFrame, batch: int) -> None:
+        """Store ``rows`` in place of what an earlier attempt at this batch stored."""
+        replace_table(rows.select(self.schema.names[:-1]), f"{self.path}/batch={batch}")
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], time: str):
-        super().__init__(spark, path, f"{schema}, batch_id STRING, event_day DATE")
-        self._keys = list(keys)
-        self._time = time
+    def read(self) -> DataFrame:
+        return self._read_matching("batch=*")
 
-    def add(self, batch_id: str, rows: DataFrame, derive: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """Store the rows that are new and return them, after ``derive`` and with any columns beyond the stored ones.
 
-        Repeating the call stores nothing and returns the same rows.
-        """
-        rows = rows.withColumn(self.partition, day_of(self._time))
-        stored = self.read_around(rows).select(*self._keys, "batch_id")
-        is_new, is_own = F.col("batch_id").isNull(), F.col("batch_id") == batch_id
-        brought = rows.dropDuplicates(self._keys).join(stored, self._keys, "left").where(is_new | is_own)
-        brought = materialize(derive(brought) if derive else brought)
-        new_rows = brought.where(is_new).withColumn("batch_id", F.lit(batch_id))
-        append_rows(new_rows.select(self.schema.names), self.path, [self.partition])
-        return brought.drop("batch_id")
+def _values(rows: DataFrame, partition: Column) -> set[str]:
+    """One value for each folder that ``rows`` belong in."""
+    return set(rows.agg(F.collect_set(partition).cast("array<string>")).first()[0])

@@ -30,6 +30,8 @@ HISTORY_SCHEMAS = {
     "sql_scripts": "script_id BIGINT, project STRING, script_path STRING, uploaded_at TIMESTAMP_NTZ, body STRING",
     "flow_edges": "project STRING, flow_id STRING, job_id STRING, depends_on STRING",
     "failure_labels": "app_id STRING, cause STRING",
+    "warehouse_columns": """
+        table_name STRING, ordinal BIGINT, column_name STRING, data_type STRING, is_partition BOOLEAN""",
 }
 
 WAREHOUSE_SCHEMAS = {
@@ -67,6 +69,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
+    """Read a table as a stream of its files. A file counts once, so new rows must come in new files."""
+    # A stream takes a plain path for a folder. A pattern also matches a table that is a single file.
+    pattern = table_path(data_dir, f"{{{name}}}")
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole content of the table at ``path`` and return the stored table."""
     _write(rows, path, partition_by, "overwrite", partitionOverwriteMode="static")

@@ -1,14 +1,17 @@
 """Live alerts: spikes of failures, overdue runs and bursts of logged errors."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobdeck.functions import callbacks
 from jobdeck.functions.log_lines import head_level, head_time
 from jobdeck.functions.times import day_of, floor_minutes, interval
 from jobdeck.operators.skew import restrict
+from jobdeck.session import concurrently
 from jobdeck.sources import files
-from jobdeck.sources.incremental import Archive, MergeTable
+from jobdeck.sources.incremental import Archive, MergeTable, by_run
 from jobdeck.sources.scratch import materialize
 from jobdeck.sources.tables import read_table
 from jobdeck.streaming.live_table import LiveTable
@@ -24,17 +27,17 @@ MIN_BURST_LINES = 5
 
 _ENDINGS = "run_id BIGINT, seq BIGINT, ts TIMESTAMP_NTZ, state STRING"
 _WINDOWS = "cluster_id STRING, window_start TIMESTAMP_NTZ, ending_count BIGINT, failure_count BIGINT, window_day DATE"
-_SPANS = "run_id BIGINT, deadline TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, part INT"
-_OVERDUE = "run_id BIGINT, deadline TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, status STRING, revision BIGINT, part INT"
+_SPANS = "run_id BIGINT, deadline TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ"
+_WAITING = "run_id BIGINT, deadline TIMESTAMP_NTZ, due_day DATE"
+_OVERDUE = "run_id BIGINT, deadline TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, status STRING, revision BIGINT"
 _LINES = "run_id BIGINT, line_no BIGINT, logged_at TIMESTAMP_NTZ, level STRING"
-_BURSTS = """
-    run_id BIGINT, began_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, line_count BIGINT, error_count BIGINT, part INT"""
+_BURSTS = "run_id BIGINT, began_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, line_count BIGINT, error_count BIGINT"
 
 
 class FailureAlerts(LiveTable):
     """Each cluster's endings and failures over a sliding hour.
 
-    The ``runs`` table in ``data_dir`` says which cluster a run is on. It is read afresh for every batch.
+    The ``runs`` table in ``data_dir`` says which cluster a run is on. Each batch reads its own range of ids from it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, data_dir: str):
@@ -46,12 +49,14 @@ class FailureAlerts(LiveTable):
     def select(self, events: DataFrame) -> DataFrame:
         return events.where(callbacks.is_ending()).select("run_id", "seq", "ts", "state")
 
-    def apply(self, batch_id: str, batch: DataFrame) -> None:
+    def apply(self, rows: DataFrame, batch: int) -> None:
         last_start = floor_minutes("ts", SLIDE_MINUTES)
         starts = [last_start - interval(f"{minutes} MINUTES") for minutes in range(0, WINDOW_MINUTES, SLIDE_MINUTES)]
-        fresh = self._endings.add(batch_id, batch)
+        fresh = self._endings.add(rows, batch)
+        in_range = F.col("run_id").between(*fresh.agg(F.min("run_id"), F.max("run_id")).first())
+        runs = read_table(self.spark, self._data_dir, "runs").where(in_range)
         counts = (
-            fresh.join(restrict(read_table(self.spark, self._data_dir, "runs"), fresh, "run_id"), "run_id", "left")
+            fresh.join(restrict(runs, fresh, "run_id"), "run_id", "left")
             .select(
                 "cluster_id",
                 F.explode(F.array(*starts)).alias("window_start"),
@@ -60,7 +65,7 @@ class FailureAlerts(LiveTable):
             )
             .withColumn("window_day", day_of("window_start"))
         )
-        self._windows.merge(batch_id, materialize(_add_counts(counts)))
+        self._windows.merge(materialize(_add_counts(counts)), batch)
 
     def read(self) -> DataFrame:
         rate = F.col("failure_count") / F.col("ending_count")
@@ -72,13 +77,15 @@ class OverdueRuns(LiveTable):
     """Runs that did not end within an hour of their first callback.
 
     The clock is the latest callback of any run, so a silent run becomes overdue too. A late callback that shows an
-    ending in time withdraws the alert.
+    ending in time withdraws the alert. Runs that are not yet due are also listed under the day of their deadline, so
+    a batch finds those that fall due without reading older ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._spans = MergeTable(spark, f"{folder}/run_spans", _SPANS, _earliest_times)
-        self._alerts = MergeTable(spark, f"{folder}/alerts", _OVERDUE, latest_revision, keep=F.isnotnull("status"))
+        self._spans = MergeTable(spark, f"{folder}/run_spans", _SPANS, _earliest_times, by_run())
+        self._waiting = MergeTable(spark, f"{folder}/waiting", _WAITING, _earliest_deadline)
+        self._alerts = MergeTable(spark, f"{folder}/alerts", _OVERDUE, latest_revision, by_run(), F.isnotnull("status"))
 
     def select(self, events: DataFrame) -> DataFrame:
         return events.select(
@@ -86,32 +93,33 @@ class OverdueRuns(LiveTable):
             (F.col("ts") + interval(TIME_ALLOWED)).alias("deadline"),
             F.when(callbacks.is_ending(), F.col("ts")).alias("ended_at"),
             "ts",
-            self.partitions.of_run().alias("part"),
         )
 
-    def apply(self, batch_id: str, batch: DataFrame) -> None:
-        self._spans.merge(batch_id, batch)
-        earlier_clock, clock = self._advance_clock(int(batch_id), batch)
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        earlier_clock, clock = (F.lit(time).cast("timestamp_ntz") for time in self._advance_clock(rows, batch))
         deadline, ended_at = F.col("deadline"), F.col("ended_at")
+        not_yet_due = rows.where(deadline >= clock).withColumn("due_day", day_of(deadline))
+        concurrently(
+            self.spark, partial(self._spans.merge, rows, batch), partial(self._waiting.merge, not_yet_due, batch)
+        )
+
+        # Whatever was waiting before this batch was due within the time allowed.
+        limits = [day_of(time).cast("string") for time in (earlier_clock, earlier_clock + interval(TIME_ALLOWED))]
+        waiting = self._waiting.read(self.spark.sql("VALUES 0").select(limits).first())
+        fallen_due = waiting.where((deadline >= earlier_clock) & (deadline < clock))
+        spans = self._spans.lookup(rows.select("run_id").union(fallen_due.select("run_id")), "run_id")
         status = F.when(deadline < clock, F.when(ended_at.isNull(), "open").when(ended_at > deadline, "ended_late"))
-        heard_from = self._spans.read_around(batch).join(batch.select("run_id").distinct(), "run_id", "semi")
-        fallen_due = self._spans.read().where((deadline >= earlier_clock) & (deadline < clock) & status.isNotNull())
-        revised = heard_from.union(fallen_due).withColumns({"status": status, "revision": F.lit(int(batch_id))})
-        self._alerts.merge(batch_id, revised)
+        self._alerts.merge(materialize(spans.withColumns({"status": status, "revision": F.lit(batch)})), batch)
 
     def read(self) -> DataFrame:
-        return self._alerts.read().drop("revision", "part")
+        return self._alerts.read().drop("revision")
 
-    def _advance_clock(self, number: int, batch: DataFrame) -> tuple[Column, Column]:
+    def _advance_clock(self, rows: DataFrame, batch: int) -> tuple[str | None, str | None]:
         """The clock before and after a batch. Two files take turns, so a repeated batch finds the same start."""
-
-        def as_time(text: str | None) -> Column:
-            return F.lit(text or None).cast("timestamp_ntz")
-
-        earlier = as_time(files.read_text(self.spark, f"{self.folder}/clock/{(number - 1) % 2}") if number else None)
-        now = batch.agg(F.greatest(F.max("ts"), earlier).cast("string")).first()[0]
-        files.write_text(self.spark, f"{self.folder}/clock/{number % 2}", now or "")
-        return earlier, as_time(now)
+        earlier = files.read_text(self.spark, f"{self.folder}/clock/{(batch - 1) % 2}") or None if batch else None
+        now = rows.agg(F.greatest(F.max("ts"), F.lit(earlier).cast("timestamp_ntz")).cast("string")).first()[0]
+        files.write_text(self.spark, f"{self.folder}/clock/{batch % 2}", now or "")
+        return earlier, now
 
 
 class ErrorBursts(LiveTable):
@@ -122,7 +130,7 @@ class ErrorBursts(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._lines = Archive(spark, f"{folder}/problem_lines", _LINES, ["run_id", "line_no"], time="logged_at")
-        self._bursts = MergeTable(spark, f"{folder}/bursts", _BURSTS, _join_bursts)
+        self._bursts = MergeTable(spark, f"{folder}/bursts", _BURSTS, _join_bursts, by_run())
 
     def select(self, logs: DataFrame) -> DataFrame:
         return (
@@ -131,10 +139,10 @@ class ErrorBursts(LiveTable):
             .select("run_id", "line_no", "logged_at", "level")
         )
 
-    def apply(self, batch_id: str, batch: DataFrame) -> None:
+    def apply(self, rows: DataFrame, batch: int) -> None:
         # Lines in one slot of the gap's length always share a burst, so a run yields at most a row per slot.
         slots = (
-            self._lines.add(batch_id, batch)
+            self._lines.add(rows, batch)
             .groupBy("run_id", floor_minutes("logged_at", BURST_GAP_MINUTES).alias("slot"))
             .agg(
                 F.min("logged_at").alias("began_at"),
@@ -143,10 +151,10 @@ class ErrorBursts(LiveTable):
                 F.count_if(F.col("level") == "ERROR").alias("error_count"),
             )
         )
-        self._bursts.merge(batch_id, slots.drop("slot").withColumn("part", self.partitions.of_run()))
+        self._bursts.merge(slots.drop("slot"), batch)
 
     def read(self) -> DataFrame:
-        return self._bursts.read().where(F.col("line_count") >= MIN_BURST_LINES).drop("part")
+        return self._bursts.read().where(F.col("line_count") >= MIN_BURST_LINES)
 
 
 def _add_counts(rows: DataFrame) -> DataFrame:
@@ -156,7 +164,11 @@ def _add_counts(rows: DataFrame) -> DataFrame:
 
 
 def _earliest_times(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("run_id", "part").agg(F.min("deadline").alias("deadline"), F.min("ended_at").alias("ended_at"))
+    return rows.groupBy("run_id").agg(F.min("deadline").alias("deadline"), F.min("ended_at").alias("ended_at"))
+
+
+def _earliest_deadline(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("run_id", "due_day").agg(F.min("deadline").alias("deadline"))
 
 
 def _join_bursts(pieces: DataFrame) -> DataFrame:
@@ -166,7 +178,7 @@ def _join_bursts(pieces: DataFrame) -> DataFrame:
     return (
         pieces.withColumn("opens", F.col("began_at") > reach + interval(f"{BURST_GAP_MINUTES} MINUTES"))
         .withColumn("burst", F.count_if("opens").over(in_time_order))
-        .groupBy("run_id", "part", "burst")
+        .groupBy("run_id", "burst")
         .agg(
             F.min("began_at").alias("began_at"),
             F.max("last_at").alias("last_at"),

@@ -6,69 +6,48 @@ Only the partitions that a batch touches are read, and nothing old is held in me
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from jobdeck.session import concurrently
-from jobdeck.sources.incremental import IdPartitions
-from jobdeck.sources.replay import REPLAY_BATCHES, arrival_batches
-from jobdeck.sources.tables import SCHEMAS, append_rows, read_table, table_path
+from jobdeck.sources.tables import stream_table
+
+FILES_PER_BATCH = 1024
 
 
 class LiveTable(ABC):
-    """A result that follows the folders of Parquet files named in ``feeds``, with all its state under ``folder``."""
+    """A result that follows the tables named in ``feeds``, with all its state under ``folder``."""
 
     feeds: tuple[str, ...] = ("launcher_events",)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.partitions = IdPartitions(spark, folder)
 
     @abstractmethod
     def select(self, *feeds: DataFrame) -> DataFrame:
         """The rows and columns of the feeds that matter, as one stream."""
 
     @abstractmethod
-    def apply(self, batch_id: str, batch: DataFrame) -> None:
+    def apply(self, rows: DataFrame, batch: int) -> None:
         """Merge in a micro-batch of selected rows. Applying it again must change nothing."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The result so far."""
 
-    def start(
-        self, feed_dirs: Mapping[str, str], every: str | None = None, files_per_batch: int | None = None
-    ) -> StreamingQuery:
+    def start(self, data_dir: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
         """Resume from the saved progress. Look for new files at the interval ``every``, or else catch up and stop."""
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        streams = [
-            self.spark.readStream.schema(SCHEMAS[feed]).options(**limit).parquet(feed_dirs[feed]) for feed in self.feeds
-        ]
+        streams = [stream_table(self.spark, data_dir, feed, files_per_batch) for feed in self.feeds]
         return (
             self.select(*streams)
-            .writeStream.foreachBatch(lambda batch, number: self.apply(str(number), batch))
+            .writeStream.foreachBatch(self.apply)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )
 
-    def replay(self, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """Build the result from stored tables, in several batches.
-
-        Tables with enough files are streamed where they lie. Others are delivered to a feed folder in the order of
-        their arrival, and the stream is restarted for each delivery.
-        """
-        file_counts = [len(read_table(self.spark, data_dir, feed).inputFiles()) for feed in self.feeds]
-        if min(file_counts) >= batches:
-            in_place = {feed: table_path(data_dir, feed) for feed in self.feeds}
-            self.start(in_place, files_per_batch=max(file_counts) // batches).awaitTermination()
-        else:
-            feed_dirs = {feed: f"{self.folder}/feeds/{feed}" for feed in self.feeds}
-            for delivery in zip(*[arrival_batches(self.spark, data_dir, feed, batches) for feed in self.feeds]):
-                concurrently(self.spark, *[partial(append_rows, *pair) for pair in zip(delivery, feed_dirs.values())])
-                self.start(feed_dirs).awaitTermination()
+    def catch_up(self, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """Take in the files that have landed since the last run, where they lie, and return the result."""
+        self.start(data_dir, files_per_batch=files_per_batch).awaitTermination()
         return self.read()

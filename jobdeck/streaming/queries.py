@@ -1,6 +1,6 @@
-"""The streaming jobs, replayed over a folder of stored tables.
+"""The streaming jobs, run until they have caught up with a folder of tables.
 
-Each keeps its feeds, progress and tables under ``output_dir``, or in a scratch folder if none is given.
+Each keeps its progress and tables under ``output_dir``, or in a scratch folder if none is given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,29 +12,29 @@ from jobdeck.streaming.runs import CallbackArchive, RunStatus, RunVerdicts
 
 def run_status_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each run's application id and terminal state, kept current from the callback feed."""
-    return RunStatus(spark, output_dir or scratch_folder(spark, "run-status")).replay(data_dir)
+    return RunStatus(spark, output_dir or scratch_folder(spark, "run-status")).catch_up(data_dir)
 
 
 def run_outcome_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Verdicts on ended runs, kept current from the feeds of callbacks and reports."""
-    return RunVerdicts(spark, output_dir or scratch_folder(spark, "run-verdicts")).replay(data_dir)
+    return RunVerdicts(spark, output_dir or scratch_folder(spark, "run-verdicts")).catch_up(data_dir)
 
 
 def event_archive_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The callback feed, archived by day without repeats."""
-    return CallbackArchive(spark, output_dir or scratch_folder(spark, "callbacks")).replay(data_dir)
+    return CallbackArchive(spark, output_dir or scratch_folder(spark, "callbacks")).catch_up(data_dir)
 
 
 def failure_alert_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each cluster's failure rate over a sliding hour, with an alert where it spikes."""
-    return FailureAlerts(spark, output_dir or scratch_folder(spark, "failure-alerts"), data_dir).replay(data_dir)
+    return FailureAlerts(spark, output_dir or scratch_folder(spark, "failure-alerts"), data_dir).catch_up(data_dir)
 
 
 def overdue_runs_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Alerts for runs that have not ended within an hour."""
-    return OverdueRuns(spark, output_dir or scratch_folder(spark, "overdue-runs")).replay(data_dir)
+    return OverdueRuns(spark, output_dir or scratch_folder(spark, "overdue-runs")).catch_up(data_dir)
 
 
 def log_error_bursts_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bursts of warnings and errors, kept current from the feed of log lines."""
-    return ErrorBursts(spark, output_dir or scratch_folder(spark, "error-bursts")).replay(data_dir)
+    return ErrorBursts(spark, output_dir or scratch_folder(spark, "error-bursts")).catch_up(data_dir)

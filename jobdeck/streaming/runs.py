@@ -9,18 +9,16 @@ from jobdeck.functions import callbacks
 from jobdeck.functions.reports import success
 from jobdeck.history.reports import parse_fetches, report_mark
 from jobdeck.maintenance.run_history import event_archive
-from jobdeck.operators.skew import optional_lookup, restrict
+from jobdeck.operators.skew import spread_join
 from jobdeck.session import concurrently
-from jobdeck.sources.incremental import MergeTable
+from jobdeck.sources.incremental import MergeTable, by_app, by_run
 from jobdeck.sources.scratch import materialize
 from jobdeck.streaming.live_table import LiveTable
 
-_STATUS = """
-    run_id BIGINT, application STRUCT<seq BIGINT, app_id STRING>, ending STRUCT<seq BIGINT, state STRING>, part INT"""
-_REPORTS = "app_id STRING, report STRUCT<fetch_no BIGINT, final_status STRING>, part INT"
-_VERDICTS = """
-    run_id BIGINT, terminal_state STRING, app_id STRING, final_status STRING, success BOOLEAN, revision BIGINT,
-    part INT"""
+_STATUS = "run_id BIGINT, application STRUCT<seq BIGINT, app_id STRING>, ending STRUCT<seq BIGINT, state STRING>"
+# An application has one row for its report, and one for each run that has named it.
+_APPLICATIONS = "app_id STRING, run_id BIGINT, report STRUCT<fetch_no BIGINT, final_status STRING>"
+_VERDICTS = "run_id BIGINT, terminal_state STRING, app_id STRING, final_status STRING, success BOOLEAN, revision BIGINT"
 
 
 class RunStatus(LiveTable):
@@ -28,21 +26,19 @@ class RunStatus(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._status = MergeTable(spark, f"{folder}/run_status", _STATUS, _earliest_marks)
+        self._status = MergeTable(spark, f"{folder}/run_status", _STATUS, _earliest_marks, by_run())
 
     def select(self, events: DataFrame) -> DataFrame:
-        return events.select(
-            "run_id",
-            callbacks.application_mark().alias("application"),
-            callbacks.ending_mark().alias("ending"),
-            self.partitions.of_run().alias("part"),
-        )
+        marks = [callbacks.application_mark().alias("application"), callbacks.ending_mark().alias("ending")]
+        return events.select("run_id", *marks)
 
-    def apply(self, batch_id: str, batch: DataFrame) -> None:
-        self._status.merge(batch_id, batch)
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self._status.merge(rows, batch)
 
-    def read(self) -> DataFrame:
-        return self._status.read().select("run_id", "application.app_id", F.col("ending.state").alias("terminal_state"))
+    def read(self, runs: DataFrame | None = None) -> DataFrame:
+        """The status of all runs, or of those whose ``run_id`` is in ``runs``."""
+        status = self._status.read() if runs is None else self._status.lookup(runs, "run_id")
+        return status.select("run_id", "application.app_id", F.col("ending.state").alias("terminal_state"))
 
 
 class RunVerdicts(LiveTable):
@@ -53,36 +49,34 @@ class RunVerdicts(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._status = RunStatus(spark, folder)
-        self._reports = MergeTable(spark, f"{folder}/app_status", _REPORTS, _latest_report)
-        self._verdicts = MergeTable(spark, f"{folder}/verdicts", _VERDICTS, latest_revision)
+        self._applications = MergeTable(spark, f"{folder}/applications", _APPLICATIONS, _latest_report, by_app())
+        self._verdicts = MergeTable(spark, f"{folder}/verdicts", _VERDICTS, latest_revision, by_run())
 
     def select(self, events: DataFrame, raw_reports: DataFrame) -> DataFrame:
-        reports = (
-            parse_fetches(raw_reports)
-            .where("NOT is_malformed")
-            .select("app_id", report_mark("final_status").alias("report"), self.partitions.of_app().alias("part"))
-        )
+        reports = parse_fetches(raw_reports).where("NOT is_malformed")
         marks = self._status.select(events.where(callbacks.names_application() | callbacks.is_ending()))
-        return marks.unionByName(reports, allowMissingColumns=True)
+        return marks.withColumn("app_id", F.col("application.app_id")).unionByName(
+            reports.select("app_id", report_mark("final_status").alias("report")), allowMissingColumns=True
+        )
 
-    def apply(self, batch_id: str, batch: DataFrame) -> None:
-        batch = materialize(batch)
-        marks, reports = batch.where("run_id IS NOT NULL"), batch.where("run_id IS NULL")
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        rows = materialize(rows)
+        marks, reports = rows.where("run_id IS NOT NULL"), rows.where("run_id IS NULL")
         concurrently(
-            self.spark, partial(self._status.apply, batch_id, marks), partial(self._reports.merge, batch_id, reports)
+            self.spark,
+            partial(self._status.apply, marks, batch),
+            partial(self._applications.merge, rows.where("app_id IS NOT NULL"), batch),
         )
 
-        ended = self._status.read().where("terminal_state IS NOT NULL")
-        affected = restrict(ended, marks, "run_id").unionByName(restrict(ended, reports, "app_id"))
-        affected = materialize(affected.withColumn("part", self.partitions.of_app()))
-        known = self._reports.read_around(affected).select("app_id", "report.final_status")
-        verdicts = optional_lookup(affected, known, "app_id").withColumns(
-            {"success": success(), "revision": F.lit(int(batch_id)), "part": self.partitions.of_run()}
-        )
-        self._verdicts.merge(batch_id, verdicts)
+        reported_on = self._applications.lookup(reports, "app_id").where("run_id IS NOT NULL")
+        affected = self._status.read(marks.select("run_id").union(reported_on.select("run_id")))
+        ended = materialize(affected.where("terminal_state IS NOT NULL"))
+        known = self._applications.lookup(ended, "app_id").where("run_id IS NULL")
+        verdicts = spread_join(ended, known.select("app_id", "report.final_status"), ["app_id"], "left", "run_id")
+        self._verdicts.merge(verdicts.withColumns({"success": success(), "revision": F.lit(batch)}), batch)
 
     def read(self) -> DataFrame:
-        return self._verdicts.read().drop("revision", "part")
+        return self._verdicts.read().drop("revision")
 
 
 class CallbackArchive(LiveTable):
@@ -95,8 +89,8 @@ class CallbackArchive(LiveTable):
     def select(self, events: DataFrame) -> DataFrame:
         return events
 
-    def apply(self, batch_id: str, batch: DataFrame) -> None:
-        self._archive.add(batch_id, batch)
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self._archive.add(rows, batch)
 
     def read(self) -> DataFrame:
         return self._archive.read().select("run_id", "seq", "event_day", "ts", "kind", "state", "app_id", "received_at")
@@ -108,8 +102,8 @@ def latest_revision(rows: DataFrame) -> DataFrame:
 
 
 def _earliest_marks(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("run_id", "part").agg(*[F.min(mark).alias(mark) for mark in ("application", "ending")])
+    return rows.groupBy("run_id").agg(*[F.min(mark).alias(mark) for mark in ("application", "ending")])
 
 
 def _latest_report(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("app_id", "part").agg(F.max("report").alias("report"))
+    return rows.groupBy("app_id", "run_id").agg(F.max("report").alias("report"))

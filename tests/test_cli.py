@@ -2,6 +2,7 @@
 
 import shutil
 
+from jobdeck import cli
 from jobdeck.cli import main
 from jobdeck.definitions import definition
 from jobdeck.maintenance.run_history import RunHistory
@@ -25,6 +26,14 @@ def test_run_passes_on_overrides_identity_and_exit_status(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "out")), [("a=b", "azk_p_null_4.0")])
 
 
+def test_a_job_file_names_the_application_unless_the_launch_does(spark, tmp_path, monkeypatch):
+    names, job_file = [], tmp_path / "a.job"
+    monkeypatch.setattr(cli, "build_session", lambda name: names.append(name) or spark)
+    job_file.write_text("type=sql\nquery=SELECT 1\nrun.project=sales\nrun.flow: daily\nrun.execution 41\nrun.attempt=2")
+    assert main(["run", str(job_file)]) == main(["run", str(job_file), str(job_file), "--attempt", "0"]) == 0
+    assert names == ["azk_sales_daily_41.2", "azk_sales_daily_41.0"]
+
+
 def test_flow_and_backfill(spark, tmp_path):
     first, second = tmp_path / "first.job", tmp_path / "second.job"
     first.write_text("type=sql\noutput=staged\nhivevar.last_day=none\nquery=SELECT '${last_day}' AS day")
@@ -55,7 +64,7 @@ def test_stream_catches_up_and_stops(spark, samples, tmp_path):
 def test_merge(spark, samples, tmp_path):
     data_dir = samples["sf0.001"]
     for table in ("runs", "launcher_events"):
-        assert main(["merge", table, table_path(data_dir, table), "--batch-id=1", f"--store={tmp_path}"], spark) == 0
+        assert main(["merge", table, table_path(data_dir, table), f"--store={tmp_path}"], spark) == 0
     assert_matches_sql(RunHistory(spark, str(tmp_path)).read(), data_dir, definition("run_history_merge"))
 
 

@@ -2,10 +2,13 @@
 
 import random
 import shutil
+from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from jobdeck.definitions import definition
 from jobdeck.history.launcher import launcher_status
@@ -13,9 +16,9 @@ from jobdeck.maintenance import retention
 from jobdeck.maintenance.report_store import ReportStore
 from jobdeck.maintenance.run_history import RunHistory, event_archive
 from jobdeck.session import scoped_settings
-from jobdeck.sources import incremental
-from jobdeck.sources.files import Progress
-from jobdeck.sources.tables import SCHEMAS, read_table, replace_table
+from jobdeck.sources import files, incremental
+from jobdeck.sources.files import Progress, current_pass
+from jobdeck.sources.tables import SCHEMAS, read_table, replace_table, table_path
 from jobdeck.streaming.alerts import ErrorBursts, FailureAlerts, OverdueRuns
 from jobdeck.streaming.runs import CallbackArchive, RunStatus, RunVerdicts
 from tests.helpers import (
@@ -29,6 +32,7 @@ from tests.helpers import (
     records,
     report,
     run,
+    write_tables,
 )
 
 
@@ -57,45 +61,65 @@ def stop_halfway(patch, module, name):
 def deliver(live, folder, **feeds):
     """Add a file to each given feed and let the stream catch up."""
     for feed in live.feeds:
-        (folder / feed).mkdir(exist_ok=True)
+        Path(table_path(folder, feed)).mkdir(exist_ok=True)
     for feed, rows in feeds.items():
-        pq.write_table(arrow_table(feed, rows), folder / feed / f"{len(list((folder / feed).iterdir()))}.parquet")
-    live.start({feed: str(folder / feed) for feed in live.feeds}, files_per_batch=1).awaitTermination()
-    return live.read()
+        table = Path(table_path(folder, feed))
+        pq.write_table(arrow_table(feed, rows), table / f"{len(list(table.iterdir()))}.parquet")
+    return live.catch_up(str(folder), files_per_batch=1)
+
+
+@pytest.fixture
+def small_buckets(spark):
+    with scoped_settings(spark, {incremental.BUCKET_BYTES_SETTING: "6000"}):
+        yield
 
 
 @pytest.mark.parametrize("torn", ["append_rows", "replace_partitions"])
-def test_the_report_store_survives_a_torn_write(spark, awkward_dir, tmp_path, torn):
+def test_the_report_store_survives_a_torn_write(spark, small_buckets, awkward_dir, tmp_path, torn):
     first, second = (frame(spark, "app_reports_raw", rows) for rows in shuffled_batches(awkward_dir, "app_reports_raw"))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
         stop_halfway(patch, incremental, torn)
-        ReportStore(spark, str(tmp_path)).merge("first", first)
-    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        store = ReportStore(spark, str(tmp_path))
-    for batch_id, batch in [("second", second), ("first", first), ("first again", first)]:
-        store.merge(batch_id, batch)
+        ReportStore(spark, str(tmp_path)).merge(first)
+    store = ReportStore(spark, str(tmp_path))
+    for batch in (second, first, first):
+        store.merge(batch)
     expected = assert_matches_sql(store.read(), awkward_dir, definition("app_report_upsert"))
     assert store.quarantined().count() == sum(row[2] for row in expected)
 
 
+def test_a_merge_that_stops_while_it_publishes_leaves_the_table_as_it_was(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("total").alias("total"))
+
+    table = incremental.MergeTable(spark, str(tmp_path), "total BIGINT, key INT", add_up)
+    ones = frame(spark, "total BIGINT, key INT", [(1, 1), (1, 2)])
+    table.merge(ones, batch=0)
+    table.merge(ones, batch=1)
+    files.write_text(spark, f"{tmp_path}/_manifest/0", '{"version": 2, "next_')
+    assert_rows(table.read(), [(1, 1), (1, 2)])
+    for _ in range(2):
+        table.merge(ones, batch=1)
+    assert_rows(table.read(), [(2, 1), (2, 2)])
+
+
 def test_an_archive_ignores_the_task_output_of_an_append_that_died(spark, tmp_path):
     batch = frame(spark, "launcher_events", [event(1, 1, "state", "LOST")])
-    batch.write.parquet(str(tmp_path / "_temporary/0/task_202503090130_0001_m_000000/event_day=2025-03-09"))
+    batch.write.parquet(str(tmp_path / "_temporary/0/task_202503090130_0001_m_000000/event_day=2025-03-09/batch=0"))
     archive = event_archive(spark, str(tmp_path))
-    archive.add("retry", batch)
+    archive.add(batch, 0)
     assert archive.read().count() == 1
 
 
 def test_the_run_history_counts_callbacks_that_came_before_their_run(spark, awkward_dir, tmp_path):
     first, second = (frame(spark, "launcher_events", rows) for rows in shuffled_batches(awkward_dir, "launcher_events"))
     runs, history = read_table(spark, awkward_dir, "runs"), RunHistory(spark, str(tmp_path))
-    history.add_runs("some runs", runs.where("exec_id < 20"))
-    history.merge_events("first", first)
-    history.add_runs("all runs", runs)
+    history.add_runs(runs.where("exec_id < 20"))
+    history.merge_events(first)
+    history.add_runs(runs)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
         stop_halfway(patch, incremental, "replace_partitions")
-        history.merge_events("second", second)
-    history.merge_events("second", second)
+        history.merge_events(second)
+    history.merge_events(second)
     expected = assert_matches_sql(history.read(), awkward_dir, definition("run_history_merge"))
     counted = sum(row[3] for row in expected)
     assert history.unmatched_events().count() == first.union(second).distinct().count() - counted
@@ -108,23 +132,68 @@ def test_a_run_added_between_a_stop_and_its_retry_counts_each_callback_once(spar
     history, batch = RunHistory(spark, str(tmp_path)), frame(spark, "launcher_events", [event(1, 1, "state", "LOST")])
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
         patch.setattr(incremental.MergeTable, "merge", stop)
-        history.merge_events("day 1/2", batch)
+        history.merge_events(batch)
     assert history.unmatched_events().count() == 1
-    history.add_runs("runs", frame(spark, "runs", [run(1, job_type="spark")]))
-    history.merge_events("day 1/2", batch)
+    history.add_runs(frame(spark, "runs", [run(1, job_type="spark")]))
+    history.merge_events(batch)
     assert_rows(history.read().select("event_count", "terminal_state"), [(1, "LOST")])
 
 
 def test_a_merge_leaves_untouched_days_as_they_are(spark, tmp_path):
     history = RunHistory(spark, str(tmp_path))
-    history.add_runs(
-        "runs", frame(spark, "runs", [run(day, job_type="spark", started_at=at(days=day)) for day in (0, 1)])
-    )
+    history.add_runs(frame(spark, "runs", [run(day, job_type="spark", started_at=at(days=day)) for day in (0, 1)]))
     before = data_files(tmp_path / "history")
-    history.merge_events("late", frame(spark, "launcher_events", [event(1, 1, "state", "LOST", days=5)]))
-    assert {path.parent.name for path in before & data_files(tmp_path / "history")} == {"run_day=2025-03-09"}
-    assert spark.read.parquet(str(tmp_path / "history")).count() == 2
-    assert not list((tmp_path / "history/_changes/staged").iterdir())
+    history.merge_events(frame(spark, "launcher_events", [event(1, 1, "state", "LOST", days=5)]))
+    assert {path.parts[0] for path in before ^ data_files(tmp_path / "history")} == {"run_day=2025-03-10"}
+    assert_rows(history.read().select("run_id", "terminal_state"), [(0, None), (1, "LOST")])
+
+
+def callbacks_of(spark, runs):
+    """Each of a range of runs names its application and ends. There are a thousand runs a day."""
+    return spark.range(runs.start, runs.stop).selectExpr(
+        "id AS run_id",
+        f"TIMESTAMP_NTZ '{at()}' + make_dt_interval(int(id DIV 1000), 0, int(id % 1000)) AS ts",
+        "inline(array(struct(1L, 'info', 'RUNNING'), struct(2L, 'state', 'LOST'))) AS (seq, kind, state)",
+        "concat('application_1_', id) AS app_id",
+    ).withColumn("received_at", F.col("ts"))
+
+
+def take_in(job, events, batch):
+    answers = events.selectExpr("app_id", "'{}' AS body", "seq AS fetch_no", "ts AS fetched_at")
+    if isinstance(job, RunHistory):
+        runs = events.selectExpr("run_id", "'p' AS project", "'spark' AS job_type", "ts AS started_at")
+        job.add_runs(runs.distinct())
+        job.merge_events(events)
+    elif isinstance(job, ReportStore):
+        job.merge(answers)
+    else:
+        lines = events.selectExpr("run_id", "seq AS line_no", "concat(ts, '.000 WARN slow') AS line")
+        feeds = {"launcher_events": events, "app_reports_raw": answers, "job_logs": lines}
+        job.apply(job.select(*[feeds[feed] for feed in job.feeds]), batch)
+
+
+@pytest.mark.parametrize("kind", [RunHistory, ReportStore, RunVerdicts, OverdueRuns, ErrorBursts])
+def test_a_small_batch_costs_about_the_same_against_twenty_times_the_history(spark, small_buckets, tmp_path, kind):
+    read, write, rows = incremental._Folders._read, incremental.replace_partitions, Counter()
+
+    def counted_read(table, folders):
+        stored = read(table, folders)
+        rows[days, "read"] += stored.count()
+        return stored
+
+    def counted_write(merged, *args):
+        rows[days, "written"] += merged.count()
+        write(merged, *args)
+
+    for days in (1, 20):
+        job, known = kind(spark, str(tmp_path / str(days))), 1000 * days - 10
+        take_in(job, callbacks_of(spark, range(known)), batch=0)
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(incremental._Folders, "_read", counted_read)
+            patch.setattr(incremental, "replace_partitions", counted_write)
+            take_in(job, callbacks_of(spark, range(known - 2, known + 3)), batch=1)
+    for work in ("read", "written"):
+        assert 0 < rows[20, work] < 3 * rows[1, work], rows
 
 
 @pytest.mark.parametrize("torn", ["archive/job_logs", "store/runs", "store/run_props"])
@@ -132,9 +201,9 @@ def test_retention_resumes_without_losing_or_doubling_rows(spark, awkward_dir, t
     store, archive = str(tmp_path / "store"), str(tmp_path / "archive")
     shutil.copytree(awkward_dir, store)
 
-    def torn_write(rows, path):
+    def torn_write(rows, path, *layout):
         if torn not in path:
-            return replace_table(rows, path)
+            return replace_table(rows, path, *layout)
         replace_table(rows.limit(1), path)
         raise Stop
 
@@ -150,6 +219,28 @@ def test_retention_resumes_without_losing_or_doubling_rows(spark, awkward_dir, t
         assert_rows(kept.union(archived.distinct()), read_table(spark, awkward_dir, table).distinct().collect())
 
 
+def test_retention_keeps_partitions_and_the_files_of_those_that_lose_nothing(spark, tmp_path):
+    runs = [run(1, ended_at=at()), run(2, exec_id=2, started_at=at(days=40))]
+    store = write_tables(tmp_path / "store", runs=runs, run_props=[], job_logs=[])
+    run_ids = {"007": [2], "a/b+c d%": [1, 2], "old": [1], None: [2, 2]}
+    rows = [(*event(each, seq, "info", "LOST"), host, 1) for seq, host in enumerate(run_ids) for each in run_ids[host]]
+    table, archived = (tmp_path / folder / "launcher_events.parquet" for folder in ("store", "archive"))
+    events = frame(spark, f"{SCHEMAS['launcher_events']}, host STRING, day INT", rows)
+    replace_table(events, str(table), ["host", "day"])
+    before = data_files(table)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        stop_halfway(patch, retention, "replace_partitions")
+        retention.apply_retention(spark, store, str(tmp_path / "archive"))
+    summary = retention.apply_retention(spark, store, str(tmp_path / "archive"))
+    assert_rows(summary.where("table_name = 'launcher_events'"), [("launcher_events", 6, 2, 1, 3)])
+    assert_rows(spark.read.parquet(str(table)), {row for row in rows if row[0] == 2})
+    assert {path.parent for path in data_files(table)} == {path.parent for path in before}
+    assert {path.parts[0] for path in data_files(table) & before} == {"host=007"}
+    assert_rows(spark.read.parquet(str(archived)), [row for row in rows if row[0] == 1])
+    assert (archived / "host=old/day=1").is_dir()
+
+
 def test_retention_keeps_columns_that_it_does_not_know(spark, awkward_dir, tmp_path):
     store = shutil.copytree(awkward_dir, tmp_path / "store")
     logs = pq.read_table(store / "job_logs.parquet")
@@ -174,8 +265,8 @@ def test_a_stream_survives_disorder_a_torn_write_and_a_replay(spark, awkward_dir
     def restarted():
         return kind(spark, str(tmp_path / "state"), *([awkward_dir] if kind is FailureAlerts else []))
 
-    def apply_and_stop(batch_id, batch):
-        restarted().apply(batch_id, batch)
+    def apply_and_stop(rows, batch):
+        restarted().apply(rows, batch)
         raise Stop
 
     batches = {feed: shuffled_batches(awkward_dir, feed) for feed in kind.feeds}
@@ -190,12 +281,14 @@ def test_a_stream_survives_disorder_a_torn_write_and_a_replay(spark, awkward_dir
     assert_matches_sql(deliver(restarted(), tmp_path), awkward_dir, definition(name))
 
 
-def test_tables_of_many_files_are_replayed_without_a_copy(spark, awkward_dir, tmp_path):
-    for table in RunVerdicts.feeds:
-        read_table(spark, awkward_dir, table).repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
-    verdicts = RunVerdicts(spark, str(tmp_path / "state")).replay(str(tmp_path))
+@pytest.mark.parametrize("file_count", [1, 3])
+def test_tables_of_any_number_of_files_are_streamed_where_they_lie(spark, awkward_dir, tmp_path, file_count):
+    events = read_table(spark, awkward_dir, "launcher_events")
+    events.repartition(file_count).write.parquet(table_path(tmp_path, "launcher_events"))
+    shutil.copy(table_path(awkward_dir, "app_reports_raw"), tmp_path)
+    verdicts = RunVerdicts(spark, str(tmp_path / "state")).catch_up(str(tmp_path), files_per_batch=1)
     assert_matches_sql(verdicts, awkward_dir, definition("run_outcome_stream"))
-    assert (tmp_path / "state/progress/commits/2").exists() and not (tmp_path / "state/feeds").exists()
+    assert len(list((tmp_path / "state/progress/commits").glob("[0-9]"))) == file_count
 
 
 def test_the_batch_status_also_runs_as_a_stateful_stream(spark, awkward_dir, tmp_path):
@@ -244,3 +337,12 @@ def test_progress_is_kept_for_any_step_name(spark, tmp_path):
     Progress(spark, str(tmp_path)).record("../a: b")
     assert Progress(spark, str(tmp_path)).is_done("../a: b")
     assert not Progress(spark, str(tmp_path)).is_done("a: b")
+
+
+def test_a_pass_is_resumed_until_it_has_ended(spark, tmp_path):
+    with pytest.raises(Stop), current_pass(spark, str(tmp_path)) as stopped:
+        raise Stop
+    with current_pass(spark, str(tmp_path)) as resumed:
+        assert resumed == stopped
+    with current_pass(spark, str(tmp_path)) as following:
+        assert following != stopped
