@@ -13,6 +13,9 @@ DEFAULT_DRIVER_CLASS = "org.apache.hive.jdbc.HiveDriver"
 
 _FETCH_ROWS = 10_000
 
+# Servers behind these URLs take a name in double quotes for a string.
+_BACKTICK_ONLY_URLS = ("jdbc:hive:", "jdbc:hive2:")
+
 
 @dataclass(frozen=True)
 class Connection:
@@ -67,6 +70,7 @@ def jdbc_scan(
     """Read a table or the result of a query. Filters and projections on the result run inside the database."""
     if bool(table) == bool(query):
         raise ValueError("give exactly one of table and query")
+    _require_readable_quoting(spark, connection.url)
     # Spark's own query option cannot be read in ranges, but a subquery can.
     reader = spark.read.format("jdbc").options(
         **connection.options(), dbtable=table or f"({query}) job_source", fetchsize=_FETCH_ROWS
@@ -76,3 +80,13 @@ def jdbc_scan(
             partitionColumn=ranges.column, lowerBound=ranges.lower, upperBound=ranges.upper, numPartitions=ranges.count
         )
     return reader.load()
+
+
+def _require_readable_quoting(spark: SparkSession, url: str) -> None:
+    """Refuse a server that would answer with each column's name in every row instead of its values."""
+    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+    if url.lower().startswith(_BACKTICK_ONLY_URLS) and dialect.quoteIdentifier("name") != "`name`":
+        raise ValueError(
+            "Spark would put column names in double quotes, which this server reads as strings; "
+            "register a JdbcDialect that quotes with backticks, or read its tables through Spark's catalog"
+        )

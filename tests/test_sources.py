@@ -75,6 +75,11 @@ def test_a_database_read_needs_exactly_one_source(spark, database):
         jdbc_scan(spark, database, "items", "SELECT 1")
 
 
+def test_a_server_that_would_misread_quoted_columns_is_refused(spark):
+    with pytest.raises(ValueError, match="backticks"):
+        jdbc_scan(spark, Connection("jdbc:hive2://host.example/db"), "items")
+
+
 def test_only_unsettled_reports_of_ended_runs_are_fetched(spark, tmp_path):
     apps = ["settled", "undefined", "malformed", "never", "never", "running"]
     events = [event(run_id, 1, "info", "RUNNING", app_id) for run_id, app_id in enumerate(apps)]
@@ -97,6 +102,22 @@ def test_only_unsettled_reports_of_ended_runs_are_fetched(spark, tmp_path):
     assert_rows(fetched.dropna().drop("fetched_at"), expected)
 
 
+def test_a_dead_id_loses_no_other_answer_and_a_second_fetch_asks_only_for_it(spark, tmp_path):
+    answers = Path(f"{tmp_path}{REPORT_PATH}")
+    answers.mkdir(parents=True)
+    wanted = frame(spark, "app_id STRING, fetch_no BIGINT", [(app_id, 1) for app_id in "abcde"])
+    service = HistoryService(tmp_path.as_uri(), connections=1, backoff_seconds=0, batch_size=3)
+
+    def fetch(available, body):
+        for app_id in available:
+            (answers / app_id).write_text(body)
+        fetched = dict(service.fetch(wanted, str(tmp_path)).select("app_id", "body").collect())
+        return fetched, [row.app_id for row in spark.read.parquet(str(tmp_path / "unanswered")).collect()]
+
+    assert fetch("abde", "first") == (dict.fromkeys("abde", "first"), ["c"])
+    assert fetch("abcde", "second") == ({**dict.fromkeys("abde", "first"), "c": "second"}, [])
+
+
 @pytest.mark.parametrize(
     ("answers", "body"),
     [
