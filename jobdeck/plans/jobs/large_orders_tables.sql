@@ -6,3 +6,7 @@ USING parquet LOCATION 'large_orders';
 
 CREATE TABLE IF NOT EXISTS large_customers (o_custkey BIGINT)
 USING parquet LOCATION 'large_customers';
+
+INSERT OVERWRITE TABLE order_totals SELECT NULL, NULL WHERE false;
+INSERT OVERWRITE TABLE large_orders SELECT NULL, NULL, NULL WHERE false;
+INSERT OVERWRITE TABLE large_customers SELECT NULL WHERE false;

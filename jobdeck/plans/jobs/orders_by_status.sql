@@ -3,7 +3,7 @@ SELECT o_orderkey, o_custkey, o_totalprice, o_orderdate, o_orderpriority,
        coalesce(nullif(o_orderstatus, ''), 'unknown') AS status
 FROM orders;
 
-CREATE TABLE IF NOT EXISTS orders_by_status
+CREATE OR REPLACE TABLE orders_by_status
 USING parquet PARTITIONED BY (status) LOCATION 'orders_by_status'
 AS SELECT * FROM staged_orders;
 

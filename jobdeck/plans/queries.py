@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobdeck.jobs import CheckFailed, Job, RunIdentity, backfill, run_job, run_steps
+from jobdeck.jobs import CheckFailed, Job, SqlSession, backfill, run_job, run_steps, run_together
 from jobdeck.jobs.runner import for_days
 from jobdeck.session import concurrently
 from jobdeck.sources import files
@@ -29,10 +29,10 @@ def load_job(spark: SparkSession, name: str, data_dir: str | None, output_dir: s
 
     It keeps its tables in ``output_dir`` and writes its result to ``result`` there.
     """
-    job = Job.load(spark, f"{JOBS_DIR}/{name}.job", RunIdentity("warehouse", name, exec_id=1))
-    folder = files.qualified(spark, output_dir)
+    job, folder = Job.load(spark, f"{JOBS_DIR}/{name}.job"), files.qualified(spark, output_dir)
     return job.override(
         {
+            **({} if job.namespace("run.") else {"run.project": "warehouse", "run.flow": name, "run.execution": "1"}),
             **{f"schema.{table}": SCHEMAS[table] for table in job.namespace("input.")},
             "data.dir": files.qualified(spark, data_dir) if data_dir else "",
             "warehouse.dir": folder,
@@ -95,8 +95,9 @@ def event_summary_backfill(spark: SparkSession, data_dir: str, output_dir: str |
     folder = output_dir or scratch_folder(spark, "event_summary")
     job = load_job(spark, "event_summary", data_dir, folder)
     ranges = _covering_ranges(read_table(spark, data_dir, "events"), "ts")
-    backfill(spark, job, ranges[:1], f"{folder}/_finished_ranges").check()
-    backfill(spark, job, ranges, f"{folder}/_finished_ranges").check()
+    with files.current_pass(spark, f"{folder}/_finished_ranges") as progress_dir:
+        backfill(spark, job, ranges[:1], progress_dir).check()
+        backfill(spark, job, ranges, progress_dir).check()
     run_job(spark, for_days(job, *ranges[1])).check()
     schema = "event_day DATE, event_type STRING, event_count BIGINT, user_count BIGINT, total_value DOUBLE"
     summary = spark.read.schema(schema).parquet(f"{folder}/event_summary")
@@ -104,11 +105,11 @@ def event_summary_backfill(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def customer_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the customer snapshot by merging in the orders batch by batch."""
+    """Bring the customer snapshot up to date by merging in the orders batch by batch."""
     folder = output_dir or scratch_folder(spark, "customer_snapshot")
     job = load_job(spark, "customer_snapshot", data_dir, folder)
-    for _, last_day in _covering_ranges(read_table(spark, data_dir, "orders"), "o_orderdate"):
-        run_job(spark, job.override({"hivevar.last_day": str(last_day)})).check()
+    for days in _covering_ranges(read_table(spark, data_dir, "orders"), "o_orderdate"):
+        run_job(spark, for_days(job, *days)).check()
     return read_customer_snapshot(spark, folder)
 
 
@@ -173,7 +174,8 @@ def top_suppliers_flow(spark: SparkSession, data_dir: str, output_dir: str | Non
         "top_suppliers": {"input.volumes": staging, "output": published},
     }
     steps = {name: load_job(spark, name, data_dir, folder).override(launch) for name, launch in launches.items()}
-    run_steps(spark, steps, f"{folder}/_finished_jobs").check()
+    with files.current_pass(spark, f"{folder}/_finished_jobs") as progress_dir:
+        run_steps(spark, steps, progress_dir).check()
     return spark.read.parquet(published)
 
 
@@ -191,6 +193,53 @@ def report_exports(spark: SparkSession, data_dir: str, output_dir: str | None =
     return reduce(DataFrame.union, concurrently(spark, *[partial(export, name) for name in EXPORT_FORMATS]))
 
 
+def supplier_flags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Three jobs at once, each under its own identity, load one table: line items per supplier and return flag."""
+    folder = output_dir or scratch_folder(spark, "supplier_flags")
+    names = ("supplier_flags_accepted", "supplier_flags_unreturned", "supplier_flags_returned")
+    for result in run_together(spark, [load_job(spark, name, data_dir, folder) for name in names]):
+        result.check()
+    reader = SqlSession(spark)
+    reader.use_warehouse(folder)
+    return reader.run("SELECT flag, l_suppkey, line_count, quantity, written_by FROM supplier_flags")
+
+
+def customer_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A script of reports that goes on past a failing one: each line of text it wrote, and a row for each failure."""
+    folder = files.qualified(spark, output_dir or scratch_folder(spark, "customer_reports"))
+    launch = {"output": "", "results.dir": f"{folder}/results"}
+    result = run_job(spark, load_job(spark, "customer_reports", data_dir, folder).override(launch))
+    if not result.failed_statements:
+        result.check()
+    written = set(map(int, files.list_names(spark, f"{folder}/results"))) - set(result.failed_statements)
+    texts = {position: spark.read.text(f"{folder}/results/{position}") for position in written}
+    texts |= {position: spark.sql("SELECT string(NULL) AS value") for position in result.failed_statements}
+    rows = [lines.select(F.lit(position), F.lit(position in written), "value") for position, lines in texts.items()]
+    return reduce(DataFrame.union, rows).toDF("position", "succeeded", "line")
+
+
+def order_backlog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """An application without inputs makes a calendar, and one with three derives the open orders of each day."""
+    folder = files.qualified(spark, output_dir or scratch_folder(spark, "order_backlog"))
+    run_job(spark, load_job(spark, "calendar", None, folder).override({"output": f"{folder}/calendar"})).check()
+    return _result_of(spark, "order_backlog", data_dir, folder, {"input.calendar": f"{folder}/calendar"})
+
+
+def register_landed_events(spark: SparkSession, landing_dir: str, warehouse_dir: str, with_values: bool) -> None:
+    """Make the ``event_day=`` folders in ``landing_dir`` partitions of one table, where they lie.
+
+    Run it after every delivery, ``with_values`` once the folders have the column ``value``.
+    """
+    launch = {"hivevar.landing_dir": files.qualified(spark, landing_dir), "output": ""}
+    for name in ["landed_events_declare", *["landed_events_widen"] * with_values]:
+        run_job(spark, load_job(spark, name, None, warehouse_dir).override(launch)).check()
+
+
+def landed_event_summary(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Events and values per day and type in the table that ``register_landed_events`` keeps."""
+    return _result_of(spark, "landed_events_summary", None, warehouse_dir)
+
+
 def _covering_ranges(rows: DataFrame, time: str) -> list[tuple[date, date]]:
     """``BATCHES`` successive ranges of days, of similar length, that together cover every date of ``time``."""
     first, last = ((day or date.today()).toordinal() for day in rows.agg(F.min(time), F.max(time)).first())

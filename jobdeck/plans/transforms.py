@@ -1,6 +1,8 @@
-"""Transforms as a user would write them: the table, then the job's arguments as text, then its side files."""
+"""Transforms as a user would write them: the table or the session, the job's arguments as text, then named tables."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -26,3 +28,43 @@ def top_suppliers(volumes: DataFrame, places: str, *, supplier: DataFrame, natio
         .select("n_name", "ship_month", F.row_number().over(ranking).alias("place"), "s_suppkey", "quantity")
         .where(F.col("place") <= int(places))
     )
+
+
+def calendar(spark: SparkSession, first_day: str, last_day: str) -> DataFrame:
+    """Every ``day`` from the first to the last."""
+    first, last = date.fromisoformat(first_day), date.fromisoformat(last_day)
+    return spark.range((last - first).days + 1).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("day"))
+
+
+def order_backlog(spark: SparkSession, *, calendar: DataFrame, orders: DataFrame, lineitem: DataFrame) -> DataFrame:
+    """Per calendar day and priority, the orders placed that day and those that are not yet fully shipped.
+
+    An order adds one to the backlog when it is placed and takes it away when its last line ships. Only these changes
+    are summed up, so a long wait costs nothing, and a priority's window holds one row per day.
+    """
+    last_shipment = F.when(F.count("*") == F.count("l_shipdate"), F.max("l_shipdate").cast("date"))
+    shipments = lineitem.groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(last_shipment.alias("shipped"))
+    first_day, last_day = (F.lit(day).cast("date") for day in calendar.agg(F.min("day"), F.max("day")).first())
+    placed = F.col("o_orderdate").cast("date")
+
+    def change(day: Column, placements: int, step: int) -> Column:
+        return F.struct(day.alias("since"), F.lit(placements).alias("placements"), F.lit(step).alias("step"))
+
+    closed = F.when(F.isnotnull("shipped"), F.greatest("shipped", placed))
+    changes = F.array(change(first_day, 0, 0), change(placed, 1, 1), change(closed, 0, -1))
+    by_day = Window.partitionBy("o_orderpriority").orderBy("since")
+    return (
+        orders.where(placed.isNotNull())
+        .join(shipments, "o_orderkey", "left")
+        .select("o_orderpriority", F.inline(changes))
+        .where(F.col("since") <= last_day)
+        .groupBy("o_orderpriority", "since")
+        .agg(F.sum("placements").alias("placements"), F.sum("step").alias("step"))
+        .withColumn("open_orders", F.sum("step").over(by_day))
+        .withColumn("until", F.coalesce(F.lead("since").over(by_day) - 1, last_day))
+        .where(F.col("since") >= first_day)
+        .withColumn("day", F.explode(F.sequence("since", "until")))
+        .withColumn("placed_orders", F.when(F.col("day") == F.col("since"), F.col("placements")).otherwise(0))
+        .join(calendar, "day", "semi")
+        .select("day", "o_orderpriority", "placed_orders", "open_orders")
+    )

@@ -1,19 +1,25 @@
 """Every report returns what its plain SQL definition does."""
 
 import re
+import shutil
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from jobdeck.catalog import reports
+from jobdeck.catalog import keeps_tables, reports
 from jobdeck.definitions import definition, is_defined
 from jobdeck.jobs.environment import child_session
-from tests.helpers import UNUSUAL_SETTINGS, assert_matches_sql, plan_of
+from jobdeck.sources.scratch import scratch_folder
+from tests.awkward import awkward_tables
+from tests.helpers import UNUSUAL_SETTINGS, assert_matches_sql, plan_of, write_tables
 
 REPORTS = reports()
 SETTINGS = {"sample": {"spark.sql.ansi.enabled": "false"}, "awkward": UNUSUAL_SETTINGS, "empty": {}}
 CASES = [(name, tables) for name in REPORTS for tables in SETTINGS if is_defined(name) or tables == "empty"]
+CASES += [(name, "grown") for name, report in REPORTS.items() if is_defined(name) and keeps_tables(report)]
 
 
 def check(session, data_dir, name, tables):
@@ -24,6 +30,21 @@ def check(session, data_dir, name, tables):
         assert result.collect() == []
 
 
+def check_rerun(session, data_dir, name, folder):
+    """Run a job on every other row, let the rest arrive in new files, late, and run it again into the same place."""
+    output_dir, tables = scratch_folder(session, name), awkward_tables(seed=7)
+    for half in (0, 1):
+        delivery = {table: rows[half::2] for table, rows in tables.items()}
+        if name == "failure_alert_stream":
+            # This stream takes runs as a static table, which is complete from the start.
+            delivery["runs"] = [] if half else tables["runs"]
+        for table in Path(write_tables(folder / str(half), **delivery)).iterdir():
+            (folder / table.name).mkdir(exist_ok=True)
+            shutil.copy(table, folder / table.name / f"{half}.parquet")
+        result = REPORTS[name](session, str(folder), output_dir)
+    assert_matches_sql(result, data_dir, definition(name))
+
+
 def scalable(action):
     """Make an action refuse plans that pair up all rows or call Python for each."""
 
@@ -35,16 +56,22 @@ def scalable(action):
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, samples, awkward_dir, empty_dir):
+def checks(request, spark, samples, awkward_dir, empty_dir, tmp_path_factory):
     """The selected cases, started side by side, because one small report leaves most cores idle."""
     folders = {"sample": samples["sf0.01"], "awkward": awkward_dir, "empty": empty_dir}
     sessions = {tables: child_session(spark, settings) for tables, settings in SETTINGS.items()}
     selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+
+    def prepared(name, tables):
+        if tables == "grown":
+            return partial(check_rerun, sessions["empty"], awkward_dir, name, tmp_path_factory.mktemp(name))
+        return partial(check, sessions[tables], folders[tables], name, tables)
+
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
         patch.setattr(DataFrame, "checkpoint", scalable(DataFrame.checkpoint))
         patch.setattr(DataFrame, "collect", scalable(DataFrame.collect))
         patch.setattr(DataFrame, "write", property(scalable(DataFrame.write.fget)))
-        yield {case: pool.submit(check, sessions[case[1]], folders[case[1]], *case) for case in selected}
+        yield {case: pool.submit(prepared(*case)) for case in selected}
         pool.shutdown(cancel_futures=True)
 
 

@@ -20,6 +20,7 @@ from tests.helpers import assert_matches_sql, assert_rows, at, data_files, write
         plans.event_summary_backfill,
         plans.report_exports,
         plans.quality_gate,
+        plans.supplier_flags,
     ],
 )
 def test_a_rerun_doubles_nothing_with_or_without_the_earlier_catalog(spark, awkward_dir, tmp_path, job):
@@ -35,6 +36,33 @@ def test_a_partition_keeps_its_rows_if_the_overwrite_brings_none(spark, tmp_path
     assert {path.parent.name for path in data_files(tmp_path / "orders_by_status")} == {"status=O", "status=unknown"}
 
 
+def test_a_rerun_drops_the_partitions_of_statuses_that_are_gone(spark, tmp_path):
+    for status in "FP":
+        data_dir = write_tables(tmp_path / status, orders=[(1, 1, status, 5.0, None, None)])
+        assert_rows(plans.orders_by_status(spark, data_dir, str(tmp_path)), [(status, 1, 1, 5.0)])
+
+
+def test_only_a_decimal_number_in_one_whole_json_value_is_a_reading(spark, tmp_path):
+    readable = ['{"k": 60}', ' {"k": " +6e1 "} ', '{"k": ".6e2"}']
+    # Damaged on purpose.
+    others = ['{"k": 60} junk', '{"k":60}{"k":1}', '[{"k":60}]', '{"k":60}]']
+    others += ['{"k":"60d"}', '{"k":"60f"}', '{"k":"inf"}']
+    data_dir = write_tables(tmp_path, events=[(1, None, 1, "view", 60.0, props) for props in readable + others])
+    assert_rows(plans.daily_readings(spark, data_dir), [(None, 10, 7, 3, 3.0)])
+
+
+def test_landed_folders_are_registered_in_any_order_and_left_alone(spark, tmp_path):
+    landing = tmp_path / "landing"
+    for day, columns in [(2, ["'view' AS event_type"]), (1, ["'view' AS event_type", "2.5D AS value"])]:
+        spark.range(2).selectExpr(columns).write.parquet(f"{landing}/event_day=2024-01-0{day}")
+        landed = data_files(landing)
+        for _ in range(2):
+            plans.register_landed_events(spark, str(landing), str(tmp_path / "tables"), with_values=day == 1)
+    expected = [(date(2024, 1, 1), "view", 2, 2, 5.0), (date(2024, 1, 2), "view", 2, 0, None)]
+    assert_rows(plans.landed_event_summary(spark, str(tmp_path / "tables")), expected)
+    assert data_files(landing) == landed
+
+
 def test_a_failed_merge_leaves_the_snapshot_and_a_retry_counts_once(spark, tmp_path):
     orders = [(1, 7, "F", 1.0, None, None), (2, 7, "P", 2.0, at(days=0), None), (3, 7, None, 4.0, at(days=9), None)]
     data_dir = write_tables(tmp_path / "data", orders=orders, customer=[])
@@ -44,7 +72,8 @@ def test_a_failed_merge_leaves_the_snapshot_and_a_retry_counts_once(spark, tmp_p
     (tmp_path / "damaged.parquet").write_text("not a Parquet file")
 
     run_job(spark, first).check()
-    assert not run_job(spark, second.override({"input.orders": str(tmp_path / "damaged.parquet")})).succeeded
+    for table in ("orders", "customer"):
+        assert not run_job(spark, second.override({f"input.{table}": str(tmp_path / "damaged.parquet")})).succeeded
     assert_rows(plans.read_customer_snapshot(spark, str(tmp_path)), [(7, None, 2, 3.0, 2, "P")])
     for batch in (second, second, first):
         run_job(spark, batch).check()
