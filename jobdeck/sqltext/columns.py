@@ -12,15 +12,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobdeck.sources.scratch import materialize
-from jobdeck.sqltext.selects import STATEMENT_KEY, known_blocks, query_blocks, select_items
+from jobdeck.sqltext.selects import STATEMENT_KEY, known_blocks, named_blocks, query_blocks, select_items
 
 
 def column_lineage(scripts: DataFrame) -> DataFrame:
     """One row per script, written column and source column; a column made of constants has a null source.
 
-    ``derivation`` is ``copied`` if the value arrives unchanged and ``computed`` otherwise.
+    ``derivation`` is ``copied`` if the value arrives unchanged and ``computed`` otherwise. It is ``untraced``, with a
+    null source, where the way leads through something that is not followed, such as a bracketed join or a pivot.
     """
-    edges = materialize(_block_edges(materialize(query_blocks(scripts))))
+    edges = materialize(_block_edges(named_blocks(materialize(query_blocks(scripts)))))
     inner = edges.select(
         *STATEMENT_KEY,
         F.col("block").alias("source_block"),
@@ -32,14 +33,14 @@ def column_lineage(scripts: DataFrame) -> DataFrame:
     while not (nested := traces.where("source_block IS NOT NULL")).isEmpty():
         traces = materialize(_descend(nested, inner).select(edges.columns))
         finished = finished.union(traces.where("source_block IS NULL"))
+    derivation = F.when(F.col("untraced"), "untraced").when(F.some("computed"), "computed").otherwise("copied")
     # A block name is left as a source only where a bracket was never closed, and such a statement writes nothing.
     return (
         finished.where("source_table IS NULL OR source_table NOT LIKE '#%'")
-        .groupBy("script_id", "target_table", F.col("name").alias("target_column"), "source_table", "source_column")
-        .agg(
-            F.when(F.some("computed"), "computed").otherwise("copied").alias("derivation"),
-            F.every("ambiguous").alias("ambiguous"),
-        )
+        .withColumnRenamed("name", "target_column")
+        .groupBy("script_id", "target_table", "target_column", "source_table", "source_column", "untraced")
+        .agg(derivation.alias("derivation"), (F.every("ambiguous") | F.col("untraced")).alias("ambiguous"))
+        .drop("untraced")
     )
 
 
@@ -64,7 +65,7 @@ def _block_edges(blocks: DataFrame) -> DataFrame:
     column = F.substring_index(F.coalesce(within(F.col("relation")), mention), ".", 1)
     edges = (
         select_items(blocks)
-        .withColumn("mention", F.explode_outer("mentions"))
+        .withColumn("mention", F.explode_outer(F.when(~F.col("untraced"), F.col("mentions"))))
         .withColumn("lateral_view", F.get(generators, 0))
         .withColumn("mention", F.explode_outer(F.coalesce("lateral_view.inputs", F.array(mention))))
         .withColumn("candidates", candidates)
@@ -85,6 +86,7 @@ def _block_edges(blocks: DataFrame) -> DataFrame:
         F.when(is_subquery, "*").when(F.isnotnull("relation"), column).alias("source_column"),
         (F.col("computed") | F.isnotnull("lateral_view")).alias("computed"),
         F.coalesce((F.array_size("candidates") > 1) & (mention != "*"), F.lit(False)).alias("ambiguous"),
+        (F.col("untraced") | (mention.isNotNull() & F.isnull("relation"))).alias("untraced"),
     )
 
 
@@ -92,6 +94,7 @@ def _descend(traces: DataFrame, inner: DataFrame) -> DataFrame:
     """Replace each source that is a column of a block by that column's own sources."""
     wanted, inner_name = F.col("source_column"), F.col("inner.name")
     through_star = (inner_name == "*") & ~F.array_contains("offered", wanted)
+    passes_through = (inner_name == "*") & ~F.col("inner.untraced")
     return (
         traces.join(inner, [*STATEMENT_KEY, "source_block"])
         .where((wanted == inner_name) | (wanted == "*") | through_star)
@@ -100,9 +103,10 @@ def _descend(traces: DataFrame, inner: DataFrame) -> DataFrame:
                 "name": F.when(F.col("name") == "*", inner_name).otherwise(F.col("name")),
                 "source_table": F.col("inner.source_table"),
                 "source_block": F.col("inner.source_block"),
-                "source_column": F.when(inner_name == "*", wanted).otherwise(F.col("inner.source_column")),
+                "source_column": F.when(passes_through, wanted).otherwise(F.col("inner.source_column")),
                 "computed": F.col("computed") | F.col("inner.computed"),
                 "ambiguous": F.col("ambiguous") | F.col("inner.ambiguous"),
+                "untraced": F.col("inner.untraced"),
             }
         )
     )

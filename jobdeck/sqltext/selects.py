@@ -18,7 +18,9 @@ _CLAUSE_WORDS = "select|from|where|group|having|window|qualify|order|sort|distri
 _JOIN_WORDS = "on|using|join|inner|left|right|full|cross|natural|semi|anti|lateral|tablesample"
 _OPERATOR_WORDS = "and|or|not|in|is|like|rlike|regexp|between|div|case|when|then|else|distinct|interval|over|exists"
 _OTHER_WORDS = "end|null|true|false|from|where|asc|desc|unbounded|preceding|following|current_date|current_timestamp"
-_PHRASES = r"(?:partition|order)\s+by|(?:rows|range)\s+between|current\s+row|nulls\s+\w+|extract\s*\(\s*\w+|as\s+\w+"
+_PHRASES = (
+    r"(?:partition|order)\s+by|(?:rows|range)\s+between|current\s+row|extract\s*\(\s*\w+|(?:nulls|as|over)\s+\w+"
+)
 
 # A word, a placeholder or a backticked name; and a chain of those, or the name of a block.
 _NAME = rf"(?:(?:\w++|\$\{{[^}}]*+\}})++|{BACKTICKED})"
@@ -42,8 +44,17 @@ _RELATION = rf"(?:,|\b(semi\s+|anti\s+)?join\b)\s*({_DOTTED})(?:\s+(?:as\s+)?+(?
 # Groups: the generator's arguments, the view's alias, and its columns.
 _LATERAL_VIEW = r"\blateral\s+view\s+(?:outer\s+)?\w+\s*(\([^a-z]*\))\s*(\w+)\s+as\s+(\w+(?:\s*,\s*\w+)*)"
 
-# Groups: the name that a WITH clause gives, and the block.
-_NAMED_BLOCK = rf"({_NAME})\s+as\s*(#\d+)"
+# Groups: the name that a WITH clause gives, the names it gives to the columns, and the block.
+_NAMED_BLOCK = rf"({_NAME})(?:\s*\(([^()]*)\)\s*|\s+)as\s*(#\d+)"
+
+# What draws columns from places that are not followed: bracketed joins, table functions, inline tables and pivots.
+_OPAQUE_RELATION = rf"(?:,|\bjoin\b)\s*(?:lateral\b|(?:{_DOTTED}\s*)?\()|\b(?:pivot|unpivot|values)\b"
+
+# Groups: the name of a window, and its definition.
+_NAMED_WINDOW = r"(?:\bwindow\s|,)\s*(\w+)\s+as\s*(\([^a-z]*\))"
+
+# Group: the parameters of a lambda.
+_LAMBDA = r"(\w+|\([\w\s+]*\))\s*->"
 
 # Groups: an expression, and what may be its alias.
 _ALIAS = rf"(?s)\A(.*[\w)\]`])\s+(?:as\s+)?(?!(?:{_OTHER_WORDS})\z)(?!\d)({_NAME})\z"
@@ -93,57 +104,78 @@ def query_blocks(scripts: DataFrame) -> DataFrame:
     )
 
 
-def known_blocks(blocks: DataFrame) -> DataFrame:
-    """Per statement, its blocks under the names by which other blocks read them."""
-    given_names = blocks.withColumn("definition", F.explode(all_matches("text", _NAMED_BLOCK))).select(
+def named_blocks(blocks: DataFrame) -> DataFrame:
+    """Add the ``given_name`` under which other blocks read each block, and any ``given_columns`` that come with it."""
+    given = blocks.withColumn("definition", F.explode(all_matches("text", _NAMED_BLOCK))).select(
         *STATEMENT_KEY,
         _unquoted(F.regexp_extract("definition", _NAMED_BLOCK, 1)).alias("given_name"),
-        F.regexp_extract("definition", _NAMED_BLOCK, 2).alias("block"),
-    )
-    return (
-        blocks.join(given_names, [*STATEMENT_KEY, "block"], "left")
-        .groupBy(*STATEMENT_KEY)
-        .agg(F.collect_list(F.struct("ends", "block", F.coalesce("given_name", "block").alias("name"))).alias("known"))
+        _listed_names(F.regexp_extract("definition", _NAMED_BLOCK, 2)).alias("given_columns"),
+        F.regexp_extract("definition", _NAMED_BLOCK, 3).alias("block"),
     )
+    return blocks.join(given, [*STATEMENT_KEY, "block"], "left").withColumn("given_name", F.nvl("given_name", "block"))
+
+
+def known_blocks(blocks: DataFrame) -> DataFrame:
+    """Per statement, its ``named_blocks`` in one list."""
+    known = F.collect_list(F.struct("ends", "block", F.col("given_name").alias("name")))
+    return blocks.groupBy(*STATEMENT_KEY).agg(known.alias("known"))
 
 
 def select_items(blocks: DataFrame) -> DataFrame:
     """One row per item of a select list, with its ``name``, the columns it ``mentions`` and what it can see.
 
     ``target_table`` is set in the block that writes. The later branches of a union take it, and their names, from
-    the first.
+    the first. A star hides which column comes at which place, so where names are given by place, by a column list or
+    an earlier branch, each name from the star on gives an ``untraced`` row.
     """
-    item = F.col("item")
+    item, index, listed = F.col("item"), F.col("index"), F.col("listed")
     items = all_matches(F.regexp_extract("arm", _SELECT_LIST, 1), rf"(?:[^,`]++|{BACKTICKED})++")
     before_alias = F.regexp_replace(first_match(item, _ALIAS, 1), r"\s+as\z", "")
     is_aliased = ~before_alias.rlike(rf"\b(?:{_OPERATOR_WORDS}|interval\s+\d+)\z")
     is_plain = F.col("expression").rlike(_PLAIN_COLUMN)
-    column_list = all_matches(F.lower(F.regexp_extract("arm", _WRITE, 2)), rf"(?:\A|\+)\s*({_NAME})", 1)
-    name = F.coalesce(
-        F.when(~item.rlike(_STAR), F.get(column_list, "index")),
+    own_name = F.coalesce(
+        F.get(listed, index),
         F.when(is_aliased, F.regexp_extract(item, _ALIAS, 2)),
         F.when(is_plain, F.substring_index("expression", ".", -1)),
-        F.format_string("_c%s", "index"),
+        F.format_string("_c%s", index),
+    )
+    first_star = F.nullifzero(F.array_position(F.transform("items", lambda each: each.rlike(_STAR)), True)) - 1
+    whole_block = Window.partitionBy(*STATEMENT_KEY, "block")
+    leading = F.sort_array(F.collect_list(F.when(F.col("branch") == 0, F.struct("index", "name"))).over(whole_block))
+    is_later, leading_names = F.col("branch") > 0, F.col("leading.name")
+    given = F.when(F.size(listed) > 0, listed).when(is_later & (leading_names != F.array(F.lit("*"))), leading_names)
+    is_adrift = F.coalesce((index >= first_star) & given.isNotNull(), F.lit(False))
+    names = (
+        F.when(is_adrift, F.filter(given, lambda _, place: place >= index))
+        .when(is_later, F.array(F.coalesce(F.get(given, index), F.lit("*"))))
+        .otherwise(F.array("name"))
     )
 
     def as_in_first_branch(value: Column) -> Column:
-        same_place = Window.partitionBy(*STATEMENT_KEY, "block", "index").orderBy("branch")
-        return F.when(F.col("branch") == 0, value).otherwise(F.first(value).over(same_place))
+        return F.when(is_later, F.max(F.when(~is_later, value)).over(whole_block)).otherwise(value)
 
+    target_list = _listed_names(F.regexp_extract("arm", _WRITE, 2))
+    column_list = F.when(F.size(target_list) > 0, target_list).otherwise(F.col("given_columns"))
     return (
         _arms(blocks)
-        .select("*", F.posexplode(F.transform(items, strip_space)).alias("index", "item"))
+        .withColumn("items", F.transform(items, strip_space))
+        .withColumn("listed", as_in_first_branch(column_list))
+        .withColumn("target_table", as_in_first_branch(_unquoted(first_match("arm", _WRITE, 1))))
+        .select("*", F.posexplode("items").alias("index", "item"))
         .withColumn("expression", F.when(is_aliased, before_alias).otherwise(item))
+        .withColumn("name", _unquoted(own_name))
+        .withColumn("leading", leading)
         .select(
             *STATEMENT_KEY,
             "block",
             "ends",
             "relations",
             "lateral_views",
-            _mentions(F.col("expression")).alias("mentions"),
+            "target_table",
+            _item_mentions(F.col("expression"), F.col("windows")).alias("mentions"),
             (~is_plain).alias("computed"),
-            as_in_first_branch(_unquoted(first_match("arm", _WRITE, 1))).alias("target_table"),
-            as_in_first_branch(_unquoted(name)).alias("name"),
+            (is_adrift | F.col("is_opaque")).alias("untraced"),
+            F.explode(names).alias("name"),
         )
     )
 
@@ -153,12 +185,15 @@ def _arms(blocks: DataFrame) -> DataFrame:
     branches = F.posexplode(F.split("text", _SET_OPERATOR)).alias("branch", "text")
     bracketed_select = F.regexp_replace("text", r"(#\d+)\s*\z", " select * from $1")
     from_clause = F.concat(F.lit(","), F.regexp_extract("text", _FROM_CLAUSE, 1))
-    relations = all_matches(F.regexp_replace(from_clause, _LATERAL_VIEW, " "), _RELATION)
+    tables = F.regexp_replace(from_clause, _LATERAL_VIEW, " ")
+    pipes_through_program = F.regexp_extract("text", _SELECT_LIST, 1).rlike(r"\busing\b")
     return (
-        blocks.select(*STATEMENT_KEY, "block", "ends", branches)
+        blocks.select(*STATEMENT_KEY, "block", "ends", "given_columns", branches)
         .withColumn("text", F.when(F.col("text").rlike(_SELECT_LIST), F.col("text")).otherwise(bracketed_select))
-        .withColumn("relations", F.array_compact(F.transform(relations, _relation)))
+        .withColumn("relations", F.array_compact(F.transform(all_matches(tables, _RELATION), _relation)))
         .withColumn("lateral_views", F.transform(all_matches(from_clause, _LATERAL_VIEW), _lateral_view))
+        .withColumn("windows", all_matches("text", _NAMED_WINDOW))
+        .withColumn("is_opaque", tables.rlike(_OPAQUE_RELATION) | pipes_through_program)
         .withColumn("arm", F.explode(F.split("text", r"(?=\binsert\s)")))
     )
 
@@ -178,6 +213,20 @@ def _lateral_view(text: Column) -> Column:
     return F.struct(_mentions(arguments).alias("inputs"), F.concat(names, qualified).alias("outputs"))
 
 
+def _listed_names(bracketed_list: Column) -> Column:
+    return F.transform(all_matches(F.lower(bracketed_list), rf"(?:\A|\+)\s*({_NAME})", 1), _unquoted)
+
+
+def _item_mentions(expression: Column, windows: Column) -> Column:
+    """The columns in an expression and in the named windows that it uses, without the parameters of its lambdas."""
+    used = all_matches(F.lower(expression), r"\bover\s+(\w+)", 1)
+    own_windows = F.filter(windows, lambda window: F.array_contains(used, F.regexp_extract(window, _NAMED_WINDOW, 1)))
+    in_windows = F.transform(own_windows, lambda window: _mentions(F.regexp_extract(window, _NAMED_WINDOW, 2)))
+    parameters = all_matches(F.array_join(all_matches(F.lower(expression), _LAMBDA, 1), " "), r"\w+")
+    names = F.array_union(_mentions(expression), F.flatten(in_windows))
+    return F.filter(names, lambda name: ~F.array_contains(parameters, F.substring_index(name, ".", 1)))
+
+
 def _mentions(expression: Column) -> Column:
     """The column names in an expression, leaving out functions, keywords, types and numbers."""
     names = F.when(expression.rlike(_STAR), F.array(expression)).otherwise(all_matches(F.lower(expression), _COLUMN, 1))

@@ -1,6 +1,7 @@
 """Column lineage on statements whose answer was worked out by hand.
 
-An expectation reads ``target <- source`` for a copied column, ``<=`` for a computed one and ``<?`` for a guess.
+An expectation reads ``target <- source`` for a copied column, ``<=`` for a computed one, ``<?`` for a guess and
+``<!`` where the column is not traced.
 """
 
 from collections import defaultdict
@@ -63,6 +64,25 @@ CASES = {
         "d.t.id <- d.a.id",
         "d.t.word <= d.a.name",
     ],
+    "INSERT INTO d.t (o, p, q) SELECT x, * FROM (SELECT x, y FROM d.a) s": [
+        "d.t.o <- d.a.x",
+        "d.t.p <! None.None",
+        "d.t.q <! None.None",
+    ],
+    "WITH c (u) AS (SELECT x FROM d.a) INSERT INTO d.t SELECT u FROM c": ["d.t.u <- d.a.x"],
+    "INSERT INTO d.t SELECT a.x FROM (d.a a JOIN d.b b ON a.k = b.k) JOIN d.c c ON a.k = c.k": ["d.t.x <! None.None"],
+    "INSERT INTO d.t SELECT y FROM (SELECT * FROM d.a PIVOT (sum(v) FOR k IN (1 y))) p": ["d.t.y <! None.None"],
+    "INSERT INTO d.t SELECT transform(arr, e -> e.f + step) AS v, filter(arr, (e, i) -> i > 0) w FROM d.a": [
+        "d.t.v <= d.a.arr",
+        "d.t.v <= d.a.step",
+        "d.t.w <= d.a.arr",
+    ],
+    "INSERT INTO d.t SELECT sum(x) OVER w FROM d.a WINDOW v AS (ORDER BY z), w AS (PARTITION BY k)": [
+        "d.t._c0 <= d.a.x",
+        "d.t._c0 <= d.a.k",
+    ],
+    "INSERT INTO d.t SELECT x FROM d.a UNION ALL SELECT * FROM d.b": ["d.t.x <- d.a.x", "d.t.x <! None.None"],
+    "INSERT INTO d.t SELECT * FROM d.a UNION ALL SELECT * FROM d.b": ["d.t.* <- d.a.*", "d.t.* <- d.b.*"],
 }
 
 
@@ -72,7 +92,8 @@ def traced(spark):
     scripts.append((99, "p", "0", at(days=-1), "INSERT INTO d.superseded SELECT x FROM d.a"))
     found = defaultdict(list)
     for row in column_lineage(frame(spark, "sql_scripts", scripts)).collect():
-        arrow = "<?" if row.ambiguous else {"copied": "<-", "computed": "<="}[row.derivation]
+        arrow = {"copied": "<-", "computed": "<=", "untraced": "<!"}[row.derivation]
+        arrow = "<?" if row.ambiguous and row.source_table else arrow
         found[row.script_id].append(
             f"{row.target_table}.{row.target_column} {arrow} {row.source_table}.{row.source_column}"
         )
