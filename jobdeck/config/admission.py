@@ -31,6 +31,12 @@ def memory_limit_audit(runs: DataFrame, props: DataFrame, limits: DataFrame) ->
     return sized.select("run_id", "xms_bytes", "xmx_bytes", F.coalesce(_heap_fault(), F.lit("ok")).alias("verdict"))
 
 
+def admitted_runs(runs: DataFrame, props: DataFrame, limits: DataFrame) -> DataFrame:
+    """The SQL runs that break no rule."""
+    sql_runs = _with_heap(with_properties(runs.where(is_sql_run()), props, _HEAP_KEYS | _SOURCE_KEYS), limits)
+    return sql_runs.where(F.coalesce(_heap_fault(), _source_fault()).isNull()).select(runs.columns)
+
+
 def admission_decisions(runs: DataFrame, props: DataFrame, limits: DataFrame, fallbacks: DataFrame) -> DataFrame:
     """Per SQL run, the first rule it breaks, or else its source, connection and label. Passwords are never read."""
     sql_runs = (

@@ -5,7 +5,7 @@ Jobs that write tables put them under ``output_dir``, or in a scratch folder if
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobdeck.config import admission, changes, inventory, job_files, launch, settings, variables
+from jobdeck.config import admission, changes, inventory, job_files, launch, rendering, settings, variables
 from jobdeck.history.queries import decided_runs
 from jobdeck.sources.scratch import scratch_folder
 from jobdeck.sources.tables import read_table, read_tables, replace_table
@@ -100,3 +100,8 @@ def undefined_variables(spark: SparkSession, data_dir: str) -> DataFrame:
 def variable_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final value of every run's variables."""
     return variables.variable_resolution(read_table(spark, data_dir, "run_props"))
+
+
+def rendered_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SQL text that each run sent, with variables filled in and passwords masked."""
+    return rendering.rendered_sql(*read_tables(spark, data_dir, "runs", "run_props", "sql_scripts", "memory_limits"))

@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobdeck.config.settings import with_properties
+from jobdeck.config.sources import sql_sources
 from jobdeck.functions.properties import SETTING_PREFIX, VARIABLE_PREFIX
-from jobdeck.functions.runs import is_sql_run
+from jobdeck.functions.runs import LABEL_SETTING
 from jobdeck.functions.sql_text import PLACEHOLDER, placeholder_key
-from jobdeck.functions.values import all_matches, joined_in_order, non_empty, without_prefix
-from jobdeck.operators.graphs import dependency_profile
-from jobdeck.operators.ordered import version_in_force
-from jobdeck.operators.skew import optional_lookup
+from jobdeck.functions.values import all_matches, joined_in_order, without_prefix
+from jobdeck.operators.graphs import dependency_depths
+from jobdeck.operators.skew import optional_lookup, spread_join
 from jobdeck.sources.scratch import materialize
 
-# SET hivevar:name= defines a variable and SET name= a setting. The groups are the namespace and the name.
-_ASSIGNMENT = r"(?<!\w)(?i:SET)\s++(hivevar:)?([A-Za-z0-9_.]++)\s*+="
+# The property that always holds the run's label.
+LABEL_KEY = SETTING_PREFIX + LABEL_SETTING
+
+# SET hivevar:name= defines a variable and SET [hiveconf:]name= a setting. The groups are hivevar: and the name.
+_ASSIGNMENT = r"(?<!\w)(?i:SET)\s++(?:(hivevar:)|hiveconf:)?([A-Za-z0-9_.]++)\s*+="
 
 # While values are expanded, a dollar sign that starts no placeholder is written like this. Joining two pieces can
 # then never form a new placeholder.
@@ -24,39 +26,27 @@ _PLAIN_DOLLAR = "$_"
 def undefined_variables(runs: DataFrame, props: DataFrame, scripts: DataFrame) -> DataFrame:
     """Per SQL run, the properties that its text needs but that neither the run nor an earlier ``SET`` defines.
 
-    The text is the inline query, else the version of the script that was current when the run started. Each script
-    version is scanned once, however many runs use it.
+    The run's label is always defined. Each script version is scanned once, however many runs use it.
     """
-    sources = materialize(
-        with_properties(runs.where(is_sql_run()), props, {"query": "query", "script_path": "script"}).select(
-            "run_id", "project", "started_at", "script_path", non_empty("query").alias("query")
-        )
-    )
-    scripted = version_in_force(
-        sources.where("query IS NULL AND script_path IS NOT NULL").drop("query"),
-        scripts,
-        ["project", "script_path"],
-        at="started_at",
-        since="uploaded_at",
-        version_id="script_id",
-    )
-    from_scripts = optional_lookup(scripted, _needed_properties(scripts, "script_id", "body"), "script_id")
-    needed = _needed_properties(sources, "run_id", "query").union(
-        from_scripts.where("prop_key IS NOT NULL").select("run_id", "prop_key", "occurrences")
-    )
-    return needed.join(_definitions(props).select("run_id", "prop_key").distinct(), ["run_id", "prop_key"], "anti")
+    sources = sql_sources(runs, props, scripts)
+    scripted = sources.where("script_id IS NOT NULL").select("run_id", "script_id")
+    in_scripts = materialize(_needed_properties(scripts, "script_id", "body"))
+    from_scripts = spread_join(scripted, in_scripts, ["script_id"], "inner", spread_by="run_id").drop("script_id")
+    needed = _needed_properties(sources, "run_id", "query").unionByName(from_scripts)
+    defined = definitions(props).select("run_id", "prop_key").distinct()
+    return needed.where(F.col("prop_key") != LABEL_KEY).join(defined, ["run_id", "prop_key"], "anti")
 
 
 def variable_resolution(props: DataFrame) -> DataFrame:
     """Every run's variables with their placeholders expanded, or the status ``cycle`` or ``undefined``."""
-    nodes = materialize(_definitions(props).distinct().withColumnRenamed("prop_key", "node"))
+    nodes = materialize(definitions(props).distinct().withColumnRenamed("prop_key", "node"))
     uses = nodes.withColumn("placeholder", F.explode(all_matches("prop_value", PLACEHOLDER))).select(
         "run_id", F.col("node").alias("src"), placeholder_key("placeholder").alias("dst")
     )
     status = F.when(F.col("loops"), "cycle").when(F.col("dangles"), "undefined").otherwise("ok")
     guarded = F.regexp_replace("prop_value", rf"(?!{PLACEHOLDER})\$", rf"\{_PLAIN_DOLLAR}")
     values = materialize(
-        dependency_profile(nodes, uses, ["run_id"]).select(
+        dependency_depths(nodes, uses, ["run_id"]).select(
             "run_id", "node", status.alias("status"), "depth", F.when(F.isnotnull("depth"), guarded).alias("text")
         )
     )
@@ -73,7 +63,8 @@ def variable_resolution(props: DataFrame) -> DataFrame:
     )
 
 
-def _definitions(props: DataFrame) -> DataFrame:
+def definitions(props: DataFrame) -> DataFrame:
+    """The properties that placeholders can name."""
     return props.where(F.col("prop_key").startswith(VARIABLE_PREFIX) | F.col("prop_key").startswith(SETTING_PREFIX))
 
 

@@ -1,10 +1,10 @@
 """Which warehouse tables feed which, according to the current version of every script."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobdeck.functions.sql_text import STATEMENT, blank_comments, replace_literals
-from jobdeck.functions.values import all_matches, ascii_lower
+from jobdeck.functions.values import ColumnOrName, all_matches, ascii_lower
 from jobdeck.operators.graphs import shortest_paths
 
 _TABLE = r"\s+(\w+\.\w+)"
@@ -13,27 +13,41 @@ _TARGET = rf"(?<!\w)(?:{_WRITES}){_TABLE}"
 _SOURCE = rf"(?<!\w)(?:from|join){_TABLE}"
 
 
+def current_scripts(scripts: DataFrame) -> DataFrame:
+    """The latest upload of each script."""
+    latest = F.max(F.struct("uploaded_at", "script_id", "body")).alias("latest")
+    return scripts.groupBy("project", "script_path").agg(latest).select("project", "script_path", "latest.*")
+
+
 def current_statements(scripts: DataFrame, literal_as: str = " ") -> DataFrame:
     """``script_id``, ``piece`` and ``statement`` for the latest upload of each script, without comments or literals."""
-    latest = scripts.groupBy("project", "script_path").agg(
-        F.max(F.struct("uploaded_at", "script_id", "body")).alias("latest")
-    )
-    statements = all_matches(replace_literals(blank_comments("latest.body"), literal_as), STATEMENT)
-    return latest.select("latest.script_id", F.posexplode(statements).alias("piece", "statement"))
+    statements = all_matches(replace_literals(blank_comments("body"), literal_as), STATEMENT)
+    return current_scripts(scripts).select("script_id", F.posexplode(statements).alias("piece", "statement"))
 
 
 def table_lineage(scripts: DataFrame) -> DataFrame:
     """The distinct pairs of a table that a statement reads and one that it writes. Only ``schema.table`` counts."""
     return (
         current_statements(scripts)
-        .withColumn("statement", F.replace(ascii_lower("statement"), F.lit("`")))
-        .withColumn("targets", F.array_distinct(all_matches("statement", _TARGET, 1)))
-        .withColumn("source_table", F.explode(F.array_distinct(all_matches("statement", _SOURCE, 1))))
+        .withColumn("statement", _plain_names("statement"))
+        .withColumn("targets", _tables("statement", _TARGET))
+        .withColumn("source_table", F.explode(_tables("statement", _SOURCE)))
         .select("script_id", "source_table", F.explode("targets").alias("target_table"))
         .distinct()
     )
 
 
+def table_access(sql: ColumnOrName) -> Column:
+    """A struct of the tables that any statement of a text ``reads`` and ``writes``. Null without text."""
+
+    def access(code: Column) -> Column:
+        return F.struct(_tables(code, _SOURCE).alias("reads"), _tables(code, _TARGET).alias("writes"))
+
+    cleaned = _plain_names(replace_literals(blank_comments(sql), " "))
+    # Passing the text through a lambda binds it to a name, so that it is cleaned once.
+    return F.get(F.transform(F.array_compact(F.array(cleaned)), access), 0)
+
+
 def lineage_closure(scripts: DataFrame) -> DataFrame:
     """Every table that a change in another table reaches, how many steps away it is, and whether it feeds back."""
     paths = shortest_paths(table_lineage(scripts).selectExpr("source_table AS src", "target_table AS dst"))
@@ -41,3 +55,11 @@ def lineage_closure(scripts: DataFrame) -> DataFrame:
     return paths.join(ways_back, ["src", "dst"], "left").selectExpr(
         "src AS source_table", "dst AS downstream_table", "hops", "returns IS NOT NULL AS in_cycle"
     )
+
+
+def _plain_names(code: ColumnOrName) -> Column:
+    return F.replace(ascii_lower(code), F.lit("`"))
+
+
+def _tables(code: ColumnOrName, pattern: str) -> Column:
+    return F.array_distinct(all_matches(code, pattern, 1))

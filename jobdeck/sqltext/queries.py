@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobdeck.sources.tables import read_table, read_tables
-from jobdeck.sqltext import columns, lineage, statements
+from jobdeck.sqltext import columns, dependencies, lineage, statements
 
 
 def sql_statement_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +29,13 @@ def lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source columns behind each column that the current scripts write."""
     return columns.column_lineage(read_table(spark, data_dir, "sql_scripts"))
+
+
+def stale_input_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SQL runs that started while the last load of a table they read had failed or was still going."""
+    return dependencies.stale_input_runs(*read_tables(spark, data_dir, "runs", "run_props", "sql_scripts"))
+
+
+def undeclared_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SQL jobs that read a table without waiting for the job that writes it."""
+    return dependencies.undeclared_dependencies(*read_tables(spark, data_dir, "job_files", "sql_scripts", "flow_edges"))

@@ -96,18 +96,33 @@ def fingerprint(query: str) -> str:
     return re.sub(r"\?( *, *\?)+", "?", re.sub(r"(?a)\s+", " ", text).strip(" "))
 
 
+def tables_by_statement(sql: str | None) -> list[tuple[set[str], set[str]]]:
+    """The sources and the targets of each statement."""
+    writes = "insert into|insert into table|insert overwrite table|create table|create table if not exists"
+    found = []
+    for statement in statements(sql, blanked=("comment", "literal")):
+        text = re.sub(r"(?a)\s+", " ", statement.replace("`", "").translate(_TO_LOWER))
+        found.append([set(re.findall(rf"(?a)\b(?=(?:{words}) (\w+\.\w+))", text)) for words in ("from|join", writes)])
+    return found
+
+
+def reads_and_writes(sql: str | None) -> list[set[str]]:
+    return [set().union(*(tables[side] for tables in tables_by_statement(sql))) for side in (0, 1)]
+
+
+def latest_uploads(uploads: list[dict], upload_id: str, *key: str) -> dict[tuple, dict]:
+    in_order = sorted(uploads, key=lambda upload: (upload["uploaded_at"], upload[upload_id]))
+    return {tuple(upload[column] for column in key): upload for upload in in_order}
+
+
 def table_edges(scripts: list[dict]) -> set[tuple[int, str, str]]:
-    in_order = sorted(scripts, key=lambda script: (script["uploaded_at"], script["script_id"]))
-    edges = set()
-    for script in {(script["project"], script["script_path"]): script for script in in_order}.values():
-        for statement in statements(script["body"], blanked=("comment", "literal")):
-            text = re.sub(r"(?a)\s+", " ", statement.replace("`", "").translate(_TO_LOWER))
-            writes = "insert into|insert into table|insert overwrite table|create table|create table if not exists"
-            targets, sources = (
-                re.findall(rf"(?a)\b(?=(?:{words}) (\w+\.\w+))", text) for words in (writes, "from|join")
-            )
-            edges |= {(script["script_id"], source, target) for source in sources for target in targets}
-    return edges
+    return {
+        (script["script_id"], source, target)
+        for script in latest_uploads(scripts, "script_id", "project", "script_path").values()
+        for sources, targets in tables_by_statement(script["body"])
+        for source in sources
+        for target in targets
+    }
 
 
 def distances(edges) -> dict[tuple, int]:
@@ -128,9 +143,9 @@ def distances(edges) -> dict[tuple, int]:
 def undefined_in(text: str, props: dict[str, str]) -> Counter:
     missing = Counter()
     for use in _PLACEHOLDER.finditer(text):
-        namespace = "" if use[1] == "hiveconf:" else "hivevar:"
+        namespace = "(?:hiveconf:)?" if use[1] == "hiveconf:" else "hivevar:"
         assigned = re.search(rf"(?a)\b[Ss][Ee][Tt]\s+{namespace}{re.escape(use[2])}\s*=", text[: use.start()])
-        if not assigned and _key_of(use) not in props:
+        if not assigned and _key_of(use) not in {*props, "hiveconf.mapred.job.name"}:
             missing[_key_of(use)] += 1
     return missing
 
@@ -149,6 +164,28 @@ def resolve(key: str, props: dict[str, str], within: tuple[str, ...] = ()) -> tu
     return "ok", _PLACEHOLDER.sub(lambda use: parts[use[0]][1], props[key]), depth
 
 
+def render(text: str | None, props: dict[str, str]) -> tuple[str, str | None]:
+    """The status and the filled-in, masked statements of a text."""
+    values, statuses, sent = dict(props), set(), []
+
+    def fill(use: re.Match) -> str:
+        status, value, _ = resolve(_key_of(use), values)
+        statuses.add(status)
+        return value if status == "ok" else use[0]
+
+    for statement in statements(text):
+        sent.append(_PLACEHOLDER.sub(fill, statement))
+        head, equals, value = sent[-1].partition("=")
+        if equals and re.match(r"(?ai)set\s", head):
+            name = head[3:].strip(string.whitespace)
+            namespace = "hivevar" if name.startswith("hivevar:") else "hiveconf"
+            values[f"{namespace}.{name.removeprefix(f'{namespace}:').strip()}"] = value.strip(string.whitespace)
+    joined = ";\n".join(sent)
+    for password in filter(None, [props.get("passowrd"), props.get("password")]):
+        joined = joined.replace(password, "***")
+    return (min(statuses - {"ok"}, default="ok"), joined) if sent else ("no_text", None)
+
+
 def _key_of(use: re.Match) -> str:
     return ("hiveconf." if use[1] == "hiveconf:" else "hivevar.") + use[2]
 

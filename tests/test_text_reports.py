@@ -3,6 +3,7 @@
 import random
 import re
 from collections import defaultdict
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,14 +11,16 @@ from pyspark.sql import functions as F
 from jobdeck.config import queries as config
 from jobdeck.config.inventory import KNOWN_KEYS, KNOWN_PREFIXES
 from jobdeck.config.job_files import file_properties
-from jobdeck.config.variables import variable_resolution
+from jobdeck.config.variables import LABEL_KEY, variable_resolution
+from jobdeck.definitions import definition
+from jobdeck.functions.runs import JOB
 from jobdeck.functions.sql_text import mask_constants, split_statements
 from jobdeck.functions.values import ascii_lower
 from jobdeck.jobs.sql import split_script
 from jobdeck.sqltext import queries as sqltext
-from tests import brute_force
+from tests import brute_force, helpers
 from tests.awkward import properties_text, sql_text
-from tests.helpers import assert_rows, frame, records
+from tests.helpers import assert_rows, at, frame, records, run_sql, write_tables
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -78,19 +81,113 @@ def test_unknown_prop_keys(spark, data_dir):
     assert_rows(config.unknown_prop_keys(spark, data_dir), expected)
 
 
-def test_undefined_variables(spark, data_dir):
+def sql_runs_with_text(data_dir):
+    """Each SQL run with its properties, the id of its script and its text."""
     scripts = defaultdict(list)
     for script in records(data_dir, "sql_scripts"):
         scripts[script["project"], script["script_path"]].append(script)
-    expected = []
     for run, props in runs_with_props(data_dir, "sql"):
         script = latest_upload(scripts[run["project"], props.get("script")], run, "script_id") or {}
-        text = props.get("query") or script.get("body") or ""
-        expected += [(run["run_id"], *missing) for missing in brute_force.undefined_in(text, props).items()]
+        source = {"body": props["query"]} if props.get("query") else script
+        yield run, props, source.get("script_id"), source.get("body")
+
+
+def test_undefined_variables(spark, data_dir):
+    expected = [
+        (run["run_id"], *missing)
+        for run, props, _, text in sql_runs_with_text(data_dir)
+        for missing in brute_force.undefined_in(text or "", props).items()
+    ]
     assert expected
     assert_rows(config.undefined_variables(spark, data_dir), expected)
 
 
+def test_rendered_sql(spark, data_dir):
+    decisions = run_sql(data_dir, definition("sql_run_admission"))[1]
+    labels = {run_id: label for run_id, decision, *_, label in decisions if decision == "admitted"}
+    expected = [
+        (run["run_id"], script_id, *brute_force.render(text, {**props, LABEL_KEY: labels[run["run_id"]]}))
+        for run, props, script_id, text in sql_runs_with_text(data_dir)
+        if run["run_id"] in labels
+    ]
+    assert {row[2] for row in expected} >= {"ok", "undefined", "no_text"}
+    assert_rows(config.rendered_sql(spark, data_dir), expected)
+
+
+def test_an_assignment_changes_what_later_placeholders_mean(spark, tmp_path):
+    # The password is made up for the test.
+    query = """
+        SELECT ${a}; set hivevar:b = ${hiveconf:mapred.job.name};
+        SET hiveconf:c=made.up; SELECT ${a}, '${hiveconf:c}'"""
+    props = {"query": query, "password": "made.up"}
+    props |= {"hivevar.a": "<${v0}>", "hivevar.v3000": "${b}", "hivevar.b": "${a}"}
+    props |= {f"hivevar.v{link}": f"${{v{link + 1}}}" for link in range(3000)}
+    rows = [(1, *pair) for pair in props.items()]
+    data_dir = write_tables(tmp_path, runs=[helpers.run(1)], run_props=rows, sql_scripts=[], memory_limits=[])
+    sent = "SELECT ${a};\nset hivevar:b = azk_p_f_1.0;\nSET hiveconf:c=***;\nSELECT <azk_p_f_1.0>, '***'"
+    assert_rows(config.rendered_sql(spark, data_dir), [(1, None, "cycle", sent)])
+    assert_rows(config.undefined_variables(spark, data_dir), [])
+
+
+def test_stale_input_runs(spark, data_dir):
+    access = [(run, *brute_force.reads_and_writes(text)) for run, _, _, text in sql_runs_with_text(data_dir)]
+    expected = []
+    for reader, reads, own in access:
+        start = reader["started_at"]
+        for table in reads - own:
+            loads = [run for run, _, writes in access if table in writes]
+            good = [end for run in loads if run["exit_code"] == 0 and (end := run["ended_at"]) and end <= start]
+            if earlier := [run for run in loads if run["started_at"] < start]:
+                writer = max(earlier, key=lambda run: (run["started_at"], run["run_id"]))
+                is_unfinished = writer["ended_at"] is None or writer["ended_at"] > start
+                if is_unfinished or writer["exit_code"]:
+                    reason = "unfinished" if is_unfinished else "failed"
+                    expected.append((reader["run_id"], table, writer["run_id"], reason, max(good, default=None)))
+    assert expected
+    assert_rows(sqltext.stale_input_runs(spark, data_dir), expected)
+
+
+@pytest.fixture
+def tangled_flows(tmp_path):
+    rng = random.Random(4)
+    jobs = [(project, flow, job) for project in "pq" for flow in "fg" for job in "abcdef"]
+
+    def sql():
+        return "insert into s.t{} select * from s.t{}; select 1 from s.t{}".format(*rng.choices(range(4), k=3))
+
+    def body():
+        scripted = ["type=sql\nquery=\nscript=0"] * 3
+        return rng.choice([None, "type=spark\nscript=0", f"type=sql\nquery={sql()}", *scripted])
+
+    return write_tables(
+        tmp_path,
+        job_files=[(number, *rng.choice(jobs), at(days=number % 2), body()) for number in range(70)],
+        sql_scripts=[(number, "p", "0", at(days=number % 2), sql()) for number in range(3)],
+        flow_edges=[(*rng.choice(jobs), rng.choice([*"abcdefx", None])) for _ in range(30)],
+    )
+
+
+def test_undeclared_dependencies(spark, samples, tangled_flows, tiny_blocks):
+    reasons = set()
+    for data_dir in (samples["sf0.01"], tangled_flows):
+        scripts = brute_force.latest_uploads(records(data_dir, "sql_scripts"), "script_id", "project", "script_path")
+        access = {}
+        for job, file in brute_force.latest_uploads(records(data_dir, "job_files"), "file_id", *JOB).items():
+            if (props := brute_force.parse_properties(file["body"]) or {}).get("type") == "sql":
+                script = scripts.get((job[0], props.get("script")), {})
+                access[job] = brute_force.reads_and_writes(props.get("query") or script.get("body"))
+        edges = [tuple(edge.values()) for edge in records(data_dir, "flow_edges")]
+        waits = brute_force.distances((edge[:3], (*edge[:2], edge[3])) for edge in edges)
+        expected = []
+        for reader, writer in set(permutations(access, 2)) - waits.keys():
+            in_flow = "reversed" if (writer, reader) in waits else "unordered"
+            reason = in_flow if reader[:2] == writer[:2] else "other_flow"
+            expected += [(*reader, table, *writer, reason) for table in access[reader][0] & access[writer][1]]
+        assert_rows(sqltext.undeclared_dependencies(spark, data_dir), expected)
+        reasons |= {row[-1] for row in expected}
+    assert reasons == {"other_flow", "reversed", "unordered"}
+
+
 def test_variable_resolution(spark, data_dir):
     expected = [
         (run_id, key.removeprefix("hivevar."), *brute_force.resolve(key, props))
