@@ -1,6 +1,6 @@
 """Encode a corpus with a byte-level BPE tokenizer file, and decode it again.
 
-Token ids travel as one binary value per document, little-endian unsigned 32-bit integers, as training loaders read them.
+A document's token ids are one binary value of little-endian unsigned 32-bit integers, as training loaders read them.
 """
 
 import codecs

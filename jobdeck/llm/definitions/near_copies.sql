@@ -1,9 +1,7 @@
 -- uses: document_words
 WITH RECURSIVE shingles AS (
-  SELECT DISTINCT doc_id,
-         unnest([array_to_string(lowered[place:place + 4], ' ') FOR place IN range(1, greatest(len(lowered) - 3, 2))]) AS shingle
-  FROM document_words
-  WHERE len(lowered) > 0
+  SELECT DISTINCT doc_id, unnest([array_to_string(lowered[place:place + 4], ' ') FOR place IN places]) AS shingle
+  FROM (SELECT *, range(1, greatest(len(lowered) - 3, 2)) AS places FROM document_words WHERE len(lowered) > 0)
 ), sized AS (
   SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
 ), links AS (

@@ -2,8 +2,9 @@
 WITH placed AS (
   SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS size FROM document_words
 ), windows AS (
-  SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 34 FOLLOWING) AS run
+  SELECT *, string_agg(word, ' ') OVER ahead AS run
   FROM placed
+  WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
 ), starts AS (
   SELECT *, place + 34 <= size AND count(*) OVER (PARTITION BY run) > 1 AS repeats FROM windows
 ), covered AS (

@@ -35,7 +35,7 @@ def exact_duplicates(docs: DataFrame, ignore: str | None = WHITE_SPACE, hash_bit
         best = F.min(F.struct((-F.col("chars")).alias("shortness"), "doc_id"))["doc_id"]
         groups = store(members.groupBy("hash", "content").agg(best.alias("keep_id"), F.count("*").alias("group_size")))
         compared = spread_join(members, groups, ["hash", "content"], "inner", "doc_id").drop("chars", "content")
-        alone = hashes.join(suspects, "doc_id", "anti").withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1)})
+        alone = hashes.join(suspects, "doc_id", "anti").selectExpr("*", "doc_id AS keep_id", "1 AS group_size")
         kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
         verdicts = compared.unionByName(alone).select("doc_id", "keep_id", "group_size", kept, "text_sha256")
         return lasting_table(verdicts, "exact-duplicates")

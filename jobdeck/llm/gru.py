@@ -118,7 +118,7 @@ class Gru:
         return _Trace(embedded, carried, before, recalled, gates, after)
 
     def _predict(self, weights: Weights, states: np.ndarray, targets: np.ndarray, slopes: Weights | None = None):
-        """The log probability of each target. With ``slopes``, fills in those of the output layer and gives the states'."""
+        """Each target's log probability. With ``slopes``, fill in the output layer's and return the states'."""
         classes, members = np.divmod(targets.ravel(), self.classes)
         order = np.argsort(classes, kind="stable")
         unsorted = np.empty_like(order)

@@ -84,7 +84,8 @@ def score_documents(
         counts = store(partial_counts.groupBy("key").agg(F.sum("count").alias("count")))
         vocabulary = _vocabulary(counts, broadcast_words)
         encode = partial(_encode, vocabulary=docs.sparkSession.sparkContext.broadcast(vocabulary))
-        encoded = store(map_batches(texts, encode, _ENCODED).withColumn("row", F.monotonically_increasing_id()), "phase")
+        numbered = map_batches(texts, encode, _ENCODED).withColumn("row", F.monotonically_increasing_id())
+        encoded = store(numbered, partition_by=["phase"])
 
         model, updates = Gru.starting_from(vocabulary.masses, hidden), 0.0
         for number in range(phases):

@@ -40,7 +40,8 @@ class MergeTransducer:
         self._id_count = max(vocabulary.values()) + 1
         self._inner = np.array([vocabulary[letter] for letter in alphabet], np.int32)
         self._final = np.array([vocabulary[letter + word_end] for letter in alphabet], np.int32)
-        self._pairs = pd.Index([vocabulary[left] * self._id_count + vocabulary[right] for left, right in merges], "int64")
+        pairs = [vocabulary[left] * self._id_count + vocabulary[right] for left, right in merges]
+        self._pairs = pd.Index(pairs, np.int64)
         self._merged = np.array([vocabulary[left + right] for left, right in merges], np.int32)
         self._widths = np.ones(self._id_count, np.int64)
         for left, right in merges:

@@ -15,7 +15,7 @@ _NOTHING = -1
 
 
 def cut_pieces(encoded: DataFrame, capacity: int, end_id: int) -> DataFrame:
-    """End each document's ``token_ids`` with ``end_id`` and cut those longer than ``capacity`` into pieces of that size.
+    """End each document's ``token_ids`` with ``end_id``, and cut them after every ``capacity`` ids.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and the piece's ``token_ids``. A document without tokens, or
     with null ones, is one piece that holds only the end.
@@ -60,7 +60,8 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = 16_384, max_sweep
         order = np.argsort(bins, kind="stable")
         bins, before = bins[order], offsets_of(lengths[order])[:-1]
         offsets = before - before[np.searchsorted(bins, bins)]
-        return pa.table({"row": shard["row"].take(order), "sequence_id": bins * shards + key[0].as_py(), "offset": offsets})
+        sequence_ids = bins * shards + key[0].as_py()
+        return pa.table({"row": shard["row"].take(order), "sequence_id": sequence_ids, "offset": offsets})
 
     places = (
         rows.select("row", F.col("piece.length").cast("long").alias("length"))

@@ -3,7 +3,7 @@
 import io
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache, partial
 from pathlib import Path
@@ -44,7 +44,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[list]],
 
 @contextmanager
 def work_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
-    """Gives ``store(rows, *partition_by)``, which writes a table to shared storage for the length of the block."""
+    """Gives ``store(rows)``, which writes a table to shared storage for the length of the block."""
     with staging_folder(spark, shared_folder(spark), purpose) as folder:
         yield partial(_store, folder)
 
@@ -79,7 +79,7 @@ def _ship_once(context: SparkContext) -> None:
     context.addPyFile(files.qualified(spark, path))
 
 
-def _store(folder: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+def _store(folder: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
     with scoped_settings(rows.sparkSession, _RELEASE_SHUFFLES):
         rows.write.parquet(path, partitionBy=list(partition_by))

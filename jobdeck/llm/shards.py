@@ -33,7 +33,8 @@ def search_shards(index: DataFrame, queries: DataFrame, search: Search, schema:
     )
     # Searching costs far more than the shuffled bytes suggest, so the partitions must not be merged by their size.
     tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return map_batches(both.repartition(tasks, "shard").sortWithinPartitions("shard", "is_query"), search_partition, schema)
+    dealt = both.repartition(tasks, "shard").sortWithinPartitions("shard", "is_query")
+    return map_batches(dealt, search_partition, schema)
 
 
 def _slices(batches: Batches) -> Iterator[tuple[tuple, pa.RecordBatch]]:

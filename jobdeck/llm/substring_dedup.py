@@ -122,18 +122,17 @@ def _extend(batches: Batches, min_words: int, seed_words: int) -> Iterator[list]
         rightward = _running_fingerprints(flanks.take(middle + taken[:-1], mode="clip"), first_salt=reach)
         grown = (leftward + rightward[:, ::-1]).view(np.int64) + seed[:, None]
         rows, lefts = np.nonzero((taken <= before[:, None]) & (reach - taken <= after[:, None]))
-        matches = pd.Index(grown[rows, lefts])
+        matches, starts = pd.Index(grown[rows, lefts]), position[rows] - lefts
 
-        partnered = matches.duplicated(keep=False)
+        partnered = np.flatnonzero(matches.duplicated(keep=False))
         runs = arrays.run_offsets(rows[partnered])
-        found, shortest, longest = rows[partnered][runs[:-1]], lefts[partnered][runs[:-1]], lefts[partnered][runs[1:] - 1]
-        closed = pa.nulls(len(found), pa.int64())
-        span = [position[found] - longest, position[found] - shortest + min_words]
-        yield [*document_columns(batch, found), *span, closed, closed]
+        rightmost, leftmost = partnered[runs[:-1]], partnered[runs[1:] - 1]
+        closed = [pa.nulls(len(leftmost), pa.int64())] * 2
+        yield [*document_columns(batch, rows[leftmost]), starts[leftmost], starts[rightmost] + min_words, *closed]
 
         continues = (blocks > 1) | (seed == seed[0]) | (seed == seed[-1])
         passed_on = continues[rows] & ~matches.duplicated()
-        rows, starts = rows[passed_on], position[rows[passed_on]] - lefts[passed_on]
+        rows, starts = rows[passed_on], starts[passed_on]
         yield [*document_columns(batch, rows), starts, starts + min_words, seed[rows], matches[passed_on].to_numpy()]
 
 

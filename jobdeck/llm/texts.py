@@ -1,5 +1,7 @@
 """Documents, their words, and 64-bit fingerprints of words and word sequences."""
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -74,13 +76,12 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A fingerprint of each word, which takes in eight bytes at a time."""
-        eight_bytes = self._eight_bytes()
         lengths = self.ends - self.starts
-        hashes = mix((eight_bytes[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * _GOLDEN)
+        hashes = mix(self.initials(8) + lengths.view(np.uint64) * _GOLDEN)
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD_BYTES, 8):
             left = lengths[longer] - done
-            more = eight_bytes[self.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
+            more = self._eight_bytes[self.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
             hashes[longer] = mix(hashes[longer] ^ more)
             longer = longer[left > 8]
         for word in longer:
@@ -89,13 +90,15 @@ class Words:
 
     def initials(self, count: int) -> np.ndarray:
         """The first ``count`` bytes of each word as one number."""
-        return self._eight_bytes()[self.starts] & _LOW_BYTES[np.minimum(self.ends - self.starts, count)]
+        return self._eight_bytes[self.starts] & _LOW_BYTES[np.minimum(self.ends - self.starts, count)]
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The positions from which ``length`` words lie within one text, and the offsets of the texts among them."""
         counts = np.maximum(self.counts - length + 1, 0)
         return ranges(self.offsets[:-1], counts), offsets_of(counts)
 
+    @cached_property
     def _eight_bytes(self) -> np.ndarray:
+        """The eight bytes from each position on, as overlapping numbers."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         return np.ndarray(len(self.data), "<u8", padded, strides=(1,))

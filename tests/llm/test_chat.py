@@ -15,7 +15,8 @@ PIECES = ["<|im_start|>", "<|im_end|>", "<|im_sep|>", "<|", "<|\\", "<|n", "\\",
 
 def turns_frame(spark, rows):
     types = {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
-    return with_clashes(spark, {name: pa.array([row[at] for row in rows], types[name]) for at, name in enumerate(types)})
+    columns = {name: pa.array([row[at] for row in rows], types[name]) for at, name in enumerate(types)}
+    return with_clashes(spark, columns)
 
 
 def test_adjacent_turns_of_one_role_share_a_message(spark):
@@ -31,7 +32,7 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
     draw = random.Random(0)
     roles = ["user", "assistant", "assistant", "system", None, "two\nlines<|im_end|>\n<|n"]
     texts = [None, "", *("".join(draw.choices(PIECES, k=draw.randrange(8))) for _ in range(60))]
-    rows = [(draw.randrange(60), draw.choice([None, *range(6)]), draw.choice(roles), draw.choice(texts)) for _ in range(400)]
+    rows = [tuple(map(draw.choice, [range(60), [None, *range(6)], roles, texts])) for _ in range(400)]
     rows += [*rows[:20], (7, 2, "assistant", "long " * 200_000)]
     expected = {}
     for conv_id, _, role, text in sorted(rows, key=lambda row: (row[1] is None, row[1], row[2] or "", row[3] or "")):

@@ -50,8 +50,8 @@ def test_enough_probes_find_every_link_in_crowded_lists(spark, crowded):
     crowd = turned(np.repeat(unit(scattered[:1]), 150, axis=0), 0.95, random)
     vectors = random.permutation(np.concatenate([scattered, crowd, np.repeat(scattered[:3], 20, axis=0)]))
     vectors = vectors.astype(np.float32)
-    result = similar_vectors(vectors_frame(spark, list(enumerate(vectors))), subspace_dims=4, sample_size=100, shard_vectors=16)
-    assert_rows(result, all_pairs(vectors))
+    rows = vectors_frame(spark, list(enumerate(vectors)))
+    assert_rows(similar_vectors(rows, subspace_dims=4, sample_size=100, shard_vectors=16), all_pairs(vectors))
 
 
 def test_odd_vectors(spark):

@@ -39,7 +39,8 @@ def test_counts_are_exact_whether_broadcast_or_joined(spark, crowded, broadcast_
         (doc_id, len(found), sum(token in counts for token in found), counts.total(), base_score(found))
         for doc_id, found in tokens
     ]
-    scores = score_documents(docs_frame(spark, rows), F.col("doc_id") % 3 != 0, phases=2, broadcast_words=broadcast_words)
+    is_training = F.col("doc_id") % 3 != 0
+    scores = score_documents(docs_frame(spark, rows), is_training, phases=2, broadcast_words=broadcast_words)
     assert_rows(scores.drop("score"), expected)
     assert all(-math.inf < row.score < 0 for row in scores.collect())
 
@@ -71,7 +72,8 @@ def test_the_gradient_is_that_of_the_log_probability(model):
         return -log_probability(Gru(3, 4, flat), units) / len(units)
 
     steps = 1e-6 * np.eye(len(model.flat))
-    assert gradient == pytest.approx([(loss(model.flat + step) - loss(model.flat - step)) / 2e-6 for step in steps], abs=1e-6)
+    measured = [(loss(model.flat + step) - loss(model.flat - step)) / 2e-6 for step in steps]
+    assert gradient == pytest.approx(measured, abs=1e-6)
 
 
 def test_the_probabilities_of_all_next_units_add_up_to_one(model):

@@ -30,7 +30,8 @@ def test_the_sequences_hold_exactly_the_pieces_of_the_documents(spark, crowded):
 
 
 def test_pieces_that_cannot_be_placed_are_kept_without_a_place(spark):
-    pieces = frame(spark, "length INT, row INT, offset INT", [(None, 1, 9), (-1, 2, 9), (11, 3, 9), (10, 4, 9), (0, 5, 9)])
+    rows = [(None, 1, 9), (-1, 2, 9), (11, 3, 9), (10, 4, 9), (0, 5, 9)]
+    pieces = frame(spark, "length INT, row INT, offset INT", rows)
     unplaced = [(None, 1, None, None), (-1, 2, None, None), (11, 3, None, None)]
     assert_rows(packing.pack(pieces, capacity=10), [*unplaced, (10, 4, 0, 0), (0, 5, 0, 10)])
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from jobdeck.definitions import definition
 from jobdeck.llm import queries
+from jobdeck.sources.tables import table_path
 from tests.helpers import assert_matches_sql, assert_rows
 from tests.llm import corpus
 
@@ -30,7 +31,7 @@ OTHERS = [
 def empty_corpus(tmp_path_factory, samples):
     folder = tmp_path_factory.mktemp("empty-corpus")
     for table in ("documents", "labels", "embeddings", "conversations"):
-        pq.write_table(pq.read_schema(f"{samples['sf0.001']}/{table}.parquet").empty_table(), folder / f"{table}.parquet")
+        pq.write_table(pq.read_schema(table_path(samples["sf0.001"], table)).empty_table(), table_path(folder, table))
     return str(folder)
 
 
