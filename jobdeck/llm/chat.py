@@ -18,13 +18,18 @@ _MARKER_OPENING = "<|"
 _ESCAPED_OPENING = "<|\\"
 _LINE_FEED_IN_ROLE = "<|n"
 
+# Consecutive turns: the headers of their first and last message, their text without the outer markers, and its spans.
+_STRETCH = "STRUCT<first: STRING, last: STRING, text: STRING, spans: ARRAY<STRUCT<start: INT, length: INT>>>"
+_TURNS_PER_STRETCH = 128
+
 
 def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_part: int | None = None) -> DataFrame:
-    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``conv_id``, ``part``, ``formatted`` and ``loss_spans``.
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one row per conversation.
 
-    The spans give the ``start``, from 0, and the ``length`` in code points of each text of ``trained_role``. A
-    conversation is one example, and so one value, unless ``turns_per_part`` cuts it by turn number into parts that
-    are formatted apart; use that for feeds in which a conversation can grow without bound.
+    Returns ``conv_id``, ``part``, the ``formatted`` text and its ``loss_spans``: the ``start``, from 0, and the
+    ``length``, in UTF-8 bytes, of each text of ``trained_role``. A conversation is one example, and so one value,
+    unless ``turns_per_part`` cuts it by turn number into parts that are formatted by different tasks. Use that for
+    feeds in which a conversation can grow without bound.
 
     Turns are ordered by number, those without one last, and ties by role and text. Repeated rows are each a turn.
     A null role or text is an empty one. Rows without ``conv_id`` are left out, other columns are ignored, and an
@@ -37,18 +42,23 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    pieces = F.transform("framed", lambda framed: F.concat(framed["opening"], framed["text"]))
+
+    def stretch_from(first: Column) -> Column:
+        return _merged(F.transform(F.slice("turns", first, _TURNS_PER_STRETCH), lambda one: _alone(one, trained_role)))
+
+    # Merging in two levels keeps a long conversation from being copied once for each of its turns.
+    stretches = F.transform(F.sequence(F.lit(1), F.size("turns"), F.lit(_TURNS_PER_STRETCH)), stretch_from)
     return (
         turns.where(F.isnotnull("conv_id"))
         .select("conv_id", part.alias("part"), turn.alias("turn"))
         .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        .withColumn("framed", _merge_adjacent(F.col("turns")))
+        .select("conv_id", "part", F.inline(F.array(_merged(stretches))))
         .select(
             "conv_id",
             "part",
-            F.concat(F.array_join(pieces, ""), F.lit(MESSAGE_END)).alias("formatted"),
-            _loss_spans(F.col("framed"), trained_role).alias("loss_spans"),
+            F.concat("first", "text", F.lit(MESSAGE_END)).alias("formatted"),
+            _shifted(F.col("spans"), F.octet_length("first")).alias("loss_spans"),
         )
     )
 
@@ -58,45 +68,50 @@ def read_turns(formatted: Column) -> Column:
 
     def turns_of(message: Column) -> Column:
         role = _unescape(F.replace(message[0], F.lit(_LINE_FEED_IN_ROLE), F.lit("\n")))
-        texts = F.split(message[1], re.escape(TURN_SEPARATOR))
+        texts = F.split(F.substring_index(message[1], MESSAGE_END, 1), re.escape(TURN_SEPARATOR))
         return F.transform(texts, lambda text: F.struct(role.alias("role"), _unescape(text).alias("text")))
 
-    messages = F.filter(F.split(formatted, re.escape(MESSAGE_START)), lambda message: message != "")
-    roles_and_bodies = F.transform(messages, lambda message: F.split(F.substring_index(message, MESSAGE_END, 1), "\n", 2))
-    return F.flatten(F.transform(roles_and_bodies, turns_of))
+    messages = F.array_remove(F.split(formatted, re.escape(MESSAGE_START)), "")
+    return F.flatten(F.transform(F.transform(messages, lambda message: F.split(message, "\n", 2)), turns_of))
 
 
 def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
     """All that the loss mask covers, unescaped and in order."""
-    texts = F.transform(loss_spans, lambda span: _unescape(F.substring(formatted, span["start"] + 1, span["length"])))
-    return F.array_join(texts, "")
 
+    def covered(data: Column) -> Column:
+        texts = F.transform(loss_spans, lambda span: F.substring(data, span["start"] + 1, span["length"]))
+        return F.array_join(F.transform(texts.cast("array<string>"), _unescape), "")
 
-def _merge_adjacent(turns: Column) -> Column:
-    """Give each turn its escaped text and its ``opening``: a new message, or a separator if the role stays."""
+    # Passing the bytes as an argument copies them once instead of once per span.
+    return F.transform(F.array(formatted.cast("binary")), covered)[0]
 
-    def frame(turn: Column, index: Column) -> Column:
-        role = F.replace(_escape(turn["role"]), F.lit("\n"), F.lit(_LINE_FEED_IN_ROLE))
-        header = F.concat(F.lit(MESSAGE_START), role, F.lit("\n"))
-        opening = (
-            F.when(index == 0, header)
-            .when(F.get(turns, index - 1)["role"] == turn["role"], TURN_SEPARATOR)
-            .otherwise(F.concat(F.lit(MESSAGE_END), header))
-        )
-        return F.struct(turn["role"].alias("role"), opening.alias("opening"), _escape(turn["text"]).alias("text"))
 
-    return F.transform(turns, frame)
+def _alone(turn: Column, trained_role: str) -> Column:
+    """The stretch of a single turn."""
+    role = F.replace(_escape(turn["role"]), F.lit("\n"), F.lit(_LINE_FEED_IN_ROLE))
+    header, text = F.concat(F.lit(MESSAGE_START), role, F.lit("\n")), _escape(turn["text"])
+    spans = F.when(turn["role"] == trained_role, F.array(F.struct(F.lit(0), F.octet_length(text)))).otherwise(F.array())
+    return F.struct(header, header, text, spans).cast(_STRETCH)
+
+
+def _merged(stretches: Column) -> Column:
+    """Fold stretches into one. Where two meet in the same role, their messages become one."""
+
+    def merge(left: Column, right: Column) -> Column:
+        joint = (
+            F.when(left["last"].isNull(), "")
+            .when(left["last"] == right["first"], TURN_SEPARATOR)
+            .otherwise(F.concat(F.lit(MESSAGE_END), right["first"]))
+        )
+        text = F.concat(left["text"], joint, right["text"])
+        spans = F.concat(left["spans"], _shifted(right["spans"], F.octet_length(left["text"]) + F.octet_length(joint)))
+        return F.struct(F.coalesce(left["first"], right["first"]), right["last"], text, spans).cast(_STRETCH)
 
+    return F.aggregate(stretches, F.struct(F.lit(None), F.lit(None), F.lit(""), F.array()).cast(_STRETCH), merge)
 
-def _loss_spans(framed: Column, trained_role: str) -> Column:
-    def advance(done: Column, turn: Column) -> Column:
-        start, length = done["chars"] + F.length(turn["opening"]), F.length(turn["text"])
-        with_span = F.concat(done["spans"], F.array(F.struct(start.alias("start"), length.alias("length"))))
-        spans = F.when(turn["role"] == trained_role, with_span).otherwise(done["spans"])
-        return F.struct((start + length).alias("chars"), spans.alias("spans"))
 
-    nothing = F.struct(F.lit(0).alias("chars"), F.array().cast("ARRAY<STRUCT<start: INT, length: INT>>").alias("spans"))
-    return F.aggregate(framed, nothing, advance)["spans"]
+def _shifted(spans: Column, distance: Column) -> Column:
+    return F.transform(spans, lambda span: span.withField("start", span["start"] + distance))
 
 
 def _escape(text: Column) -> Column:

@@ -24,7 +24,7 @@ def test_adjacent_turns_of_one_role_share_a_message(spark):
     result = format_chats(turns_frame(spark, rows))
     (chat,) = result.collect()
     assert chat.formatted == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\n😀<|im_sep|>b<|\\<|im_end|>\n"
-    assert [chat.formatted[start : start + length] for start, length in chat.loss_spans] == ["😀", "b<|\\"]
+    assert [chat.formatted.encode()[start:][:length].decode() for start, length in chat.loss_spans] == ["😀", "b<|\\"]
     assert "Python" not in plan_of(result)
 
 
@@ -34,6 +34,7 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
     texts = [None, "", *("".join(draw.choices(PIECES, k=draw.randrange(8))) for _ in range(60))]
     rows = [tuple(map(draw.choice, [range(60), [None, *range(6)], roles, texts])) for _ in range(400)]
     rows += [*rows[:20], (7, 2, "assistant", "long " * 200_000)]
+    rows += [(99, turn, draw.choice(roles), draw.choice(texts)) for turn in range(20_000)]
     expected = {}
     for conv_id, _, role, text in sorted(rows, key=lambda row: (row[1] is None, row[1], row[2] or "", row[3] or "")):
         expected.setdefault(conv_id, []).append((role or "", text or ""))
