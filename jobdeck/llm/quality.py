@@ -6,10 +6,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobdeck.llm.runtime import bounded_sample, ship_library
+from jobdeck.llm.runtime import bounded_sample, column_function
+from jobdeck.sources.scratch import materialize
 
 _LEVEL = 3
 _FOLDS = 5
@@ -39,27 +40,27 @@ def fit(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 6000,
-    example_bytes: int = 8192,
+    max_bytes: int = 32 << 20,
     dictionary_bytes: int = 112_640,
 ) -> CompressionClassifier:
     """Learn from the documents for which ``labels`` holds a ``quality`` of 1 (good) or 0 (bad).
 
-    The fit reads a sample of at most ``max_examples`` documents and ``example_bytes`` of each, which bounds its
-    memory; scoring always reads whole texts. Each example is calibrated with dictionaries that were built without it.
-    Other labels, null ones included, are ignored. Of repeated ids the lowest label and the first text in byte order
-    count. Without any example every text scores 0.5.
+    The fit reads a sample of whole texts, at most ``max_examples`` and at most ``max_bytes`` together. Each example is
+    calibrated with dictionaries that were built without it. Other labels, null ones included, are ignored. Of repeated
+    ids the lowest label and the first text in byte order count. Without any example every text scores 0.5.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     chosen = bounded_sample(known.join(docs.select("doc_id"), "doc_id", "semi"), max_examples, "doc_id")
-    excerpt = F.substring(F.coalesce("text", F.lit("")).cast("binary"), 1, example_bytes)
-    examples = (
-        docs.select("doc_id", excerpt.alias("text"))
+    sample = materialize(
+        docs.select("doc_id", _text_bytes().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "quality")
         .agg(F.min("text").alias("text"))
-        .toArrow()
-        .sort_by("doc_id")
+        .where(F.length("text") <= max_bytes)
     )
+    sizes = sample.select(F.xxhash64("doc_id").alias("draw"), F.length("text").alias("size")).toArrow().sort_by("draw")
+    draws = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= max_bytes].tolist()
+    examples = sample.where(F.xxhash64("doc_id") <= max(draws, default=None)).toArrow().sort_by("doc_id")
     # A copy in another fold would make its twin look easier than new text is.
     label_of = dict(zip(examples["text"].to_pylist(), examples["quality"].to_pylist()))
     texts, is_good = np.array(list(label_of), object), np.array(list(label_of.values())) == 1
@@ -80,14 +81,15 @@ def score(docs: DataFrame, classifier: CompressionClassifier, column: str = "sco
     text is scored as an empty one. Other columns stay, but for one named like ``column``, which is replaced. An empty
     table gives no rows.
     """
-    ship_library(docs.sparkSession)
 
-    @F.arrow_udf("double")
     def probability(texts: pa.Array) -> pa.Array:
         return pa.array(classifier.probabilities(texts.to_pylist()))
 
-    # Marked so that a filter on the score does not compute it a second time.
-    return docs.withColumn(column, probability.asNondeterministic()(F.coalesce("text", F.lit("")).cast("binary")))
+    return docs.withColumn(column, column_function(docs, probability, "DOUBLE")(_text_bytes()))
+
+
+def _text_bytes() -> Column:
+    return F.coalesce("text", F.lit("")).cast("binary")
 
 
 def _dictionary(texts: list[bytes], size: int) -> bytes:

@@ -11,7 +11,7 @@ from threading import Lock
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,6 +42,13 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[list]],
     return rows.mapInArrow(typed, schema)
 
 
+def column_function(rows: DataFrame, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+    """Make a function of Arrow arrays usable on the columns of ``rows``, whose other columns then stay in the JVM."""
+    ship_library(rows.sparkSession)
+    # Marked so that a filter on the result does not compute it a second time.
+    return F.arrow_udf(function, result_type).asNondeterministic()
+
+
 @contextmanager
 def work_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """Gives ``store(rows)``, which writes a table to shared storage for the length of the block."""

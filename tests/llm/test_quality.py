@@ -46,6 +46,13 @@ def test_whole_texts_and_odd_rows_are_scored(spark, crowded):
     assert plan_of(scored.where("score > 0.5")).count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize("bound", [{"max_examples": 3}, {"max_bytes": 39}])
+def test_the_sample_keeps_within_its_bounds_and_cuts_no_text(spark, bound):
+    docs = docs_frame(spark, [(number, f"document{number}") for number in range(10, 90)])
+    classifier = quality.fit(docs, docs.selectExpr("doc_id", "1 AS quality"), **bound)
+    assert [len(text) for text in classifier.good.split()] == [10] * 3
+
+
 @pytest.mark.parametrize(("labels", "low", "high"), [([], 0.5, 0.5), ([(1, 1)], 0.6, 1), ([(1, 0)], 0, 0.4)])
 def test_too_few_labels_give_their_prior(spark, labels, low, high):
     docs = docs_frame(spark, [(1, "some text")])
