@@ -25,6 +25,16 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     return edges
 
 
+def with_groups(nodes: DataFrame, findings: DataFrame, store: Store) -> DataFrame:
+    """Add to each ``node`` its ``root`` and its number of ``links``, those among its own ``copies`` included."""
+    roots = connected_components(findings.select("node", "partner"), store)
+    return (
+        nodes.join(findings.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .join(roots, "node", "left")
+        .withColumns({"links": F.zeroifnull("links") + F.col("copies") - 1, "root": F.nvl("root", "node")})
+    )
+
+
 def _downward(links: DataFrame) -> DataFrame:
     """Each link once, from its larger to its smaller end."""
     ends = links.columns

@@ -41,6 +41,8 @@ class InvertedIndex:
         Those are merged, and only the sets that pass are looked up in the long ones. ``wanted`` is sorted, and the
         caller may shorten it in place between two results to have more sets skipped.
         """
+        if not wanted:
+            return
         places = np.searchsorted(self._tokens, tokens).clip(max=len(self._tokens) - 1)
         lists, weights = np.unique(self._list_of[places[self._tokens[places] == tokens]], return_counts=True)
         least = int(required[wanted].min())

@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobdeck.llm import arrays
-from jobdeck.llm.components import connected_components
+from jobdeck.llm.components import with_groups
 from jobdeck.llm.quantizer import Quantizer
-from jobdeck.llm.runtime import Batches, Store, bounded_sample, lasting_table, map_batches, work_tables
-from jobdeck.llm.shards import search_shards
+from jobdeck.llm.runtime import Batches, bounded_sample, lasting_table, map_batches, work_tables
+from jobdeck.llm.shards import FINDINGS, LinkTally, search_shards
 from jobdeck.operators.skew import spread_join
 
 _CODED = "vec_id BIGINT, copies BIGINT, embedding {}, list INT, codes BINARY, error FLOAT, probes ARRAY<INT>"
-_FINDINGS = "vec_id BIGINT, partner BIGINT, links BIGINT"
 
 _SAMPLES_PER_LIST = 16
 _VECTORS_AT_ONCE = 256
@@ -60,7 +59,8 @@ def similar_vectors(
         schema = _CODED.format(rows.schema["embedding"].dataType.simpleString())
         coded = store(map_batches(distinct.drop("key"), partial(_encode, quantizer=quantizer, margin=margin), schema))
         findings = store(_search(coded, quantizer, min_cosine, shard_vectors))
-        verdicts = store(_verdicts(distinct, findings, store))
+        grouped = with_groups(distinct.withColumnRenamed("vec_id", "node"), findings, store)
+        verdicts = store(grouped.where("links > 0").select("key", "links", "root"))
         result = spread_join(rows.drop("embedding"), verdicts, ["key"], "left", "vec_id").select(
             "vec_id", F.zeroifnull("links").alias("n_links"), F.nvl("root", "vec_id").alias("component_id")
         )
@@ -122,45 +122,27 @@ def _search(coded: DataFrame, quantizer: Broadcast, min_cosine: float, shard_vec
     )
     common = [shard, "vec_id", "copies", "embedding"]
     search = partial(_search_shard, quantizer=quantizer, min_cosine=min_cosine)
-    return search_shards(index.select(*common, "list", "codes", "error"), queries.select(common), search, _FINDINGS)
+    return search_shards(index.select(*common, "list", "codes", "error"), queries.select(common), search, FINDINGS)
 
 
 def _search_shard(members: pa.RecordBatch, queries: Batches, quantizer: Broadcast, min_cosine: float) -> Iterator[list]:
-    """Yield link counts, and enough partners to connect what the links connect. The smaller id finds each pair."""
+    """Rule out most pairs by their codes and judge the rest exactly. The smaller id finds each pair."""
     index: Quantizer = quantizer.value
     width = index.centres.shape[1]
     ids, copies, lists, errors = arrays.numbers(members, "vec_id", "copies", "list", "error")
     units, lengths = _units(members["embedding"], width), members["embedding"].value_lengths().to_numpy()
     codes = arrays.from_binary(members["codes"])[0].reshape(len(ids), -1)
     cut_offs = (math.sqrt(2 - 2 * min_cosine) + errors[:, None] + _SLACK) ** 2
-    groups, member_links = ids.copy(), np.zeros(len(ids), np.int64)
+    tally = LinkTally(ids, copies)
     for block in _blocks(queries):
         query_ids, query_copies = arrays.numbers(block, "vec_id", "copies")
         query_units = _units(block["embedding"], width)
         close = index.squared_distances(query_units.astype(np.float32), lists[0], codes) <= cut_offs
         close &= ids[:, None] > query_ids
-        query_lengths, findings = block["embedding"].value_lengths().to_numpy(), []
+        query_lengths = block["embedding"].value_lengths().to_numpy()
         for query in np.flatnonzero(close.any(axis=0)):
             found = np.flatnonzero(close[:, query])
-            found = found[(units[found] @ query_units[query] >= min_cosine) & (lengths[found] == query_lengths[query])]
-            if len(found):
-                member_links[found] += query_copies[query]
-                first, *others = np.unique(groups[found])
-                groups[np.isin(groups, others)] = first
-                findings.append((query_ids[query], first, copies[found].sum()))
-        if findings:
-            yield list(np.array(findings, np.int64).T)
-    linked = member_links > 0
-    yield [ids[linked], groups[linked], member_links[linked]]
-
-
-def _verdicts(distinct: DataFrame, findings: DataFrame, store: Store) -> DataFrame:
-    """The number of ``links`` and the ``root`` for the key of each vector that has any link."""
-    roots = connected_components(findings.select("vec_id", "partner"), store).withColumnRenamed("node", "vec_id")
-    links = F.zeroifnull("found") + F.col("copies") - 1
-    return (
-        distinct.join(findings.groupBy("vec_id").agg(F.sum("links").alias("found")), "vec_id", "left")
-        .join(roots, "vec_id", "left")
-        .select("key", links.alias("links"), F.nvl("root", "vec_id").alias("root"))
-        .where("links > 0")
-    )
+            links = (units[found] @ query_units[query] >= min_cosine) & (lengths[found] == query_lengths[query])
+            tally.add(query_ids[query], query_copies[query], found[links])
+        yield tally.of_queries()
+    yield tally.of_members()

@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobdeck.llm import arrays
-from jobdeck.llm.components import connected_components
+from jobdeck.llm.components import with_groups
 from jobdeck.llm.divide_skip import InvertedIndex
 from jobdeck.llm.runtime import Batches, Store, lasting_table, map_batches, work_tables
-from jobdeck.llm.shards import search_shards
+from jobdeck.llm.shards import FINDINGS, LinkTally, Search, search_shards
 from jobdeck.llm.texts import DOCUMENT, Words, documents, sequence_hashes
 from jobdeck.operators.skew import restrict, spread_join
 
@@ -32,16 +32,20 @@ _SETS = "doc_id BIGINT, text_hash INT, n_shingles BIGINT, digest BINARY, shingle
 _PROOF_MARGIN = 1.5
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5, shard_shingles: int = 200_000) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, percent: int = 80, shingle_words: int = 5, shard_shingles: int = 200_000, count_links: bool = False
+) -> DataFrame:
     """Link documents whose shingle sets overlap in at least ``percent`` of their union, and label what is connected.
 
     A set holds the distinct runs of ``shingle_words`` words with A-Z lower-cased, as 64-bit fingerprints; a shorter
     text is one shingle. ``shard_shingles`` is the size of one index, and changes no result.
 
     Returns for every row ``doc_id``, ``n_shingles``, ``component_id``, the smallest id reachable by links, and
-    ``kept``, whether that is its own. A similarity of exactly ``percent`` links. Null, empty and blank texts link with
-    nothing. Repeated rows get the same answer. Rows without an id are left out, other columns are ignored, and an
-    empty table gives no rows.
+    ``kept``, whether that is its own. ``count_links`` adds ``n_links``, the number of other rows linked directly. No
+    pairs are listed for that, but all are visited, so its time grows with the square of a group of near copies.
+
+    A similarity of exactly ``percent`` links. Null, empty and blank texts link with nothing. Repeated rows get the
+    same answer. Rows without an id are left out, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < percent <= 100:
         raise ValueError("the similarity must be above 0 and at most 100 percent")
@@ -51,15 +55,21 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
         examined = partial(shingle, share=_PROOF_MARGIN * (100 - percent) / 100)
         profiles = store(_numbered(map_batches(texts, examined, _SETS)))
         linkable = store(_linkable(profiles, percent))
-        whole_sets = store(_numbered(map_batches(texts.join(linkable, DOCUMENT).dropDuplicates(DOCUMENT), shingle, _SETS)))
-        sets = store(_shared_parts(whole_sets, percent, store))
-        roots = connected_components(_links(sets, percent, shard_shingles, store), store)
-
-        labelled = linkable.join(roots, F.col("doc_id") == F.col("node"), "left")
-        labels = store(labelled.select("digest", F.coalesce("root", "doc_id").alias("root")))
-        members = spread_join(profiles.select("doc_id", "n_shingles", "digest"), labels, ["digest"], "left", "doc_id")
-        result = members.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
-        return lasting_table(result, "near-duplicates").withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        chosen = texts.join(linkable, DOCUMENT, "semi").dropDuplicates(DOCUMENT)
+        sets = store(_shared_parts(store(_numbered(map_batches(chosen, shingle, _SETS))), percent, store))
+        placed = store(_placed(sets, shard_shingles, store))
+        if count_links:
+            apart = _ranked(placed.join(linkable, DOCUMENT), F.lit(False))
+            findings = _search_routed(store(apart), partial(_count_all, percent=percent), percent, store)
+        else:
+            findings = _connecting_links(placed, percent, store)
+
+        groups = with_groups(linkable.selectExpr("digest", "doc_id AS node", "copies"), store(findings), store)
+        members = spread_join(profiles.drop("shingles"), store(groups), ["digest"], "left", spread_by="doc_id")
+        root = F.nvl("root", "doc_id")
+        columns = ["doc_id", "n_shingles", root.alias("component_id"), (root == F.col("doc_id")).alias("kept")]
+        counts = [F.zeroifnull("links").alias("n_links")] if count_links else []
+        return lasting_table(members.select(*columns, *counts), "near-duplicates")
 
 
 def _shingle(batches: Batches, shingle_words: int, share: float = 1.0) -> Iterator[list]:
@@ -105,8 +115,8 @@ def _linkable(profiles: DataFrame, percent: int) -> DataFrame:
         .join(own_counts, "set_id", "left")
         .where(F.col("n_shingles") - F.zeroifnull("own") >= _least_overlap(percent))
         .groupBy("digest")
-        .agg(F.min(F.struct(*DOCUMENT)).alias("first"))
-        .select("digest", "first.*")
+        .agg(F.min(F.struct(*DOCUMENT)).alias("first"), F.count("*").alias("copies"))
+        .select("digest", "first.*", "copies")
     )
 
 
@@ -115,41 +125,52 @@ def _shared_parts(whole_sets: DataFrame, percent: int, store: Store) -> DataFram
 
     A set's ``family`` is the set that is the first holder of most of its shingles, which near copies agree on.
     """
-    postings = whole_sets.select("set_id", "doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
+    postings = whole_sets.select("set_id", F.explode("shingles").alias("shingle"))
     counted = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("set_id").alias("first_holder"))
     return (
         spread_join(postings, store(counted.where("holders > 1")), ["shingle"], "inner", "set_id")
         .repartition("set_id")
-        .groupBy("set_id", "doc_id", "n_shingles")
+        .groupBy("set_id")
         .agg(
             F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"].alias("shingles"),
             F.mode("first_holder", deterministic=True).alias("family"),
-            (F.sum("holders") / F.col("n_shingles")).alias("typicality"),
+            F.sum("holders").alias("overlaps"),
         )
+        .join(whole_sets.select("set_id", *DOCUMENT, "n_shingles"), "set_id")
         .where(F.size("shingles") >= _least_overlap(percent))
     )
 
 
-def _links(sets: DataFrame, percent: int, shard_shingles: int, store: Store) -> DataFrame:
-    """Enough links between the ids of the sets to connect all that any links connect."""
-    leader = F.max(F.struct("typicality", "doc_id"))["doc_id"].alias("leader")
+def _placed(sets: DataFrame, shard_shingles: int, store: Store) -> DataFrame:
+    """Add each set's ``shard``, and its family's ``leader`` and ``volume``. A leader also lists its family's shards."""
+    typicality = (F.col("overlaps") / F.col("n_shingles")).alias("typicality")
+    leader = F.max(F.struct(typicality, "doc_id"))["doc_id"].alias("leader")
     families = store(sets.groupBy("family").agg(leader, F.sum(F.size("shingles")).alias("volume")))
     shard_count = (families.agg(F.sum("volume")).first()[0] or 0) // shard_shingles + 1
     blocks = F.ceil(F.col("volume") / shard_shingles)
-    shard = F.pmod(F.xxhash64("family", "block"), F.lit(shard_count))
-    placed = spread_join(sets, families, ["family"], "inner", "set_id")
-    placed = store(placed.withColumn("block", F.pmod(F.xxhash64("set_id"), blocks)).withColumn("shard", shard))
 
-    is_leader = F.col("doc_id") == F.col("leader")
-    apart = _ranked(placed, is_leader)
-    leaders = apart.where(is_leader).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    to_leaders = store(_search(leaders.withColumn("shard", shard), apart.where(~is_leader), percent))
+    def shard(block: Column) -> Column:
+        return F.pmod(F.hash("family") + block, F.lit(shard_count))
+
+    all_shards = F.when(_is_leader(), F.transform(F.sequence(F.lit(0), blocks - 1), shard))
+    return spread_join(sets, families, ["family"], "inner", spread_by="set_id").withColumns(
+        {"shard": shard(F.pmod(F.xxhash64("set_id"), blocks)), "family_shards": all_shards}
+    )
+
+
+def _is_leader() -> Column:
+    return F.col("doc_id") == F.col("leader")
+
+
+def _connecting_links(placed: DataFrame, percent: int, store: Store) -> DataFrame:
+    """Enough links between the ids of the sets to connect all that any links connect."""
+    connect, apart = partial(_connect, percent=percent), _ranked(placed, _is_leader())
+    leaders = apart.withColumn("shard", F.explode("family_shards"))
+    to_leaders = store(_search(leaders, apart.where(~_is_leader()), connect))
 
-    followers = to_leaders.toDF("doc_id", "leader").distinct().withColumn("follows", F.lit(True))
-    grouped = store(_ranked(placed.join(followers, ["doc_id", "leader"], "left"), is_leader | F.isnotnull("follows")))
-    visits = store(_visits(grouped, percent, store))
-    visitors = grouped.drop("shard").join(visits, "set_id")
-    return to_leaders.union(_search(restrict(grouped, visits, "shard"), visitors, percent))
+    followers = to_leaders.selectExpr("node AS doc_id", "partner AS leader", "true AS follows").distinct()
+    grouped = _ranked(placed.join(followers, ["doc_id", "leader"], "left"), _is_leader() | F.isnotnull("follows"))
+    return to_leaders.union(_search_routed(store(grouped), connect, percent, store))
 
 
 def _ranked(sets: DataFrame, is_with_leader: Column) -> DataFrame:
@@ -165,7 +186,8 @@ def _visits(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     the members of a large group stay where they are.
     """
     rarest = F.slice("shingles", 1, (F.size("shingles") - _least_overlap(percent) + 1).cast("int"))
-    prefixes = sets.select("set_id", "shard", F.struct("rank", "label").alias("group"), F.explode(rarest).alias("shingle"))
+    group = F.struct("rank", "label").alias("group")
+    prefixes = sets.select("set_id", "shard", group, F.explode(rarest).alias("shingle"))
     routes = (
         prefixes.groupBy("shingle", "shard")
         .agg(F.min("group").alias("lowest"), F.max("group").alias("highest"))
@@ -187,32 +209,57 @@ def _visits(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     )
 
 
-def _search(index: DataFrame, queries: DataFrame, percent: int) -> DataFrame:
-    columns = ["shard", "label", "rank", "n_shingles", "shingles"]
-    search = partial(_search_shard, percent=percent)
-    return search_shards(index.select(columns), queries.select(columns), search, "source BIGINT, target BIGINT")
+def _search_routed(sets: DataFrame, search: Search, percent: int, store: Store) -> DataFrame:
+    visits = store(_visits(sets, percent, store))
+    return _search(restrict(sets, visits, "shard"), sets.drop("shard").join(visits, "set_id"), search)
 
 
-def _search_shard(sets: pa.RecordBatch, queries: Batches, percent: int) -> Iterator[list]:
-    """Yield links from each query's label to labels of higher rank, skipping those that earlier links imply."""
-    sets = sets.sort_by([("rank", "descending"), ("label", "descending")])
-    labels, ranks, sizes = arrays.numbers(sets, "label", "rank", "n_shingles")
-    shingles, offsets = arrays.from_lists(sets["shingles"])
-    index, shared = InvertedIndex(shingles.to_numpy(), offsets), np.diff(offsets)
-    groups = labels.copy()
-    for batch in queries:
-        sources, targets = [], []
-        for label, rank, size, query in zip(*arrays.numbers(batch, "label", "rank", "n_shingles"), batch["shingles"]):
+def _search(index: DataFrame, queries: DataFrame, search: Search) -> DataFrame:
+    columns = [name for name in ("shard", "label", "rank", "n_shingles", "shingles", "copies") if name in index.columns]
+    return search_shards(index.select(columns), queries.select(columns), search, FINDINGS)
+
+
+class _Shard:
+    """The sets of one shard, those of the highest rank first, with their inverted lists."""
+
+    def __init__(self, sets: pa.RecordBatch, percent: int):
+        self.sets = sets.sort_by([("rank", "descending"), ("label", "descending")])
+        self.labels, self._ranks, self._sizes = arrays.numbers(self.sets, "label", "rank", "n_shingles")
+        shingles, offsets = arrays.from_lists(self.sets["shingles"])
+        self.index, self._shared, self._percent = InvertedIndex(shingles.to_numpy(), offsets), np.diff(offsets), percent
+
+    def prepare(self, queries: pa.RecordBatch) -> Iterator[tuple]:
+        """Each query's label and shingles, the overlap it needs with each set, and which higher sets may qualify."""
+        for label, rank, size, shingles in zip(*arrays.numbers(queries, "label", "rank", "n_shingles", "shingles")):
             # 100 * overlap >= percent * (size + sizes - overlap), solved for the overlap.
-            required = -(-percent * (size + sizes) // (100 + percent))
-            own = next(iter(groups[labels == label]), label)
-            higher = (ranks > rank) | ((ranks == rank) & (labels > label))
-            possible = higher & (np.minimum(shared, len(query)) >= required)
+            required = -(-self._percent * (size + self._sizes) // (100 + self._percent))
+            higher = (self._ranks > rank) | ((self._ranks == rank) & (self.labels > label))
+            yield label, shingles, required, higher & (np.minimum(self._shared, len(shingles)) >= required)
+
+
+def _connect(sets: pa.RecordBatch, queries: Batches, percent: int) -> Iterator[list]:
+    """Yield links from each query's label to other labels, skipping the sets that earlier links connect it with."""
+    shard = _Shard(sets, percent)
+    groups = shard.labels.copy()
+    for batch in queries:
+        nodes, partners = [], []
+        for label, shingles, required, possible in shard.prepare(batch):
+            own = next(iter(groups[shard.labels == label]), label)
             wanted = np.flatnonzero(possible & (groups != own)).tolist()
-            for match in index.search(query.values.to_numpy(), required, wanted) if wanted else ():
+            for match in shard.index.search(shingles, required, wanted):
                 if groups[match] != own:
-                    sources.append(label)
-                    targets.append(labels[match])
+                    nodes.append(label)
+                    partners.append(shard.labels[match])
                     groups[groups == groups[match]] = own
                     wanted[:] = np.flatnonzero(possible & (groups != own)).tolist()
-        yield [sources, targets]
+        yield [nodes, partners, pa.nulls(len(nodes))]
+
+
+def _count_all(sets: pa.RecordBatch, queries: Batches, percent: int) -> Iterator[list]:
+    shard = _Shard(sets, percent)
+    tally = LinkTally(shard.labels, shard.sets["copies"].to_numpy())
+    for batch in queries:
+        for (label, shingles, required, possible), copies in zip(shard.prepare(batch), batch["copies"].to_numpy()):
+            tally.add(label, copies, list(shard.index.search(shingles, required, np.flatnonzero(possible).tolist())))
+        yield tally.of_queries()
+    yield tally.of_members()

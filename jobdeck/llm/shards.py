@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,35 @@ from jobdeck.llm.runtime import Batches, map_batches
 
 Search = Callable[[pa.RecordBatch, Batches], Iterable[list]]
 
+FINDINGS = "node BIGINT, partner BIGINT, links BIGINT"
+
+
+class LinkTally:
+    """Reduces the links found in one shard to ``FINDINGS``: link counts, and partners that keep all that is connected.
+
+    A query or a member gives one row however many links it has. Each stands for its number of ``copies``.
+    """
+
+    def __init__(self, ids: np.ndarray, copies: np.ndarray):
+        self._ids, self._copies = ids, copies
+        self._groups, self._links = ids.copy(), np.zeros(len(ids), np.int64)
+        self._queries: list[tuple] = []
+
+    def add(self, query_id: int, query_copies: int, members: np.ndarray | list[int]) -> None:
+        if len(members):
+            self._links[members] += query_copies
+            first, *others = np.unique(self._groups[members])
+            self._groups[np.isin(self._groups, others)] = first
+            self._queries.append((query_id, first, self._copies[members].sum()))
+
+    def of_queries(self) -> list[np.ndarray]:
+        """The findings on the queries added since the last call."""
+        rows, self._queries = self._queries, []
+        return list(np.array(rows, np.int64).reshape(-1, 3).T)
+
+    def of_members(self) -> list[np.ndarray]:
+        return [column[self._links > 0] for column in (self._ids, self._groups, self._links)]
+
 
 def search_shards(index: DataFrame, queries: DataFrame, search: Search, schema: str) -> DataFrame:
     """Call ``search`` for each ``shard`` with its index rows and a stream of the queries that were sent to it.

@@ -93,7 +93,7 @@ def exact_groups(rows) -> list[tuple]:
 
 
 def jaccard_groups(rows, percent: int = 80, size: int = 5) -> list[tuple]:
-    """``doc_id``, ``n_shingles`` and ``component_id``."""
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``."""
     sets = {}
     for doc_id, text in identified(rows):
         found = words(lower(text))
@@ -103,8 +103,11 @@ def jaccard_groups(rows, percent: int = 80, size: int = 5) -> list[tuple]:
         for one, other in combinations(sets, 2)
         if sets[one] and 100 * len(sets[one] & sets[other]) >= percent * len(sets[one] | sets[other])
     ]
-    roots = smallest_reachable(sets, links)
-    return [(doc_id, len(sets[doc_id]), roots[doc_id]) for doc_id, _ in identified(rows)]
+    roots, copies = smallest_reachable(sets, links), Counter(doc_id for doc_id, _ in rows)
+    counts = Counter({doc_id: copies[doc_id] - 1 for doc_id in sets if sets[doc_id]})
+    for one, other in links:
+        counts.update({one: copies[other], other: copies[one]})
+    return [(doc_id, len(sets[doc_id]), roots[doc_id], counts[doc_id]) for doc_id, _ in identified(rows)]
 
 
 def unrepeated_words(rows, size: int = 35) -> list[tuple]:

@@ -18,7 +18,7 @@ from tests.llm.corpus import docs_frame, edited, jaccard_groups, numbered, prose
 
 def check(spark, rows, percent=80, size=5, **options):
     result = near_duplicates(docs_frame(spark, rows), percent, size, **options)
-    assert_rows(result.select("doc_id", "n_shingles", "component_id"), jaccard_groups(rows, percent, size))
+    assert_rows(result.drop("kept"), [row[:3] for row in jaccard_groups(rows, percent, size)])
 
 
 def planted():
@@ -40,6 +40,11 @@ def test_groups_that_span_many_shards(spark, crowded):
     check(spark, planted(), shard_shingles=400)
 
 
+def test_links_are_counted_on_request(spark, crowded):
+    result = near_duplicates(docs_frame(spark, planted()), shard_shingles=1000, count_links=True)
+    assert_rows(result.drop("kept"), jaccard_groups(planted()))
+
+
 @pytest.mark.parametrize("percent", [30, 60, 100])
 def test_small_sets_that_overlap_in_every_way(spark, percent):
     rows = numbered([prose(number, 1 + number % 9, 500 if percent < 50 else 14) for number in range(150)])

@@ -54,7 +54,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, samples, tmp_path
 
     assert set(good) == {row.doc_id for row in queries.quality_scores(spark, data_dir).where("predicted = 1").collect()}
     assert set(distinct) == {keep_id for _, keep_id, _ in corpus.exact_groups(good.items())} < set(good)
-    assert set(dissimilar) == {root for *_, root in corpus.jaccard_groups(distinct.items())}
+    assert set(dissimilar) == {root for _, _, root, _ in corpus.jaccard_groups(distinct.items())}
     remaining = {doc_id: kept for doc_id, _, kept in corpus.unrepeated_words(dissimilar.items()) if kept}
     assert {doc_id: corpus.words(text) for doc_id, text in cut.items()} == remaining
     assert stages[-1].where(F.col("n_chars") != F.length("text")).isEmpty()
