@@ -13,6 +13,9 @@ from jobdeck.llm.runtime import bounded_sample, column_function
 from jobdeck.sources.scratch import materialize
 
 _LEVEL = 3
+_SEGMENT_BYTES = 32
+# A dictionary only helps with the start of what is compressed, so a text is compressed in blocks that all count alike.
+_BLOCK_BYTES = 512
 _FOLDS = 5
 _RIDGE = 1e-4
 _NEWTON_STEPS = 60
@@ -93,11 +96,15 @@ def _text_bytes() -> Column:
 
 
 def _dictionary(texts: list[bytes], size: int) -> bytes:
-    """The most useful stretches of the texts, or just their last bytes if they are too few to choose from."""
+    """The most useful segments of the texts, or just their last bytes if they are too few to choose from.
+
+    Each line counts once. Otherwise boilerplate would fill the dictionary, and decide on every text that has it.
+    """
+    content = b"\n".join(dict.fromkeys(line for text in texts for line in text.split(b"\n")))
     try:
-        return zstandard.train_dictionary(size, texts, k=256, d=8, level=_LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, _blocks(content), k=_SEGMENT_BYTES, d=8, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
-        return b"\n".join(texts)[-size:]
+        return content[-size:]
 
 
 def _evidence(good: bytes, bad: bytes, texts: Sequence[bytes]) -> np.ndarray:
@@ -111,7 +118,12 @@ def _evidence(good: bytes, bad: bytes, texts: Sequence[bytes]) -> np.ndarray:
 def _compressed_sizes(dictionary: bytes, texts: Sequence[bytes]) -> np.ndarray:
     primed = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
     compressor = zstandard.ZstdCompressor(_LEVEL, primed, write_dict_id=False, write_content_size=False)
-    return np.array([len(compressor.compress(text)) for text in texts])
+    return np.array([sum(len(compressor.compress(block)) for block in _blocks(text)) for text in texts])
+
+
+def _blocks(text: bytes) -> list[bytes]:
+    count = len(text) // _BLOCK_BYTES + 1
+    return [text[len(text) * number // count : len(text) * (number + 1) // count] for number in range(count)]
 
 
 def _calibrate(evidence: np.ndarray, is_good: np.ndarray) -> np.ndarray:
