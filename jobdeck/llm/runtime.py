@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from jobdeck.session import scoped_settings
 from jobdeck.sources import files
-from jobdeck.sources.scratch import scratch_folder, shared_folder, staging_folder
+from jobdeck.sources.scratch import scratch_folder, staging_folder
 
 Batches = Iterable[pa.RecordBatch]
 Store = Callable[..., DataFrame]
@@ -52,7 +52,7 @@ def column_function(rows: DataFrame, function: Callable[..., pa.Array], result_t
 @contextmanager
 def work_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """Gives ``store(rows)``, which writes a table to shared storage for the length of the block."""
-    with staging_folder(spark, shared_folder(spark), purpose) as folder:
+    with staging_folder(spark, scratch_folder(spark, purpose), "tables") as folder:
         yield partial(_store, folder)
 
 
