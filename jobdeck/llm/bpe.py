@@ -159,8 +159,8 @@ def encode(docs: DataFrame, tokenizer_path: str, with_decoded: bool = False) ->
 
     ``with_decoded`` adds the text that the ids decode to, as ``decoded``, in the same pass. The tokenizer file is
     read where the application starts. Null and empty texts have no tokens, a word of any length passes through a
-    window of fixed size, and repeated rows are each encoded. Rows without an id are left out, other columns are
-    ignored, and an empty table gives no rows.
+    window of fixed size, bytes that are not UTF-8 count as U+FFFD, and repeated rows are each encoded. Rows without
+    an id are left out, other columns are ignored, and an empty table gives no rows.
     """
     context = docs.sparkSession.sparkContext
     codec = context.broadcast((Encoder(tokenizer_path), Decoder(tokenizer_path) if with_decoded else None))
@@ -174,8 +174,9 @@ def encode(docs: DataFrame, tokenizer_path: str, with_decoded: bool = False) ->
                 decoded = [decoder.decode(*from_binary(part["ids"], TOKEN_ID))] if decoder else []
                 yield [*part.columns, *decoded]
 
+    texts = documents(docs).select("doc_id", F.make_valid_utf8("text").alias("text"))
     schema = "doc_id BIGINT, n_tokens BIGINT, token_ids BINARY" + (", decoded STRING" if with_decoded else "")
-    return map_batches(documents(docs).drop("text_hash"), encode_batches, schema)
+    return map_batches(texts, encode_batches, schema)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, readable: bool = False) -> DataFrame:

@@ -64,7 +64,7 @@ def score_documents(
     rate: float = 0.02,
     broadcast_words: int = 1 << 20,
 ) -> DataFrame:
-    """Learn from all documents for which ``is_training``, a condition on ``doc_id`` and ``text``, holds. Score all.
+    """Learn from all documents that meet the condition ``is_training``, and score every document.
 
     Tokens are the words with A-Z lower-cased, as 64-bit fingerprints, and one end per text. The counts of at most
     ``broadcast_words`` are broadcast and the others joined. Training sees each of its documents once, in ``phases`` of
@@ -78,7 +78,7 @@ def score_documents(
     """
     # Half of the documents fall into the last phase, a quarter into the one before, and so on.
     phase = F.ceil(F.log2(F.pmod(F.xxhash64("doc_id"), F.lit(1 << (phases - 1))) + 0.75)).cast("int")
-    texts = documents(docs).select("doc_id", F.when(is_training, phase).otherwise(-1).alias("phase"), "text")
+    texts = documents(docs, F.when(is_training, phase).otherwise(-1).alias("phase")).drop("text_hash")
     with work_tables(docs.sparkSession, "lm-scoring") as store:
         partial_counts = map_batches(texts.where("phase >= 0").select("text"), _count, "key BIGINT, count BIGINT")
         counts = store(partial_counts.groupBy("key").agg(F.sum("count").alias("count")))

@@ -26,7 +26,7 @@ _LONG_WORD_BYTES = 64
 
 
 def documents(docs: DataFrame, *more: Column) -> DataFrame:
-    """``doc_id``, ``text_hash`` and ``text`` of the rows that have an id, with null texts as empty ones."""
+    """``doc_id``, ``text_hash``, ``text`` and any ``more`` columns of the rows with an id. Null texts become empty."""
     text = F.coalesce("text", F.lit(""))
     return docs.where(F.isnotnull("doc_id")).select(
         F.col("doc_id").cast("long"), F.hash(text).alias("text_hash"), text.alias("text"), *more

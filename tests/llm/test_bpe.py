@@ -103,3 +103,9 @@ def test_a_table_is_encoded_and_decoded_row_by_row(spark, crowded):
 def test_readable_decoding_gives_back_the_words(spark):
     encoded = bpe.encode(docs_frame(spark, [(1, "Café  olé, 世界"), (2, None)]), tokenizer_path())
     assert_rows(bpe.decode(encoded, tokenizer_path(), readable=True), [(1, "café olé , 世界 "), (2, "")])
+
+
+def test_bytes_that_are_not_text_are_replaced(spark):
+    # Corrupted on purpose.
+    encoded = bpe.encode(spark.sql("SELECT 1 AS doc_id, string(X'6120FF') AS text"), tokenizer_path())
+    assert_rows(bpe.decode(encoded, tokenizer_path(), readable=True), [(1, "a \N{REPLACEMENT CHARACTER} ")])
