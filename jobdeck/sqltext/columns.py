@@ -3,25 +3,28 @@
 Every select item gives edges from a column of its query block to columns of the block's relations. Joins then follow
 the edges through subqueries and common table expressions down to real tables.
 
-There is no catalog to consult. A written column is therefore named as the script names it, ``*`` stands for all
-columns of a real table, and an unqualified column over several relations is traced to each and marked ambiguous.
-Columns that only filter, join or sort are no sources.
+Where a table's layout is known, stars are spelled out and inserted columns get the names of the places they fill.
+Elsewhere a written column is named as the script names it, and ``*`` stands for all columns of a table. An
+unqualified column over several relations is traced to each and marked ambiguous, as is a column that some unknown
+place of a star fills. Columns that only filter, join or sort are no sources.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobdeck.sources.scratch import materialize
-from jobdeck.sqltext.selects import STATEMENT_KEY, known_blocks, named_blocks, query_blocks, select_items
+from jobdeck.sqltext import selects
+from jobdeck.sqltext.layouts import with_layouts
+from jobdeck.sqltext.selects import STATEMENT_KEY
 
 
-def column_lineage(scripts: DataFrame) -> DataFrame:
+def column_lineage(scripts: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """One row per script, written column and source column; a column made of constants has a null source.
 
     ``derivation`` is ``copied`` if the value arrives unchanged and ``computed`` otherwise. It is ``untraced``, with a
     null source, where the way leads through something that is not followed, such as a bracketed join or a pivot.
     """
-    edges = materialize(_block_edges(named_blocks(materialize(query_blocks(scripts)))))
+    edges = materialize(_block_edges(_blocks(scripts), catalog))
     inner = edges.select(
         *STATEMENT_KEY,
         F.col("block").alias("source_block"),
@@ -44,7 +47,40 @@ def column_lineage(scripts: DataFrame) -> DataFrame:
     )
 
 
-def _block_edges(blocks: DataFrame) -> DataFrame:
+def misfitting_inserts(scripts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Inserts in the current scripts that select more or fewer columns than their target has, or in another order.
+
+    Inserts fill columns by place. ``misplaced`` lists the selected names that the target has at another place, whose
+    values therefore land in the wrong column. Partition columns that the insert names are not counted, and inserts
+    whose layouts are unknown are left out.
+    """
+    selected, targets = F.col("selected"), F.col("target_columns")
+    count = F.greatest(F.size("items") - F.size("open_partitions"), F.lit(0))
+
+    def is_misplaced(name: Column, place: Column) -> Column:
+        return F.array_contains(targets, name) & ~F.get(targets, place).eqNullSafe(name)
+
+    return (
+        with_layouts(selects.select_arms(_blocks(scripts)), catalog)
+        .where(targets.isNotNull() & (count > 0) & ~F.col("is_opaque") & ~F.exists("items", selects.is_star))
+        .withColumn("selected", F.slice(F.transform("items", selects.item_name), 1, count))
+        .select(
+            "script_id",
+            "target_table",
+            F.size(selected).alias("selected_count"),
+            F.size(targets).alias("column_count"),
+            F.array_join(F.filter(selected, is_misplaced), ", ").alias("misplaced"),
+        )
+        .where("selected_count != column_count OR misplaced != ''")
+        .distinct()
+    )
+
+
+def _blocks(scripts: DataFrame) -> DataFrame:
+    return selects.named_blocks(materialize(selects.query_blocks(scripts)))
+
+
+def _block_edges(blocks: DataFrame, catalog: DataFrame | None) -> DataFrame:
     """Link each column of a block to columns of its relations; ``source_block`` is set if that is another block."""
     mention = F.col("mention")
 
@@ -56,7 +92,7 @@ def _block_edges(blocks: DataFrame) -> DataFrame:
 
     generators = F.filter("lateral_views", lambda view: F.array_contains(view["outputs"], mention))
     named = F.filter("relations", lambda relation: within(relation).isNotNull())
-    is_subquery = mention.startswith("#")
+    is_subquery = mention.rlike(r"\A#\d+\z")
     candidates = (
         F.when(is_subquery, F.array(F.struct(mention.alias("table"), mention.alias("alias"))))
         .when(F.size(named) > 0, named)
@@ -64,7 +100,7 @@ def _block_edges(blocks: DataFrame) -> DataFrame:
     )
     column = F.substring_index(F.coalesce(within(F.col("relation")), mention), ".", 1)
     edges = (
-        select_items(blocks)
+        selects.select_items(with_layouts(selects.select_arms(blocks), catalog))
         .withColumn("mention", F.explode_outer(F.when(~F.col("untraced"), F.col("mentions"))))
         .withColumn("lateral_view", F.get(generators, 0))
         .withColumn("mention", F.explode_outer(F.coalesce("lateral_view.inputs", F.array(mention))))
@@ -76,7 +112,7 @@ def _block_edges(blocks: DataFrame) -> DataFrame:
         # A block may only draw on blocks that end before it, so following the edges always comes to an end.
         return (other["name"] == F.col("relation.table")) & (other["ends"] < F.col("ends"))
 
-    return edges.join(known_blocks(blocks), STATEMENT_KEY).select(
+    return edges.join(selects.known_blocks(blocks), STATEMENT_KEY).select(
         *STATEMENT_KEY,
         "block",
         "target_table",
@@ -85,7 +121,7 @@ def _block_edges(blocks: DataFrame) -> DataFrame:
         F.array_max(F.filter("known", is_meant))["block"].alias("source_block"),
         F.when(is_subquery, "*").when(F.isnotnull("relation"), column).alias("source_column"),
         (F.col("computed") | F.isnotnull("lateral_view")).alias("computed"),
-        F.coalesce((F.array_size("candidates") > 1) & (mention != "*"), F.lit(False)).alias("ambiguous"),
+        F.greatest((F.array_size("candidates") > 1) & (mention != "*"), F.col("adrift")).alias("ambiguous"),
         (F.col("untraced") | (mention.isNotNull() & F.isnull("relation"))).alias("untraced"),
     )
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobdeck.sources.tables import read_table, read_tables
+from jobdeck.sources import files
+from jobdeck.sources.tables import read_table, read_tables, table_path
 from jobdeck.sqltext import columns, dependencies, lineage, statements
 
 
@@ -27,8 +28,15 @@ def lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source columns behind each column that the current scripts write."""
-    return columns.column_lineage(read_table(spark, data_dir, "sql_scripts"))
+    """The source columns behind each column that the current scripts write, using the catalog if there is one."""
+    has_catalog = files.exists(spark, table_path(data_dir, "warehouse_columns"))
+    catalog = read_table(spark, data_dir, "warehouse_columns") if has_catalog else None
+    return columns.column_lineage(read_table(spark, data_dir, "sql_scripts"), catalog)
+
+
+def misfitting_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inserts whose columns no longer fit their target table in number or in order."""
+    return columns.misfitting_inserts(*read_tables(spark, data_dir, "sql_scripts", "warehouse_columns"))
 
 
 def stale_input_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,50 +121,79 @@ def known_blocks(blocks: DataFrame) -> DataFrame:
     return blocks.groupBy(*STATEMENT_KEY).agg(known.alias("known"))
 
 
-def select_items(blocks: DataFrame) -> DataFrame:
-    """One row per item of a select list, with its ``name``, the columns it ``mentions`` and what it can see.
+def select_arms(blocks: DataFrame) -> DataFrame:
+    """One row per select list of the ``named_blocks``, with its ``items``, what it reads and what it writes.
 
-    ``target_table`` is set in the block that writes. The later branches of a union take it, and their names, from
-    the first. A star hides which column comes at which place, so where names are given by place, by a column list or
-    an earlier branch, each name from the star on gives an ``untraced`` row.
+    Blocks are cut at set operators into branches, and those at each INSERT into arms that share the FROM clause.
+    ``listed`` holds the names that a column list gives to the items.
     """
-    item, index, listed = F.col("item"), F.col("index"), F.col("listed")
-    items = all_matches(F.regexp_extract("arm", _SELECT_LIST, 1), rf"(?:[^,`]++|{BACKTICKED})++")
-    before_alias = F.regexp_replace(first_match(item, _ALIAS, 1), r"\s+as\z", "")
-    is_aliased = ~before_alias.rlike(rf"\b(?:{_OPERATOR_WORDS}|interval\s+\d+)\z")
-    is_plain = F.col("expression").rlike(_PLAIN_COLUMN)
-    own_name = F.coalesce(
-        F.get(listed, index),
-        F.when(is_aliased, F.regexp_extract(item, _ALIAS, 2)),
-        F.when(is_plain, F.substring_index("expression", ".", -1)),
-        F.format_string("_c%s", index),
-    )
-    first_star = F.nullifzero(F.array_position(F.transform("items", lambda each: each.rlike(_STAR)), True)) - 1
-    whole_block = Window.partitionBy(*STATEMENT_KEY, "block")
-    leading = F.sort_array(F.collect_list(F.when(F.col("branch") == 0, F.struct("index", "name"))).over(whole_block))
-    is_later, leading_names = F.col("branch") > 0, F.col("leading.name")
-    given = F.when(F.size(listed) > 0, listed).when(is_later & (leading_names != F.array(F.lit("*"))), leading_names)
-    is_adrift = F.coalesce((index >= first_star) & given.isNotNull(), F.lit(False))
-    names = (
-        F.when(is_adrift, F.filter(given, lambda _, place: place >= index))
-        .when(is_later, F.array(F.coalesce(F.get(given, index), F.lit("*"))))
-        .otherwise(F.array("name"))
+    branches = F.posexplode(F.split("text", _SET_OPERATOR)).alias("branch", "text")
+    bracketed_select = F.regexp_replace("text", r"(#\d+)\s*\z", " select * from $1")
+    from_clause = F.concat(F.lit(","), F.regexp_extract("text", _FROM_CLAUSE, 1))
+    tables = F.regexp_replace(from_clause, _LATERAL_VIEW, " ")
+    select_list, arm = F.regexp_extract("arm", _SELECT_LIST, 1), F.col("arm")
+    target_list = _listed_names(F.regexp_extract(arm, _WRITE, 2))
+    partitions = F.regexp_extract(arm, r"\bpartition\s*\(([^()]*)\)", 1)
+    fixed_partitions = F.transform(all_matches(F.lower(partitions), rf"({_NAME})\s*=", 1), _unquoted)
+    return (
+        blocks.select(*STATEMENT_KEY, "block", "ends", "given_name", "given_columns", branches)
+        .withColumn("text", F.when(F.col("text").rlike(_SELECT_LIST), F.col("text")).otherwise(bracketed_select))
+        .withColumn("arm", F.explode(F.split("text", r"(?=\binsert\s)")))
+        .withColumns(
+            {
+                "items": F.transform(all_matches(select_list, rf"(?:[^,`]++|{BACKTICKED})++"), strip_space),
+                "relations": F.array_compact(F.transform(all_matches(tables, _RELATION), _relation)),
+                "lateral_views": F.transform(all_matches(from_clause, _LATERAL_VIEW), _lateral_view),
+                "windows": all_matches("text", _NAMED_WINDOW),
+                "is_opaque": tables.rlike(_OPAQUE_RELATION) | select_list.rlike(r"\busing\b"),
+                "is_plain_join": ~from_clause.rlike(r"\b(?:using|natural|lateral)\b"),
+                "target_table": _unquoted(first_match(arm, _WRITE, 1)),
+                "listed": F.when(F.size(target_list) > 0, target_list).otherwise(F.col("given_columns")),
+                "inserts": arm.startswith("insert"),
+                "creates": arm.rlike(r"\A\s*create\b") & ~arm.rlike(r"\bif\s+not\s+exists\b"),
+                "fixed_partitions": fixed_partitions,
+                "open_partitions": F.array_except(_listed_names(partitions), fixed_partitions),
+            }
+        )
+        .drop("text", "arm", "given_columns")
     )
 
+
+def select_items(arms: DataFrame) -> DataFrame:
+    """One row per item of an arm that has its layouts, with its ``name`` and the columns it ``mentions``.
+
+    An insert names its items by place, the open partitions taking the last ones, and the later branches of a union
+    take their target and names from the first. A star that remains hides which column comes at which place, so from
+    there on an item is ``adrift``, and gets a row for each name that it could have.
+    """
+    item, index, given = F.col("item"), F.col("index"), F.col("given")
+    is_later, whole_block = F.col("branch") > 0, Window.partitionBy(*STATEMENT_KEY, "block")
+
     def as_in_first_branch(value: Column) -> Column:
         return F.when(is_later, F.max(F.when(~is_later, value)).over(whole_block)).otherwise(value)
 
-    target_list = _listed_names(F.regexp_extract("arm", _WRITE, 2))
-    column_list = F.when(F.size(target_list) > 0, target_list).otherwise(F.col("given_columns"))
+    def target_at(_: Column, place: Column) -> Column:
+        partition = F.get("open_partitions", place - F.size("items") + F.size("open_partitions"))
+        return F.coalesce(partition, F.get("target_columns", place), F.format_string("_c%s", place))
+
+    has_star = F.exists("items", is_star)
+    by_place = (
+        F.when(F.isnotnull("target_columns") & has_star, F.concat("target_columns", "open_partitions"))
+        .when(F.isnotnull("target_columns"), F.transform("items", target_at))
+        .when(F.size("listed") > 0, F.col("listed"))
+    )
+    leading = F.coalesce(by_place, F.when(~has_star, F.transform("items", item_name)))
+    is_adrift = given.isNotNull() & F.exists(F.slice("items", 1, index + 1), is_star)
+    names = (
+        F.when(is_adrift, F.filter(given, lambda _, place: place >= index))
+        .when(is_later & given.isNull(), F.array(F.lit("*")))
+        .otherwise(F.array(F.coalesce(F.get(given, index), item_name(item, index))))
+    )
     return (
-        _arms(blocks)
-        .withColumn("items", F.transform(items, strip_space))
-        .withColumn("listed", as_in_first_branch(column_list))
-        .withColumn("target_table", as_in_first_branch(_unquoted(first_match("arm", _WRITE, 1))))
+        arms.withColumn("given", F.when(is_later, as_in_first_branch(leading)).otherwise(by_place))
+        .withColumn("target_table", as_in_first_branch(F.col("target_table")))
         .select("*", F.posexplode("items").alias("index", "item"))
-        .withColumn("expression", F.when(is_aliased, before_alias).otherwise(item))
-        .withColumn("name", _unquoted(own_name))
-        .withColumn("leading", leading)
+        .withColumn("expression", _expression(item))
         .select(
             *STATEMENT_KEY,
             "block",
@@ -173,29 +202,29 @@ def select_items(blocks: DataFrame) -> DataFrame:
             "lateral_views",
             "target_table",
             _item_mentions(F.col("expression"), F.col("windows")).alias("mentions"),
-            (~is_plain).alias("computed"),
-            (is_adrift | F.col("is_opaque")).alias("untraced"),
+            (~F.col("expression").rlike(_PLAIN_COLUMN)).alias("computed"),
+            F.col("is_opaque").alias("untraced"),
+            is_adrift.alias("adrift"),
             F.explode(names).alias("name"),
         )
     )
 
 
-def _arms(blocks: DataFrame) -> DataFrame:
-    """Cut blocks at set operators into branches, and those at each INSERT into arms that share the FROM clause."""
-    branches = F.posexplode(F.split("text", _SET_OPERATOR)).alias("branch", "text")
-    bracketed_select = F.regexp_replace("text", r"(#\d+)\s*\z", " select * from $1")
-    from_clause = F.concat(F.lit(","), F.regexp_extract("text", _FROM_CLAUSE, 1))
-    tables = F.regexp_replace(from_clause, _LATERAL_VIEW, " ")
-    pipes_through_program = F.regexp_extract("text", _SELECT_LIST, 1).rlike(r"\busing\b")
-    return (
-        blocks.select(*STATEMENT_KEY, "block", "ends", "given_columns", branches)
-        .withColumn("text", F.when(F.col("text").rlike(_SELECT_LIST), F.col("text")).otherwise(bracketed_select))
-        .withColumn("relations", F.array_compact(F.transform(all_matches(tables, _RELATION), _relation)))
-        .withColumn("lateral_views", F.transform(all_matches(from_clause, _LATERAL_VIEW), _lateral_view))
-        .withColumn("windows", all_matches("text", _NAMED_WINDOW))
-        .withColumn("is_opaque", tables.rlike(_OPAQUE_RELATION) | pipes_through_program)
-        .withColumn("arm", F.explode(F.split("text", r"(?=\binsert\s)")))
-    )
+def is_star(item: Column) -> Column:
+    return item.rlike(_STAR)
+
+
+def item_name(item: Column, index: Column) -> Column:
+    """An item's alias, else the column that it merely repeats, else a name made from its place."""
+    alias = F.when(_expression(item) != item, F.regexp_extract(item, _ALIAS, 2))
+    repeated = F.when(item.rlike(_PLAIN_COLUMN), F.substring_index(item, ".", -1))
+    return _unquoted(F.coalesce(alias, repeated, F.format_string("_c%s", index)))
+
+
+def _expression(item: Column) -> Column:
+    """An item without its alias."""
+    before_alias = F.regexp_replace(first_match(item, _ALIAS, 1), r"\s+as\z", "")
+    return F.when(~before_alias.rlike(rf"\b(?:{_OPERATOR_WORDS}|interval\s+\d+)\z"), before_alias).otherwise(item)
 
 
 def _relation(text: Column) -> Column:

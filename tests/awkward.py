@@ -114,6 +114,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
         ],
         "flow_edges": _with_copies(rng, _edges(rng)),
         "failure_labels": [(_app(number), rng.choice(["memory", "network"])) for number in range(0, 150, 2)],
+        "warehouse_columns": [(f"s.t{number % 4}", number, f"c;{number}", None, False) for number in range(9)] * 2,
         **_warehouse(rng),
     }
 

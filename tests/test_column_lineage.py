@@ -9,8 +9,8 @@ from collections import defaultdict
 import pytest
 
 from jobdeck.sqltext import queries as sqltext
-from jobdeck.sqltext.columns import column_lineage
-from tests.helpers import at, frame
+from jobdeck.sqltext.columns import column_lineage, misfitting_inserts
+from tests.helpers import assert_rows, at, frame
 
 CASES = {
     "INSERT INTO d.t SELECT a.x, sum(a.y + b.z) AS total, count(*) n "
@@ -66,9 +66,10 @@ CASES = {
     ],
     "INSERT INTO d.t (o, p, q) SELECT x, * FROM (SELECT x, y FROM d.a) s": [
         "d.t.o <- d.a.x",
-        "d.t.p <! None.None",
-        "d.t.q <! None.None",
+        "d.t.p <- d.a.x",
+        "d.t.q <- d.a.y",
     ],
+    "INSERT INTO d.t (o, p, q) SELECT x, * FROM d.a": ["d.t.o <- d.a.x", "d.t.p <? d.a.*", "d.t.q <? d.a.*"],
     "WITH c (u) AS (SELECT x FROM d.a) INSERT INTO d.t SELECT u FROM c": ["d.t.u <- d.a.x"],
     "INSERT INTO d.t SELECT a.x FROM (d.a a JOIN d.b b ON a.k = b.k) JOIN d.c c ON a.k = c.k": ["d.t.x <! None.None"],
     "INSERT INTO d.t SELECT y FROM (SELECT * FROM d.a PIVOT (sum(v) FOR k IN (1 y))) p": ["d.t.y <! None.None"],
@@ -81,17 +82,34 @@ CASES = {
         "d.t._c0 <= d.a.x",
         "d.t._c0 <= d.a.k",
     ],
-    "INSERT INTO d.t SELECT x FROM d.a UNION ALL SELECT * FROM d.b": ["d.t.x <- d.a.x", "d.t.x <! None.None"],
+    "INSERT INTO d.t SELECT x FROM d.a UNION ALL SELECT * FROM d.b": ["d.t.x <- d.a.x", "d.t.x <? d.b.*"],
     "INSERT INTO d.t SELECT * FROM d.a UNION ALL SELECT * FROM d.b": ["d.t.* <- d.a.*", "d.t.* <- d.b.*"],
+    "INSERT INTO k.t PARTITION (day = '1') SELECT * FROM k.a UNION ALL SELECT s.* FROM (SELECT v, w FROM d.b) s": [
+        "k.t.p <- k.a.x",
+        "k.t.q <- k.a.é;y",
+        "k.t.p <- d.b.v",
+        "k.t.q <- d.b.w",
+    ],
+    "INSERT OVERWRITE TABLE k.t PARTITION (day) SELECT q, dt FROM d.a": ["k.t.p <- d.a.q", "k.t.day <- d.a.dt"],
+    "CREATE TABLE k.a AS SELECT z FROM d.a; INSERT INTO k.t SELECT * FROM k.a": ["k.a.z <- d.a.z", "k.t.p <- k.a.z"],
+    "INSERT INTO k.a SELECT x, y, z FROM d.a": ["k.a.x <- d.a.x", "k.a.é;y <- d.a.y", "k.a._c2 <- d.a.z"],
 }
 
+CATALOG = [("k.t", 7, "q"), ("k.t", 2, "p"), ("k.t", 9, "day"), ("k.a", 1, "x"), ("k.a", 1, "x"), ("k.a", 2, "é;y")]
+
 
 @pytest.fixture(scope="module")
-def traced(spark):
+def tables(spark):
     scripts = [(number, "p", str(number), at(), sql) for number, sql in enumerate(CASES)]
     scripts.append((99, "p", "0", at(days=-1), "INSERT INTO d.superseded SELECT x FROM d.a"))
+    catalog = [(*column, None, column[2] == "day") for column in CATALOG]
+    return frame(spark, "sql_scripts", scripts), frame(spark, "warehouse_columns", catalog)
+
+
+@pytest.fixture(scope="module")
+def traced(tables):
     found = defaultdict(list)
-    for row in column_lineage(frame(spark, "sql_scripts", scripts)).collect():
+    for row in column_lineage(*tables).collect():
         arrow = {"copied": "<-", "computed": "<=", "untraced": "<!"}[row.derivation]
         arrow = "<?" if row.ambiguous and row.source_table else arrow
         found[row.script_id].append(
@@ -106,6 +124,12 @@ def test_statement(traced, number, expected):
     assert sorted(traced[number]) == sorted(expected)
 
 
+def test_inserts_that_are_too_narrow_too_wide_or_out_of_order(tables):
+    last = len(CASES) - 1
+    expected = [(last - 2, "k.t", 1, 2, "q"), (last - 1, "k.t", 1, 3, ""), (last, "k.a", 3, 2, "")]
+    assert_rows(misfitting_inserts(*tables), expected)
+
+
 def test_column_lineage_agrees_with_table_lineage_on_the_sample(spark, samples):
     tables = set(map(tuple, sqltext.table_lineage(spark, samples["sf0.1"]).collect()))
     columns = sqltext.column_lineage(spark, samples["sf0.1"]).where("source_table IS NOT NULL").collect()
