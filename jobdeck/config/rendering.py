@@ -2,11 +2,9 @@
 
 import re
 import string
-import sys
 from functools import reduce
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ from jobdeck.functions.runs import cluster_label
 from jobdeck.functions.sql_text import PLACEHOLDER, split_statements
 from jobdeck.operators.skew import spread_join
 from jobdeck.sources.scratch import materialize
+from jobdeck.sources.shipping import ship_library
 
 # What can become of a placeholder, from best to worst.
 _STATUSES = ("ok", "undefined", "cycle")
@@ -28,9 +27,6 @@ _OK, _UNDEFINED, _CYCLE = range(3)
 _PLACEHOLDER = re.compile(PLACEHOLDER)
 _SET = re.compile(r"(?i:SET)\s+(?:(hivevar|hiveconf):)?([^=]*)=(.*)", re.ASCII | re.DOTALL)
 
-# Shipping this module with the tasks spares installing the package on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def rendered_sql(runs: DataFrame, props: DataFrame, scripts: DataFrame, limits: DataFrame) -> DataFrame:
     """Per admitted run, its ``script_id`` and its statements as ``sql_text``, with its own passwords masked.
@@ -39,6 +35,7 @@ def rendered_sql(runs: DataFrame, props: DataFrame, scripts: DataFrame, limits:
     or ``cycle``. A run without statements has the status ``no_text``. Each script version is split once. A ``SET``
     changes what every later placeholder means, so the statements of one run are filled in one after the other.
     """
+    ship_library(runs.sparkSession)
     admitted = materialize(admitted_runs(runs, props, limits))
     split = materialize(scripts.select("script_id", split_statements("body").alias("statements")))
     texts = spread_join(sql_sources(admitted, props, scripts), split, ["script_id"], "left", spread_by="run_id")

@@ -1,6 +1,5 @@
 """Fetch application reports from the cluster's history service, from the executors."""
 
-import sys
 import time
 import urllib.request
 from collections.abc import Iterator
@@ -12,11 +11,11 @@ from urllib.error import HTTPError
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobdeck.sources.scratch import materialize
+from jobdeck.sources.shipping import ship_library
 from jobdeck.sources.tables import SCHEMAS, append_rows, replace_table
 
 # The service's usual address, and the path under which it answers for an application id.
@@ -26,9 +25,6 @@ REPORT_PATH = "/ws/v1/applicationhistory/apps/"
 _PASSING_FAULTS = {HTTPStatus.TOO_MANY_REQUESTS, *range(500, 600)}
 _ANSWERS = SCHEMAS["app_reports_raw"]
 
-# Shipping this module with the tasks spares installing the package on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 @dataclass(frozen=True)
 class HistoryService:
@@ -53,6 +49,7 @@ class HistoryService:
         def stored() -> DataFrame:
             return spark.read.schema(_ANSWERS).parquet(path)
 
+        ship_library(spark)
         append_rows(spark.createDataFrame([], _ANSWERS).limit(0), path)
         requests = materialize(wanted.select("app_id", "fetch_no").join(stored(), ["app_id", "fetch_no"], "anti"))
         batches = -(-requests.count() // self.batch_size)
