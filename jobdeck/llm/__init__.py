@@ -2,5 +2,6 @@
 
 The text operators read ``doc_id`` and ``text`` and ignore every other column, whatever its name. They agree on odd
 rows: a null text is an empty one, a row without an id cannot be referred to and is left out, texts of any length are
-processed whole, and an empty table gives an empty result. Each operator says what it does with ties and repeated rows.
+processed whole, and an empty table gives an empty result. Different texts under one id are separate documents that
+are reported under the same id. Each operator says what it does with ties and repeated rows.
 """

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from jobdeck.llm.arrays import offsets_of
 from jobdeck.llm.bpe import TOKEN_ID
-from jobdeck.llm.runtime import lasting_table, ship_library
+from jobdeck.llm.runtime import lasting_table
+from jobdeck.sources.shipping import ship_library
 
 _NOTHING = -1
 

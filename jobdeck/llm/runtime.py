@@ -1,24 +1,19 @@
-"""What the operators need from the cluster: their code on the executors, and tables that outlive any executor."""
+"""How the operators use the cluster: Arrow functions in tasks, and tables that outlive any executor."""
 
-import io
 import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cache, partial
-from pathlib import Path
-from threading import Lock
+from functools import partial
 
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from jobdeck.session import scoped_settings
-from jobdeck.sources import files
 from jobdeck.sources.scratch import scratch_folder, staging_folder
+from jobdeck.sources.shipping import ship_library
 
 Batches = Iterable[pa.RecordBatch]
 Store = Callable[..., DataFrame]
@@ -26,8 +21,6 @@ Store = Callable[..., DataFrame]
 # Once a table is written nothing reads the shuffles behind it, so their disk space is given back at once.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_shipping = Lock()
-
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[list]], schema: str) -> DataFrame:
     """Stream each partition through ``function``, which yields lists of columns in the order of ``schema``."""
@@ -67,25 +60,6 @@ def bounded_sample(rows: DataFrame, size: int, key: str) -> DataFrame:
     return rows.where(draw < 2 * size).orderBy(draw, key).limit(size)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on executors that do not have it installed."""
-    with _shipping:
-        _ship_once(spark.sparkContext)
-
-
-@cache
-def _ship_once(context: SparkContext) -> None:
-    spark = SparkSession.active()
-    package = Path(__file__).resolve().parents[1]
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as sources:
-        for source in package.rglob("*.py"):
-            sources.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{scratch_folder(spark, 'library')}/{package.name}-{uuid.uuid4().hex}.zip"
-    files.write_bytes(spark, path, archive.getvalue())
-    context.addPyFile(files.qualified(spark, path))
-
-
 def _store(folder: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
     with scoped_settings(rows.sparkSession, _RELEASE_SHUFFLES):

@@ -1,5 +1,8 @@
 """The production queries and the pipeline, on sample, empty and odd tables."""
 
+import shutil
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +48,14 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
 
+@pytest.mark.parametrize("query", [*DEFINED[:4], *OTHERS[:3], queries.packed_pieces])
+def test_different_texts_under_one_id_each_get_a_row(spark, samples, tmp_path, query):
+    texts = [corpus.prose(1, 80), corpus.prose(2, 80), corpus.prose(1, 81), corpus.prose(2, 80), None]
+    pq.write_table(pa.table({"doc_id": [1, 1, 1, 2, 2], "text": texts}), table_path(tmp_path, "documents"))
+    shutil.copy(table_path(samples["sf0.001"], "labels"), tmp_path)
+    assert sorted(row.doc_id for row in query(spark, str(tmp_path)).collect()) == [1, 1, 1, 2, 2]
+
+
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, samples, tmp_path):
     data_dir = samples["sf0.001"]
     packed = corpus_pipeline.run(spark, data_dir, str(tmp_path))
