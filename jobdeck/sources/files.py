@@ -25,6 +25,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, target = locate(spark, path)
+    return file_system.isFile(target)
+
+
 def matches(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches a pattern with wildcards."""
     file_system, target = locate(spark, pattern)

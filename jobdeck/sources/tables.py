@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from jobdeck.session import concurrently, scoped_settings
+from jobdeck.sources import files
 
 HISTORY_SCHEMAS = {
     "runs": """
@@ -71,9 +72,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read a table as a stream of its files. A file counts once, so new rows must come in new files."""
-    # A stream takes a plain path for a folder. A pattern also matches a table that is a single file.
-    pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    path = table_path(data_dir, name)
+    if files.is_file(spark, path):
+        # A stream takes a plain path for a folder, so a single file is named by a pattern that matches only it.
+        path = table_path(data_dir, f"{{{name}}}")
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -284,7 +284,8 @@ def test_a_stream_survives_disorder_a_torn_write_and_a_replay(spark, awkward_dir
 @pytest.mark.parametrize("file_count", [1, 3])
 def test_tables_of_any_number_of_files_are_streamed_where_they_lie(spark, awkward_dir, tmp_path, file_count):
     events = read_table(spark, awkward_dir, "launcher_events")
-    events.repartition(file_count).write.parquet(table_path(tmp_path, "launcher_events"))
+    by_host = events.withColumn("host", F.pmod("seq", F.lit(file_count))).coalesce(1)
+    by_host.write.parquet(table_path(tmp_path, "launcher_events"), partitionBy="host")
     shutil.copy(table_path(awkward_dir, "app_reports_raw"), tmp_path)
     verdicts = RunVerdicts(spark, str(tmp_path / "state")).catch_up(str(tmp_path), files_per_batch=1)
     assert_matches_sql(verdicts, awkward_dir, definition("run_outcome_stream"))
