@@ -31,15 +31,16 @@ def similar_vectors(
     probe_deviations: float = 3.0,
     subspace_dims: int = 8,
     sample_size: int = 65_536,
-    shard_vectors: int = 2048,
+    shard_vectors: int = 8192,
 ) -> DataFrame:
     """Link the rows of ``vec_id`` and ``embedding`` whose cosine, in double precision, is at least ``min_cosine``.
 
     Equal vectors are indexed once. The quantiser is fitted on at most ``sample_size`` vectors; all are indexed and all
-    search. Each searches every list that a partner could lie in, short of ``probe_deviations`` standard deviations
-    of a random direction; from the square root of the dimension on, the search is exact. Within a list nothing is
-    lost, because each code's own error widens its cut-off before the exact cosine decides. A list of more than
-    ``shard_vectors`` is searched in parts, which report counts and a few connecting links instead of pairs.
+    search. A pair is looked for from one of its ends, which probes the lists that a partner could lie in, short of
+    ``probe_deviations`` standard deviations of a random direction; from the square root of the dimension on, the
+    search is exact. Within a list nothing is lost, because each code's own error widens its cut-off before the exact
+    cosine decides. A list of more than ``shard_vectors`` is searched in parts, which report counts and a few
+    connecting links instead of pairs.
 
     Returns for every row ``vec_id``, ``n_links``, ``component_id``, the smallest id reachable by links, and ``kept``,
     whether that is its own. Vectors that are null, empty or zero, or hold a null or non-finite component, link with
@@ -104,13 +105,19 @@ def _encode(batches: Batches, quantizer: Broadcast, margin: float) -> Iterator[l
     for block in _blocks(batches):
         units = _units(block["embedding"], index.centres.shape[1]).astype(np.float32)
         lists, codes, errors = index.encode(units)
-        probed = index.lists_within(units, lists, margin)
+        probed = index.lists_within(units, lists, margin) & _searches(lists[:, None], np.arange(len(index.centres)))
         probes = arrays.to_lists(np.nonzero(probed)[1].astype(np.int32), arrays.offsets_of(probed.sum(axis=1)))
         packed = arrays.to_binary(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
         yield [*block.columns, lists, packed, errors, probes]
 
 
+def _searches(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Of two different lists exactly one searches the other, and each list does so for half of the rest."""
+    return (own <= other) == ((own + other) % 2 == 0)
+
+
 def _search(coded: DataFrame, quantizer: Broadcast, min_cosine: float, shard_vectors: int) -> DataFrame:
+    coded = coded.withColumn("home", F.col("list"))
     # One row per list, and the sample bounds the number of lists.
     parts = F.broadcast(coded.groupBy("list").agg(F.ceil(F.count("*") / shard_vectors).alias("parts")))
     shard = (F.shiftleft(F.col("list").cast("long"), 32) + F.col("part")).alias("shard")
@@ -120,25 +127,25 @@ def _search(coded: DataFrame, quantizer: Broadcast, min_cosine: float, shard_vec
         .join(parts, "list")
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     )
-    common = [shard, "vec_id", "copies", "embedding"]
+    common = [shard, "vec_id", "copies", "home", "embedding"]
     search = partial(_search_shard, quantizer=quantizer, min_cosine=min_cosine)
-    return search_shards(index.select(*common, "list", "codes", "error"), queries.select(common), search, FINDINGS)
+    return search_shards(index.select(*common, "codes", "error"), queries.select(common), search, FINDINGS)
 
 
 def _search_shard(members: pa.RecordBatch, queries: Batches, quantizer: Broadcast, min_cosine: float) -> Iterator[list]:
-    """Rule out most pairs by their codes and judge the rest exactly. The smaller id finds each pair."""
+    """Rule out most pairs by their codes and judge the rest exactly. Within a list the smaller id finds a pair."""
     index: Quantizer = quantizer.value
     width = index.centres.shape[1]
-    ids, copies, lists, errors = arrays.numbers(members, "vec_id", "copies", "list", "error")
+    ids, copies, homes, errors = arrays.numbers(members, "vec_id", "copies", "home", "error")
     units, lengths = _units(members["embedding"], width), members["embedding"].value_lengths().to_numpy()
     codes = arrays.from_binary(members["codes"])[0].reshape(len(ids), -1)
     cut_offs = (math.sqrt(2 - 2 * min_cosine) + errors[:, None] + _SLACK) ** 2
     tally = LinkTally(ids, copies)
     for block in _blocks(queries):
-        query_ids, query_copies = arrays.numbers(block, "vec_id", "copies")
+        query_ids, query_copies, query_homes = arrays.numbers(block, "vec_id", "copies", "home")
         query_units = _units(block["embedding"], width)
-        close = index.squared_distances(query_units.astype(np.float32), lists[0], codes) <= cut_offs
-        close &= ids[:, None] > query_ids
+        close = index.squared_distances(query_units.astype(np.float32), homes[0], codes) <= cut_offs
+        close &= (ids[:, None] > query_ids) | (query_homes != homes[0])
         query_lengths = block["embedding"].value_lengths().to_numpy()
         for query in np.flatnonzero(close.any(axis=0)):
             found = np.flatnonzero(close[:, query])
