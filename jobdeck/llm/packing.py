@@ -67,8 +67,8 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = 16_384, max_sweep
     places = (
         rows.select("row", F.col("piece.length").cast("long").alias("length"))
         .where(F.col("length").between(0, capacity))
-        .withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
-        .repartition(shards, "shard")
+        .withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int"))
+        .repartitionById(shards, "shard")
         .groupBy("shard")
         .applyInArrow(pack_shard, "row BIGINT, sequence_id BIGINT, offset BIGINT")
     )
