@@ -24,7 +24,7 @@ from jobdeck.llm.texts import documents
 
 TOKEN_ID = np.dtype("<u4")
 
-_SLICE_BYTES = 12 << 20
+_SLICE_BYTES = 6 << 20
 _DECODE_BLOCK_TOKENS = 1 << 16
 
 # Byte-level vocabularies spell printable Latin-1 bytes as themselves and the others as the letters from U+0100 on.
