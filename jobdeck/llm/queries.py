@@ -105,15 +105,16 @@ def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_vectors(read(spark, data_dir, "embeddings"))
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces that fit a training sequence, each with its ids and their checksum."""
     pieces = packing.cut_pieces(bpe.encode(docs, tokenizer_path(tokenizer_dir)), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "token_ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The ``packing_plan`` of all documents."""
-    return packing_plan(read(spark, data_dir, "documents"), tokenizer_dir)
+    """Where each piece of each document lies in the training sequences."""
+    pieces = token_pieces(read(spark, data_dir, "documents"), tokenizer_dir)
+    return packing.pack(pieces.drop("token_ids"), SEQUENCE_TOKENS)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
