@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobdeck.llm.runtime import lasting_table, work_tables
-from jobdeck.llm.texts import WHITE_SPACE, documents
-from jobdeck.operators.skew import restrict, spread_join
+from jobdeck.llm.texts import WHITE_SPACE, documents, join_back
+from jobdeck.operators.skew import spread_join
 
 
 def exact_duplicates(docs: DataFrame, ignore: str | None = WHITE_SPACE, hash_bits: int = 128) -> DataFrame:
@@ -21,17 +21,19 @@ def exact_duplicates(docs: DataFrame, ignore: str | None = WHITE_SPACE, hash_bit
     an id are left out, other columns are ignored, and an empty table gives no rows.
     """
     content = F.regexp_replace("text", ignore, "") if ignore else F.col("text")
-    described = (
-        documents(docs)
-        .select("doc_id", F.length("text").alias("chars"), content.cast("binary").alias("content"))
-        .withColumn("text_sha256", F.sha2("content", 256))
-        .withColumn("hash", F.unhex(F.substring("text_sha256", 1, hash_bits // 4)))
-    )
+
+    def described(texts: DataFrame) -> DataFrame:
+        return (
+            texts.select("doc_id", F.length("text").alias("chars"), content.cast("binary").alias("content"))
+            .withColumn("text_sha256", F.sha2("content", 256))
+            .withColumn("hash", F.unhex(F.substring("text_sha256", 1, hash_bits // 4)))
+        )
+
     with work_tables(docs.sparkSession, "exact-dedup") as store:
-        hashes = store(described.select("doc_id", "hash", "text_sha256"))
+        hashes = store(described(documents(docs)).select("doc_id", "hash", "text_sha256"))
         shared = store(hashes.groupBy("hash").count().where("count > 1").select("hash"))
         suspects = store(spread_join(hashes.drop("text_sha256"), shared, ["hash"], "inner", "doc_id").select("doc_id"))
-        members = store(restrict(described, suspects, "doc_id"))
+        members = store(described(join_back(documents(docs), suspects, "semi")))
         best = F.min(F.struct((-F.col("chars")).alias("shortness"), "doc_id"))["doc_id"]
         groups = store(members.groupBy("hash", "content").agg(best.alias("keep_id"), F.count("*").alias("group_size")))
         compared = spread_join(members, groups, ["hash", "content"], "inner", "doc_id").drop("chars", "content")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobdeck.llm.arrays import changes, from_lists, numbers, owners_of, sliced
 from jobdeck.llm.runtime import Batches, lasting_table, map_batches, work_tables
-from jobdeck.llm.texts import DOCUMENT, document_columns, documents
+from jobdeck.llm.texts import DOCUMENT, document_columns, documents, join_back
 
 _HASH = ["hash_high", "hash_low"]
 _OCCURRENCE = "hash_high BIGINT, hash_low BIGINT, doc_id BIGINT, text_hash INT, position INT"
@@ -69,7 +69,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     # Passing the lines as an argument splits the text once instead of once per run.
     shortened = F.transform(F.array(F.split("text", "\n")), kept)[0]
     text = F.when(F.col("n_dropped") == 0, F.col("text")).otherwise(shortened)
-    return documents(docs).join(bitmaps, DOCUMENT).select("doc_id", "n_lines", "n_dropped", text.alias("text"))
+    return join_back(documents(docs), bitmaps).select("doc_id", "n_lines", "n_dropped", text.alias("text"))
 
 
 def _hash_lines(batches: Batches) -> Iterator[list]:

@@ -33,6 +33,11 @@ def documents(docs: DataFrame, *more: Column) -> DataFrame:
     )
 
 
+def join_back(texts: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join findings to their documents. Findings grow with the corpus, so they are shuffled at every size."""
+    return texts.join(findings.hint("merge"), [key for key in DOCUMENT if key in findings.columns], how)
+
+
 def document_columns(batch: pa.RecordBatch, rows: np.ndarray) -> list[pa.Array]:
     """The ``DOCUMENT`` columns of the given rows of a batch."""
     return batch.select(DOCUMENT).take(rows).columns
