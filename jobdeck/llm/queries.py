@@ -10,7 +10,7 @@ from jobdeck.llm.embedding_dedup import similar_vectors
 from jobdeck.llm.exact_dedup import exact_duplicates
 from jobdeck.llm.jaccard_join import near_duplicates
 from jobdeck.llm.lm_scoring import score_documents
-from jobdeck.llm.substring_dedup import remove_repeats
+from jobdeck.llm.substring_dedup import cut_repeats, find_repeats
 from jobdeck.llm.texts import WHITE_SPACE
 from jobdeck.sources.tables import table_path
 
@@ -62,7 +62,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated passages, with a digest of the words that stay."""
     # Only white space other than a single space needs replacing.
     words = F.trim(F.regexp_replace("text", rf"{WHITE_SPACE}{{2,}}|[\x09-\x0D]", " "))
-    cleaned = remove_repeats(read(spark, data_dir, "documents"))
+    docs = read(spark, data_dir, "documents")
+    cleaned = cut_repeats(docs, find_repeats(docs))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 

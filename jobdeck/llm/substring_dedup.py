@@ -11,41 +11,39 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobdeck.llm import arrays
-from jobdeck.llm.runtime import Batches, Store, lasting_table, map_batches, work_tables
-from jobdeck.llm.texts import DOCUMENT, Words, document_columns, documents, mix, sequence_hashes
+from jobdeck.llm.runtime import Batches, Store, column_function, lasting_table, map_batches, work_tables
+from jobdeck.llm.texts import DOCUMENT, Words, document_columns, documents, join_back, mix, sequence_hashes
 from jobdeck.operators.skew import spread_join
 
 _PLACE = "doc_id BIGINT, text_hash INT"
 _SEEDS = f"{_PLACE}, seed BIGINT, position INT, before INT, after INT"
 _FLANKED = f"{_PLACE}, seed BIGINT, position INT, before INT, blocks BIGINT, flanks BINARY"
 _MATCHES = f"{_PLACE}, start INT, end INT, open_seed BIGINT, open_match BIGINT"
-_RESULT = f"{_PLACE}, n_words BIGINT, n_removed BIGINT, repeats ARRAY<STRUCT<start: INT, end: INT>>, text STRING"
+_RESULT = "n_words BIGINT, n_removed BIGINT, repeats ARRAY<STRUCT<start: INT, end: INT>>, text STRING"
 
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 35, seed_words: int = 12, block_seeds: int = 2048) -> DataFrame:
-    """Remove every word that lies in ``min_words`` consecutive words which also occur elsewhere, even in the same text.
+def find_repeats(docs: DataFrame, min_words: int = 35, seed_words: int = 12, block_seeds: int = 2048) -> DataFrame:
+    """Find every run of ``min_words`` or more words that also occurs elsewhere, even in the same text.
 
     Occurrences of a seed are joined and extended together, never pair by pair. A seed with more than ``block_seeds``
     occurrences is extended in blocks, whose findings are then joined. Words are compared by 64-bit fingerprints.
 
-    Returns for every row its ``doc_id`` and ``text_hash``, ``n_words``, ``n_removed``, the maximal ``repeats`` as word
-    positions from ``start`` up to ``end``, and the remaining ``text``. A removed word takes the white space after it
-    along and nothing else changes. All occurrences go, so there are no ties, and a repeated row repeats its twin. A
-    null or empty text has no words. Rows without an id are left out, other columns are ignored, and an empty table
-    gives no rows.
+    Returns ``doc_id``, ``text_hash`` and the matched ``spans`` of words, which may overlap, for each document that has
+    any. All occurrences count, so there are no ties, and a repeated row repeats its twin. A null or empty text has no
+    words. Rows without an id are left out, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < seed_words < min_words:
         raise ValueError("a seed must have at least one word, and fewer than the shortest repeat")
     texts = documents(docs)
     with work_tables(docs.sparkSession, "substring-dedup") as store:
         seeds = store(map_batches(texts, partial(_winnow, min_words=min_words, seed_words=seed_words), _SEEDS))
-        seeded = texts.join(_shared_seeds(seeds, block_seeds, store), DOCUMENT)
+        seeded = join_back(texts, _shared_seeds(seeds, block_seeds, store))
         flanked = (
             map_batches(seeded, partial(_add_flanks, seed_words=seed_words), _FLANKED)
             .repartition("seed", F.pmod(F.xxhash64("doc_id", "position"), F.col("blocks")))
@@ -60,8 +58,19 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, seed_words: int = 12, b
         )
         found = matches.where(F.isnull("open_seed")).union(across_blocks)
         spans = found.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-        spans = lasting_table(spans, "repeats")
-    return map_batches(texts.join(spans, DOCUMENT, "left"), _cut, _RESULT)
+        return lasting_table(spans, "repeats")
+
+
+def cut_repeats(docs: DataFrame, found: DataFrame, *carried: Column) -> DataFrame:
+    """Take what ``find_repeats`` has ``found`` out of the texts.
+
+    Returns for every row with an id its ``doc_id``, the ``carried`` columns, ``n_words``, ``n_removed``, the maximal
+    ``repeats`` as word positions from ``start`` up to ``end``, and the remaining ``text``. A removed word takes the
+    white space after it along, and nothing else changes.
+    """
+    marked = join_back(documents(docs, *carried), found, "left")
+    cut = marked.withColumn("cut", column_function(docs, _cut_all, _RESULT)("text", "spans"))
+    return cut.drop("text_hash", "text", "spans").select("*", "cut.*").drop("cut")
 
 
 def _winnow(batches: Batches, min_words: int, seed_words: int) -> Iterator[list]:
@@ -142,25 +151,34 @@ def _running_fingerprints(words: np.ndarray, first_salt: int) -> np.ndarray:
     return np.pad(np.cumsum(mix(words + salts), axis=1), [(0, 0), (1, 0)])
 
 
-def _cut(batches: Batches) -> Iterator[list]:
+def _cut_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    batch = pa.record_batch({"text": texts, "spans": spans})
+    return pa.concat_arrays([_cut(part) for part in arrays.sliced([batch])])
+
+
+def _cut(batch: pa.RecordBatch) -> pa.StructArray:
     """Merge each document's overlapping matches into maximal repeats, and take those out of the text."""
-    for batch in arrays.sliced(batches):
-        words = Words(batch["text"])
-        spans, offsets = arrays.from_lists(batch["spans"])
-        rows = arrays.owners_of(offsets)
-        starts, ends = (np.sort(field.to_numpy() + words.offsets[rows]) for field in spans.flatten())
-        opens = arrays.changes(rows) | (starts > np.roll(ends, 1))
-        rows, starts, ends = rows[opens], starts[opens], ends[np.roll(opens, -1)]
-
-        added_spaces = words.text_starts[1:] - 1
-        first_bytes = words.starts[starts]
-        sizes = np.minimum(np.append(words.starts, len(words.data))[ends], added_spaces[rows]) - first_bytes
-        stays = np.ones(len(words.data), bool)
-        stays[added_spaces] = stays[arrays.ranges(first_bytes, sizes)] = False
-        repeat_offsets = np.searchsorted(rows, np.arange(len(offsets)))
-        removed_words, removed_bytes = (arrays.offsets_of(each)[repeat_offsets] for each in (ends - starts, sizes))
-        text = arrays.to_binary(words.data[stays], words.text_starts - np.arange(len(offsets)) - removed_bytes)
-
-        bounds = [pa.array(bound - words.offsets[rows], pa.int32()) for bound in (starts, ends)]
-        repeats = arrays.to_lists(pa.StructArray.from_arrays(bounds, ["start", "end"]), repeat_offsets)
-        yield [*batch.select(DOCUMENT).columns, words.counts, np.diff(removed_words), repeats, text.view(pa.large_string())]
+    words = Words(batch["text"])
+    spans, offsets = arrays.from_lists(batch["spans"])
+    rows = arrays.owners_of(offsets)
+    starts, ends = (np.sort(field.to_numpy() + words.offsets[rows]) for field in spans.flatten())
+    opens = arrays.changes(rows) | (starts > np.roll(ends, 1))
+    rows, starts, ends = rows[opens], starts[opens], ends[np.roll(opens, -1)]
+
+    added_spaces = words.text_starts[1:] - 1
+    first_bytes = words.starts[starts]
+    sizes = np.minimum(np.append(words.starts, len(words.data))[ends], added_spaces[rows]) - first_bytes
+    stays = np.ones(len(words.data), bool)
+    stays[added_spaces] = stays[arrays.ranges(first_bytes, sizes)] = False
+    repeat_offsets = np.searchsorted(rows, np.arange(len(offsets)))
+    removed_words, removed_bytes = (arrays.offsets_of(each)[repeat_offsets] for each in (ends - starts, sizes))
+    text = arrays.to_binary(words.data[stays], words.text_starts - np.arange(len(offsets)) - removed_bytes)
+
+    bounds = [pa.array(bound - words.offsets[rows], pa.int32()) for bound in (starts, ends)]
+    columns = {
+        "n_words": words.counts,
+        "n_removed": np.diff(removed_words),
+        "repeats": arrays.to_lists(pa.StructArray.from_arrays(bounds, ["start", "end"]), repeat_offsets),
+        "text": text.view(pa.large_string()).cast(batch["text"].type),
+    }
+    return pa.record_batch(columns).to_struct_array()

@@ -2,13 +2,14 @@
 
 import pytest
 
-from jobdeck.llm.substring_dedup import remove_repeats
+from jobdeck.llm.substring_dedup import cut_repeats, find_repeats
 from tests.helpers import assert_rows
 from tests.llm.corpus import docs_frame, edited, numbered, prose, unrepeated_words, words
 
 
 def check(spark, rows, size, **options):
-    result = remove_repeats(docs_frame(spark, rows), size, **options).collect()
+    docs = docs_frame(spark, rows)
+    result = cut_repeats(docs, find_repeats(docs, size, **options)).collect()
     assert sorted((row.doc_id, row.n_words, words(row.text)) for row in result) == sorted(unrepeated_words(rows, size))
     for row in result:
         assert row.n_removed == sum(end - start for start, end in row.repeats) == row.n_words - len(words(row.text))
@@ -38,5 +39,5 @@ def test_texts_of_few_words_in_which_matches_overlap_in_every_way(spark, size, s
 
 def test_everything_but_the_repeat_keeps_its_layout(spark):
     docs = docs_frame(spark, [(1, " é\n\na b\tc  z\n"), (2, "y a b c \n"), (3, " a\tb "), (3, "a b c")])
-    result = remove_repeats(docs, min_words=3, seed_words=2).select("doc_id", "text")
+    result = cut_repeats(docs, find_repeats(docs, min_words=3, seed_words=2)).select("doc_id", "text")
     assert_rows(result, [(1, " é\n\nz\n"), (2, "y "), (3, " a\tb "), (3, "")])
