@@ -2,8 +2,9 @@
 
     spark-submit corpus_pipeline.py /data/corpus /data/packed
 
-Every stage takes the documents that the stage before it kept, and all but the last return them with their columns.
-A null text counts as an empty one, and an empty table passes through every stage.
+Every stage takes the documents that the stage before it kept, and all but the last return them with all their columns,
+whatever those are called and whether or not they are null. Texts of any length are judged whole, a null text counts as
+an empty one, and an empty table passes through every stage.
 """
 
 import sys
@@ -14,47 +15,61 @@ from pyspark.sql import functions as F
 from jobdeck.llm import quality, queries
 from jobdeck.llm.exact_dedup import exact_duplicates
 from jobdeck.llm.jaccard_join import near_duplicates
-from jobdeck.llm.substring_dedup import remove_repeats
-from jobdeck.llm.texts import DOCUMENT, documents
+from jobdeck.llm.packing import pack
+from jobdeck.llm.substring_dedup import cut_repeats, find_repeats
+from jobdeck.llm.texts import DOCUMENT, documents, join_back
 from jobdeck.session import build_session
 from jobdeck.sources.scratch import scratch_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows whose text the classifier of the folder's labelled documents accepts."""
+    """Keep the rows whose text the classifier of the folder's labelled documents accepts.
+
+    A score of exactly the threshold is enough. Repeated rows and rows without an id are judged like any other.
+    """
     scored = quality.score(docs.select(F.struct("*").alias("row"), "text"), queries.quality_classifier(spark, sf_dir))
     return scored.where(F.col("score") >= queries.MIN_QUALITY).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the texts that are equal but for white space. Rows without an id go."""
+    """Of the texts that are equal but for white space, keep the longest, and of those the one with the smallest id.
+
+    Of repeated rows one stays. Rows without an id go.
+    """
     return _kept(docs, exact_duplicates(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each group of near copies. Rows without an id go."""
+    """Keep the row with the smallest id of each group of near copies.
+
+    Texts without words all stay. Of repeated rows one stays. Rows without an id go.
+    """
     return _kept(docs, near_duplicates(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated passages out of the texts and correct ``n_chars``. Rows that lose every word, or have no id, go."""
-    changes = remove_repeats(docs).where("n_removed > 0").dropDuplicates(DOCUMENT)
+    """Cut every occurrence of a repeated passage out of the texts, and correct ``n_chars``.
+
+    A repeated row repeats its twin. Rows that lose every word, or have no id, go.
+    """
     shortened = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return (
-        documents(docs, F.struct("*").alias("row"))
-        .drop("text")
-        .join(changes, DOCUMENT, "left")
-        .where("n_removed IS NULL OR n_removed < n_words")
-        .select(F.when(F.isnull("n_removed"), F.col("row")).otherwise(shortened).alias("row"))
+        cut_repeats(docs, find_repeats(docs), F.struct("*").alias("row"))
+        .where("n_removed = 0 OR n_removed < n_words")
+        .select(F.when(F.col("n_removed") == 0, F.col("row")).otherwise(shortened).alias("row"))
         .select("row.*")
     )
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a training sequence."""
-    return queries.packing_plan(docs)
+    """Tokenize the documents and give each piece, with its ids, its place in a sequence.
+
+    An empty text is one piece that holds only the end token. Repeated rows are each packed. Rows without an id go.
+    """
+    packed = pack(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("token_ids").columns, "token_ids")
 
 
 STAGES = [
@@ -79,7 +94,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows whose id is ``kept``, and of those that are equal in id and text only one."""
     rows = documents(docs, F.struct("*").alias("row")).drop("text")
-    return rows.join(verdicts.where("kept"), "doc_id", "semi").dropDuplicates(DOCUMENT).select("row.*")
+    return join_back(rows, verdicts.where("kept"), "semi").dropDuplicates(DOCUMENT).select("row.*")
 
 
 if __name__ == "__main__":
