@@ -23,7 +23,7 @@ from jobdeck.llm.components import with_groups
 from jobdeck.llm.divide_skip import InvertedIndex
 from jobdeck.llm.runtime import Batches, Store, lasting_table, map_batches, work_tables
 from jobdeck.llm.shards import FINDINGS, LinkTally, Search, search_shards
-from jobdeck.llm.texts import DOCUMENT, Words, documents, sequence_hashes
+from jobdeck.llm.texts import DOCUMENT, Words, documents, join_back, sequence_hashes
 from jobdeck.operators.skew import restrict, spread_join
 
 _SETS = "doc_id BIGINT, text_hash INT, n_shingles BIGINT, digest BINARY, shingles ARRAY<BIGINT>"
@@ -55,7 +55,7 @@ def near_duplicates(
         examined = partial(shingle, share=_PROOF_MARGIN * (100 - percent) / 100)
         profiles = store(_numbered(map_batches(texts, examined, _SETS)))
         linkable = store(_linkable(profiles, percent))
-        chosen = texts.join(linkable, DOCUMENT, "semi").dropDuplicates(DOCUMENT)
+        chosen = join_back(texts, linkable, "semi").dropDuplicates(DOCUMENT)
         sets = store(_shared_parts(store(_numbered(map_batches(chosen, shingle, _SETS))), percent, store))
         placed = store(_placed(sets, shard_shingles, store))
         if count_links:
