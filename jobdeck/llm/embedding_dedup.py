@@ -1,4 +1,8 @@
-"""Group vectors that point in nearly the same direction, through a product-quantised index."""
+"""Group vectors that point in nearly the same direction, through a product-quantised index.
+
+A vector probes many lists and has a partner in few. So only its code, a byte per subspace, is sent to all of them. The
+vector itself follows to those where the code could not rule out every member, and is there compared exactly.
+"""
 
 import math
 from collections.abc import Iterator
@@ -7,20 +11,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobdeck.llm import arrays
 from jobdeck.llm.components import with_groups
 from jobdeck.llm.quantizer import Quantizer
-from jobdeck.llm.runtime import Batches, bounded_sample, lasting_table, map_batches, work_tables
+from jobdeck.llm.runtime import Batches, Store, bounded_sample, lasting_table, map_batches, work_tables
 from jobdeck.llm.shards import FINDINGS, LinkTally, search_shards
 from jobdeck.operators.skew import spread_join
 
-_CODED = "vec_id BIGINT, copies BIGINT, embedding {}, list INT, codes BINARY, error FLOAT, probes ARRAY<INT>"
+_CODED = "vec_id BIGINT, copies BIGINT, embedding {}, list INT, codes BINARY, reach FLOAT, probes ARRAY<INT>"
+_SHORTLIST = "shard BIGINT, vec_id BIGINT, is_member BOOLEAN"
 
 _SAMPLES_PER_LIST = 16
 _VECTORS_AT_ONCE = 256
+_CODES_AT_ONCE = 2048
 # Covers the rounding of the single-precision tables.
 _SLACK = 1e-3
 
@@ -58,8 +64,9 @@ def similar_vectors(
         quantizer = _fit(distinct, count, dimension, sample_size, subspace_dims)
         margin = math.sqrt(2 - 2 * min_cosine) * min(probe_deviations / math.sqrt(dimension), 1)
         schema = _CODED.format(rows.schema["embedding"].dataType.simpleString())
-        coded = store(map_batches(distinct.drop("key"), partial(_encode, quantizer=quantizer, margin=margin), schema))
-        findings = store(_search(coded, quantizer, min_cosine, shard_vectors))
+        encode = partial(_encode, quantizer=quantizer, margin=margin, angle=math.acos(min_cosine))
+        coded = store(map_batches(distinct.drop("key"), encode, schema))
+        findings = store(_search(coded, quantizer, min_cosine, shard_vectors, store))
         grouped = with_groups(distinct.withColumnRenamed("vec_id", "node"), findings, store)
         verdicts = store(grouped.where("links > 0").select("key", "links", "root"))
         result = spread_join(rows.drop("embedding"), verdicts, ["key"], "left", "vec_id").select(
@@ -95,20 +102,22 @@ def _units(embeddings: pa.ListArray, width: int) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from (batch.slice(start, _VECTORS_AT_ONCE) for start in range(0, len(batch), _VECTORS_AT_ONCE))
+        yield from (batch.slice(start, size) for start in range(0, len(batch), size))
 
 
-def _encode(batches: Batches, quantizer: Broadcast, margin: float) -> Iterator[list]:
+def _encode(batches: Batches, quantizer: Broadcast, margin: float, angle: float) -> Iterator[list]:
     index: Quantizer = quantizer.value
-    for block in _blocks(batches):
-        units = _units(block["embedding"], index.centres.shape[1]).astype(np.float32)
-        lists, codes, errors = index.encode(units)
+    for block in _blocks(batches, _VECTORS_AT_ONCE):
+        exact = _units(block["embedding"], index.centres.shape[1])
+        units = exact.astype(np.float32)
+        lists, codes = index.encode(units)
         probed = index.lists_within(units, lists, margin) & _searches(lists[:, None], np.arange(len(index.centres)))
         probes = arrays.to_lists(np.nonzero(probed)[1].astype(np.int32), arrays.offsets_of(probed.sum(axis=1)))
         packed = arrays.to_binary(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
-        yield [*block.columns, lists, packed, errors, probes]
+        reach = index.reach(exact, lists, codes, angle) + _SLACK
+        yield [*block.columns, lists, packed, reach.astype(np.float32), probes]
 
 
 def _searches(own: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -116,40 +125,69 @@ def _searches(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     return (own <= other) == ((own + other) % 2 == 0)
 
 
-def _search(coded: DataFrame, quantizer: Broadcast, min_cosine: float, shard_vectors: int) -> DataFrame:
-    coded = coded.withColumn("home", F.col("list"))
+def _search(coded: DataFrame, quantizer: Broadcast, min_cosine: float, shard_vectors: int, store: Store) -> DataFrame:
+    """Shortlist in each shard the members and visitors whose codes are close, and rerank those by their vectors."""
     # One row per list, and the sample bounds the number of lists.
     parts = F.broadcast(coded.groupBy("list").agg(F.ceil(F.count("*") / shard_vectors).alias("parts")))
-    shard = (F.shiftleft(F.col("list").cast("long"), 32) + F.col("part")).alias("shard")
-    index = coded.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")))
-    queries = (
-        coded.withColumn("list", F.explode("probes"))
-        .join(parts, "list")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    )
-    common = [shard, "vec_id", "copies", "home", "embedding"]
-    search = partial(_search_shard, quantizer=quantizer, min_cosine=min_cosine)
-    return search_shards(index.select(*common, "codes", "error"), queries.select(common), search, FINDINGS)
 
+    def shard(list_number: str, part: Column) -> Column:
+        return (F.shiftleft(F.col(list_number).cast("long"), 32) + part).alias("shard")
 
-def _search_shard(members: pa.RecordBatch, queries: Batches, quantizer: Broadcast, min_cosine: float) -> Iterator[list]:
-    """Rule out most pairs by their codes and judge the rest exactly. Within a list the smaller id finds a pair."""
-    index: Quantizer = quantizer.value
-    width = index.centres.shape[1]
-    ids, copies, homes, errors = arrays.numbers(members, "vec_id", "copies", "home", "error")
-    units, lengths = _units(members["embedding"], width), members["embedding"].value_lengths().to_numpy()
-    codes = arrays.from_binary(members["codes"])[0].reshape(len(ids), -1)
-    cut_offs = (math.sqrt(2 - 2 * min_cosine) + errors[:, None] + _SLACK) ** 2
-    tally = LinkTally(ids, copies)
-    for block in _blocks(queries):
-        query_ids, query_copies, query_homes = arrays.numbers(block, "vec_id", "copies", "home")
-        query_units = _units(block["embedding"], width)
-        close = index.squared_distances(query_units.astype(np.float32), homes[0], codes) <= cut_offs
-        close &= (ids[:, None] > query_ids) | (query_homes != homes[0])
-        query_lengths = block["embedding"].value_lengths().to_numpy()
-        for query in np.flatnonzero(close.any(axis=0)):
-            found = np.flatnonzero(close[:, query])
-            links = (units[found] @ query_units[query] >= min_cosine) & (lengths[found] == query_lengths[query])
-            tally.add(query_ids[query], query_copies[query], found[links])
+    own_part = F.pmod(F.xxhash64("vec_id"), F.col("parts"))
+    members = coded.join(parts, "list").select(shard("list", own_part), "vec_id", "list", "embedding")
+    visitors = (
+        coded.withColumn("probe", F.explode("probes"))
+        .join(parts.withColumnRenamed("list", "probe"), "probe")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select(shard("probe", F.col("part")), "vec_id", "list", "codes", "reach")
+    )
+    shortlist = store(search_shards(members, visitors, partial(_shortlist, quantizer=quantizer), _SHORTLIST))
+    # Different vectors may share an id, and each must stay out of the shards of the others.
+    own_lists = F.when(F.col("is_member"), F.array("list")).otherwise(F.col("probes"))
+    belongs = F.array_contains(own_lists, F.shiftright("shard", 32).cast("int"))
+    chosen = store(shortlist.distinct().join(coded, "vec_id").where(belongs).drop("probes"))
+    rerank = partial(_rerank, quantizer=quantizer, min_cosine=min_cosine)
+    return search_shards(chosen.where("is_member"), chosen.where("NOT is_member"), rerank, FINDINGS)
+
+
+class _Shard:
+    """The exact vectors of one part of a list."""
+
+    def __init__(self, members: pa.RecordBatch, index: Quantizer):
+        self.ids, self.units = members["vec_id"].to_numpy(), _units(members["embedding"], index.centres.shape[1])
+        self._index, self._list = index, members["list"][0].as_py()
+
+    def candidates(self, visitors: pa.RecordBatch) -> np.ndarray:
+        """Marks for each visitor the members that its code leaves in. Within a list the smaller id finds a pair."""
+        ids, lists, reach = arrays.numbers(visitors, "vec_id", "list", "reach")
+        codes = arrays.from_binary(visitors["codes"])[0].reshape(len(ids), -1)
+        close = self._index.within_reach(lists, codes, reach, self.units.astype(np.float32))
+        at_home = lists == self._list
+        close[at_home] &= ids[at_home, None] < self.ids
+        return close
+
+
+def _shortlist(members: pa.RecordBatch, visitors: Batches, quantizer: Broadcast) -> Iterator[list]:
+    def listed(rows: pa.RecordBatch, is_member: bool) -> list:
+        return [rows["shard"], rows["vec_id"], np.full(len(rows), is_member)]
+
+    shard, wanted = _Shard(members, quantizer.value), np.zeros(len(members), bool)
+    for block in _blocks(visitors, _CODES_AT_ONCE):
+        close = shard.candidates(block)
+        wanted |= close.any(axis=0)
+        yield listed(block.filter(close.any(axis=1)), False)
+    yield listed(members.filter(wanted), True)
+
+
+def _rerank(members: pa.RecordBatch, visitors: Batches, quantizer: Broadcast, min_cosine: float) -> Iterator[list]:
+    shard, lengths = _Shard(members, quantizer.value), members["embedding"].value_lengths().to_numpy()
+    tally = LinkTally(shard.ids, members["copies"].to_numpy())
+    for block in _blocks(visitors, _CODES_AT_ONCE):
+        ids, copies = arrays.numbers(block, "vec_id", "copies")
+        units, sizes = _units(block["embedding"], shard.units.shape[1]), block["embedding"].value_lengths().to_numpy()
+        for visitor, close in enumerate(shard.candidates(block)):
+            found = np.flatnonzero(close)
+            links = (shard.units[found] @ units[visitor] >= min_cosine) & (lengths[found] == sizes[visitor])
+            tally.add(ids[visitor], copies[visitor], found[links])
         yield tally.of_queries()
     yield tally.of_members()

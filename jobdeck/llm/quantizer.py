@@ -8,6 +8,8 @@ _CODE_WORDS = 256
 _SAMPLES_PER_CODE_WORD = 64
 _LLOYD_STEPS = 8
 _ROWS_AT_ONCE = 2048
+# The lookup tables of so many vectors stay in the processor's cache.
+_TABLES_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -25,13 +27,16 @@ class Quantizer:
         residuals = sample - centres[_nearest(sample, centres)]
         return cls(centres, np.stack([_k_means(part, _CODE_WORDS) for part in _subspaces(residuals, subspace_dims)]))
 
-    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each vector's list, its one byte per subspace, and its distance from what those stand for."""
+    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's list, and its one byte per subspace."""
         lists = _nearest(vectors, self.centres)
         parts = _subspaces(vectors - self.centres[lists], self.codebooks.shape[2])
-        codes = np.stack([_nearest(part, codebook) for part, codebook in zip(parts, self.codebooks)])
-        missed = parts - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
-        return lists, np.ascontiguousarray(codes.T, np.uint8), np.sqrt((missed**2).sum(axis=(0, 2)))
+        codes = np.column_stack([_nearest(part, codebook) for part, codebook in zip(parts, self.codebooks)])
+        return lists, codes.astype(np.uint8)
+
+    def decode(self, lists: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The points that lists and codes stand for."""
+        return self.centres[lists] + np.hstack([codebook[column] for codebook, column in zip(self.codebooks, codes.T)])
 
     def lists_within(self, vectors: np.ndarray, lists: np.ndarray, margin: float) -> np.ndarray:
         """Marks for each vector its own list, and each list whose border with that is at most ``margin`` away."""
@@ -40,13 +45,29 @@ class Quantizer:
         gaps = np.sqrt(_squared_distances(self.centres[lists], self.centres).clip(min=0))
         return farther_by <= 2 * margin * gaps
 
-    def squared_distances(self, queries: np.ndarray, list_number: int, codes: np.ndarray) -> np.ndarray:
-        """From each coded vector of one list (rows) to each exact query (columns), by one table lookup per subspace."""
-        parts = _subspaces(queries - self.centres[list_number], self.codebooks.shape[2])
-        total = np.zeros((len(codes), len(queries)), np.float32)
-        for part, codebook, column in zip(parts, self.codebooks, codes.T):
-            total += _squared_distances(codebook, part)[column]
-        return total
+    def reach(self, vectors: np.ndarray, lists: np.ndarray, codes: np.ndarray, angle: float) -> np.ndarray:
+        """The largest squared distance from each vector's code to a unit vector within ``angle`` of the vector."""
+        points = self.decode(lists, codes).astype(np.float64)
+        along = (points * vectors).sum(axis=1)
+        across = np.linalg.norm(points - along[:, None] * vectors, axis=1)
+        widest, norms = np.minimum(np.arctan2(across, along) + angle, np.pi), np.hypot(along, across)
+        return 1 + norms**2 - 2 * norms * np.cos(widest)
+
+    def within_reach(self, lists: np.ndarray, codes: np.ndarray, reach: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """Marks for each code (rows) the exact unit ``vectors`` (columns) at a squared distance of at most ``reach``.
+
+        The distance is asymmetric, and costs one table lookup for the centre and one per subspace. The squared
+        lengths of both sides are taken off the reach instead, so that the same tables serve the codes of every list.
+        """
+        limits = (reach - 1 - (self.decode(lists, codes) ** 2).sum(axis=1))[:, None]
+        used, lists = np.unique(lists, return_inverse=True)
+        centres, columns, marks = self.centres[used], codes.T.astype(np.intp), []
+        for block in np.split(-2 * vectors, range(_TABLES_AT_ONCE, len(vectors), _TABLES_AT_ONCE)):
+            total = (centres @ block.T).take(lists, axis=0)
+            for part, codebook, column in zip(_subspaces(block, self.codebooks.shape[2]), self.codebooks, columns):
+                total += (codebook @ part.T).take(column, axis=0)
+            marks.append(total <= limits)
+        return np.hstack(marks)
 
 
 def _subspaces(vectors: np.ndarray, dims: int) -> np.ndarray:

@@ -4,8 +4,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from jobdeck.llm import embedding_dedup
 from jobdeck.llm.embedding_dedup import similar_vectors
+from jobdeck.llm.quantizer import Quantizer
 from tests.helpers import assert_rows
 from tests.llm.corpus import smallest_reachable, with_clashes
 
@@ -33,6 +36,19 @@ def all_pairs(vectors):
     return [(number, int(linked[number].sum()) - 1, root, number == root) for number, root in roots.items()]
 
 
+@pytest.fixture
+def visits(monkeypatch):
+    """Counts the rows that are sent to search a shard, as mere ``codes`` and as whole ``vectors``."""
+    counts, search = {}, embedding_dedup.search_shards
+
+    def counted(members, visitors, *rest):
+        counts["vectors" if "embedding" in visitors.columns else "codes"] = visitors.count()
+        return search(members, visitors, *rest)
+
+    monkeypatch.setattr(embedding_dedup, "search_shards", counted)
+    return counts
+
+
 def test_recall_at_the_threshold_with_no_link_below_it(spark):
     random = np.random.default_rng(0)
     originals = unit(random.normal(size=(3000, 64)))
@@ -54,6 +70,24 @@ def test_enough_probes_find_every_link_in_crowded_lists(spark, crowded):
     assert_rows(similar_vectors(rows, subspace_dims=4, sample_size=100, shard_vectors=16), all_pairs(vectors))
 
 
+def test_a_vector_follows_its_code_only_where_it_may_have_a_partner(spark, visits):
+    random = np.random.default_rng(2)
+    originals = unit(random.normal(size=(2000, 64)))
+    vectors = np.concatenate([originals, turned(originals[:100], 0.98, random)]).astype(np.float32)
+    assert_rows(similar_vectors(vectors_frame(spark, list(enumerate(vectors)))), all_pairs(vectors))
+    assert 100 <= visits["vectors"] < 150 < len(vectors) < visits["codes"]
+
+
+@pytest.mark.parametrize("dimension", [2, 8, 64])
+def test_a_code_never_rules_out_a_partner_at_the_threshold(dimension):
+    random = np.random.default_rng(dimension)
+    vectors = unit(random.normal(size=(1500, dimension)))
+    index = Quantizer.fit(vectors[:20].astype(np.float32), lists=3, subspace_dims=2)
+    lists, codes = index.encode(vectors.astype(np.float32))
+    reach = index.reach(vectors, lists, codes, math.acos(0.9)) + 1e-5
+    assert index.within_reach(lists, codes, reach, turned(vectors, 0.9, random).astype(np.float32)).diagonal().all()
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [(20, [1e200, 1e200]), (21, [1e-200, 1e-200]), (22, [1.0, 1.0, 0.0]), (23, [-1.0, 0.0]), (23, [-1.0, 0.0])]
