@@ -1,7 +1,7 @@
 CREATE TABLE IF NOT EXISTS check_results (check_name STRING, checked_rows BIGINT, violations BIGINT, passed BOOLEAN)
 USING parquet LOCATION 'check_results';
 
--- Line items are counted per key before any join, so that a very large order is one row there.
+-- Rows are counted per key before any join, so that a very large order or customer is one row there.
 WITH shipments AS (
   SELECT l_orderkey, l_shipdate,
          count(*) AS lines,
@@ -10,9 +10,11 @@ WITH shipments AS (
   GROUP BY l_orderkey, l_shipdate
 ), line_numbers AS (
   SELECT count(*) AS lines FROM lineitem GROUP BY l_orderkey, l_linenumber
+), buyers AS (
+  SELECT o_custkey, count(*) AS placed FROM orders GROUP BY o_custkey
 ), checks (check_name, checked_rows, violations) AS (
-  SELECT 'order_without_customer', count(*), count_if(c_custkey IS NULL)
-  FROM orders LEFT JOIN customer ON c_custkey = o_custkey
+  SELECT 'order_without_customer', sum(placed), sum(placed) FILTER (WHERE c_custkey IS NULL)
+  FROM buyers LEFT JOIN customer ON c_custkey = o_custkey
   UNION ALL
   SELECT 'repeated_line_number', sum(lines), sum(lines - 1) FROM line_numbers
   UNION ALL
