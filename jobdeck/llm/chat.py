@@ -10,6 +10,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobdeck.operators.skew import BLOCK, GROUP, Probe
+
 MESSAGE_START = "<|im_start|>"
 MESSAGE_END = "<|im_end|>\n"
 TURN_SEPARATOR = "<|im_sep|>"
@@ -22,44 +24,35 @@ _LINE_FEED_IN_ROLE = "<|n"
 _STRETCH = "STRUCT<first: STRING, last: STRING, text: STRING, spans: ARRAY<STRUCT<start: INT, length: INT>>>"
 _TURNS_PER_STRETCH = 128
 
+_EXAMPLE = ["conv_id", "part"]
+_TURN_ORDER = ["unnumbered", "turn"]
+
 
 def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_part: int | None = None) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one row per conversation.
 
     Returns ``conv_id``, ``part``, the ``formatted`` text and its ``loss_spans``: the ``start``, from 0, and the
-    ``length``, in UTF-8 bytes, of each text of ``trained_role``. A conversation is one example, and so one value,
-    unless ``turns_per_part`` cuts it by turn number into parts that are formatted by different tasks. Use that for
-    feeds in which a conversation can grow without bound.
+    ``length``, in UTF-8 bytes, of each text of ``trained_role``. A conversation that holds a large share of all turns
+    is sorted and formatted in blocks by many tasks, and only their texts are joined. It is still one example, and so
+    one value, unless ``turns_per_part`` cuts it by turn number. Use that where a conversation can grow without bound.
 
     Turns are ordered by number, those without one last, and ties by role and text. Repeated rows are each a turn.
     A null role or text is an empty one. Rows without ``conv_id`` are left out, other columns are ignored, and an
     empty table gives no rows.
     """
     part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
-    turn = F.struct(
+    rows = turns.where(F.isnotnull("conv_id")).select(
+        "conv_id",
+        part.alias("part"),
         F.isnull("turn").alias("unnumbered"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-
-    def stretch_from(first: Column) -> Column:
-        return _merged(F.transform(F.slice("turns", first, _TURNS_PER_STRETCH), lambda one: _alone(one, trained_role)))
-
-    # Merging in two levels keeps a long conversation from being copied once for each of its turns.
-    stretches = F.transform(F.sequence(F.lit(1), F.size("turns"), F.lit(_TURNS_PER_STRETCH)), stretch_from)
-    return (
-        turns.where(F.isnotnull("conv_id"))
-        .select("conv_id", part.alias("part"), turn.alias("turn"))
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        .select("conv_id", "part", F.inline(F.array(_merged(stretches))))
-        .select(
-            "conv_id",
-            "part",
-            F.concat("first", "text", F.lit(MESSAGE_END)).alias("formatted"),
-            _shifted(F.col("spans"), F.octet_length("first")).alias("loss_spans"),
-        )
+    return _whole_stretches(rows, trained_role).select(
+        *_EXAMPLE,
+        F.concat("first", "text", F.lit(MESSAGE_END)).alias("formatted"),
+        _shifted(F.col("spans"), F.octet_length("first")).alias("loss_spans"),
     )
 
 
@@ -86,6 +79,37 @@ def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
     return F.transform(F.array(formatted.cast("binary")), covered)[0]
 
 
+def _whole_stretches(rows: DataFrame, trained_role: str) -> DataFrame:
+    """One stretch per example. Only those too large for one task take a second shuffle."""
+    cuts = Probe.of(rows.select(*_EXAMPLE, *_TURN_ORDER)).cuts(_EXAMPLE, _TURN_ORDER)
+    if cuts is None:
+        return _stretches(rows, _EXAMPLE, trained_role)
+    rows = cuts.assign(rows)
+    block = F.struct(BLOCK, F.struct("first", "last", "text", "spans").alias("stretch"))
+    from_blocks = (
+        _stretches(rows.where(F.isnotnull(GROUP)), [*_EXAMPLE, BLOCK], trained_role)
+        .groupBy(_EXAMPLE)
+        .agg(F.sort_array(F.collect_list(block)).alias("blocks"))
+        .select(*_EXAMPLE, F.inline(F.array(_merged(F.col("blocks.stretch")))))
+    )
+    return _stretches(rows.where(F.isnull(GROUP)), _EXAMPLE, trained_role).union(from_blocks)
+
+
+def _stretches(rows: DataFrame, keys: list[str], trained_role: str) -> DataFrame:
+    """Collect and sort the turns of each key, and merge them into one stretch."""
+
+    def stretch_from(first: Column) -> Column:
+        return _merged(F.transform(F.slice("turns", first, _TURNS_PER_STRETCH), lambda one: _alone(one, trained_role)))
+
+    # Merging in two levels keeps a long conversation from being copied once for each of its turns.
+    stretches = F.transform(F.sequence(F.lit(1), F.size("turns"), F.lit(_TURNS_PER_STRETCH)), stretch_from)
+    return (
+        rows.groupBy(keys)
+        .agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER, "role", "text"))).alias("turns"))
+        .select(*keys, F.inline(F.array(_merged(stretches))))
+    )
+
+
 def _alone(turn: Column, trained_role: str) -> Column:
     """The stretch of a single turn."""
     role = F.replace(_escape(turn["role"]), F.lit("\n"), F.lit(_LINE_FEED_IN_ROLE))

@@ -6,7 +6,9 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from jobdeck.llm.chat import format_chats, read_turns, text_under_loss
-from tests.helpers import assert_rows, plan_of
+from jobdeck.operators.skew import BLOCK
+from jobdeck.session import scoped_settings
+from tests.helpers import TINY_BLOCKS, assert_rows, plan_of
 from tests.llm.corpus import with_clashes
 
 # All turns in this file are made up for the tests. These pieces try to break the template.
@@ -47,6 +49,18 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
         assert trained == "".join(text for role, text in expected[conv_id] if role == "assistant")
 
 
+def test_a_dominant_conversation_is_formatted_in_blocks_with_the_same_result(spark):
+    draw = random.Random(1)
+    numbers, roles = [None, *range(300)], ["user", "assistant", "assistant", None]
+    rows = [(draw.choice([0, number]), *map(draw.choice, [numbers, roles, [None, *PIECES]])) for number in range(1200)]
+    turns = turns_frame(spark, rows + rows[:50] + [(0, None, "user", "unnumbered")] * 100)
+    whole = format_chats(turns)
+    with scoped_settings(spark, TINY_BLOCKS):
+        in_blocks = format_chats(turns)
+    assert BLOCK in plan_of(in_blocks) and BLOCK not in plan_of(whole)
+    assert_rows(in_blocks, whole.collect())
+
+
 def test_an_endless_conversation_is_cut_into_parts(spark):
     chats = format_chats(turns_frame(spark, [(1, turn, "user", "again") for turn in range(25)]), turns_per_part=10)
     assert_rows(chats.select("part", F.size(read_turns(F.col("formatted")))), [(0, 10), (1, 10), (2, 5)])
