@@ -2,6 +2,7 @@
 
 A vector probes many lists and has a partner in few. So only its code, a byte per subspace, is sent to all of them. The
 vector itself follows to those where the code could not rule out every member, and is there compared exactly.
+A crowd of near copies gets a list of its own, which others search but whose members need not search each other.
 """
 
 import math
@@ -16,15 +17,19 @@ from pyspark.sql import functions as F
 
 from jobdeck.llm import arrays
 from jobdeck.llm.components import with_groups
+from jobdeck.llm.crowds import NO_CROWD, Crowds
 from jobdeck.llm.quantizer import Quantizer
 from jobdeck.llm.runtime import Batches, Store, bounded_sample, lasting_table, map_batches, work_tables
 from jobdeck.llm.shards import FINDINGS, LinkTally, search_shards
 from jobdeck.operators.skew import spread_join
 
-_CODED = "vec_id BIGINT, copies BIGINT, embedding {}, list INT, codes BINARY, reach FLOAT, probes ARRAY<INT>"
+_CODED = """
+    vec_id BIGINT, copies BIGINT, embedding {}, list INT, centre INT, codes BINARY, reach FLOAT, probes ARRAY<INT>"""
 _SHORTLIST = "shard BIGINT, vec_id BIGINT, is_member BOOLEAN"
 
 _SAMPLES_PER_LIST = 16
+# Near copies count as a crowd if they would fill so many lists of average size.
+_LISTS_PER_CROWD = 2
 _VECTORS_AT_ONCE = 256
 _CODES_AT_ONCE = 2048
 # Covers the rounding of the single-precision tables.
@@ -46,7 +51,8 @@ def similar_vectors(
     ``probe_deviations`` standard deviations of a random direction; from the square root of the dimension on, the
     search is exact. Within a list nothing is lost, because each code's own error widens its cut-off before the exact
     cosine decides. A list of more than ``shard_vectors`` is searched in parts, which report counts and a few
-    connecting links instead of pairs.
+    connecting links instead of pairs. A large group of near copies costs about as much as it has members, if they lie
+    within half the linking angle of their mean; in a looser group the pairs must be visited to be counted.
 
     Returns for every row ``vec_id``, ``n_links``, ``component_id``, the smallest id reachable by links, and ``kept``,
     whether that is its own. Vectors that are null, empty or zero, or hold a null or non-finite component, link with
@@ -61,12 +67,13 @@ def similar_vectors(
             .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
         )
         count, dimension = distinct.agg(F.count("*"), F.nvl(F.max(F.size("embedding")), F.lit(1))).first()
-        quantizer = _fit(distinct, count, dimension, sample_size, subspace_dims)
+        quantizer, crowds = _fit(distinct, count, dimension, sample_size, subspace_dims, math.acos(min_cosine))
         margin = math.sqrt(2 - 2 * min_cosine) * min(probe_deviations / math.sqrt(dimension), 1)
         schema = _CODED.format(rows.schema["embedding"].dataType.simpleString())
-        encode = partial(_encode, quantizer=quantizer, margin=margin, angle=math.acos(min_cosine))
+        encode = partial(_encode, quantizer=quantizer, crowds=crowds, margin=margin)
         coded = store(map_batches(distinct.drop("key"), encode, schema))
-        findings = store(_search(coded, quantizer, min_cosine, shard_vectors, store))
+        in_crowds = _crowd_links(coded.where("list != centre"), store)
+        findings = store(_search(coded, quantizer, min_cosine, shard_vectors, store).union(in_crowds))
         grouped = with_groups(distinct.withColumnRenamed("vec_id", "node"), findings, store)
         verdicts = store(grouped.where("links > 0").select("key", "links", "root"))
         result = spread_join(rows.drop("embedding"), verdicts, ["key"], "left", "vec_id").select(
@@ -84,12 +91,17 @@ def _keyed(vectors: DataFrame) -> DataFrame:
     return rows.withColumn("key", F.when(usable, hashes).otherwise(F.array("vec_id")))
 
 
-def _fit(distinct: DataFrame, count: int, dimension: int, sample_size: int, subspace_dims: int) -> Broadcast:
+def _fit(
+    distinct: DataFrame, count: int, dimension: int, sample_size: int, subspace_dims: int, angle: float
+) -> tuple[Broadcast, Crowds]:
     width = -(-dimension // subspace_dims) * subspace_dims
     sample = bounded_sample(distinct.select("vec_id", "embedding"), sample_size, "vec_id").toArrow()
     units = _units(sample["embedding"].combine_chunks(), width) if len(sample) else np.zeros((1, width))
     lists = max(min(math.isqrt(count) // 2, len(units) // _SAMPLES_PER_LIST), 1)
-    return distinct.sparkSession.sparkContext.broadcast(Quantizer.fit(units.astype(np.float32), lists, subspace_dims))
+    crowds = Crowds.find(units, angle, _LISTS_PER_CROWD * len(units) // lists)
+    # A crowd counts as one vector, or it would draw many centres into one spot.
+    spread = np.concatenate([units[crowds.place(units)[0] == NO_CROWD], crowds.centres]).astype(np.float32)
+    return distinct.sparkSession.sparkContext.broadcast(Quantizer.fit(spread, lists, subspace_dims)), crowds
 
 
 def _units(embeddings: pa.ListArray, width: int) -> np.ndarray:
@@ -107,17 +119,29 @@ def _blocks(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
         yield from (batch.slice(start, size) for start in range(0, len(batch), size))
 
 
-def _encode(batches: Batches, quantizer: Broadcast, margin: float, angle: float) -> Iterator[list]:
+def _encode(batches: Batches, quantizer: Broadcast, crowds: Crowds, margin: float) -> Iterator[list]:
+    """Code each vector against its nearest ``centre``. That is also its ``list``, unless it lies in a crowd."""
     index: Quantizer = quantizer.value
     for block in _blocks(batches, _VECTORS_AT_ONCE):
         exact = _units(block["embedding"], index.centres.shape[1])
         units = exact.astype(np.float32)
-        lists, codes = index.encode(units)
-        probed = index.lists_within(units, lists, margin) & _searches(lists[:, None], np.arange(len(index.centres)))
+        centres, codes = index.encode(units)
+        crowd, probed_crowds = crowds.place(exact)
+        lists = np.where(crowd == NO_CROWD, centres, len(index.centres) + crowd)
+        near = index.lists_within(units, centres, margin) & _searches(centres[:, None], np.arange(len(index.centres)))
+        probed = np.hstack([near & (crowd == NO_CROWD)[:, None], probed_crowds])
         probes = arrays.to_lists(np.nonzero(probed)[1].astype(np.int32), arrays.offsets_of(probed.sum(axis=1)))
         packed = arrays.to_binary(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
-        reach = index.reach(exact, lists, codes, angle) + _SLACK
-        yield [*block.columns, lists, packed, reach.astype(np.float32), probes]
+        reach = index.reach(exact, centres, codes, crowds.angle) + _SLACK
+        yield [*block.columns, lists, centres, packed, reach.astype(np.float32), probes]
+
+
+def _crowd_links(coded: DataFrame, store: Store) -> DataFrame:
+    """The ``FINDINGS`` within crowds: each member links with all others of its length."""
+    members, crowd = coded.select("vec_id", "copies", "list", F.size("embedding").alias("length")), ["list", "length"]
+    totals = store(members.groupBy(crowd).agg(F.min("vec_id").alias("partner"), F.sum("copies").alias("total")))
+    joined = spread_join(members, totals, crowd, "inner", "vec_id")
+    return joined.selectExpr("vec_id AS node", "partner", "total - copies AS links")
 
 
 def _searches(own: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -139,7 +163,7 @@ def _search(coded: DataFrame, quantizer: Broadcast, min_cosine: float, shard_vec
         coded.withColumn("probe", F.explode("probes"))
         .join(parts.withColumnRenamed("list", "probe"), "probe")
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(shard("probe", F.col("part")), "vec_id", "list", "codes", "reach")
+        .select(shard("probe", F.col("part")), "vec_id", "list", "centre", "codes", "reach")
     )
     shortlist = store(search_shards(members, visitors, partial(_shortlist, quantizer=quantizer), _SHORTLIST))
     # Different vectors may share an id, and each must stay out of the shards of the others.
@@ -159,9 +183,9 @@ class _Shard:
 
     def candidates(self, visitors: pa.RecordBatch) -> np.ndarray:
         """Marks for each visitor the members that its code leaves in. Within a list the smaller id finds a pair."""
-        ids, lists, reach = arrays.numbers(visitors, "vec_id", "list", "reach")
+        ids, lists, centres, reach = arrays.numbers(visitors, "vec_id", "list", "centre", "reach")
         codes = arrays.from_binary(visitors["codes"])[0].reshape(len(ids), -1)
-        close = self._index.within_reach(lists, codes, reach, self.units.astype(np.float32))
+        close = self._index.within_reach(centres, codes, reach, self.units.astype(np.float32))
         at_home = lists == self._list
         close[at_home] &= ids[at_home, None] < self.ids
         return close

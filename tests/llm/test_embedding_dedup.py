@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from jobdeck.llm import embedding_dedup
+from jobdeck.llm.crowds import Crowds
 from jobdeck.llm.embedding_dedup import similar_vectors
 from jobdeck.llm.quantizer import Quantizer
 from tests.helpers import assert_rows
@@ -78,6 +79,27 @@ def test_a_vector_follows_its_code_only_where_it_may_have_a_partner(spark, visit
     assert 100 <= visits["vectors"] < 150 < len(vectors) < visits["codes"]
 
 
+def test_a_crowd_of_near_copies_is_counted_without_searching_itself(spark, visits):
+    random = np.random.default_rng(3)
+    scattered = unit(random.normal(size=(1200, 64)))
+    crowd = turned(np.repeat(scattered[:1], 600, axis=0), 0.99, random)
+    vectors = random.permutation(np.concatenate([scattered, crowd, crowd[:10]])).astype(np.float32)
+    assert_rows(similar_vectors(vectors_frame(spark, list(enumerate(vectors))), shard_vectors=50), all_pairs(vectors))
+    assert visits["vectors"] < 60
+
+
+def test_links_between_crowds_and_to_their_fringes_are_exact(spark):
+    random = np.random.default_rng(4)
+    first = unit(random.normal(size=(1, 8)))
+    centres = np.concatenate([first, turned(first, 0.8, random)])
+    crowds = turned(np.repeat(centres, 200, axis=0), 0.99, random)
+    fringes = [turned(np.repeat(centres, 15, axis=0), cosine, random) for cosine in (0.976, 0.973, 0.9, 0.83)]
+    vectors = random.permutation(np.concatenate([crowds, *fringes, unit(random.normal(size=(200, 8)))]))
+    assert len(Crowds.find(vectors, math.acos(0.9), min_size=110).centres) >= 2
+    rows = vectors_frame(spark, list(enumerate(vectors)), pa.float64())
+    assert_rows(similar_vectors(rows, shard_vectors=64), all_pairs(vectors))
+
+
 @pytest.mark.parametrize("dimension", [2, 8, 64])
 def test_a_code_never_rules_out_a_partner_at_the_threshold(dimension):
     random = np.random.default_rng(dimension)
