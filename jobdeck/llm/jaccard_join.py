@@ -22,7 +22,7 @@ from jobdeck.llm import arrays
 from jobdeck.llm.components import with_groups
 from jobdeck.llm.divide_skip import InvertedIndex
 from jobdeck.llm.runtime import Batches, Store, lasting_table, map_batches, work_tables
-from jobdeck.llm.shards import FINDINGS, LinkTally, Search, search_shards
+from jobdeck.llm.shards import FINDINGS, LinkTally, Search, deal, search_shards
 from jobdeck.llm.texts import DOCUMENT, Words, documents, join_back, sequence_hashes
 from jobdeck.operators.skew import restrict, spread_join
 
@@ -30,6 +30,8 @@ _SETS = "doc_id BIGINT, text_hash INT, n_shingles BIGINT, digest BINARY, shingle
 
 # How many times the least share of shingles that could prove a document unlinkable is examined for that proof.
 _PROOF_MARGIN = 1.5
+# A group of near copies may fill any number of shards, so lists of shards are cut into pages of at most so many.
+_SHARDS_PER_PAGE = 1024
 
 
 def near_duplicates(
@@ -142,31 +144,46 @@ def _shared_parts(whole_sets: DataFrame, percent: int, store: Store) -> DataFram
 
 
 def _placed(sets: DataFrame, shard_shingles: int, store: Store) -> DataFrame:
-    """Add each set's ``shard``, and its family's ``leader`` and ``volume``. A leader also lists its family's shards."""
+    """Add each set's ``shard``, and its family's ``leader``, ``volume`` and number of ``blocks`` of a shard's size."""
     typicality = (F.col("overlaps") / F.col("n_shingles")).alias("typicality")
     leader = F.max(F.struct(typicality, "doc_id"))["doc_id"].alias("leader")
     families = store(sets.groupBy("family").agg(leader, F.sum(F.size("shingles")).alias("volume")))
     shard_count = (families.agg(F.sum("volume")).first()[0] or 0) // shard_shingles + 1
-    blocks = F.ceil(F.col("volume") / shard_shingles)
+    return (
+        spread_join(sets, families, ["family"], "inner", spread_by="set_id")
+        .withColumns({"blocks": F.ceil(F.col("volume") / shard_shingles), "shard_count": F.lit(shard_count)})
+        .withColumn("shard", _shard_of(F.pmod(F.xxhash64("set_id"), F.col("blocks"))))
+    )
 
-    def shard(block: Column) -> Column:
-        return F.pmod(F.hash("family") + block, F.lit(shard_count))
 
-    all_shards = F.when(_is_leader(), F.transform(F.sequence(F.lit(0), blocks - 1), shard))
-    return spread_join(sets, families, ["family"], "inner", spread_by="set_id").withColumns(
-        {"shard": shard(F.pmod(F.xxhash64("set_id"), blocks)), "family_shards": all_shards}
-    )
+def _shard_of(block: Column) -> Column:
+    return F.pmod(F.hash("family") + block, F.col("shard_count"))
 
 
 def _is_leader() -> Column:
     return F.col("doc_id") == F.col("leader")
 
 
+def _in_family_shards(leaders: DataFrame) -> DataFrame:
+    """A copy of each leader for each shard of its family. Pages after the first are copied by other tasks."""
+    page, blocks = F.col("page"), F.col("blocks")
+    later_pages = (
+        leaders.where(blocks > _SHARDS_PER_PAGE)
+        .withColumn("page", F.explode(F.sequence(F.lit(_SHARDS_PER_PAGE), blocks - 1, F.lit(_SHARDS_PER_PAGE))))
+        .transform(deal, "family", "page")
+    )
+    return (
+        leaders.withColumn("page", F.lit(0))
+        .union(later_pages)
+        .withColumn("block", F.explode(F.sequence(page, F.least(page + _SHARDS_PER_PAGE, blocks) - 1)))
+        .withColumn("shard", _shard_of(F.col("block")))
+    )
+
+
 def _connecting_links(placed: DataFrame, percent: int, store: Store) -> DataFrame:
     """Enough links between the ids of the sets to connect all that any links connect."""
     connect, apart = partial(_connect, percent=percent), _ranked(placed, _is_leader())
-    leaders = apart.withColumn("shard", F.explode("family_shards"))
-    to_leaders = store(_search(leaders, apart.where(~_is_leader()), connect))
+    to_leaders = store(_search(_in_family_shards(apart.where(_is_leader())), apart.where(~_is_leader()), connect))
 
     followers = to_leaders.selectExpr("node AS doc_id", "partner AS leader", "true AS follows").distinct()
     grouped = _ranked(placed.join(followers, ["doc_id", "leader"], "left"), _is_leader() | F.isnotnull("follows"))
@@ -186,24 +203,25 @@ def _visits(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     the members of a large group stay where they are.
     """
     rarest = F.slice("shingles", 1, (F.size("shingles") - _least_overlap(percent) + 1).cast("int"))
-    group = F.struct("rank", "label").alias("group")
-    prefixes = sets.select("set_id", "shard", group, F.explode(rarest).alias("shingle"))
+    group = F.struct("rank", "label")
+    prefixes = sets.select("set_id", "shard", "rank", "label", F.explode(rarest).alias("shingle"))
+    extremes = prefixes.groupBy("shingle").agg(F.min(group).alias("lowest"), F.max(group).alias("top"))
+    meetings = store(
+        spread_join(prefixes, store(extremes.where("lowest < top")), ["shingle"], "inner", "set_id")
+        .withColumns({"seeks": group < F.col("top"), "is_sought": group > F.col("lowest")})
+        .drop("lowest", "top")
+    )
     routes = (
-        prefixes.groupBy("shingle", "shard")
-        .agg(F.min("group").alias("lowest"), F.max("group").alias("highest"))
-        .groupBy("shingle")
-        .agg(
-            F.collect_list(F.struct("shard", "highest")).alias("stops"),
-            F.min("lowest").alias("lowest"),
-            F.max("highest").alias("top"),
-        )
-        .where("lowest < top")
+        meetings.where("is_sought")
+        .groupBy("shingle", "shard")
+        .agg(F.max(group).alias("highest"))
+        .groupBy("shingle", F.expr(f"shard DIV {_SHARDS_PER_PAGE}").alias("page"))
+        .agg(F.sort_array(F.collect_list(F.struct("shard", "highest"))).alias("stops"))
     )
-    higher = F.filter("stops", lambda stop: stop["highest"] > F.col("group"))["shard"]
+    higher = F.filter("stops", lambda stop: stop["highest"] > group)["shard"]
     return (
-        spread_join(prefixes.drop("shard"), store(routes), ["shingle"], "inner", "set_id")
-        .where(F.col("group") < F.col("top"))
-        .groupBy("set_id")
+        spread_join(meetings.where("seeks").drop("shard"), store(routes), ["shingle"], "inner", "set_id")
+        .groupBy("set_id", "page")
         .agg(F.array_distinct(F.flatten(F.collect_set(higher))).alias("shards"))
         .select("set_id", F.explode("shards").alias("shard"))
     )

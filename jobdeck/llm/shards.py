@@ -61,10 +61,12 @@ def search_shards(index: DataFrame, queries: DataFrame, search: Search, schema:
     both = index.withColumn("is_query", F.lit(False)).unionByName(
         queries.withColumn("is_query", F.lit(True)), allowMissingColumns=True
     )
-    # Searching costs far more than the shuffled bytes suggest, so the partitions must not be merged by their size.
-    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = both.repartition(tasks, "shard").sortWithinPartitions("shard", "is_query")
-    return map_batches(dealt, search_partition, schema)
+    return map_batches(deal(both, "shard").sortWithinPartitions("shard", "is_query"), search_partition, schema)
+
+
+def deal(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that cost far more than their bytes suggest, so that partitions are not merged by their size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def _slices(batches: Batches) -> Iterator[tuple[tuple, pa.RecordBatch]]:

@@ -40,6 +40,27 @@ def test_groups_that_span_many_shards(spark, crowded):
     check(spark, planted(), shard_shingles=400)
 
 
+def test_groups_that_span_many_pages_of_shards(spark, monkeypatch):
+    longest_routes, join = [], jaccard_join.spread_join
+
+    def measured(rows, lookup, *rest, **options):
+        if "stops" in lookup.columns:
+            longest_routes.append(lookup.selectExpr("max(size(stops))").first()[0])
+        return join(rows, lookup, *rest, **options)
+
+    monkeypatch.setattr(jaccard_join, "spread_join", measured)
+    monkeypatch.setattr(jaccard_join, "_SHARDS_PER_PAGE", 2)
+    check(spark, planted(), shard_shingles=200)
+    assert longest_routes == [2]
+
+
+def test_a_leader_reaches_each_shard_of_its_family_once(spark):
+    sizes = [1, 1024, 1025, 5000]
+    leaders = frame(spark, "family BIGINT, blocks BIGINT, shard_count INT", [(size, size, 6000) for size in sizes])
+    copies = jaccard_join._in_family_shards(leaders).select("family", "shard").collect()
+    assert len(set(copies)) == len(copies) and Counter(row.family for row in copies) == dict(zip(sizes, sizes))
+
+
 def test_links_are_counted_on_request(spark, crowded):
     result = near_duplicates(docs_frame(spark, planted()), shard_shingles=1000, count_links=True)
     assert_rows(result.drop("kept"), jaccard_groups(planted()))
