@@ -13,6 +13,8 @@ from jobdeck.llm.runtime import lasting_table
 from jobdeck.sources.shipping import ship_library
 
 _NOTHING = -1
+# Beyond so many shards, a task packs several of them, one after the other.
+_MAX_TASKS = 1 << 15
 
 
 def cut_pieces(encoded: DataFrame, capacity: int, end_id: int) -> DataFrame:
@@ -68,7 +70,7 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = 16_384, max_sweep
         rows.select("row", F.col("piece.length").cast("long").alias("length"))
         .where(F.col("length").between(0, capacity))
         .withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int"))
-        .repartitionById(shards, "shard")
+        .repartitionById(min(shards, _MAX_TASKS), "shard")
         .groupBy("shard")
         .applyInArrow(pack_shard, "row BIGINT, sequence_id BIGINT, offset BIGINT")
     )

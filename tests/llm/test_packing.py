@@ -36,6 +36,13 @@ def test_pieces_that_cannot_be_placed_are_kept_without_a_place(spark):
     assert_rows(packing.pack(pieces, capacity=10), [*unplaced, (10, 4, 0, 0), (0, 5, 0, 10)])
 
 
+def test_shards_that_share_a_task_are_packed_as_they_are_alone(spark, monkeypatch):
+    pieces = spark.range(0, 300, 1, 3).selectExpr("id", "1 + id * 7 % 20 AS length")
+    alone = packing.pack(pieces, capacity=32, shard_pieces=40).collect()
+    monkeypatch.setattr(packing, "_MAX_TASKS", 3)
+    assert_rows(packing.pack(pieces, capacity=32, shard_pieces=40), list(map(tuple, alone)))
+
+
 @pytest.mark.parametrize(
     ("lengths", "capacity"),
     [([3, 3, 2, 2, 2, 2], 7), ([5, 4, 3, 3, 3, 2], 10), ([9, 9, 4, 4, 4, 4, 3, 3], 20)],
