@@ -33,9 +33,11 @@ def failure_impact(decided: DataFrame, flow_edges: DataFrame) -> DataFrame:
     feeds = spread_join(_dependencies(flow_edges, src="depends_on", dst="job_id"), failed_flows, FLOW, "inner", "dst")
     reached = reachable_from(failures.withColumnRenamed("job_id", "src"), feeds, FLOW)
     started = last_attempts.select("exec_id", F.col("job_id").alias("dst"), F.lit(True).alias("started"))
+    affected = fan_out_join(failures, reached.withColumnRenamed("src", "job_id"), JOB)
+    # Any number of failures in one execution may lead to the same job.
+    downstream = materialize(affected.select("run_id", "exec_id", "dst", "hops"))
     impact = (
-        fan_out_join(failures, reached.withColumnRenamed("src", "job_id"), JOB)
-        .join(started, ["exec_id", "dst"], "left")
+        spread_join(downstream, started, ["exec_id", "dst"], "left", spread_by="run_id")
         .groupBy("run_id")
         .agg(
             F.count("*").alias("descendant_count"),
