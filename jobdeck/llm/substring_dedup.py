@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobdeck.llm import arrays
@@ -50,13 +50,8 @@ def find_repeats(docs: DataFrame, min_words: int = 35, seed_words: int = 12, blo
             .sortWithinPartitions("seed")
         )
         matches = store(map_batches(flanked, partial(_extend, min_words=min_words, seed_words=seed_words), _MATCHES))
-        across_blocks = (
-            matches.where(F.isnotnull("open_seed"))
-            .withColumn("occurrences", F.count("*").over(Window.partitionBy("open_seed", "open_match")))
-            .where("occurrences > 1")
-            .drop("occurrences")
-        )
-        found = matches.where(F.isnull("open_seed")).union(across_blocks)
+        across_blocks = _met_again(matches.where(F.isnotnull("open_seed")), store)
+        found = matches.where(F.isnull("open_seed")).unionByName(across_blocks)
         spans = found.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
         return lasting_table(spans, "repeats")
 
@@ -145,6 +140,13 @@ def _extend(batches: Batches, min_words: int, seed_words: int) -> Iterator[list]
         yield [*document_columns(batch, rows), starts, starts + min_words, seed[rows], matches[passed_on].to_numpy()]
 
 
+def _met_again(open_matches: DataFrame, store: Store) -> DataFrame:
+    """The open matches that were passed on more than once. A common passage has one from each of its many blocks."""
+    match = ["open_seed", "open_match"]
+    repeated = store(open_matches.groupBy(match).count().where("count > 1").select(match))
+    return spread_join(open_matches, repeated, match, "inner", "doc_id")
+
+
 def _running_fingerprints(words: np.ndarray, first_salt: int) -> np.ndarray:
     """Column ``n`` identifies the first ``n`` words of each row."""
     salts = mix(np.arange(first_salt, first_salt + words.shape[1], dtype=np.uint64))
