@@ -1,11 +1,14 @@
 """Keep each application's current history report, and find the reports that are still to be fetched."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobdeck.functions.reports import is_settled
 from jobdeck.history.launcher import launcher_status
 from jobdeck.history.reports import REPORT_COLUMNS, malformed_fetches, parse_fetches, report_mark
+from jobdeck.session import concurrently
 from jobdeck.sources.incremental import Archive, MergeTable, SetAside, by_app
 from jobdeck.sources.tables import SCHEMAS
 
@@ -32,14 +35,15 @@ class ReportStore:
         """
         batch = self._current.next_batch()
         fresh = self._fetches.add(raw_reports, batch, parse_fetches)
-        self._quarantine.put(malformed_fetches(fresh), batch)
+        quarantine = partial(self._quarantine.put, malformed_fetches(fresh), batch)
         updates = fresh.select(
             "app_id",
             F.lit(1).alias("fetch_count"),
             F.col("is_malformed").cast("int").alias("malformed_count"),
             report_mark(*REPORT_COLUMNS).alias("report"),
         )
-        self._current.merge(updates, batch)
+        publish, _ = concurrently(fresh.sparkSession, partial(self._current.stage, updates, batch), quarantine)
+        publish()
 
     def read(self) -> DataFrame:
         """Per application, its counts of fetches and its latest well-formed report."""

@@ -1,6 +1,7 @@
 """Keep a day-partitioned history of Spark runs current as their callbacks arrive."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from jobdeck.functions import callbacks
 from jobdeck.functions.runs import is_spark_run
 from jobdeck.functions.times import day_of
 from jobdeck.operators.skew import restrict
+from jobdeck.session import concurrently
 from jobdeck.sources.incremental import Archive, MergeTable, SetAside, by_run
 from jobdeck.sources.scratch import materialize
 from jobdeck.sources.tables import SCHEMAS
@@ -30,10 +32,11 @@ class RunHistory:
     """The table ``history``, with the archive ``events`` behind it and ``unmatched_events`` set aside.
 
     ``runs_by_id`` holds the same rows where a run id can find them, and also those of runs that only callbacks have
-    mentioned so far. It is written last, so a batch that stops before that is worked out anew, with the same result.
+    mentioned so far. It is published last, so a batch that stops before that is worked out anew, with the same result.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._history = MergeTable(spark, f"{folder}/history", _HISTORY, _combine)
         self._by_id = MergeTable(spark, f"{folder}/runs_by_id", _HISTORY, _combine, by_run())
         self._events = event_archive(spark, f"{folder}/events")
@@ -44,8 +47,7 @@ class RunHistory:
         listed = runs.where(is_spark_run()).select("run_id", "project", day_of("started_at").alias("run_day"))
         known = self._by_id.lookup(listed, "run_id").drop("project").withColumnRenamed("run_day", "known_day")
         opened = materialize(listed.join(known, "run_id", "left").where("known_day IS NULL"))
-        self._history.merge(opened)
-        self._by_id.merge(opened)
+        self._store(opened)
 
     def merge_events(self, events: DataFrame) -> None:
         """Take in the callbacks that the archive lacks, rewriting only the days on which their runs started."""
@@ -53,11 +55,13 @@ class RunHistory:
         fresh = self._events.add(events, batch)
         earlier_and_new = self._by_id.lookup(fresh, "run_id").unionByName(_as_rows(fresh), allowMissingColumns=True)
         current = materialize(_combine(earlier_and_new, counts=F.sum))
-        strays = current.where("run_day IS NULL")
-        if not strays.isEmpty():
-            self._unmatched.put(restrict(fresh, strays, "run_id"), batch)
-        self._history.merge(current.where("run_day IS NOT NULL"))
-        self._by_id.merge(current, batch)
+
+        def set_strays_aside() -> None:
+            strays = current.where("run_day IS NULL")
+            if not strays.isEmpty():
+                self._unmatched.put(restrict(fresh, strays, "run_id"), batch)
+
+        self._store(current, set_strays_aside, batch=batch)
 
     def read(self) -> DataFrame:
         return self._history.read().select(
@@ -75,6 +79,11 @@ class RunHistory:
         """The callbacks that belong to no Spark run known so far."""
         return self._unmatched.read().join(self._history.read(), "run_id", "anti")
 
+    def _store(self, rows: DataFrame, *other_writes: Callable[[], None], batch: int | None = None) -> None:
+        by_day = partial(self._history.merge, rows.where("run_day IS NOT NULL"))
+        publish, *_ = concurrently(self._spark, partial(self._by_id.stage, rows, batch), by_day, *other_writes)
+        publish()
+
 
 def _as_rows(events: DataFrame) -> DataFrame:
     """Each callback as the row of a run that had no other."""

@@ -8,6 +8,7 @@ import math
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,33 +107,46 @@ class MergeTable(_Folders):
 
     def merge(self, updates: DataFrame, batch: int | None = None) -> None:
         """Upsert ``updates``, which are read twice. If they are a numbered ``batch``, only the first call counts."""
+        publish = self.stage(updates, batch)
+        publish()
+
+    def stage(self, updates: DataFrame, batch: int | None = None) -> Callable[[], None]:
+        """Write the rows of a merge, and return the step that publishes them. Without that step nothing changes.
+
+        So tables that must change in a fixed order can still be written side by side.
+        """
         manifest = self._manifest()
         if batch is not None:
             if batch < manifest.next_batch:
-                return
+                return lambda: None
             manifest = replace(manifest, next_batch=batch + 1)
         touched = _values(updates, self._partition_of(manifest))
         merged = self._combine(self._read_live(manifest, touched).unionByName(updates, allowMissingColumns=True))
-        manifest = self._publish(merged, touched, manifest, live_slots=manifest.slots)
+        return partial(self._publish, self._fill_slots(merged, touched, manifest, manifest.slots))
 
+    def _publish(self, manifest: _Manifest) -> None:
+        self._write_manifest(manifest)
         limit = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(_DEFAULT_BUCKET_BYTES)))
         needed = math.ceil(sum(manifest.sizes.values()) / limit)
         if self._bucket_by is not None and needed > manifest.buckets:
             # The table must double before this happens again, so the cost per merged row stays constant.
             rows, grown = self.read(), replace(manifest, buckets=2 * needed, slots={}, sizes={})
-            self._publish(rows, _values(rows, self._partition_of(grown)), grown, live_slots=manifest.slots)
+            buckets = _values(rows, self._partition_of(grown))
+            self._write_manifest(self._fill_slots(rows, buckets, grown, manifest.slots))
 
-    def _publish(self, rows: DataFrame, partitions: set[str], base: _Manifest, live_slots: dict[str, int]) -> _Manifest:
-        slots = {value: 1 - live_slots.get(value, 1) for value in partitions}
+    def _fill_slots(self, rows: DataFrame, partitions: set[str], base: _Manifest, live: dict[str, int]) -> _Manifest:
+        """Write ``rows`` into the slots that are not ``live``, and return the manifest that would name those."""
+        slots = {value: 1 - live.get(value, 1) for value in partitions}
         if slots:
             in_slot_one = ", ".join(f"'{value}'" for value, slot in slots.items() if slot)
             slot = F.expr(f"int(string({self._partition}) IN ({in_slot_one}))") if in_slot_one else F.lit(0)
             placed = rows.to(self.schema).withColumn(self._partition, self._partition_of(base)).withColumn("slot", slot)
             replace_partitions(placed, self.path, [self._partition, "slot"])
         sizes = {value: files.size(self.spark, f"{self.path}/{self._folder(value, slots)}") for value in slots}
-        manifest = replace(base, version=base.version + 1, slots=base.slots | slots, sizes=base.sizes | sizes)
+        return replace(base, version=base.version + 1, slots=base.slots | slots, sizes=base.sizes | sizes)
+
+    def _write_manifest(self, manifest: _Manifest) -> None:
         files.write_text(self.spark, f"{self.path}/_manifest/{manifest.version % 2}", json.dumps(asdict(manifest)))
-        return manifest
 
     def _manifest(self) -> _Manifest:
         """Two files take turns. If a stop cut the newer one short, the other still describes a whole table."""

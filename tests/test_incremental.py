@@ -102,6 +102,26 @@ def test_a_merge_that_stops_while_it_publishes_leaves_the_table_as_it_was(spark,
     assert_rows(table.read(), [(2, 1), (2, 2)])
 
 
+def test_a_batch_stays_open_until_its_unusable_rows_are_set_aside(spark, tmp_path):
+    store, history = ReportStore(spark, f"{tmp_path}/reports"), RunHistory(spark, f"{tmp_path}/runs")
+    # A made-up answer that is no JSON.
+    answers = frame(spark, "app_reports_raw", [report("a", 1, "FAILED"), ("a", "<html>", 2, at())])
+    stray = frame(spark, "launcher_events", [event(1, 1, "state", "LOST")])
+    with pytest.MonkeyPatch.context() as patch:
+        stop_halfway(patch, incremental, "replace_table")
+        for merge, batch in [(store.merge, answers), (history.merge_events, stray)]:
+            with pytest.raises(Stop):
+                merge(batch)
+    assert store.read().isEmpty()
+
+    store.merge(answers)
+    assert_rows(store.read().select("fetch_count", "malformed_count", "final_status"), [(2, 1, "FAILED")])
+    history.merge_events(stray)
+    assert store.quarantined().count() == history.unmatched_events().count() == 1
+    history.add_runs(frame(spark, "runs", [run(1, job_type="spark")]))
+    assert_rows(history.read().select("event_count"), [(1,)])
+
+
 def test_an_archive_ignores_the_task_output_of_an_append_that_died(spark, tmp_path):
     batch = frame(spark, "launcher_events", [event(1, 1, "state", "LOST")])
     batch.write.parquet(str(tmp_path / "_temporary/0/task_202503090130_0001_m_000000/event_day=2025-03-09/batch=0"))
