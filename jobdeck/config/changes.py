@@ -7,7 +7,7 @@ from jobdeck.config.job_files import file_properties
 from jobdeck.functions.properties import PASSWORD_KEYS, is_unreadable
 from jobdeck.functions.runs import JOB, RUN_ORDER
 from jobdeck.operators.ordered import greatest, running, stretches, tally, version_in_force
-from jobdeck.operators.skew import spread_join
+from jobdeck.operators.skew import Probe, measured_bytes, spread_join, task_count
 from jobdeck.sources.scratch import materialize
 
 # The working folder differs on every run, and passwords must not spread into reports.
@@ -51,8 +51,12 @@ def run_overrides(runs: DataFrame, props: DataFrame, job_files: DataFrame) -> Da
         .select("run_id", "file_id")
         .transform(_configured, props)
     )
-    in_file = spread_join(assigned, materialize(file_properties(job_files)), ["file_id"], "inner", spread_by="run_id")
-    in_run = spread_join(props, assigned, ["run_id"], "inner", spread_by="prop_key")
+    entries = materialize(file_properties(job_files))
+    # A file's entries are compared once for each run that used it.
+    uses = entries.join(assigned.groupBy("file_id").count(), "file_id")
+    tasks = task_count(props.sparkSession, measured_bytes(props) + measured_bytes(uses, times="count"))
+    in_file = spread_join(assigned, entries, ["file_id"], "inner", spread_by="run_id", tasks=tasks)
+    in_run = spread_join(_without_hot_copies(props, tasks), assigned, ["run_id"], "inner", "prop_key", tasks)
     values = in_file.withColumn("in_file", F.lit(True)).unionByName(in_run.withColumn("in_file", F.lit(False)))
     file_value, run_value = F.col("file_value"), F.col("run_value")
     change = (
@@ -61,7 +65,7 @@ def run_overrides(runs: DataFrame, props: DataFrame, job_files: DataFrame) -> Da
         .when((file_value != run_value) & ~file_value.contains(SCHEDULER_PLACEHOLDER), "changed")
     )
     return (
-        _side_by_side(values, "file_id", F.col("in_file"), "file_value", "run_value")
+        _side_by_side(values, "file_id", F.col("in_file"), "file_value", "run_value", tasks)
         .select("run_id", "prop_key", "file_id", change.alias("change"), "file_value", "run_value")
         .where("change IS NOT NULL")
     )
@@ -76,8 +80,11 @@ def config_change_before_failure(decided: DataFrame, props: DataFrame) -> DataFr
         .select("run_id", F.col("previous.run_id").alias("good_run_id"))
     )
     compared = breaks.withColumn("side", F.explode(F.array("run_id", "good_run_id")))
-    values = spread_join(props.withColumnRenamed("run_id", "side"), compared, ["side"], "inner", spread_by="prop_key")
-    paired = _side_by_side(values, "good_run_id", F.col("side") == F.col("good_run_id"), "good_value", "failed_value")
+    tasks = task_count(props.sparkSession, measured_bytes(props))
+    sides = _without_hot_copies(props, tasks).withColumnRenamed("run_id", "side")
+    values = spread_join(sides, compared, ["side"], "inner", spread_by="prop_key", tasks=tasks)
+    is_good = F.col("side") == F.col("good_run_id")
+    paired = _side_by_side(values, "good_run_id", is_good, "good_value", "failed_value", tasks)
     return paired.where(~_mask_dates("good_value").eqNullSafe(_mask_dates("failed_value")))
 
 
@@ -95,11 +102,17 @@ def _reported(props: DataFrame) -> DataFrame:
     return props.where(~F.col("prop_key").isin(*UNREPORTED_KEYS))
 
 
-def _side_by_side(values: DataFrame, counterpart: str, is_left: Column, left: str, right: str) -> DataFrame:
+def _without_hot_copies(props: DataFrame, tasks: int) -> DataFrame:
+    return Probe.of(props, tasks).without_hot_copies(["run_id", "prop_key"])
+
+
+def _side_by_side(values: DataFrame, counterpart: str, is_left: Column, left: str, right: str, tasks: int) -> DataFrame:
     """One row per run and reported key, with the ``prop_value`` of either side, null where that side has none."""
     value = F.col("prop_value")
+    # Shuffling first keeps Spark from sorting whole input partitions for a partial aggregate that removes nothing.
     return (
         _reported(values)
+        .repartition(tasks, "run_id", "prop_key")
         .groupBy("run_id", "prop_key", counterpart)
         .agg(F.max(F.when(is_left, value)).alias(left), F.max(F.when(~is_left, value)).alias(right))
     )

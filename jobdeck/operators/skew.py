@@ -15,11 +15,13 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZTy
 from jobdeck.sources.scratch import materialize
 
 MIN_BLOCK_ROWS_SETTING = "spark.jobdeck.skew.minBlockRows"
+TASK_BYTES_SETTING = "spark.jobdeck.shuffle.taskBytes"
 
 GROUP = "_hot_group"
 BLOCK = "_block"
 
 _DEFAULT_MIN_BLOCK_ROWS = 25_000
+_DEFAULT_TASK_BYTES = 32 << 20
 _BLOCKS_PER_TASK = 4
 _PROBES_PER_BLOCK = 16
 
@@ -53,6 +55,23 @@ def min_block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(_DEFAULT_MIN_BLOCK_ROWS)))
 
 
+def measured_bytes(rows: DataFrame, times: str | None = None) -> int:
+    """The size of ``rows`` without compression. The column ``times`` says how often each row counts."""
+    is_fixed = (NumericType, BooleanType, DateType, TimestampNTZType)
+    texts = [F.col(field.name).cast("string") for field in rows.schema if not isinstance(field.dataType, is_fixed)]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * len(rows.columns)
+    return rows.agg(F.sum(row_bytes * F.col(times) if times else row_bytes)).first()[0] or 0
+
+
+def task_count(spark: SparkSession, size: int) -> int:
+    """How many tasks should sort or group ``size`` bytes, so that more data means more tasks and not larger ones.
+
+    Adaptive execution only merges partitions, and by their compressed size, which says little about their memory.
+    """
+    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(_DEFAULT_TASK_BYTES)))
+    return max(spark.sparkContext.defaultParallelism, size // task_bytes + 1)
+
+
 @dataclass(frozen=True)
 class Probe:
     """A uniform ``sample`` of ``rows``, in which ``per_block`` rows stand for a block. None if one block is enough."""
@@ -62,9 +81,9 @@ class Probe:
     per_block: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "Probe":
+    def of(cls, rows: DataFrame, tasks: int = 0) -> "Probe":
         total = rows.count()
-        blocks = _block_count(rows.sparkSession, total)
+        blocks = _block_count(rows.sparkSession, total, tasks)
         if blocks < 2:
             return cls(rows)
         per_block = min(_PROBES_PER_BLOCK, total // blocks)
@@ -98,16 +117,18 @@ class Probe:
         return self.rows if self.sample is None or self.hot_keys(keys).isEmpty() else self.rows.distinct()
 
 
-def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str) -> DataFrame:
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str, tasks: int = 0
+) -> DataFrame:
     """An inner or left equi-join that is safe against hot keys in ``rows``.
 
     A lookup that is measured to be small is broadcast. Otherwise the hot keys are salted with a hash of
-    ``spread_by``, and only their lookup rows are replicated.
+    ``spread_by``, and only their lookup rows are replicated. ``tasks`` sizes that shuffle, if given.
     """
-    probe = Probe.of(rows)
+    probe = Probe.of(rows, tasks)
     if probe.sample is not None and fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(probe, lookup, keys, how, spread_by)
+    return _salted_join(probe, lookup, keys, how, spread_by, tasks)
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -152,10 +173,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     knows better it has already shuffled the other side.
     """
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    is_fixed = (NumericType, BooleanType, DateType, TimestampNTZType)
-    texts = [F.col(field.name).cast("string") for field in rows.schema if not isinstance(field.dataType, is_fixed)]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * len(rows.columns)
-    return limit > 0 and (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return limit > 0 and measured_bytes(rows) <= limit
 
 
 def optional_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str = "run_id") -> DataFrame:
@@ -168,12 +186,14 @@ def _position(order: Sequence[str]) -> Column:
     return F.struct(*order) if len(order) > 1 else F.col(order[0])
 
 
-def _block_count(spark: SparkSession, rows: int) -> int:
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def _block_count(spark: SparkSession, rows: int, tasks: int = 0) -> int:
+    tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return min(_BLOCKS_PER_TASK * tasks, _MAX_BLOCKS, rows // min_block_rows(spark))
 
 
-def _salted_join(probe: Probe, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str) -> DataFrame:
+def _salted_join(
+    probe: Probe, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str, tasks: int = 0
+) -> DataFrame:
     if probe.sample is None:
         return probe.rows.join(lookup, list(keys), how)
     hot = materialize(probe.hot_keys(keys))
@@ -182,6 +202,8 @@ def _salted_join(probe: Probe, lookup: DataFrame, keys: Sequence[str], how: str,
     salt = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), ways)
     salted = _attach(probe.rows, hot, keys).withColumn("_salt", salt)
     copies = _attach(lookup, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    if tasks:
+        salted, copies = (side.drop("_ways").repartition(tasks, *keys, "_salt") for side in (salted, copies))
     return salted.drop("_ways").join(copies.drop("_ways").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
