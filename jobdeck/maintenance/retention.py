@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobdeck.functions.times import interval
 from jobdeck.jobs.environment import child_session
-from jobdeck.operators.skew import spread_join
+from jobdeck.operators.skew import BLOCK, COPIES, expand_copies, gathering_join
 from jobdeck.session import concurrently
 from jobdeck.sources import files
 from jobdeck.sources.scratch import materialize, staging_folder
@@ -49,7 +49,7 @@ def apply_retention(spark: SparkSession, store_dir: str, archive_dir: str, days:
 
 
 def _retain(store_dir: str, archive_dir: str, table: str, expired: DataFrame, progress: files.Progress) -> None:
-    """Archive first, put the rows that stay aside, and only then overwrite. A restart goes on from that copy."""
+    """Put the marked rows aside, archive the expired ones, and only then overwrite. A restart uses that copy."""
     spark, path, key = expired.sparkSession, table_path(store_dir, table), RETAINED_TABLES[table]
     staging_dir, tally_path = f"{archive_dir}/_staged/{table}", f"{archive_dir}/partitions/{table}"
     with staging_folder(spark, staging_dir, table) as new_folder:
@@ -57,15 +57,22 @@ def _retain(store_dir: str, archive_dir: str, table: str, expired: DataFrame, pr
             layout = _partition_columns(spark, path)
             # The declared schema would drop any further columns that the stored table has gained.
             stored = spark.read.parquet(path, mergeSchema=True)
-            changed = _changed(replace_table(_tally(stored, layout, key, expired), tally_path))
-            reader = spark.read.schema(stored.schema).options(**({"basePath": path} if layout else {}))
-            rows = reader.parquet(*[path + folder for folder in changed]) if changed else stored.limit(0)
-            marked = spread_join(rows, expired, ["run_id"], "left", spread_by=key)
-            replace_table(marked.where("_expired").select(rows.columns), table_path(archive_dir, table), layout)
-            replace_table(marked.where("_expired IS NULL").select(rows.columns).distinct(), new_folder)
+            if layout:
+                outline = _mark(_outline(stored, key), "key", expired)
+                changed = _changed(replace_table(_tally(outline, layout), tally_path))
+                reader = spark.read.schema(stored.schema).option("basePath", path)
+                rows = reader.parquet(*[path + folder for folder in changed]) if changed else stored.limit(0)
+                marked = replace_table(_mark(rows, key, expired), new_folder)
+            else:
+                # With no partitions to leave out, the rows are counted from the copy that is needed anyway.
+                marked = replace_table(_mark(stored, key, expired), new_folder)
+                replace_table(_tally(marked.withColumn("parent", F.lit("/")), layout), tally_path)
+            archived = expand_copies(marked.where("_expired").drop("_expired"))
+            replace_table(archived, table_path(archive_dir, table), layout)
             progress.record(new_folder.rpartition("/")[2])
         staged = next(filter(progress.is_done, files.list_names(spark, staging_dir)))
-        _publish(spark.read.parquet(f"{staging_dir}/{staged}"), _changed(spark.read.parquet(tally_path)), path)
+        kept = spark.read.parquet(f"{staging_dir}/{staged}").where("_expired IS NULL").drop("_expired", COPIES)
+        _publish(kept, _changed(spark.read.parquet(tally_path)), path)
         progress.record(table)
 
 
@@ -75,24 +82,32 @@ def _partition_columns(spark: SparkSession, path: str) -> list[str]:
     return [unquote(inner.partition("=")[0]), *_partition_columns(spark, f"{path}/{inner}")] if inner else []
 
 
-def _tally(stored: DataFrame, layout: list[str], key: str, expired: DataFrame) -> DataFrame:
-    """What becomes of the rows in each partition's ``folder``. Only keys and hashes are shuffled for this."""
-    address = F.regexp_extract("parent", rf"((?:/[^/]+){{{len(layout)}}})/\z", 1)
+def _mark(rows: DataFrame, key: str, expired: DataFrame) -> DataFrame:
+    """Each distinct row with the number of its ``COPIES`` and whether it is ``_expired``, from one shuffle."""
+    joined = gathering_join(rows, expired, "run_id", told_apart_by=key)
+    return joined.groupBy(*rows.columns, "_expired", BLOCK).agg(F.sum(COPIES).alias(COPIES)).drop(BLOCK)
+
+
+def _outline(stored: DataFrame, key: str) -> DataFrame:
+    """Each row as its file's ``parent`` folder, its keys and a hash: enough to find the partitions that change."""
     file_path, file_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-    per_run = (
-        stored.groupBy(F.left(file_path, F.length(file_path) - F.length(file_name)).alias("parent"), "run_id")
-        .agg(F.count("*").alias("rows"), F.count_distinct(F.struct(key, F.xxhash64(*stored.columns))).alias("unique"))
-        .withColumn("folder", F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B"))))
-    )
+    parent = F.left(file_path, F.length(file_path) - F.length(file_name)).alias("parent")
+    return stored.select(parent, "run_id", F.col(key).alias("key"), F.xxhash64(*stored.columns).alias("hash"))
+
+
+def _tally(marked: DataFrame, layout: list[str]) -> DataFrame:
+    """What becomes of the rows in each partition's ``folder``."""
+    address = F.regexp_extract("parent", rf"((?:/[^/]+){{{len(layout)}}})/\z", 1)
     is_expired = F.isnotnull("_expired")
     return (
-        per_run.join(expired, "run_id", "left")
-        .groupBy("folder")
+        marked.groupBy("parent")
         .agg(
-            F.sum("rows").alias("rows_before"),
-            F.sum(F.when(is_expired, F.col("rows")).otherwise(0)).alias("rows_archived"),
-            F.sum(F.when(is_expired, 0).otherwise(F.col("unique"))).alias("rows_after"),
+            F.sum(COPIES).alias("rows_before"),
+            F.sum(F.when(is_expired, F.col(COPIES)).otherwise(0)).alias("rows_archived"),
+            F.count_if(~is_expired).alias("rows_after"),
         )
+        .withColumn("folder", F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B"))))
+        .drop("parent")
     )
 
 

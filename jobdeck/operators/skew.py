@@ -19,6 +19,7 @@ TASK_BYTES_SETTING = "spark.jobdeck.shuffle.taskBytes"
 
 GROUP = "_hot_group"
 BLOCK = "_block"
+COPIES = "_copies"
 
 _DEFAULT_MIN_BLOCK_ROWS = 25_000
 _DEFAULT_TASK_BYTES = 32 << 20
@@ -112,9 +113,12 @@ class Probe:
         ways = F.ceil(F.count("*") / self.per_block)
         return self.sample.groupBy(*keys).agg(ways.alias("_ways")).where("_ways > 1")
 
+    def has_hot_keys(self, keys: Sequence[str]) -> bool:
+        return self.sample is not None and not self.hot_keys(keys).isEmpty()
+
     def without_hot_copies(self, keys: Sequence[str]) -> DataFrame:
         """For a step that ignores repeats anyway: spend a shuffle on removing them only if they would swamp a task."""
-        return self.rows if self.sample is None or self.hot_keys(keys).isEmpty() else self.rows.distinct()
+        return self.rows.distinct() if self.has_hot_keys(keys) else self.rows
 
 
 def spread_join(
@@ -131,6 +135,45 @@ def spread_join(
     return _salted_join(probe, lookup, keys, how, spread_by, tasks)
 
 
+def gathering_join(rows: DataFrame, lookup: DataFrame, key: str, told_apart_by: str) -> DataFrame:
+    """A left join whose one shuffle also brings equal rows together, in tasks of bounded size.
+
+    A hot key is split into ``BLOCK``s, and a grouping that includes ``key`` and ``BLOCK`` needs no further shuffle.
+    Each row stands for ``COPIES`` input rows: 1, unless repeats would swamp a task and are counted beforehand.
+    """
+    tasks = task_count(rows.sparkSession, measured_bytes(rows))
+    probe = Probe.of(rows, tasks)
+    if probe.has_hot_keys([key, told_apart_by]):
+        counted = rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
+    else:
+        counted = rows.withColumn(COPIES, F.lit(1).cast("bigint"))
+    if probe.sample is None:
+        return counted.repartition(tasks, key).join(lookup, key, "left").withColumn(BLOCK, F.lit(0))
+    hot = materialize(probe.hot_keys([key]))
+    block = F.when(F.isnotnull("_ways"), F.pmod(F.xxhash64(*rows.columns), "_ways")).otherwise(0)
+    blocked = _attach(counted, hot, [key]).withColumn(BLOCK, block).drop("_ways")
+    if fits_broadcast(lookup):
+        return blocked.join(F.broadcast(lookup), key, "left").repartition(tasks, key, BLOCK)
+    blocks = F.explode(F.sequence(F.lit(0), F.coalesce("_ways", F.lit(1)) - 1))
+    per_block = _attach(lookup, hot, [key]).withColumn(BLOCK, blocks).drop("_ways")
+    left, right = (side.repartition(tasks, key, BLOCK) for side in (blocked, per_block))
+    return left.join(right.hint("merge"), [key, BLOCK], "left")
+
+
+def expand_copies(counted: DataFrame) -> DataFrame:
+    """Each row as often as its ``COPIES`` say. Very many copies of one row are made by several tasks."""
+    spark = counted.sparkSession
+    block_rows, copies = F.lit(min_block_rows(spark)), F.col(COPIES)
+    blocks = (
+        counted.where(copies > block_rows)
+        .withColumn(COPIES, F.explode(F.sequence(copies, F.lit(1), -block_rows)))
+        .withColumn(COPIES, F.least(copies, block_rows))
+        .repartition(spark.sparkContext.defaultParallelism)
+    )
+    each = F.explode(F.sequence(F.lit(1), copies))
+    return counted.where(copies <= block_rows).union(blocks).withColumn(COPIES, each).drop(COPIES)
+
+
 def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which a key may have many rows on both sides.
 

@@ -1,12 +1,17 @@
 """More data makes more tasks, not larger ones, and large tables are shuffled no more often than needed."""
 
+import random
+from itertools import takewhile
+
 import pytest
 from pyspark.sql import functions as F
 
 from jobdeck.config.changes import config_change_before_failure, run_overrides
+from jobdeck.maintenance.retention import apply_retention
 from jobdeck.operators.skew import MIN_BLOCK_ROWS_SETTING, TASK_BYTES_SETTING
 from jobdeck.session import scoped_settings
-from tests.helpers import assert_rows, at, frame, run
+from jobdeck.sources.tables import read_table
+from tests.helpers import assert_rows, at, frame, run, write_tables
 
 SMALL_TASKS = {TASK_BYTES_SETTING: "20000", MIN_BLOCK_ROWS_SETTING: "50", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -21,6 +26,27 @@ def most_rows_in_a_task(rows):
     return rows.select(F.spark_partition_id().alias("task")).toPandas()["task"].value_counts().max()
 
 
+def shuffled_bytes(spark, action):
+    context = spark.sparkContext._jsc.sc()
+
+    def newest_first():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, [])
+        return (stages.apply(index) for index in range(stages.size()))
+
+    spark.range(1).count()
+    last = next(newest_first()).stageId()
+    action()
+    return sum(stage.shuffleWriteBytes() for stage in takewhile(lambda stage: stage.stageId() > last, newest_first()))
+
+
+def random_lines(run_ids, count):
+    """Log lines of 1,000 characters that a shuffle cannot compress."""
+    rng = random.Random(1)
+    return [(run_id, line_no, rng.randbytes(500).hex()) for run_id in run_ids for line_no in range(count)]
+
+
 def test_overrides_take_more_tasks_when_many_runs_share_a_long_file(spark):
     runs = frame(spark, "runs", [run(run_id) for run_id in range(100)])
     props = frame(spark, "run_props", [(run_id, "k0", "v") for run_id in range(100)] + [(0, "k0", "v")] * 900)
@@ -36,3 +62,25 @@ def test_changes_before_a_failure_take_more_tasks_for_more_properties(spark):
     result = config_change_before_failure(decided, props)
     assert_rows(result, [(2, f"k{key}", 1, "v1", "v2") for key in range(10_000)])
     assert most_rows_in_a_task(result) < 1000
+
+
+def store_with_first_run_expired(folder, lines):
+    runs = [run(1, ended_at=at()), run(2, exec_id=2, started_at=at(days=40))]
+    return write_tables(folder, runs=runs, run_props=[], launcher_events=[], job_logs=lines)
+
+
+def test_retention_shuffles_each_row_once(spark, tmp_path):
+    lines = random_lines([1, 2, 3], 200)
+    store = store_with_first_run_expired(tmp_path / "store", lines)
+    moved = shuffled_bytes(spark, lambda: apply_retention(spark, store, str(tmp_path / "archive")))
+    assert 0.5 < moved / (1000 * len(lines)) < 1.3
+    assert_rows(read_table(spark, store, "job_logs"), lines[200:])
+
+
+def test_retention_archives_every_copy_of_a_much_repeated_row(spark, tmp_path):
+    old, kept = [(1, 1, "again")] * 1001 + [(1, 2, None)] * 50, [(2, 1, "a"), (2, 1, "b"), (None, None, None)]
+    store, archive = store_with_first_run_expired(tmp_path / "store", old + kept * 300), str(tmp_path / "archive")
+    summary = apply_retention(spark, store, archive)
+    assert_rows(summary.where("table_name = 'job_logs'"), [("job_logs", 1951, 1051, 897, 3)])
+    assert_rows(spark.read.parquet(f"{archive}/job_logs.parquet"), old)
+    assert_rows(spark.read.parquet(f"{store}/job_logs.parquet"), kept)
