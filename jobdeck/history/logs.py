@@ -8,7 +8,7 @@ from jobdeck.functions.properties import PASSWORD_KEYS
 from jobdeck.functions.times import day_of
 from jobdeck.functions.values import joined_in_order, mask_digits
 from jobdeck.history.launcher import launched_apps
-from jobdeck.operators.skew import BLOCK, Probe, spread_join
+from jobdeck.operators.skew import BLOCK, Probe, gathering_join, spread_join
 from jobdeck.sources.scratch import materialize
 from jobdeck.sources.tables import replace_table
 
@@ -139,10 +139,11 @@ def redact_passwords(logs: DataFrame, props: DataFrame) -> DataFrame:
     for key in PASSWORD_KEYS:
         redacted = F.replace(redacted, F.coalesce(key, F.lit("")), F.lit(MASK))
     return (
-        spread_join(logs, passwords, ["run_id"], "left", spread_by="line_no")
+        gathering_join(logs.select("run_id", "line_no", "line"), passwords, "run_id", told_apart_by="line_no")
         .withColumn("redacted", mask_printed_passwords(redacted))
-        .selectExpr("run_id", "line_no", "redacted AS line", "redacted IS DISTINCT FROM line AS changed")
+        .selectExpr("run_id", "line_no", "redacted AS line", "redacted IS DISTINCT FROM line AS changed", BLOCK)
         .distinct()
+        .drop(BLOCK)
     )
 
 

@@ -113,6 +113,10 @@ class Probe:
         ways = F.ceil(F.count("*") / self.per_block)
         return self.sample.groupBy(*keys).agg(ways.alias("_ways")).where("_ways > 1")
 
+    def hot_pieces(self, keys: Sequence[str]) -> DataFrame:
+        """``hot_keys`` with more ``_ways``: pieces reach tasks by a hash, and small ones add up more evenly."""
+        return self.hot_keys(keys).withColumn("_ways", F.col("_ways") * _BLOCKS_PER_TASK)
+
     def has_hot_keys(self, keys: Sequence[str]) -> bool:
         return self.sample is not None and not self.hot_keys(keys).isEmpty()
 
@@ -149,7 +153,7 @@ def gathering_join(rows: DataFrame, lookup: DataFrame, key: str, told_apart_by:
         counted = rows.withColumn(COPIES, F.lit(1).cast("bigint"))
     if probe.sample is None:
         return counted.repartition(tasks, key).join(lookup, key, "left").withColumn(BLOCK, F.lit(0))
-    hot = materialize(probe.hot_keys([key]))
+    hot = materialize(probe.hot_pieces([key]))
     block = F.when(F.isnotnull("_ways"), F.pmod(F.xxhash64(*rows.columns), "_ways")).otherwise(0)
     blocked = _attach(counted, hot, [key]).withColumn(BLOCK, block).drop("_ways")
     if fits_broadcast(lookup):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobdeck.config.changes import config_change_before_failure, run_overrides
+from jobdeck.history.logs import redact_passwords
 from jobdeck.maintenance.retention import apply_retention
 from jobdeck.operators.skew import MIN_BLOCK_ROWS_SETTING, TASK_BYTES_SETTING
 from jobdeck.session import scoped_settings
@@ -84,3 +85,18 @@ def test_retention_archives_every_copy_of_a_much_repeated_row(spark, tmp_path):
     assert_rows(summary.where("table_name = 'job_logs'"), [("job_logs", 1951, 1051, 897, 3)])
     assert_rows(spark.read.parquet(f"{archive}/job_logs.parquet"), old)
     assert_rows(spark.read.parquet(f"{store}/job_logs.parquet"), kept)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "1m"])
+def test_redaction_shuffles_a_long_log_once_into_small_tasks(spark, broadcast_limit):
+    # The passwords are made up for the test.
+    props = frame(spark, "run_props", [(1, "password", "not-real")])
+    leaks = [(1, -1, "uses not-real"), (None, -1, "password=one"), (None, -1, "password=two")]
+    lines = random_lines([1], 1500) + random_lines(range(2, 52), 10)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, MIN_BLOCK_ROWS_SETTING: "10"}
+    with scoped_settings(spark, settings):
+        result = redact_passwords(frame(spark, "job_logs", lines + lines[:20] + leaks), props)
+        assert 0.5 < shuffled_bytes(spark, result.collect) / (1000 * len(lines)) < 1.3
+        assert most_rows_in_a_task(result) < 150
+        masked = [(1, -1, "uses ***", True), (None, -1, "password=***", True)]
+        assert_rows(result, [(*line, False) for line in lines] + masked)
