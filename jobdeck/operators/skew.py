@@ -225,7 +225,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def optional_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str = "run_id") -> DataFrame:
     """A left join of two expensive inputs, each computed once. Hot keys, the null key among them, are salted."""
-    joined = _salted_join(Probe.of(materialize(rows)), lookup, [key], "left", spread_by)
+    joined = _salted_join(Probe.of(materialize(rows)), lookup, [key], "left", spread_by, finely=True)
     return joined.select(*rows.columns, *[column for column in lookup.columns if column != key])
 
 
@@ -239,11 +239,11 @@ def _block_count(spark: SparkSession, rows: int, tasks: int = 0) -> int:
 
 
 def _salted_join(
-    probe: Probe, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str, tasks: int = 0
+    probe: Probe, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str, tasks: int = 0, finely: bool = False
 ) -> DataFrame:
     if probe.sample is None:
         return probe.rows.join(lookup, list(keys), how)
-    hot = materialize(probe.hot_keys(keys))
+    hot = materialize(probe.hot_pieces(keys) if finely else probe.hot_keys(keys))
     ways = F.coalesce("_ways", F.lit(1))
     # The input partition spreads exact copies too. Unlike a random number, it is the same when a task is retried.
     salt = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), ways)
