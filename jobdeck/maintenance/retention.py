@@ -3,7 +3,7 @@
 from functools import partial, reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobdeck.functions.times import interval
@@ -58,15 +58,19 @@ def _retain(store_dir: str, archive_dir: str, table: str, expired: DataFrame, pr
             # The declared schema would drop any further columns that the stored table has gained.
             stored = spark.read.parquet(path, mergeSchema=True)
             if layout:
-                outline = _mark(_outline(stored, key), "key", expired)
-                changed = _changed(replace_table(_tally(outline, layout), tally_path))
+                counts = _mark(_outline(stored, key), "key", expired).groupBy("parent").agg(*_counts())
+                changed = _changed(replace_table(_tally(counts, layout), tally_path))
                 reader = spark.read.schema(stored.schema).option("basePath", path)
                 rows = reader.parquet(*[path + folder for folder in changed]) if changed else stored.limit(0)
                 marked = replace_table(_mark(rows, key, expired), new_folder)
             else:
-                # With no partitions to leave out, the rows are counted from the copy that is needed anyway.
-                marked = replace_table(_mark(stored, key, expired), new_folder)
-                replace_table(_tally(marked.withColumn("parent", F.lit("/")), layout), tally_path)
+                # With no partitions to leave out, the rows are counted while they are put aside. That happens in the
+                # write's last stage, where Spark counts each task once, however often it is retried.
+                written = Observation()
+                marked = replace_table(_mark(stored, key, expired).observe(written, *_counts()), new_folder)
+                counts = [F.lit(count).cast("bigint").alias(name) for name, count in written.get.items()]
+                whole = spark.range(1, numPartitions=1).select(F.lit("/").alias("parent"), *counts)
+                replace_table(_tally(whole, layout), tally_path)
             archived = expand_copies(marked.where("_expired").drop("_expired"))
             replace_table(archived, table_path(archive_dir, table), layout)
             progress.record(new_folder.rpartition("/")[2])
@@ -95,20 +99,21 @@ def _outline(stored: DataFrame, key: str) -> DataFrame:
     return stored.select(parent, "run_id", F.col(key).alias("key"), F.xxhash64(*stored.columns).alias("hash"))
 
 
-def _tally(marked: DataFrame, layout: list[str]) -> DataFrame:
-    """What becomes of the rows in each partition's ``folder``."""
-    address = F.regexp_extract("parent", rf"((?:/[^/]+){{{len(layout)}}})/\z", 1)
+def _counts() -> list[Column]:
+    """Aggregates that say what becomes of marked rows."""
     is_expired = F.isnotnull("_expired")
-    return (
-        marked.groupBy("parent")
-        .agg(
-            F.sum(COPIES).alias("rows_before"),
-            F.sum(F.when(is_expired, F.col(COPIES)).otherwise(0)).alias("rows_archived"),
-            F.count_if(~is_expired).alias("rows_after"),
-        )
-        .withColumn("folder", F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B"))))
-        .drop("parent")
-    )
+    return [
+        F.sum(COPIES).alias("rows_before"),
+        F.sum(F.when(is_expired, F.col(COPIES)).otherwise(0)).alias("rows_archived"),
+        F.count_if(~is_expired).alias("rows_after"),
+    ]
+
+
+def _tally(counts: DataFrame, layout: list[str]) -> DataFrame:
+    """The counts of each ``parent`` that holds rows, under its partition's ``folder``."""
+    address = F.regexp_extract("parent", rf"((?:/[^/]+){{{len(layout)}}})/\z", 1)
+    folder = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+    return counts.where("rows_before > 0").withColumn("folder", folder).drop("parent")
 
 
 def _changed(tally: DataFrame) -> dict[str, int]:

@@ -21,6 +21,9 @@ GROUP = "_hot_group"
 BLOCK = "_block"
 COPIES = "_copies"
 
+# The columns that a digest has besides its keys.
+_LOT, _ROWS, _BYTES = "_digest_lot", "_digest_rows", "_digest_bytes"
+
 _DEFAULT_MIN_BLOCK_ROWS = 25_000
 _DEFAULT_TASK_BYTES = 32 << 20
 _BLOCKS_PER_TASK = 4
@@ -56,11 +59,23 @@ def min_block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(_DEFAULT_MIN_BLOCK_ROWS)))
 
 
+def digest_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All that ``measured_bytes`` and a ``Probe`` of ``keys`` need to know about ``rows``, from one scan.
+
+    Each row draws a lot. The few that a probe may pick keep their lot and keys, and all others are added up in one row.
+    """
+    may_be_picked = F.col(_LOT) < _PROBES_PER_BLOCK / min_block_rows(rows.sparkSession)
+    kept = [F.when(may_be_picked, F.col(name)).alias(name) for name in dict.fromkeys([*keys, _LOT])]
+    totals = [F.count("*").alias(_ROWS), F.sum(_row_bytes(rows)).alias(_BYTES)]
+    return materialize(rows.withColumn(_LOT, F.rand(seed=1)).groupBy(*kept).agg(*totals))
+
+
 def measured_bytes(rows: DataFrame, times: str | None = None) -> int:
-    """The size of ``rows`` without compression. The column ``times`` says how often each row counts."""
-    is_fixed = (NumericType, BooleanType, DateType, TimestampNTZType)
-    texts = [F.col(field.name).cast("string") for field in rows.schema if not isinstance(field.dataType, is_fixed)]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 8 * len(rows.columns)
+    """The size without compression of ``rows``, or of the rows that they are a digest of.
+
+    The column ``times`` says how often each row counts.
+    """
+    row_bytes = F.col(_BYTES) if _BYTES in rows.columns else _row_bytes(rows)
     return rows.agg(F.sum(row_bytes * F.col(times) if times else row_bytes)).first()[0] or 0
 
 
@@ -82,14 +97,17 @@ class Probe:
     per_block: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, tasks: int = 0) -> "Probe":
-        total = rows.count()
+    def of(cls, rows: DataFrame, tasks: int = 0, digest: DataFrame | None = None) -> "Probe":
+        """Given their ``digest``, the probe does not read ``rows``, and knows only the keys of that digest."""
+        total = rows.count() if digest is None else digest.agg(F.zeroifnull(F.sum(_ROWS))).first()[0]
         blocks = _block_count(rows.sparkSession, total, tasks)
         if blocks < 2:
             return cls(rows)
         per_block = min(_PROBES_PER_BLOCK, total // blocks)
         expected = blocks * per_block
-        return cls(rows, rows.sample(expected / total, seed=1).limit(2 * expected), per_block)
+        share = expected / total
+        picked = rows.sample(share, seed=1) if digest is None else digest.where(F.col(_LOT) < share)
+        return cls(rows, picked.limit(2 * expected), per_block)
 
     def cuts(self, keys: Sequence[str], order: Sequence[str], allowed: Column | None = None) -> Cuts | None:
         """Choose rows, among the ``allowed`` ones, at which to cut hot groups into blocks. None if no group is hot."""
@@ -145,8 +163,9 @@ def gathering_join(rows: DataFrame, lookup: DataFrame, key: str, told_apart_by:
     A hot key is split into ``BLOCK``s, and a grouping that includes ``key`` and ``BLOCK`` needs no further shuffle.
     Each row stands for ``COPIES`` input rows: 1, unless repeats would swamp a task and are counted beforehand.
     """
-    tasks = task_count(rows.sparkSession, measured_bytes(rows))
-    probe = Probe.of(rows, tasks)
+    digest = digest_of(rows, [key, told_apart_by])
+    tasks = task_count(rows.sparkSession, measured_bytes(digest))
+    probe = Probe.of(rows, tasks, digest)
     if probe.has_hot_keys([key, told_apart_by]):
         counted = rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
     else:
@@ -229,6 +248,12 @@ def optional_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str
     return joined.select(*rows.columns, *[column for column in lookup.columns if column != key])
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    is_fixed = (NumericType, BooleanType, DateType, TimestampNTZType)
+    texts = [F.col(field.name).cast("string") for field in rows.schema if not isinstance(field.dataType, is_fixed)]
+    return F.octet_length(F.concat_ws("", *texts)) + 8 * len(rows.columns)
+
+
 def _position(order: Sequence[str]) -> Column:
     return F.struct(*order) if len(order) > 1 else F.col(order[0])
 

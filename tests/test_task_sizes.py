@@ -1,4 +1,4 @@
-"""More data makes more tasks, not larger ones, and large tables are shuffled no more often than needed."""
+"""More data makes more tasks, not larger ones, and large tables are read and shuffled no more often than needed."""
 
 import random
 from itertools import takewhile
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from jobdeck.config.changes import config_change_before_failure, run_overrides
 from jobdeck.history.logs import redact_passwords
 from jobdeck.maintenance.retention import apply_retention
-from jobdeck.operators.skew import MIN_BLOCK_ROWS_SETTING, TASK_BYTES_SETTING
+from jobdeck.operators.skew import MIN_BLOCK_ROWS_SETTING, TASK_BYTES_SETTING, Probe, digest_of, measured_bytes
 from jobdeck.session import scoped_settings
 from jobdeck.sources.tables import read_table
 from tests.helpers import assert_rows, at, frame, run, write_tables
@@ -27,7 +27,7 @@ def most_rows_in_a_task(rows):
     return rows.select(F.spark_partition_id().alias("task")).toPandas()["task"].value_counts().max()
 
 
-def shuffled_bytes(spark, action):
+def stages_of(spark, action):
     context = spark.sparkContext._jsc.sc()
 
     def newest_first():
@@ -39,7 +39,15 @@ def shuffled_bytes(spark, action):
     spark.range(1).count()
     last = next(newest_first()).stageId()
     action()
-    return sum(stage.shuffleWriteBytes() for stage in takewhile(lambda stage: stage.stageId() > last, newest_first()))
+    return list(takewhile(lambda stage: stage.stageId() > last, newest_first()))
+
+
+def shuffled_bytes(spark, action):
+    return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, action))
+
+
+def rows_read(spark, action):
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
 
 
 def random_lines(run_ids, count):
@@ -78,6 +86,32 @@ def test_retention_shuffles_each_row_once(spark, tmp_path):
     assert_rows(read_table(spark, store, "job_logs"), lines[200:])
 
 
+def test_retention_reads_a_table_only_to_plan_mark_archive_and_rewrite_it(spark, tmp_path):
+    lines = [(run_id, line_no, "text") for run_id in (1, 2, 3) for line_no in range(1000)]
+    store = store_with_first_run_expired(tmp_path / "store", lines)
+    assert 2 < rows_read(spark, lambda: apply_retention(spark, store, str(tmp_path / "archive"))) / len(lines) < 4.1
+
+
+def test_retention_counts_null_keys_repeated_runs_and_empty_tables(spark, tmp_path):
+    recent = run(2, exec_id=2, started_at=at(days=40))
+    runs = [run(1, ended_at=at()), recent, recent, run(3, exec_id=None, ended_at=at())]
+    props = [(None, None, None)] * 200 + [(1, None, "v"), (2, "k", None), (2, "k", ""), (9, "k", "v")]
+    store = write_tables(tmp_path / "store", runs=runs, run_props=props, launcher_events=[], job_logs=[(3, None, None)])
+    counts = [("runs", 4, 2, 1, 1), ("run_props", 204, 1, 199, 4), ("job_logs", 1, 1, 0, 0)]
+    assert_rows(apply_retention(spark, store, str(tmp_path / "archive")), [*counts, ("launcher_events", 0, 0, 0, 0)])
+    assert_rows(read_table(spark, store, "run_props"), {row for row in props if row[0] != 1})
+
+
+def test_a_digest_is_small_and_gives_the_exact_size_and_the_hot_keys(spark):
+    key = F.when(F.expr("id % 4 = 0"), -1).when(F.expr("id % 4 > 1"), F.col("id"))
+    rows = spark.range(100_000).select(key.alias("key"), F.expr("if(id = 7, repeat('x', 99999), null) AS text"))
+    with scoped_settings(spark, {MIN_BLOCK_ROWS_SETTING: "5000"}):
+        digest = digest_of(rows, ["key"])
+        assert digest.count() < 1000
+        assert measured_bytes(digest) == measured_bytes(rows)
+        assert_rows(Probe.of(rows, digest=digest).hot_keys(["key"]).select("key"), [(-1,), (None,)])
+
+
 def test_retention_archives_every_copy_of_a_much_repeated_row(spark, tmp_path):
     old, kept = [(1, 1, "again")] * 1001 + [(1, 2, None)] * 50, [(2, 1, "a"), (2, 1, "b"), (None, None, None)]
     store, archive = store_with_first_run_expired(tmp_path / "store", old + kept * 300), str(tmp_path / "archive")
