job_config_history: shuffle less to build the same periods

Symptom: Building the history shuffled 241 MB for 0.01 GB of input.
Evidence: Every property carried its job's three names into the grouping (69 MB), and every period carried them through two merge steps and two joins (83 MB), although few periods have anything to merge with.
Fix: Rows carry a job number until the last join, and a period takes only the shuffles it needs: it is merged only if it touches a 64-run boundary, and its end is looked up only if it has ended. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 572 -> 501 s, shuffle 2.77 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 474 -> 373 MB; at 6 GB of input CPU 1920 -> 1466 s, shuffle 19.26 -> 10.44 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.54 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 671 -> 512 MB; with hot keys, at 1 GB of input CPU 754 -> 620 s, shuffle 4.11 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.34 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 604 -> 407 MB.

@@ -23,17 +23,26 @@ def job_config_history(runs: DataFrame, props: DataFrame) -> DataFrame:
     A period lasts until the next run that has another value or lacks the key. Runs without any properties are
     passed over.
     """
-    configured = materialize(_configured(runs, props).select(F.struct(*JOB).alias("job"), *RUN_ORDER))
-    numbered = materialize(running(configured, ["job"], RUN_ORDER, before={"place": tally()}))
-    values = spread_join(_reported(props), numbered.drop("started_at"), ["run_id"], "inner", spread_by="prop_key")
-    periods = stretches(values, ["job", "prop_key", "prop_value"], "place")
-    first_runs = numbered.selectExpr("job", "place AS start", "run_id AS first_run_id", "started_at AS valid_from")
-    next_runs = numbered.selectExpr("job", "place AS end", "started_at AS valid_to")
+    # Properties travel with a number in place of the job's names: the row number of the job's latest run, which the
+    # checkpoint freezes. Places count back from that run, so the periods that still last are those that start at 0.
+    order, row_no = [*RUN_ORDER, "row_no"], F.monotonically_increasing_id().alias("row_no")
+    configured = materialize(_configured(runs, props).select(*JOB, *RUN_ORDER, row_no))
+    numbered = materialize(
+        running(configured, JOB, order, after={"place": tally(), "latest": greatest(F.struct(*order))})
+        .withColumn("job_no", F.coalesce("latest.row_no", "row_no"))
+        .drop("latest", "row_no")
+    )
+    places = numbered.select("run_id", "job_no", "place")
+    values = spread_join(_reported(props), places, ["run_id"], "inner", spread_by="prop_key")
+    periods = stretches(values, ["job_no", "prop_key", "prop_value"], "place")
+    next_runs = numbered.selectExpr("job_no", "place + 1 AS start", "started_at AS valid_to")
+    ended = periods.where("start > 0").join(next_runs, ["job_no", "start"])
+    first_runs = numbered.withColumnsRenamed({"run_id": "first_run_id", "started_at": "valid_from"})
     return (
-        periods.join(first_runs, ["job", "start"])
-        .withColumn("end", F.col("start") + F.col("length"))
-        .join(next_runs, ["job", "end"], "left")
-        .selectExpr("first_run_id", "prop_key", "job.*", "prop_value", "valid_from", "valid_to", "length AS run_count")
+        ended.unionByName(periods.where("start = 0"), allowMissingColumns=True)
+        .withColumn("place", F.col("start") + F.col("length") - 1)
+        .join(first_runs, ["job_no", "place"])
+        .selectExpr("first_run_id", "prop_key", *JOB, "prop_value", "valid_from", "valid_to", "length AS run_count")
     )
 
 

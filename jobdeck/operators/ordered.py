@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from jobdeck.functions.values import ColumnOrName
 from jobdeck.operators.skew import BLOCK, GROUP, Probe, min_block_rows
+from jobdeck.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -100,8 +101,9 @@ def trailing(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value:
 def stretches(rows: DataFrame, keys: Sequence[str], place: str) -> DataFrame:
     """The ``start`` and ``length`` of each longest stretch of consecutive ``place`` numbers, from 0 up, in a group.
 
-    Places are first gathered into 64-bit masks, which ignores repeats and shrinks the data before the shuffle. The
-    pieces found in the masks are joined inside blocks, and only those at the edge of a block meet once more.
+    Places are first gathered into 64-bit masks, which ignores repeats and shrinks the data before the shuffle. A piece
+    that touches no other mask is a whole stretch, and is not shuffled again. The other pieces are joined inside
+    blocks, and only those at the edge of a block meet once more. The result is stored, so it is cheap to read again.
     """
     bits, mask, start = F.lit(list(range(64))), F.col("_mask"), F.col("start")
 
@@ -120,15 +122,17 @@ def stretches(rows: DataFrame, keys: Sequence[str], place: str) -> DataFrame:
 
     firsts = set_bits(mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))).alias("_first")
     lasts = set_bits(mask.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(mask, 1)))).alias("_last")
-    pieces = (
+    pieces = materialize(
         rows.groupBy(*keys, F.shiftright(place, 6).alias("_word"))
         .agg(F.bit_or(F.expr(f"shiftleft(1L, int({place} & 63))")).alias("_mask"))
         .select(*keys, "_word", F.inline(F.arrays_zip(firsts, lasts)))
         .select(*keys, F.expr("_word * 64 + _first AS start"), F.expr("_last - _first + 1 AS length"))
     )
-    width = F.lit(64 * min_block_rows(rows.sparkSession))
-    is_inside = (F.pmod(start, width) != 0) & (F.pmod(start + F.col("length"), width) != 0)
-    return join_up(join_up(pieces, F.floor(start / width)), F.when(is_inside, start)).select(*keys, "start", "length")
+    end, width = start + F.col("length"), F.lit(64 * min_block_rows(rows.sparkSession))
+    is_whole = ((start == 0) | (start % 64 != 0)) & (end % 64 != 0)
+    is_inside = (F.pmod(start, width) != 0) & (F.pmod(end, width) != 0)
+    joined = join_up(join_up(pieces.where(~is_whole), F.floor(start / width)), F.when(is_inside, start))
+    return pieces.where(is_whole).union(materialize(joined.select(pieces.columns)))
 
 
 def version_in_force(

@@ -6,7 +6,7 @@ from itertools import takewhile
 import pytest
 from pyspark.sql import functions as F
 
-from jobdeck.config.changes import config_change_before_failure, run_overrides
+from jobdeck.config.changes import config_change_before_failure, job_config_history, run_overrides
 from jobdeck.history.logs import redact_passwords
 from jobdeck.maintenance.retention import apply_retention
 from jobdeck.operators.skew import MIN_BLOCK_ROWS_SETTING, TASK_BYTES_SETTING, Probe, digest_of, measured_bytes
@@ -73,6 +73,43 @@ def test_changes_before_a_failure_take_more_tasks_for_more_properties(spark):
     assert most_rows_in_a_task(result) < 1000
 
 
+def test_config_history_does_not_shuffle_a_jobs_names_with_each_property(spark):
+    names = [name for *_, name in random_lines([1], 100)]
+    runs = frame(spark, "runs", [run(run_id, job_id=name) for run_id, name in enumerate(names)])
+    props = frame(spark, "run_props", [(run_id, f"k{key}", "v") for run_id in range(100) for key in range(20)])
+    assert shuffled_bytes(spark, lambda: job_config_history(runs, props).collect()) / (1000 * len(names)) < 8
+
+
+def test_config_history_shuffles_a_value_that_is_still_in_use_three_times(spark):
+    values = [(run_id, f"k{key}", text) for run_id, key, text in random_lines(range(50), 10)]
+    runs = frame(spark, "runs", [run(run_id, job_id=f"j{run_id}") for run_id in range(50)])
+    moved = shuffled_bytes(spark, lambda: job_config_history(runs, frame(spark, "run_props", values)).collect())
+    assert moved / (1000 * len(values)) < 3.6
+
+
+def test_config_history_follows_values_through_a_long_history(spark):
+    runs = frame(spark, "runs", [run(run_id, started_at=at(hours=run_id)) for run_id in range(320)])
+    bounds = [0, 1, 63, 64, 65, 192, 256, 320]
+    periods = list(zip(bounds, bounds[1:]))
+    values = [(each, "k", f"v{n % 2}") for n, period in enumerate(periods) for each in range(*period)]
+    expected = [
+        (first, "k", "p", "f", "j", f"v{n % 2}", at(hours=first), at(hours=end) if end < 320 else None, end - first)
+        for n, (first, end) in enumerate(periods)
+    ]
+    assert_rows(job_config_history(runs, frame(spark, "run_props", values)), expected)
+
+
+def test_config_history_with_nulls_repeated_ids_and_two_values_of_a_key(spark):
+    nameless = [run(1, started_at=None), run(2), run(2), run(3, started_at=at(days=1)), run(4, started_at=at(days=2))]
+    runs = [{**each, "project": None} for each in nameless] + [run(4, started_at=at(days=2)), run(None)]
+    props = [(each, "k", None) for each in (1, 2, 2, None)] + [(2, None, "v"), (4, "k", ""), (4, "k", "v")]
+    expected = [
+        (1, "k", None, "f", "j", None, None, at(days=2), 3),
+        *[(4, "k", project, "f", "j", value, at(days=2), None, 1) for project in (None, "p") for value in ("", "v")],
+    ]
+    assert_rows(job_config_history(frame(spark, "runs", runs), frame(spark, "run_props", props)), expected)
+
+
 def store_with_first_run_expired(folder, lines):
     runs = [run(1, ended_at=at()), run(2, exec_id=2, started_at=at(days=40))]
     return write_tables(folder, runs=runs, run_props=[], launcher_events=[], job_logs=lines)
