run_overrides: shuffle property texts only to compare them

Symptom: Comparing runs with their job files shuffled 208 MB for 0.02 GB of input.
Evidence: Ahead of the comparison, all properties were shuffled just to attach a file id (51 MB), and all file entries just to add up their size (13 MB).
Fix: Properties now meet file entries directly by run and key, and only those that meet none are joined to their file afterwards. Entry sizes are summed per file before their join. A repeated run id is still compared with each of its files, and no broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 724 -> 583 s, shuffle 2.32 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.35 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 122 -> 122 MB; at 6 GB of input CPU 2169 -> 2042 s, shuffle 14.63 -> 10.21 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.12 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 628 -> 719 s, shuffle 1.83 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.34 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -1,13 +1,15 @@
 """How configuration differs: over a job's life, from the job's file, and between a good run and a failed one."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobdeck.config.job_files import file_properties
 from jobdeck.functions.properties import PASSWORD_KEYS, is_unreadable
 from jobdeck.functions.runs import JOB, RUN_ORDER
 from jobdeck.operators.ordered import greatest, running, stretches, tally, version_in_force
-from jobdeck.operators.skew import Probe, measured_bytes, spread_join, task_count
+from jobdeck.operators.skew import Probe, measured_bytes, sizes_by, spread_join, task_count
 from jobdeck.sources.scratch import materialize
 
 # The working folder differs on every run, and passwords must not spread into reports.
@@ -47,7 +49,13 @@ def job_config_history(runs: DataFrame, props: DataFrame) -> DataFrame:
 
 
 def run_overrides(runs: DataFrame, props: DataFrame, job_files: DataFrame) -> DataFrame:
-    """Properties that a run ``added``, ``removed`` or ``changed`` against the latest readable file of its job."""
+    """Properties that a run ``added``, ``removed`` or ``changed`` against the latest readable file of its job.
+
+    A run's properties meet its file's entries by run and key, so they need not learn their file beforehand. Only
+    those that meet no entry are shuffled again to find it.
+    """
+    # A repeated run_id may have several files. The struct makes a null file_id the first of them.
+    first_file = F.min(F.struct("file_id")).over(Window.partitionBy("run_id"))["file_id"]
     assigned = materialize(
         version_in_force(
             runs.select("run_id", *JOB, "started_at"),
@@ -59,25 +67,32 @@ def run_overrides(runs: DataFrame, props: DataFrame, job_files: DataFrame) -> Da
         )
         .select("run_id", "file_id")
         .transform(_configured, props)
+        .withColumn("further_file", F.nullif("file_id", first_file))
     )
     entries = materialize(file_properties(job_files))
-    # A file's entries are compared once for each run that used it.
-    uses = entries.join(assigned.groupBy("file_id").count(), "file_id")
+    # A file's entries are compared once for each run that used it, with that run's id beside them.
+    sizes = sizes_by(entries.withColumn("run_id", F.lit(0)), "file_id")
+    uses = sizes.join(assigned.groupBy("file_id").count(), "file_id")
     tasks = task_count(props.sparkSession, measured_bytes(props) + measured_bytes(uses, times="count"))
     in_file = spread_join(assigned, entries, ["file_id"], "inner", spread_by="run_id", tasks=tasks)
-    in_run = spread_join(_without_hot_copies(props, tasks), assigned, ["run_id"], "inner", "prop_key", tasks)
-    values = in_file.withColumn("in_file", F.lit(True)).unionByName(in_run.withColumn("in_file", F.lit(False)))
+    in_run = _once_per_file(_without_hot_copies(props, tasks).where("run_id IS NOT NULL"), assigned, tasks)
+    values = in_file.unionByName(in_run, allowMissingColumns=True)
     file_value, run_value = F.col("file_value"), F.col("run_value")
     change = (
         F.when(file_value.isNull(), "added")
         .when(run_value.isNull(), "removed")
         .when((file_value != run_value) & ~file_value.contains(SCHEDULER_PLACEHOLDER), "changed")
     )
-    return (
-        _side_by_side(values, "file_id", F.col("in_file"), "file_value", "run_value", tasks)
+    differences = materialize(
+        _side_by_side(values, "further_file", F.isnotnull("file_id"), "file_value", "run_value", tasks, ["file_id"])
+        .withColumn("file_id", F.coalesce("file_id", "further_file"))
         .select("run_id", "prop_key", "file_id", change.alias("change"), "file_value", "run_value")
         .where("change IS NOT NULL")
     )
+    unmatched = differences.where("file_id IS NULL").drop("file_id")
+    first_files = assigned.where("further_file IS NULL").drop("further_file").dropDuplicates(["run_id"])
+    added = spread_join(unmatched, first_files, ["run_id"], "inner", "prop_key", tasks)
+    return differences.where("file_id IS NOT NULL").unionByName(added)
 
 
 def config_change_before_failure(decided: DataFrame, props: DataFrame) -> DataFrame:
@@ -115,15 +130,30 @@ def _without_hot_copies(props: DataFrame, tasks: int) -> DataFrame:
     return Probe.of(props, tasks).without_hot_copies(["run_id", "prop_key"])
 
 
-def _side_by_side(values: DataFrame, counterpart: str, is_left: Column, left: str, right: str, tasks: int) -> DataFrame:
-    """One row per run and reported key, with the ``prop_value`` of either side, null where that side has none."""
+def _once_per_file(props: DataFrame, assigned: DataFrame, tasks: int) -> DataFrame:
+    """The properties as they are for a run's first file, and again with each ``further_file`` that it has."""
+    further_files = assigned.where("further_file IS NOT NULL").drop("file_id")
+    if further_files.isEmpty():
+        return props
+    again = spread_join(props, further_files, ["run_id"], "inner", "prop_key", tasks)
+    return props.unionByName(again, allowMissingColumns=True)
+
+
+def _side_by_side(
+    values: DataFrame, counterpart: str, is_left: Column, left: str, right: str, tasks: int, carried: Sequence[str] = ()
+) -> DataFrame:
+    """One row per run and reported key, with the ``prop_value`` of either side, null where that side has none.
+
+    The ``carried`` columns are taken from whichever side has them.
+    """
     value = F.col("prop_value")
+    sides = [F.max(F.when(is_left, value)).alias(left), F.max(F.when(~is_left, value)).alias(right)]
     # Shuffling first keeps Spark from sorting whole input partitions for a partial aggregate that removes nothing.
     return (
         _reported(values)
         .repartition(tasks, "run_id", "prop_key")
         .groupBy("run_id", "prop_key", counterpart)
-        .agg(F.max(F.when(is_left, value)).alias(left), F.max(F.when(~is_left, value)).alias(right))
+        .agg(*sides, *[F.max(name).alias(name) for name in carried])
     )
 
 

@@ -70,6 +70,11 @@ def digest_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(rows.withColumn(_LOT, F.rand(seed=1)).groupBy(*kept).agg(*totals))
 
 
+def sizes_by(rows: DataFrame, key: str) -> DataFrame:
+    """A digest for ``measured_bytes`` with one row per ``key``, which can be joined without moving any text."""
+    return materialize(rows.groupBy(key).agg(F.sum(_row_bytes(rows)).alias(_BYTES)))
+
+
 def measured_bytes(rows: DataFrame, times: str | None = None) -> int:
     """The size without compression of ``rows``, or of the rows that they are a digest of.
 

@@ -65,6 +65,36 @@ def test_overrides_take_more_tasks_when_many_runs_share_a_long_file(spark):
     assert most_rows_in_a_task(result) < 1000
 
 
+def test_overrides_shuffle_a_property_that_agrees_with_its_file_once(spark):
+    texts = [text for *_, text in random_lines([1], 300)]
+    runs = frame(spark, "runs", [run(n, job_id=f"j{n}") for n in range(len(texts))])
+    props = frame(spark, "run_props", [(n, "k", text) for n, text in enumerate(texts)])
+    files = frame(spark, "job_files", [(n, "p", "f", f"j{n}", at(), "k=${flow.day}") for n in range(len(texts))])
+    moved = shuffled_bytes(spark, lambda: assert_rows(run_overrides(runs, props, files), []))
+    assert 0.5 < moved / (1000 * len(texts)) < 2
+
+
+@pytest.mark.parametrize("block_rows", ["2", "50"])
+def test_overrides_with_nulls_repeated_ids_and_runs_without_a_file(spark, block_rows):
+    jobs = [(1, "a"), (1, "a"), (1, "b"), (1, "b"), (2, "a"), (2, "no id"), (3, "no file"), (4, "a"), (None, "a")]
+    runs = frame(spark, "runs", [run(run_id, job_id=job) for run_id, job in [*jobs, (5, "empty"), (6, None)]])
+    bodies = [(10, "a", "x=1\ny=2"), (11, "b", "y=3\nz=4"), (None, "no id", "x=1"), (12, "empty", "")]
+    files = frame(spark, "job_files", [(file_id, "p", "f", job, at(), body) for file_id, job, body in bodies])
+    props = [(run_id, "x", "1") for run_id in (1, 1, 2, 3, 5, 6, 9, None)]
+    props += [(1, "y", "2"), (2, "y", None), (2, None, "v"), (5, "x", "0")]
+    expected = [
+        (1, "x", 11, "added", None, "1"),
+        (1, "y", 11, "changed", "3", "2"),
+        (1, "z", 11, "removed", "4", None),
+        (2, "y", 10, "removed", "2", None),
+        (2, "x", None, "added", None, "1"),
+        (2, "y", None, "added", None, None),
+        (5, "x", 12, "added", None, "1"),
+    ]
+    with scoped_settings(spark, {MIN_BLOCK_ROWS_SETTING: block_rows}):
+        assert_rows(run_overrides(runs, frame(spark, "run_props", props), files), expected)
+
+
 def test_changes_before_a_failure_take_more_tasks_for_more_properties(spark):
     decided = frame(spark, "runs", [run(1), run(2)]).withColumn("failed", F.col("run_id") == 2)
     props = frame(spark, "run_props", [(run_id, f"k{key}", f"v{run_id}") for run_id in (1, 2) for key in range(10_000)])
